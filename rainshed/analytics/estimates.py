@@ -35,10 +35,20 @@ def warned_villages(sketches: DataFrame) -> DataFrame:
 
 def measure_quantiles(forecasts: DataFrame) -> DataFrame:
     """Per regency and measure, the exact number of values and four estimated quantiles."""
-    values = forecasts.unpivot("kotkab", _MEASURES, "measure_name", "value").dropna(subset="value")
-    summaries = values.groupBy("kotkab", "measure_name").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("found"),
+    summaries = [
+        F.struct(
+            F.count(name).alias("n"),
+            F.percentile_approx(
+                F.col(name).cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY
+            ).alias("found"),
+        ).alias(name)
+        for name in _MEASURES
+    ]
+    quantiles = [F.col("summary.found")[at].alias(name) for at, name in enumerate(_QUANTILES)]
+    return (
+        forecasts.groupBy("kotkab")
+        .agg(*summaries)
+        .unpivot("kotkab", _MEASURES, "measure_name", "summary")
+        .select("kotkab", "measure_name", "summary.n", *quantiles)
+        .filter("n > 0")
     )
-    quantiles = {name: F.col("found")[position] for position, name in enumerate(_QUANTILES)}
-    return summaries.withColumns(quantiles).drop("found")

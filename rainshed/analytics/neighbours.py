@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.operators.components import connected_components
-from rainshed.operators.proximity import labels_within
+from rainshed.operators.proximity import sites_within
 from rainshed.schemas import SLOT_KEY
 from rainshed.silver.matching import NEAR_DEGREES
 from rainshed.storage.scratch import stage
@@ -19,27 +19,30 @@ def temperature_outliers(
     tolerance: float = 8.0,
     min_neighbours: int = 3,
 ) -> DataFrame:
-    """Slots whose temperature is more than the tolerance from the exact median of their neighbours.
+    """Slots whose temperature is more than the tolerance from their neighbours' exact median.
 
-    The median is read from a count of neighbours per temperature, so their number does not matter.
+    That can only be so if at least half of the neighbours are that far off. Counting those is cheap,
+    so medians are taken just for the few slots that remain suspect.
     """
     slots = stage(forecasts.select(*SLOT_KEY, "t", "lat", "lon").dropna(), "located-slots")
-    around = labels_within(slots, slots.withColumnRenamed("t", "label"), radius, by=["datetime"])
-    others = F.col("sites") - (F.col("label") == F.col("t")).cast("int")
-
-    slot = Window.partitionBy(*slots.columns)
-    ranked = around.withColumns(
-        {
-            "neighbours": F.sum(others).over(slot),
-            "at_or_below": F.sum(others).over(slot.orderBy("label")),
-        }
+    sites = slots.withColumnRenamed("t", "label")
+    neighbours = F.sum("sites") - 1
+    far_off = F.sum(F.when(F.abs(F.col("label") - F.col("t")) > tolerance, F.col("sites")))
+    suspects = (
+        sites_within(slots, sites, radius, by=["datetime"])
+        .groupBy(*slots.columns)
+        .agg(neighbours.alias("neighbours"), far_off.alias("far_off"))
+        .filter((F.col("neighbours") >= min_neighbours) & F.expr("2 * far_off >= neighbours"))
     )
-    lower = F.expr("min(if(2 * at_or_below >= neighbours, label, NULL))")
-    upper = F.expr("min(if(2 * at_or_below > neighbours, label, NULL))")
+    suspects = stage(suspects.drop("far_off"), "suspects")
+
+    others = F.sum("sites") - (F.col("label") == F.col("t")).cast("int")
     return (
-        ranked.filter(F.col("neighbours") >= min_neighbours)
-        .groupBy(*slots.columns, "neighbours")
-        .agg(((lower + upper) / 2).alias("median_t"))
+        sites_within(suspects, sites, radius, by=["datetime"])
+        .groupBy(*suspects.columns, "label")
+        .agg(others.alias("others"))
+        .groupBy(*suspects.columns)
+        .agg(F.percentile("label", 0.5, F.col("others")).alias("median_t"))
         .filter(F.abs(F.col("t") - F.col("median_t")) > tolerance)
         .select(*SLOT_KEY, "t", "median_t", "neighbours")
     )
@@ -64,7 +67,7 @@ def storm_areas(forecasts: DataFrame, radius: float = NEAR_DEGREES) -> DataFrame
 
     places = storms.drop("adm4").dropna()
     sites = places.withColumnRenamed("node", "label")
-    links = labels_within(places.distinct(), sites, radius, by=["datetime"])
+    links = sites_within(places.distinct(), sites, radius, by=["datetime"])
     components = connected_components(links.selectExpr("node AS a", "label AS b"))
 
     members = storms.join(components, "node", "left")

@@ -17,22 +17,31 @@ _SLOT_MICROS = SLOT_SECONDS * MICROS
 
 def daily_outlook(forecasts: DataFrame) -> DataFrame:
     """Per village and local day: temperatures, rain, wind, the commonest code and the worst risk."""
-    # Of equally frequent values the deterministic mode takes the lowest; here the highest wins.
-    main_weather = -F.mode(-F.col("weather").cast("decimal(20,0)"), deterministic=True)
-    return (
+    local_date = F.col("local_datetime").cast("date").alias("local_date")
+    by_code = (
         forecasts.filter("local_datetime IS NOT NULL")
-        .groupBy("adm4", F.col("local_datetime").cast("date").alias("local_date"))
+        .groupBy("adm4", local_date, "weather")
         .agg(
             F.count("*").alias("slots"),
             F.min("t").alias("t_min"),
             F.max("t").alias("t_max"),
-            F.avg("t").alias("t_mean"),
+            F.sum("t").alias("t_sum"),
+            F.count("t").alias("t_count"),
             F.sum("tp").alias("tp_sum"),
             F.max("ws").alias("ws_max"),
-            main_weather.cast("bigint").alias("main_weather"),
-            level_name(F.max(risk_score(F.col("weather")))).alias("peak_risk"),
         )
     )
+    commonest = F.max(F.when(F.isnotnull("weather"), F.struct("slots", "weather")))
+    return by_code.groupBy("adm4", "local_date").agg(
+        F.sum("slots").alias("slots"),
+        F.min("t_min").alias("t_min"),
+        F.max("t_max").alias("t_max"),
+        F.try_divide(F.sum("t_sum"), F.sum("t_count")).alias("t_mean"),
+        F.sum("tp_sum").alias("tp_sum"),
+        F.max("ws_max").alias("ws_max"),
+        commonest["weather"].alias("main_weather"),
+        level_name(F.max(risk_score(F.col("weather")))).alias("peak_risk"),
+    )
 
 
 def episodes(forecasts: DataFrame) -> DataFrame:

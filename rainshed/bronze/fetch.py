@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.bronze import registry
-from rainshed.errors import WriteConflictError
+from rainshed.errors import MissingInputError, WriteConflictError
 from rainshed.functions.jsontext import canonical_json
 from rainshed.operators.combine import union_all
+from rainshed.schemas import INPUT_TABLES
 from rainshed.session import concurrently
 from rainshed.sources.code_list import read_code_list, write_code_list
 from rainshed.sources.files import FORECAST_SUFFIX
@@ -130,6 +131,14 @@ def fetch_forecasts(
     return FetchRun(outcomes, counts, landed, failed_codes)
 
 
+def landed_files(lake: Lake) -> DataFrame:
+    """The documents of all fetches, in the form that the ingest takes."""
+    if not lake.landing.exists():
+        raise MissingInputError(f"Nothing has been landed in {lake.landing.uri}")
+    reader = lake.spark.read.schema(INPUT_TABLES["forecast_files"])
+    return reader.parquet(lake.landing.uri, recursiveFileLookup=True)
+
+
 def _fetched_codes(entries: DataFrame) -> DataFrame:
     return registry.checksums_of(entries, registry.FETCH).selectExpr("entry_key AS adm4")
 

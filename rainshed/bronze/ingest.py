@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rainshed.bronze import registry
 from rainshed.bronze.snapshots import append_snapshots, snapshot_path
 from rainshed.errors import EmptyInputError
-from rainshed.functions.jsontext import VALUE, is_json, string_at, with_parsed
+from rainshed.functions.jsontext import is_json, parse_object, string_at
 from rainshed.functions.times import parse_instant, run_stamp
 from rainshed.operators.sequences import with_last_known
 from rainshed.session import concurrently
@@ -86,10 +86,10 @@ def last_uploads(judged: DataFrame) -> DataFrame:
 
 def with_lineage(snapshots: DataFrame) -> DataFrame:
     """Add the fields of each snapshot's envelope. They are null where it has none."""
-    parsed = with_parsed(snapshots, "body", "parsed")
-    fields = {name: string_at(F.col("parsed"), f"{VALUE}._metadata.{name}") for name in LINEAGE_FIELDS}
+    envelope = F.explode_outer(parse_object(F.col("body"), "_metadata: variant"))
+    fields = {name: string_at(F.col("envelope._metadata"), f"$.{name}") for name in LINEAGE_FIELDS}
     fields["ingestion_timestamp"] = parse_instant(fields["ingestion_timestamp"])
-    return parsed.withColumns(fields).drop("parsed")
+    return snapshots.withColumn("envelope", envelope).withColumns(fields).drop("envelope")
 
 
 @dataclass(frozen=True)

@@ -28,14 +28,13 @@ def as_entries(rows: DataFrame, source: str, key: str) -> DataFrame:
 
 def merge_checksums(entries: DataFrame, updates: DataFrame) -> DataFrame:
     """The entries after the updates, each with its ``action``: inserted, updated or kept."""
-    old, new = F.col("old_md5"), F.col("content_md5")
-    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("kept")
-    return (
-        entries.withColumnRenamed("content_md5", "old_md5")
-        .join(updates, ["source", "entry_key"], "full")
-        .select("source", "entry_key", F.coalesce(new, old), action)
-        .toDF(*_SCHEMA.names, "action")
+    key = ["source", "entry_key"]
+    both = entries.selectExpr(*key, "content_md5 AS old").unionByName(
+        updates.selectExpr(*key, "content_md5 AS new"), allowMissingColumns=True
     )
+    old, new = F.max("old"), F.max("new")
+    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("kept")
+    return both.groupBy(*key).agg(F.coalesce(new, old).alias("content_md5"), action.alias("action"))
 
 
 def stored_entries(lake: Lake) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Strict JSON on top of Spark's VARIANT type.
+"""Strict JSON, from Spark's own parsers.
 
-Spark's parsers stop after the first value and accept whatever follows it. To insist on exactly one
-value, a text is parsed as the first element of an array whose second element is the text's own
+Those parsers stop after the first value and accept whatever follows it. To insist on exactly one
+value, a text is parsed as the first element of an array whose second element holds the text's own
 hash. The hash comes out second only if the text was one complete value and nothing more.
+
+Parsed values travel as arrays of one element, or of none for a text that did not parse. Adding them
+to a table with ``explode_outer`` keeps the optimizer from copying the parse into every filter and
+projection that uses it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,31 +15,46 @@ from pyspark.sql import functions as F
 # The path of the text's own value within a column made by ``with_parsed``.
 VALUE = "$[0]"
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+
+def parse_object(text: Column, *fields: str) -> Column:
+    """The text as a struct of the given "name: type" fields, if it is valid and they all fit.
 
-def _sealed(text: Column) -> Column:
-    """An array of the parsed text and seal, empty if the text is not exactly one JSON value."""
+    Other fields are skipped, which makes this several times faster than parsing into a VARIANT.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    members = ", ".join([*fields, "_seal: bigint"])
+    parsed = F.from_json(sealed, f"pair array<struct<{members}>>, misfit string", _STRICT)
+    intact = F.filter(F.array(parsed), lambda p: p.misfit.isNull() & (F.get(p.pair, 1)["_seal"] == seal))
+    return F.transform(intact, lambda p: p.pair[0])
+
+
+def _parse_any(text: Column) -> Column:
     seal = F.xxhash64(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     return F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
 
 
-def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add a VARIANT column that holds the JSON text's value at ``VALUE``, null if it is invalid.
-
-    The column comes from a generator, which keeps the optimizer from copying the parse into every
-    filter and projection that uses it.
-    """
-    return rows.withColumn(name, F.explode_outer(_sealed(F.col(text))))
+def with_parsed(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add a VARIANT column that holds the text's value at ``VALUE``, or null if it is invalid."""
+    return rows.withColumn(name, F.explode_outer(_parse_any(text)))
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON value. Never null."""
-    return (F.size(_sealed(text)) == 1) & F.is_valid_utf8(text)
+    """Whether the text is exactly one valid JSON value. Objects take the faster parser."""
+    parses = (F.size(parse_object(text)) == 1) | (F.size(_parse_any(text)) == 1)
+    return parses & F.is_valid_utf8(text)
 
 
 def canonical_json(text: Column) -> Column:
-    """One spelling for a JSON value whatever its layout, escapes and key order. Null if invalid."""
-    return F.to_json(F.try_variant_get(F.get(_sealed(text), 0), VALUE, "variant"))
+    """One spelling of a JSON value whatever its layout, escapes and key order. Null if invalid."""
+    return F.to_json(F.try_variant_get(F.get(_parse_any(text), 0), VALUE, "variant"))
 
 
 def document_md5(text: Column) -> Column:
@@ -43,7 +62,6 @@ def document_md5(text: Column) -> Column:
     return F.md5(canonical_json(text))
 
 
-def string_at(parsed: Column, path: str) -> Column:
-    """The JSON string at a path. Null if there is nothing there, or a value of another type."""
-    kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-    return F.when(kind == "STRING", F.try_variant_get(parsed, path, "string"))
+def string_at(variant: Column, path: str) -> Column:
+    """The JSON string at a path, or null. Any value casts to string, but only strings to binary."""
+    return F.try_variant_get(variant, path, "binary").cast("string")

@@ -10,7 +10,7 @@ _SUM_NOISE_PLACES = 10
 
 
 def finite(number: Column) -> Column:
-    """The double, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
     return F.when(F.abs(number) < float("inf"), number)
 
 

@@ -27,17 +27,13 @@ def look_up_ids(
     Without a location dimension the village code itself is the id. Only the weather dimension has a
     fixed size; the planner broadcasts the other two when their stored size allows it.
     """
-    weather_ids = F.broadcast(dim_weather.select("kode_cuaca", "cuaca_id"))
+    weather_ids = dim_weather.selectExpr("bigint(kode_cuaca) AS weather", "cuaca_id")
     time_ids = dim_time.selectExpr("datetime AS local_second", "waktu_id")
-    lookup_keys = {
-        "kode_cuaca": F.col("weather").cast("string"),
-        "local_second": whole_seconds(F.col("local_datetime")),
-    }
     found = (
-        forecasts.withColumns(lookup_keys)
-        .join(weather_ids, "kode_cuaca", "left")
+        forecasts.withColumn("local_second", whole_seconds(F.col("local_datetime")))
+        .join(F.broadcast(weather_ids), "weather", "left")
         .join(time_ids, "local_second", "left")
-        .drop(*lookup_keys)
+        .drop("local_second")
     )
     if dim_location is None:
         return found.withColumn("wilayah_id", F.col("adm4"))

@@ -45,12 +45,14 @@ def nearest_site(
     )
 
 
-def labels_within(
+def sites_within(
     probes: DataFrame, sites: DataFrame, radius: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per probe and ``label`` found within the radius, with the number of such ``sites``."""
-    found = union_all(_search(probes, sites, radius, by, for_nearest=False))
-    return found.groupBy(*probes.columns, "label").agg(F.sum("sites").alias("sites"))
+    """Each probe with the sites within the radius, as rows of a ``label`` and a number of ``sites``.
+
+    Every such site is counted exactly once, but a label may be spread over several rows.
+    """
+    return union_all(_search(probes, sites, radius, by, for_nearest=False)).drop("d2")
 
 
 def _search(
@@ -62,7 +64,7 @@ def _search(
     was already counted but may still hold the probe's nearest site.
     """
     limit = float("inf") if radius is None else radius * radius
-    cell, probe = [*by, "cell"], probes.columns
+    cell, probe = ["cell", *by], probes.columns
     visits, points = _on_grid(probes, sites, radius, by)
     d2 = _squared(F.col("lat") - F.col("site_lat"), F.col("lon") - F.col("site_lon"))
     counted = F.when(F.col("counting"), F.col("sites")).otherwise(0).alias("sites")
@@ -102,7 +104,7 @@ def _on_grid(
     visits = probes.withColumn("counting", F.lit(True))
     points = sites.selectExpr(*by, "lat AS site_lat", "lon AS site_lon", "label", "1L AS sites")
     if radius is None:
-        everywhere = F.lit(0).cast("bigint")
+        everywhere = F.xxhash64(*by, F.lit(0))
         return visits.withColumn("cell", everywhere), points.withColumn("cell", everywhere)
     if radius <= 0:
         raise ValueError("The radius must be positive")
@@ -116,10 +118,10 @@ def _on_grid(
         return F.explode(F.sequence(index(F.col(name) - reach), index(F.col(name) + reach)))
 
     return (
-        visits.withColumn("cell", F.xxhash64(index(F.col("lat")), index(F.col("lon")))),
+        visits.withColumn("cell", F.xxhash64(*by, index(F.col("lat")), index(F.col("lon")))),
         points.withColumn("_row", indexes_in_reach("site_lat"))
         .withColumn("_column", indexes_in_reach("site_lon"))
-        .withColumn("cell", F.xxhash64("_row", "_column"))
+        .withColumn("cell", F.xxhash64(*by, "_row", "_column"))
         .drop("_row", "_column"),
     )
 
@@ -149,7 +151,7 @@ def _split(boxed_points: DataFrame, by: Sequence[str], for_nearest: bool) -> Dat
         F.width_bucket(f"site_{axis}", f"{axis}_min", f"{axis}_max", _SPLITS_PER_AXIS)
         for axis in ("lat", "lon")
     ]
-    moved = boxed_points.withColumnRenamed("cell", "outer_cell")
+    moved = boxed_points.withColumn("outer_cell", F.col("cell"))
     moved = moved.withColumn("cell", F.xxhash64("outer_cell", *strips))
     return _merge_sites(moved, [*by, "outer_cell", "cell", "site_lat", "site_lon"], for_nearest)
 

@@ -15,7 +15,7 @@ from rainshed.session import concurrently
 from rainshed.silver.cleaning import clean_archive
 from rainshed.silver.matching import link_profiles, village_master
 from rainshed.silver.profiles import merge_profiles
-from rainshed.sources.tables import read_for_parsing, read_table
+from rainshed.sources.tables import read_for_parsing, read_table, table_location
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage
 
@@ -30,6 +30,9 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def has(self, name: str) -> bool:
+        return table_location(self.spark, self.data_dir, name).exists()
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -53,7 +56,7 @@ class Inputs:
 
     def pull(self) -> DataFrame:
         """The bindings of the latest profile pull."""
-        return latest_pull(self.table("profile_bindings"))
+        return latest_pull(self.texts("profile_bindings"))
 
     def profiles(self) -> DataFrame:
         """One profile per entity of the latest pull."""

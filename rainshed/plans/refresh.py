@@ -22,7 +22,6 @@ from rainshed.session import concurrently
 from rainshed.silver.matching import link_profiles, village_master
 from rainshed.silver.profiles import merge_profiles
 from rainshed.silver.publish import publish_forecasts, publish_profiles
-from rainshed.sources.tables import table_location
 from rainshed.storage.lake import Lake
 from rainshed.storage.versioned import VersionedTable
 
@@ -41,11 +40,11 @@ STAGES = tuple(name for step in STEPS for name in step)
 
 
 class Refresh:
-    """Brings a lake up to date with a folder of input tables."""
+    """Brings a lake up to date with a folder of input tables, or without one with its own Bronze."""
 
-    def __init__(self, lake: Lake, data_dir: str):
+    def __init__(self, lake: Lake, data_dir: str | None = None):
         self.lake = lake
-        self._inputs = Inputs(lake.spark, data_dir)
+        self._inputs = Inputs(lake.spark, data_dir) if data_dir else None
 
     def run(self, stage: str | None = None) -> None:
         """Run all stages, or only the named one."""
@@ -56,7 +55,8 @@ class Refresh:
 
     def is_blocked(self) -> bool:
         """Whether the Silver forecasts of the current Bronze were refused for publishing."""
-        return self._is_current(self.lake.withheld_forecast, self.lake.forecast_snapshots)
+        withheld = self.lake.withheld_forecast
+        return withheld.exists() and self._is_current(withheld, self.lake.forecast_snapshots)
 
     def star(self) -> Star:
         """The published star, or while publishing is blocked the one that the withheld rows give."""
@@ -77,10 +77,12 @@ class Refresh:
         publish.create_gold_tables(self.lake)
 
     def _bronze_forecast(self) -> None:
-        ForecastIngest(self.lake).run(self._inputs.texts("forecast_files"))
+        if self._inputs:
+            ForecastIngest(self.lake).run(self._inputs.texts("forecast_files"))
 
     def _bronze_profile(self) -> None:
-        ProfileIngest(self.lake).run(self._inputs.texts("profile_bindings"))
+        if self._inputs:
+            ProfileIngest(self.lake).run(self._inputs.texts("profile_bindings"))
 
     def _silver_forecast(self) -> None:
         lake = self.lake
@@ -95,7 +97,7 @@ class Refresh:
 
     def _dim_weather(self) -> None:
         lake = self.lake
-        if note := self._due(lake.gold("dim_weather"), lake.silver_forecast):
+        if note := self._due(lake.gold("dim_weather")):
             publish.publish_table(lake, "dim_weather", dimensions.weather_dimension(lake.spark), **note)
 
     def _dim_time(self) -> None:
@@ -119,11 +121,11 @@ class Refresh:
             publish.publish_facts(lake, facts, forecasts, **note)
 
     def _has_input(self, name: str) -> bool:
-        return table_location(self.lake.spark, self._inputs.data_dir, name).exists()
+        return self._inputs is not None and self._inputs.has(name)
 
     def _due(self, target: VersionedTable, *sources: VersionedTable) -> dict | None:
         """The note to publish a table with, or None if it is current or publishing is blocked."""
-        if self._is_current(target, *sources) or self.is_blocked():
+        if self.is_blocked() or self._is_current(target, *sources):
             log.info("Leaving %s as it is", target.location.uri)
             return None
         return {"built_from": _version_numbers(sources)}

@@ -31,9 +31,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master and resources come from ``spark-submit`` or ``settings``."""
+    """The active session, or a new one. Resources come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("rainshed")
-    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

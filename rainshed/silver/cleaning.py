@@ -1,5 +1,7 @@
 """The rules that turn typed slots into Silver forecasts."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,17 @@ def is_impossible(measure: str) -> Column:
 
 
 def null_bad_values(slots: DataFrame) -> DataFrame:
-    """Null the NaN, infinite and impossible values in whichever of the Silver columns are present."""
-    cleaned = {name: finite(F.col(name)) for name, kind in slots.dtypes if kind == "double"}
-    for name in VALID_RANGES.keys() & slots.columns:
-        value = F.col(name)
-        cleaned[name] = F.when(value.between(*VALID_RANGES[name]), cleaned.get(name, value))
-    return slots.withColumns(cleaned)
+    """Null the NaN, infinite and impossible values in whichever Silver columns are present."""
+    checked = [name for name, kind in slots.dtypes if kind == "double" or name in VALID_RANGES]
+    return slots.withColumns({name: _plausible(name) for name in checked})
+
+
+@cache
+def _plausible(name: str) -> Column:
+    value = F.col(name)
+    if name in VALID_RANGES:
+        return F.when(value.between(*VALID_RANGES[name]), finite(value))
+    return finite(value)
 
 
 def current_slots(archive: DataFrame) -> DataFrame:

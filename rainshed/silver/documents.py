@@ -1,58 +1,66 @@
 """Reading forecast documents: unwrapping, validating and flattening them.
 
 A document is ``{"lokasi": {...}, "data": [{"cuaca": [[slot, ...], ...]}, ...]}``, either bare or as
-the ``data`` of an envelope. Real ones are irregular, so each is parsed once into a VARIANT and then
-cast to the declared shape. That cast ignores unknown fields and turns only the offending element
-into null, where ``from_json`` would give up on the whole field.
+the ``data`` of an envelope. Those of exactly that shape are read straight into it. The irregular
+rest are parsed into a VARIANT, which is slower, but tells null from absent and loses only the
+offending element when it is cast to the same shape. Either way unknown fields are ignored.
 """
 
+from collections.abc import Iterable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.bronze.snapshots import run_day
 from rainshed.functions.coercion import coerce
-from rainshed.functions.jsontext import VALUE, string_at, with_parsed
+from rainshed.functions.jsontext import VALUE, parse_object, string_at, with_parsed
 from rainshed.operators.dedup import first_per_key
 from rainshed.schemas import PLACE_FIELDS, SLOT_FIELDS, TEXT
 
-_SLOT = f"struct<{', '.join(f'{name}: string' for name in SLOT_FIELDS)}>"
-
 
-def open_documents(snapshots: DataFrame) -> DataFrame:
+def open_documents(snapshots: DataFrame, slot_fields: Iterable[str] = ()) -> DataFrame:
     """Replace each snapshot's ``body`` by what it holds.
 
     ``place`` has the typed location fields, even of a document that is otherwise unusable.
-    ``reason`` says why a document is unreadable; if it is null, ``slots`` has the untyped slots in
-    document order. ``enveloped``, ``operator_id`` and ``content_md5`` describe the envelope.
+    ``reason`` says why a document is unreadable; if it is null, ``slots`` has the wanted fields of
+    its slots as text, in document order. ``metadata`` is the envelope's, null for a bare document.
     """
-    parsed = F.col("parsed")
-    enveloped = F.isnotnull(F.try_variant_get(parsed, f"{VALUE}._metadata", "variant"))
+    slot = f"struct<{', '.join(f'{name}: string' for name in slot_fields)}>"
+    irregular = F.isnull("regular")
+    read = snapshots.withColumn("regular", F.explode_outer(_regular_document(slot)))
+    metadata = F.try_variant_get("parsed", f"{VALUE}._metadata", "variant")
     parts = {
-        "lokasi": _payload(".lokasi", "variant"),
-        "blocks": _payload(".data", f"array<struct<cuaca: array<array<{_SLOT}>>>>"),
+        "lokasi": F.coalesce("regular.lokasi", _payload(".lokasi", "variant")),
+        "blocks": _payload(".data", f"array<struct<cuaca: array<array<{slot}>>>>"),
     }
+    slots = F.coalesce("regular.slots", F.when(F.isnull("reason"), _irregular_slots(slot)))
     return (
-        with_parsed(snapshots, "body", "parsed")
-        .withColumn("enveloped", enveloped)
+        with_parsed(read, F.when(irregular, F.col("body")), "parsed")
+        .withColumn("metadata", F.coalesce("regular.metadata", metadata))
         .withColumns(parts)
-        .withColumn("reason", _reason())
+        .withColumn("reason", F.when(irregular, _defect()))
         .select(
             *snapshots.drop("body").columns,
-            "enveloped",
-            string_at(parsed, f"{VALUE}._metadata.operator_id").alias("operator_id"),
-            string_at(parsed, f"{VALUE}._metadata.content_md5").alias("content_md5"),
+            "metadata",
             "reason",
             _place().alias("place"),
-            F.when(F.isnull("reason"), _slots()).alias("slots"),
+            F.array_compact(slots).alias("slots"),
         )
     )
 
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Whether each snapshot is a usable forecast document, with its slot count and lineage."""
-    documents = open_documents(snapshots).drop("place")
-    slots = F.array_size("slots").cast("bigint")
-    return documents.withColumns({"readable": F.isnull("reason"), "slots": slots})
+    return open_documents(snapshots).select(
+        *snapshots.drop("body").columns,
+        F.isnotnull("metadata").alias("enveloped"),
+        F.isnull("reason").alias("readable"),
+        F.array_size("slots").cast("bigint").alias("slots"),
+        string_at(F.col("metadata"), "$.operator_id").alias("operator_id"),
+        string_at(F.col("metadata"), "$.content_md5").alias("content_md5"),
+        "reason",
+    )
 
 
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -62,11 +70,10 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     rows also account for every document.
     """
     identity = [*snapshots.drop("body").columns, "reason"]
-    slots = open_documents(snapshots).select(
-        *identity, "place", F.posexplode_outer("slots").alias("position", "slot")
+    slots = open_documents(snapshots, SLOT_FIELDS).select(
+        *identity, "place", F.posexplode_outer(_typed_slots()).alias("position", "slot")
     )
-    typed = [coerce(F.col(f"slot.{name}"), kind).alias(name) for name, kind in SLOT_FIELDS.items()]
-    return slots.select(*identity, F.expr("position + 1 AS slot_no"), "place.*", *typed)
+    return slots.select(*identity, F.expr("position + 1 AS slot_no"), "place.*", "slot.*")
 
 
 def publish_decisions(snapshots: DataFrame) -> DataFrame:
@@ -96,32 +103,71 @@ def publish_decisions(snapshots: DataFrame) -> DataFrame:
     return totals.withColumn("publish", F.expr("unreadable = 0 AND slot_rows > 0"))
 
 
+# The expressions below take hundreds of calls into the JVM to build, so each is built only once.
+
+
+@cache
+def _regular_document(slot: str) -> Column:
+    """The ``metadata``, ``lokasi`` and ``slots`` of a body that has exactly the declared shape."""
+    body = F.col("body")
+    payload = f"lokasi: variant, data: array<struct<cuaca: array<array<{slot}>>>>"
+
+    def parts(document: Column, content: Column) -> Column:
+        slots = F.flatten(F.flatten(content["data"]["cuaca"])).alias("slots")
+        metadata = document["_metadata"].alias("metadata")
+        return F.struct(metadata, content["lokasi"].alias("lokasi"), slots)
+
+    def is_regular(found: Column) -> Column:
+        guessed_right = found["metadata"].isNotNull() == seems_enveloped
+        return guessed_right & _is_object(found["lokasi"]) & found["slots"].isNotNull()
+
+    seems_enveloped = body.contains('"_metadata"')
+    enveloped = parse_object(body, "_metadata: variant", f"data: struct<{payload}>")
+    bare = parse_object(body, "_metadata: variant", payload)
+    guess = F.when(seems_enveloped, F.transform(enveloped, lambda d: parts(d, d["data"])))
+    return F.filter(guess.otherwise(F.transform(bare, lambda d: parts(d, d))), is_regular)
+
+
+@cache
 def _payload(path: str, data_type: str) -> Column:
-    """The part of the document at a path, or null if it is absent or not of that type."""
-    wrapped, bare = (
+    """The part of an irregular document at a path, or null if it is absent or not of that type."""
+    enveloped, bare = (
         F.try_variant_get("parsed", root + path, data_type) for root in (f"{VALUE}.data", VALUE)
     )
-    return F.when(F.col("enveloped"), wrapped).otherwise(bare)
+    return F.when(F.isnotnull("metadata"), enveloped).otherwise(bare)
 
 
-def _reason() -> Column:
-    """The first defect found. A field may be absent, but not null or of another type."""
-    lokasi_is_object = F.isnotnull(F.try_variant_get("lokasi", "$", "struct<>"))
+def _is_object(variant: Column) -> Column:
+    return F.isnotnull(F.try_variant_get(variant, "$", "struct<>"))
+
+
+@cache
+def _defect() -> Column:
+    """An irregular document's first defect. A field may be absent, but not null or another type."""
+    has_data = F.isnotnull(_payload(".data", "variant"))
     cuaca_present = F.array_compact(_payload(".data", "array<struct<cuaca: variant>>")["cuaca"])
     cuaca_arrays = F.size(F.array_compact("blocks.cuaca"))
     return (
         F.when(F.isnull("parsed"), "the body is not valid JSON")
         .when(F.isnull(_payload("", "struct<>")), "the document is not an object")
-        .when(F.isnotnull("lokasi") & ~lokasi_is_object, "lokasi is not an object")
-        .when(F.isnull("blocks") & F.isnotnull(_payload(".data", "variant")), "data is not an array")
+        .when(F.isnotnull("lokasi") & ~_is_object(F.col("lokasi")), "lokasi is not an object")
+        .when(F.isnull("blocks") & has_data, "data is not an array")
         .when(F.exists("blocks", F.isnull), "an element of data is not an object")
-        .when(
-            (cuaca_arrays < F.size("blocks")) & (cuaca_arrays < F.size(cuaca_present)),
-            "cuaca is not an array",
-        )
+        .when(cuaca_arrays < F.size(cuaca_present), "cuaca is not an array")
     )
 
 
+@cache
+def _irregular_slots(slot: str) -> Column:
+    """An irregular document's slots, which may also stand outside a group. Non-objects are null."""
+    groups = F.flatten(F.array_compact("blocks.cuaca"))
+    ungrouped = _payload(".data", f"array<struct<cuaca: array<{slot}>>>")["cuaca"]
+    singles = F.flatten(F.array_compact(ungrouped))
+    mixed = F.zip_with(groups, singles, lambda group, single: F.coalesce(group, F.array(single)))
+    return F.coalesce(F.flatten(mixed), F.array())
+
+
+@cache
 def _place() -> Column:
     """The location fields. Absent text is empty, while an explicit null stays null."""
     fields = []
@@ -134,9 +180,11 @@ def _place() -> Column:
     return F.struct(*fields)
 
 
-def _slots() -> Column:
-    """All slot objects. Where ``cuaca`` holds something other than groups, it may hold lone slots."""
-    groups = F.flatten(F.array_compact("blocks.cuaca"))
-    lone = F.flatten(F.array_compact(_payload(".data", f"array<struct<cuaca: array<{_SLOT}>>>").cuaca))
-    mixed = F.zip_with(groups, lone, lambda group, slot: F.coalesce(group, F.array(slot)))
-    return F.array_compact(F.coalesce(F.flatten(groups), F.flatten(mixed), F.array()))
+@cache
+def _typed_slots() -> Column:
+    """Typed within the array: as columns they make one generated method too large for the JIT."""
+
+    def typed(slot: Column) -> Column:
+        return F.struct(*[coerce(slot[name], kind).alias(name) for name, kind in SLOT_FIELDS.items()])
+
+    return F.transform("slots", typed)

@@ -19,7 +19,7 @@ def flatten_bindings(bindings: DataFrame) -> DataFrame:
     def bound(variable: str) -> Column:
         return string_at(F.col("parsed"), f"{VALUE}.{variable}.value")
 
-    texts = with_parsed(bindings, "binding", "parsed").withColumns(
+    texts = with_parsed(bindings, F.col("binding"), "parsed").withColumns(
         {
             "entity_id": bound("item"),
             "nama_wilayah": bound("itemLabel"),

@@ -6,8 +6,11 @@ through Arrow's file systems instead: local or mounted paths, ``s3://``, ``gs://
 ``hdfs://``.
 """
 
+import os
 import sys
 from collections.abc import Iterator
+from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,6 +44,15 @@ _OPEN_COST_BYTES = 32 * 2**10
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def scan_folder(spark: SparkSession, folder: str, run_ts: datetime) -> DataFrame:
+    """The forecast files directly in a folder, as one run: ``file_name``, ``run_ts``, ``content``."""
+    listing = _list_files(spark, folder, shallow_levels=1, recursive=False)
+    wanted = listing.filter(F.col("path").endswith(FORECAST_SUFFIX))
+    return _with_content(wanted, folder, f"{FORECAST_SUFFIX} files").select(
+        F.col("path").alias("file_name"), F.lit(run_ts).alias("run_ts"), F.col("content").cast("string")
+    )
+
+
 def scan_run_folders(spark: SparkSession, root: str) -> DataFrame:
     """The forecast files in ``{root}/{run stamp}/``: ``run_ts``, ``file_name`` and ``content``.
 
@@ -66,14 +78,18 @@ def scan_objects(spark: SparkSession, root: str) -> DataFrame:
 def open_store(root: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds the root, and the root's path on it with a closing slash."""
     scheme, colon, rest = str(root).partition(":/")
-    if not colon or scheme == "file":
-        system, path = fs.LocalFileSystem(), "/" + rest.lstrip("/") if colon else scheme
+    if not colon:
+        system, path = fs.LocalFileSystem(), os.path.abspath(root)
+    elif scheme == "file":
+        system, path = fs.LocalFileSystem(), "/" + rest.lstrip("/")
     else:
         system, path = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{rest}")
     return system, path.rstrip("/") + "/"
 
 
-def _list_files(spark: SparkSession, root: str, shallow_levels: int) -> DataFrame:
+def _list_files(
+    spark: SparkSession, root: str, shallow_levels: int, recursive: bool = True
+) -> DataFrame:
     """List the top levels one at a time, sharing out the folders found, and then all the rest."""
     system, base = open_store(root)
     if system.get_file_info(base).type != fs.FileType.Directory:
@@ -83,11 +99,11 @@ def _list_files(spark: SparkSession, root: str, shallow_levels: int) -> DataFram
         "'' AS path", "true AS is_folder", "0L AS size_bytes", "timestamp(NULL) AS modified_at"
     )
     for _ in range(shallow_levels):
-        listed = entries.mapInArrow(lambda batches: _expand(batches, root, False), _ENTRY_DDL)
+        listed = entries.mapInArrow(partial(_expand, root=root, recursive=False), _ENTRY_DDL)
         entries = listed.repartition(tasks, "path")
-    return entries.mapInArrow(lambda batches: _expand(batches, root, True), _ENTRY_DDL).filter(
-        "NOT is_folder"
-    )
+    if recursive:
+        entries = entries.mapInArrow(partial(_expand, root=root, recursive=True), _ENTRY_DDL)
+    return entries.filter("NOT is_folder")
 
 
 def _expand(
@@ -112,14 +128,15 @@ def _expand(
 
 
 def _with_content(listing: DataFrame, root: str, expected: str) -> DataFrame:
-    """Fix the listing, then read its files in tasks of about equal cost."""
+    """Read the listed files once, in tasks of about equal cost, so that all steps see the same bytes."""
     cost = F.sum(F.col("size_bytes") + _OPEN_COST_BYTES).alias("cost")
     listing, measured = stage_measuring(listing, "listing", cost)
     if not measured["cost"]:
         raise EmptyInputError(f"No {expected} under {root}")
     slots = listing.sparkSession.sparkContext.defaultParallelism
     shared_out = listing.repartition(max(slots, measured["cost"] // _BYTES_PER_TASK), "path")
-    return shared_out.mapInArrow(lambda batches: _read(batches, root), f"{_ENTRY_DDL}, content binary")
+    files = shared_out.mapInArrow(partial(_read, root=root), f"{_ENTRY_DDL}, content binary")
+    return stage(files, "files")
 
 
 def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:

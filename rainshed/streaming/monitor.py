@@ -13,7 +13,15 @@ from rainshed.silver.cleaning import VALID_RANGES, has_key, is_impossible
 from rainshed.streaming.job import StreamJob, input_schema
 
 _COUNTS = ["rows_received", "repeats", "late_rows", "keyless_rows", "impossible_rows"]
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An hour is emitted when it changes, so a batch without data would have nothing to emit.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class FeedMonitor(StreamJob):
@@ -35,8 +43,8 @@ class FeedMonitor(StreamJob):
         """State is kept off the heap, in one store per core. The first run fixes that number."""
         spark = configure(self.lake.spark.newSession())
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+        for name, value in _STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         return spark
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -84,15 +84,16 @@ class RiskWindows(StreamJob):
 class ThunderstormAlerts(StreamJob):
     """Appends one alert per village and slot, when a thunderstorm is first forecast for it.
 
-    Rows must arrive in the order received. ``profiles`` are the linked Silver profiles, from which
-    each alert takes the population at stake.
+    Rows must arrive in the order received. Each alert takes the population at stake from linked
+    ``profiles``, by default the lake's Silver profiles as they are when the job is made.
     """
 
     name = "thunderstorm_alerts"
     schema = input_schema("forecast_slots", *SLOT_KEY, "slot_id", "received_at", "weather")
 
-    def __init__(self, lake: Lake, profiles: DataFrame):
+    def __init__(self, lake: Lake, profiles: DataFrame | None = None):
         super().__init__(lake)
+        profiles = lake.silver_profile.read() if profiles is None else profiles
         self._alerts = lake.mart(self.name, utc_date(F.col("datetime")))
         self._people = stage(chosen_profiles(profiles).select("adm4", "populasi"), "populations")
 
