@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rainshed.silver.cleaning import has_village
 from rainshed.weather import is_risky
 
-# 2**14 registers: a standard error of 0.8% in at most 8 KB per sketch.
+# 2**14 registers of one byte: a standard error of 0.8% in about 16 KB per sketch at most.
 _SKETCH_LOG_SIZE = 14
 
 _MEASURES = ["t", "hu", "ws", "tp"]

@@ -1,8 +1,8 @@
 """Strict JSON, from Spark's own parsers.
 
 Those parsers stop after the first value and accept whatever follows it. To insist on exactly one
-value, a text is parsed as the first element of an array whose second element holds the text's own
-hash. The hash comes out second only if the text was one complete value and nothing more.
+value, a text is parsed as an element of an array, next to a seal that holds the text's own hash. The
+seal comes out in its place only if the text was one complete value and nothing more.
 
 Parsed values travel as arrays of one element, or of none for a text that did not parse. Adding them
 to a table with ``explode_outer`` keeps the optimizer from copying the parse into every filter and
@@ -28,11 +28,16 @@ def parse_object(text: Column, *fields: str) -> Column:
     Other fields are skipped, which makes this several times faster than parsing into a VARIANT.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    members = ", ".join([*fields, "_seal: bigint"])
-    parsed = F.from_json(sealed, f"pair array<struct<{members}>>, misfit string", _STRICT)
-    intact = F.filter(F.array(parsed), lambda p: p.misfit.isNull() & (F.get(p.pair, 1)["_seal"] == seal))
-    return F.transform(intact, lambda p: p.pair[0])
+    marker = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
+    items = F.concat_ws(",", marker, text, marker)
+    schema = f"items array<struct<{', '.join([*fields, '_seal: bigint'])}>>, misfit string"
+    parsed = F.from_json(F.concat(F.lit('{"items":['), items, F.lit("]}")), schema, _STRICT)
+
+    def is_intact(found: Column) -> Column:
+        before, after = (F.get(found["items"], at)["_seal"] for at in (0, 2))
+        return found["misfit"].isNull() & (before == seal) & (after == before)
+
+    return F.transform(F.filter(F.array(parsed), is_intact), lambda found: found["items"][1])
 
 
 def _parse_any(text: Column) -> Column:

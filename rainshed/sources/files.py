@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rainshed.errors import EmptyInputError, MissingInputError
 from rainshed.functions.times import parse_stamp
 from rainshed.session import configure
-from rainshed.storage.scratch import stage_measuring
+from rainshed.storage.scratch import stage, stage_measuring
 
 FORECAST_SUFFIX = ".json"
 

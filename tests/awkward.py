@@ -14,10 +14,10 @@ from tests.builders import archived, binding, document, enveloped, slot_json
 from tests.support import utc, write_inputs
 
 CODES = [f"1.{r}.{d}.{v}" for r in (1, 2, 10) for d in (1, 2) for v in (1, 2, 3)]
-CODES += ["1.1.1.1 ", "1.2", "...", "é.1.1.1", "\U0001f327.1.1.1", "￮.1.1.1"]
+CODES += ["1.1.1.1 ", "1.2", "...", "é.1.1.1", "\U0001f327.1.1.1", "\uffee.1.1.1"]
 NAMES = ["Sari", " SARI\xa0", "Sarí", "Sari Baru", "Sri", "O'Hara", "", None, "ab" * 160]
 REGENCIES = ["Tirwalaksa", "Tirwalaksa", "tirwalaksa ", "Kota", "", None]
-DISTRICTS = ["Hulu", "Hulu", " hulu", "Hilir", "", None]
+DISTRICTS = ["Hulu", "Hulu", "\u2003hulu", "Hilir", "", None]
 NUMERALS = [63, 63.0, 63.5, "63", "+6.3e1", " 63", "1d", "NaN", "1e999", "", None, True, [1], -7, 101]
 TIMES = [
     *("2026-01-01T09:00:00+07:00", "2026-01-01 02:00:00", "2026-01-01T02:00:00.25"),

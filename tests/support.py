@@ -3,8 +3,10 @@
 import math
 import os
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rainshed.schemas import INPUT_TABLES
+from rainshed.storage.versioned import Version, VersionedTable
 
 
 def sample_dir(scale: str) -> str:
@@ -89,6 +92,22 @@ def _same_value(one, other) -> bool:
     return type(one) is type(other) and one == other
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_before_commit(doomed: VersionedTable, after: int = 0) -> AbstractContextManager:
+    """While active, a job stops just before it commits to this table, from version ``after`` on."""
+    commit = VersionedTable.commit
+
+    def commit_or_stop(self: VersionedTable, draft: Version) -> Version:
+        if self.location == doomed.location and draft.number >= after:
+            raise Stopped
+        return commit(self, draft)
+
+    return patch.object(VersionedTable, "commit", commit_or_stop)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
