@@ -31,6 +31,16 @@ def daily_population_exposure(star: Star) -> DataFrame:
     )
 
 
+def village_coverage(star: Star) -> DataFrame:
+    """Each regency's villages, and how many have a positive population and area, and coordinates."""
+    return star.dim_location.groupBy("kabupaten").agg(
+        F.count("*").alias("villages"),
+        F.expr("count_if(populasi > 0) AS with_population"),
+        F.expr("count_if(area_km2 > 0) AS with_area"),
+        F.expr("count(lat, lon) AS with_coordinates"),
+    )
+
+
 def density_priorities(star: Star, per_regency: int = 10) -> DataFrame:
     """Each regency's villages with the highest product of risky facts and population density."""
     totals = village_totals(risky_facts(star))

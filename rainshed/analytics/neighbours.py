@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.operators.combine import skew_join
 from rainshed.operators.components import connected_components
 from rainshed.operators.proximity import sites_within
 from rainshed.schemas import SLOT_KEY
@@ -75,4 +76,4 @@ def storm_areas(forecasts: DataFrame, radius: float = NEAR_DEGREES) -> DataFrame
     areas = members.groupBy("area").agg(
         F.min("adm4").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(areas, "area").select("datetime", "adm4", "cluster_id", "cluster_size")
+    return skew_join(members, areas, ["area"]).select("datetime", "adm4", *areas.columns[1:])

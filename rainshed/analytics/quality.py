@@ -1,15 +1,16 @@
 """Data-quality reports on the Silver tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.bronze.snapshots import latest_snapshots
+from rainshed.functions.coercion import coerce
 from rainshed.functions.numbers import percent
 from rainshed.functions.text import name_key
 from rainshed.gold.dimensions import weather_dimension
-from rainshed.schemas import SLOT_KEY
+from rainshed.schemas import SLOT_FIELDS, SLOT_KEY, TEXT
 from rainshed.silver.cleaning import cleaning_counts, has_key
-from rainshed.silver.documents import flatten_snapshots
+from rainshed.silver.documents import flatten_snapshots, open_documents
 from rainshed.silver.profiles import flatten_bindings, is_named_entity
 
 
@@ -26,6 +27,32 @@ def cleaning_report(snapshots: DataFrame, pull: DataFrame) -> DataFrame:
     return slots.unpivot([], None, "metric", "n").union(profiles.unpivot([], None, "metric", "n"))
 
 
+def typing_losses(snapshots: DataFrame) -> DataFrame:
+    """Each ``field`` and ``raw_value`` that does not parse, with its slots and first and last run."""
+    typed = {name: kind for name, kind in SLOT_FIELDS.items() if kind != TEXT}
+
+    def losses(slot: Column) -> Column:
+        lost = [
+            F.when(
+                slot[name].isNotNull() & coerce(slot[name], kind).isNull(),
+                F.struct(F.lit(name).alias("field"), slot[name].alias("raw_value")),
+            )
+            for name, kind in typed.items()
+        ]
+        return F.array_compact(F.array(*lost))
+
+    return (
+        open_documents(snapshots, typed)
+        .select("run_stamp", F.inline(F.flatten(F.transform("slots", losses))))
+        .groupBy("field", "raw_value")
+        .agg(
+            F.count("*").alias("slots"),
+            F.min("run_stamp").alias("first_run"),
+            F.max("run_stamp").alias("last_run"),
+        )
+    )
+
+
 def coverage(forecasts: DataFrame) -> DataFrame:
     """How complete each column is, with the table's rows, villages and time range on every row."""
     names = forecasts.columns

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.times import HOUR, MICROS, micros_between
+from rainshed.operators.combine import skew_join
 from rainshed.operators.sequences import with_previous
 from rainshed.schemas import SLOT_KEY
 from rainshed.silver.cleaning import current_slots, slot_versions
@@ -48,7 +49,7 @@ def drift_by_lead(archive: DataFrame, band_hours: int = 12) -> DataFrame:
     band = F.floor(lead / (band_hours * HOUR * MICROS)) * band_hours
     error = F.col("t") - F.col("final_t")
     return (
-        versions.join(finals.filter("versions > 1").hint("shuffle_hash"), SLOT_KEY)
+        skew_join(versions, finals.filter("versions > 1").hint("merge"), SLOT_KEY)
         .filter("run_ts < final_run")
         .groupBy(band.alias("lead_hours"))
         .agg(

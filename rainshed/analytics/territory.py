@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rainshed.bronze.extract import Territory, claims, parent_links, village_types
 from rainshed.functions.numbers import parse_whole
+from rainshed.operators.combine import skew_join
 from rainshed.operators.hierarchy import depths_below, loop_members, totals_beneath
 
 
@@ -21,7 +22,7 @@ def circular_entities(statements: DataFrame) -> DataFrame:
     groups = members.groupBy("loop").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "loop").selectExpr("node AS entity_id", "group_id", "group_size")
+    return skew_join(members, groups, ["loop"]).drop("loop").withColumnRenamed("node", "entity_id")
 
 
 def population_beneath(statements: DataFrame, territory: Territory) -> DataFrame:

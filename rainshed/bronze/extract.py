@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.errors import EmptyInputError
+from rainshed.operators.combine import skew_join
 from rainshed.operators.hierarchy import depths_below
 from rainshed.operators.numbering import number_rows
 from rainshed.storage.scratch import stage, stage_counting
@@ -73,7 +74,8 @@ def extract_profiles(statements: DataFrame, labels: DataFrame, territory: Territ
 
     names = preferred_labels(labels, territory.languages)
     type_names = names.filter(F.col("entity_id").isin(list(territory.village_types)))
-    parents = links.toDF("item", "parent").join(names.toDF("parent", "parent_label"), "parent", "left")
+    parent_names = names.toDF("parent", "parent_label")
+    parents = skew_join(links.toDF("item", "parent"), parent_names, ["parent"], "left")
     located = statements.filter("property = 'coordinate' AND lat IS NOT NULL AND lon IS NOT NULL")
     return (
         items.join(F.broadcast(type_names.toDF("type_id", "type_label")), "type_id", "left")

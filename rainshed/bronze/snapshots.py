@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.operators.combine import skew_join
 from rainshed.operators.dedup import first_per_key
 from rainshed.storage.lake import Lake
 from rainshed.storage.versioned import Version
@@ -51,7 +52,7 @@ def classify_objects(objects: DataFrame) -> DataFrame:
     status = F.when(F.col("run_stamp") == F.col("newest"), "latest").otherwise("superseded")
     ignored = ignored_paths(objects).withColumn("status", F.lit("ignored"))
     return (
-        snapshots.join(newest, "snapshot_key")
+        skew_join(snapshots, newest, ["snapshot_key"])
         .select("object_path", "snapshot_key", "run_stamp", status.alias("status"))
         .unionByName(ignored, allowMissingColumns=True)
     )

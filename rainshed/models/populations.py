@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.text import name_key
 from rainshed.models.features import feature_vector, is_held_out_entity
+from rainshed.operators.combine import skew_join
 from rainshed.storage.scratch import stage_measuring
 
 _TYPE_BUCKETS = 32
@@ -45,5 +46,5 @@ def impute_populations(profiles: DataFrame) -> DataFrame:
     districts = fitted.filter(trains).groupBy("parent_id").agg(effect.alias("effect"))
     estimate = F.col("prediction") + F.zeroifnull("effect")
     plausible = F.least(F.greatest(estimate, F.lit(seen["low"])), F.lit(seen["high"]))
-    wanted = fitted.filter(~trains).join(districts, "parent_id", "left")
+    wanted = skew_join(fitted.filter(~trains), districts, ["parent_id"], "left")
     return wanted.select("entity_id", "actual", F.exp(plausible).alias("predicted"))

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.models.features import feature_vector, is_held_out_entity
+from rainshed.operators.combine import skew_join
 from rainshed.operators.dedup import first_per_key
 from rainshed.silver.matching import with_name_keys
 from rainshed.storage.scratch import stage_measuring
@@ -21,7 +22,7 @@ def score_reviewed_pairs(reviews: DataFrame, profiles: DataFrame, master: DataFr
     place = F.struct("village", "district", "lat", "lon")
     claimed = with_name_keys(profiles).select("entity_id", place.alias("profile"))
     villages = first_per_key(master, ["adm4"], "snapshot_key").select("adm4", place.alias("master"))
-    pairs = reviews.join(claimed, "entity_id").join(villages, "adm4")
+    pairs = skew_join(skew_join(reviews, claimed, ["entity_id"]), villages, ["adm4"])
 
     trains = ~is_held_out_entity()
     pairs, seen = stage_measuring(

@@ -1,11 +1,25 @@
 """Putting tables together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which one key may hold a large share of ``rows``.
+
+    Spark splits a join's oversized partitions only if both sides come straight from a shuffle. A
+    side that was just aggregated by the join key is not shuffled again, which leaves the hot key in
+    a single task. Joining on the key's hash as well brings that shuffle, and the splitting, back.
+    """
+    if rows.select(*on).dtypes != other.select(*on).dtypes:
+        raise TypeError(f"The keys {on} must have the same types on both sides to hash alike")
+    left, right = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, other))
+    return left.join(right, ["_hash", *on], how).drop("_hash")

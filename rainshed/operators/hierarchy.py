@@ -11,7 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.operators.combine import union_all
+from rainshed.functions.literals import small_table
+from rainshed.operators.combine import skew_join, union_all
 from rainshed.session import concurrently
 from rainshed.storage.scratch import stage, stage_counting
 
@@ -28,22 +29,21 @@ def depths_below(links: DataFrame, root: str) -> DataFrame:
     lifted = _lift(links, chains)
     junction_links = stage(lifted.join(chains, "node", "left_anti"), "junction-links")
 
-    start = links.sparkSession.range(1, numPartitions=1).select(F.lit(root).alias("top"))
-    known, improved = start.selectExpr("top", "0 AS depth", "true AS improved"), 1
-    while improved:
-        offers = junction_links.join(known.filter("improved"), "top")
-        offers = offers.selectExpr("node AS top", "depth + steps AS depth", "improved")
-        best = (
-            offers.unionByName(known.withColumn("improved", F.lit(False)))
-            .groupBy("top")
-            .agg(F.min(F.struct("depth", "improved")).alias("best"))
-        )
-        known, improved = stage_counting(best.select("top", "best.*"), "depths", F.col("improved"))
+    itself = small_table(links.sparkSession, top=[root]).withColumn("depth", F.lit(0))
+    known = itself
+    offers = junction_links.filter(F.col("top") == root).selectExpr("node AS top", "steps AS depth")
+    while True:
+        known, improvements = _keep_lowest(known, offers, ["top"], "depth")
+        if not improvements:
+            break
+        onward = junction_links.join(known.filter("improved"), "top")
+        offers = onward.selectExpr("node AS top", "depth + steps AS depth")
 
     route = F.expr("named_struct('depth', depth + steps, 'via', parent)")
     below = lifted.join(known, "top").groupBy("node").agg(F.min(route).alias("route"))
-    itself = start.selectExpr("top AS node", "0 AS depth", "CAST(NULL AS STRING) AS via")
-    return below.select("node", "route.*").unionByName(itself)
+    return below.select("node", "route.*").unionByName(
+        itself.withColumnRenamed("top", "node"), allowMissingColumns=True
+    )
 
 
 def loop_members(links: DataFrame) -> DataFrame:
@@ -85,11 +85,12 @@ def totals_beneath(links: DataFrame, amounts: DataFrame) -> DataFrame:
     placed = stage(placed, "amounts")
 
     origins = placed.select("origin").distinct()
-    first_steps = links.toDF("origin", "node").join(origins, "origin", "left_semi")
+    first_steps = skew_join(links.toDF("origin", "node"), origins, ["origin"], "left_semi")
     seeds = origins.withColumn("node", F.col("origin")).unionByName(first_steps)
     ancestry = reachable(seeds, _from_parents(links))
 
-    received = ancestry.join(placed.groupBy("origin").agg(*sums), "origin").select("node", *names)
+    by_origin = placed.groupBy("origin").agg(*sums)
+    received = skew_join(ancestry, by_origin, ["origin"]).select("node", *names)
     own_share = placed.join(ancestry, ["origin", "node"], "left_semi")
     corrections = own_share.select("node", *[F.negative(name).alias(name) for name in names])
     return received.unionByName(corrections).groupBy("node").agg(*sums).filter("descendants > 0")
@@ -103,14 +104,14 @@ def reachable(seeds: DataFrame, links: DataFrame) -> DataFrame:
     reached, hops = seeds, links
     while True:
         onward = hops.toDF("middle", "node")
-        further = reached.selectExpr("origin", "node AS middle").join(onward, "middle")
+        further = skew_join(reached.selectExpr("origin", "node AS middle"), onward, ["middle"])
         merged = (
             reached.selectExpr("origin", "node", "false AS new")
             .unionByName(further.selectExpr("origin", "node", "true AS new"))
             .groupBy("origin", "node")
             .agg(F.bool_and("new").alias("new"))
         )
-        doubled = hops.toDF("start", "middle").join(onward, "middle").select("start", "node")
+        doubled = skew_join(hops.toDF("start", "middle"), onward, ["middle"]).select("start", "node")
         (reached, found), hops = concurrently(
             links.sparkSession,
             lambda rows=merged: stage_counting(rows, "reached", F.col("new")),
@@ -129,23 +130,26 @@ def chain_tops(links: DataFrame) -> DataFrame:
     climbing = _only_parents(links).selectExpr(
         "node", "parent AS top", "1 AS steps", "parent AS lowest", "false AS ended"
     )
-    # Meeting the same lowest node on two successive stretches means that the path has gone around.
+    # Meeting the same lowest node on two successive legs means that the path has gone around.
     jump = [
         "node",
-        "if(lowest = next_lowest, lowest, coalesce(next_top, top)) AS top",
+        "CASE WHEN ended OR next_top IS NULL THEN top"
+        " WHEN lowest = next_lowest THEN lowest ELSE next_top END AS top",
         "coalesce(try_add(steps, next_steps), steps) AS steps",
         "least(lowest, next_lowest) AS lowest",
-        "next_node IS NULL OR next_ended OR lowest = next_lowest AS ended",
+        "ended OR next_top IS NULL OR next_ended OR lowest = next_lowest AS ended",
     ]
     ended: list[DataFrame] = []
     while True:
-        ahead = union_all([*ended, climbing]).selectExpr(
-            *[f"{name} AS next_{name}" for name in ("node", "top", "steps", "ended")],
+        next_legs = union_all([*ended, climbing]).selectExpr(
+            "node AS top",
+            "top AS next_top",
+            "steps AS next_steps",
+            "ended AS next_ended",
             "if(ended, NULL, lowest) AS next_lowest",
         )
         for _ in range(_JUMPS_PER_PASS):
-            climbing = climbing.join(ahead, F.expr("top = next_node AND NOT ended"), "left")
-            climbing = climbing.selectExpr(*jump)
+            climbing = skew_join(climbing, next_legs, ["top"], "left").selectExpr(*jump)
         climbed, unfinished = stage_counting(climbing, "chains", ~F.col("ended"))
         ended.append(climbed.filter("ended"))
         climbing = climbed.filter("NOT ended")
@@ -153,6 +157,17 @@ def chain_tops(links: DataFrame) -> DataFrame:
             return union_all(ended).select("node", "top", "steps")
 
 
+def _keep_lowest(
+    held: DataFrame, offers: DataFrame, keys: list[str], value: str
+) -> tuple[DataFrame, int]:
+    """Stage each key's lowest value. Mark, and count, the keys that an offer has ``improved``."""
+    candidates = held.selectExpr(*keys, value, "false AS improved").unionByName(
+        offers.selectExpr(*keys, value, "true AS improved")
+    )
+    best = candidates.groupBy(*keys).agg(F.min(F.struct(value, "improved")).alias("best"))
+    return stage_counting(best.select(*keys, "best.*"), f"{value}s", F.col("improved"))
+
+
 def _only_parents(links: DataFrame) -> DataFrame:
     """The links of nodes that have exactly one."""
     parents = links.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("n"))
@@ -161,7 +176,7 @@ def _only_parents(links: DataFrame) -> DataFrame:
 
 def _from_parents(links: DataFrame) -> DataFrame:
     """The links of nodes that are parents themselves. No path passes through the others."""
-    return links.join(links.selectExpr("parent AS node").distinct(), "node", "left_semi")
+    return skew_join(links, links.selectExpr("parent AS node").distinct(), ["node"], "left_semi")
 
 
 def _lift(links: DataFrame, chains: DataFrame) -> DataFrame:
@@ -188,7 +203,7 @@ def _strong_components(links: DataFrame) -> DataFrame:
         marks = _lowest_above_and_below(links, seed)
         complete.append(marks.filter("above = below").selectExpr("node", "above AS component"))
         links = (
-            links.join(marks.filter("above <> below"), "node")
+            skew_join(links, marks.filter("above <> below"), ["node"])
             .join(marks.withColumnRenamed("node", "parent"), ["parent", "above", "below"])
             .select("node", "parent")
         )
@@ -196,7 +211,7 @@ def _strong_components(links: DataFrame) -> DataFrame:
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:
     onward = links.selectExpr("node AS parent").distinct()
-    return _from_parents(links).join(onward, "parent", "left_semi").select("node", "parent")
+    return skew_join(_from_parents(links), onward, ["parent"], "left_semi").select("node", "parent")
 
 
 def _lowest_above_and_below(links: DataFrame, seed: int) -> DataFrame:
@@ -207,19 +222,14 @@ def _lowest_above_and_below(links: DataFrame, seed: int) -> DataFrame:
     """
     arcs = links.selectExpr("stack(2, true, node, parent, false, parent, node) AS (up, node, peer)")
     own_mark = F.struct(F.xxhash64(F.lit(seed), "node").alias("hash"), "node")
-    marks, changed = arcs.select("up", "node", own_mark.alias("mark")), 1
+    marks = arcs.select("up", "node", own_mark.alias("mark"))
     marks = marks.unionByName(marks.withColumn("up", ~F.col("up"))).distinct()
-    while changed:
+    while True:
         asked = arcs.unionByName(marks.selectExpr("up", "node", "mark.node AS peer"))
-        offers = asked.join(marks.selectExpr("up", "node AS peer", "mark"), ["up", "peer"])
-        best = (
-            offers.selectExpr("up", "node", "mark", "true AS changed")
-            .unionByName(marks.selectExpr("up", "node", "mark", "false AS changed"))
-            .groupBy("up", "node")
-            .agg(F.min(F.struct("mark", "changed")).alias("best"))
-            .select("up", "node", "best.*")
-        )
-        marks, changed = stage_counting(best, "marks", F.col("changed"))
+        offers = skew_join(asked, marks.selectExpr("up", "node AS peer", "mark"), ["up", "peer"])
+        marks, improvements = _keep_lowest(marks, offers, ["up", "node"], "mark")
+        if not improvements:
+            break
     return marks.groupBy("node").agg(
         F.expr("max(if(up, mark.node, NULL)) AS above"),
         F.expr("max(if(up, NULL, mark.node)) AS below"),

@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.operators.combine import union_all
+from rainshed.operators.combine import skew_join, union_all
 from rainshed.storage.scratch import stage
 
 CELL_CAPACITY = 256
@@ -82,7 +82,7 @@ def _search(
         parts = _boxes(points, [*cell, "outer_cell"])
         opened = stage(_open(visits, parts, probe, by, limit, for_nearest), "opened-cells")
         enclosed = opened.filter("counting AND enclosed")
-        yield enclosed.join(_merge_sites(points, cell, for_nearest), cell).select(
+        yield skew_join(enclosed, _merge_sites(points, cell, for_nearest), cell).select(
             *probe, "label", "sites", F.lit(None).cast("double").alias("d2")
         )
 

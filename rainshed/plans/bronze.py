@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.bronze import audits, registry, snapshots
 from rainshed.bronze.extract import Territory, extract_profiles
-from rainshed.bronze.ingest import ForecastIngest, coded_files, judge_files, last_uploads
+from rainshed.bronze.ingest import (
+    LINEAGE_FIELDS,
+    ForecastIngest,
+    coded_files,
+    judge_files,
+    last_uploads,
+    with_lineage,
+)
 from rainshed.bronze.profiles import ProfileIngest
 from rainshed.plans.inputs import Inputs
 from rainshed.sources.code_list import listed_codes
 from rainshed.storage.lake import Lake
-from rainshed.storage.scratch import stage
 
 
 def bronze_forecast_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -21,6 +27,13 @@ def bronze_forecast_ingest(spark: SparkSession, data_dir: str, root: str | None
     return lake.file_log.read(columns=["run_ts", "adm4_code", "content_md5", "status"])
 
 
+def change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the ingest: what it would do with each landed file. Nothing is written."""
+    inputs = Inputs(spark, data_dir)
+    files = coded_files(inputs.texts("forecast_files"))
+    return judge_files(files, inputs.table("checksum_registry")).drop("error")
+
+
 def run_manifest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the landed files and return each run's manifest: files uploaded, skipped and failed."""
     return _ingested(Inputs(spark, data_dir), root).run_manifests.read()
@@ -35,9 +48,8 @@ def registry_upsert(spark: SparkSession, data_dir: str, root: str | None = None)
     lake = inputs.lake(root)
     before = registry.stored_entries(lake)
     judged = judge_files(coded_files(inputs.texts("forecast_files")), before)
-    updates = stage(last_uploads(judged), "registry-updates")
-    registry.upsert_registry(lake, updates)
-    return registry.merge_checksums(before, updates)
+    registry.upsert_registry(lake, last_uploads(judged))
+    return registry.merge_checksums(before, registry.stored_entries(lake))
 
 
 def bronze_profile_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -65,6 +77,12 @@ def snapshot_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.classify_objects(Inputs(spark, data_dir).table("bronze_objects"))
 
 
+def envelope_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored snapshot's lineage: when, by whom and from which file it was ingested."""
+    stored = snapshots.snapshots_among(Inputs(spark, data_dir).texts("bronze_objects"))
+    return with_lineage(stored).select("object_path", *LINEAGE_FIELDS)
+
+
 def checksum_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's layout-blind checksum, and whether it is a real change or a reformatting."""
     return audits.document_changes(Inputs(spark, data_dir).texts("forecast_files"))

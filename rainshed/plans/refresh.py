@@ -23,6 +23,7 @@ from rainshed.silver.matching import link_profiles, village_master
 from rainshed.silver.profiles import merge_profiles
 from rainshed.silver.publish import publish_forecasts, publish_profiles
 from rainshed.storage.lake import Lake
+from rainshed.storage.scratch import scratch_scope
 from rainshed.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,8 @@ class Refresh:
         if stage is not None and stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
         for step in STEPS if stage is None else [(stage,)]:
-            concurrently(self.lake.spark, *[getattr(self, f"_{name}") for name in step])
+            with scratch_scope(self.lake.spark):
+                concurrently(self.lake.spark, *[getattr(self, f"_{name}") for name in step])
 
     def is_blocked(self) -> bool:
         """Whether the Silver forecasts of the current Bronze were refused for publishing."""

@@ -71,6 +71,12 @@ def population_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.daily_population_exposure(star)
 
 
+def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each regency's villages have a population, and so how far exposure undercounts."""
+    star = Inputs(spark, data_dir).star(["kotkab", "lat", "lon"], with_profiles=True)
+    return exposure.village_coverage(star)
+
+
 def density_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regency's ten villages to prepare first, by risky forecasts times population density."""
     star = Inputs(spark, data_dir).star(["kotkab", "desa"], with_profiles=True)

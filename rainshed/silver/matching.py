@@ -1,11 +1,12 @@
 """Linking profiles, which carry no village code, to the villages of the forecast feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.bronze.snapshots import latest_snapshots
 from rainshed.functions.numbers import percent
 from rainshed.functions.text import name_key
+from rainshed.operators.combine import skew_join
 from rainshed.operators.dedup import first_per_key
 from rainshed.operators.proximity import nearest_site
 from rainshed.operators.spelling import names_within_edits
@@ -83,7 +84,7 @@ def link_profiles(
         F.when(F.count("*") == 1, F.min("adm4")).alias("only_namesake"),
         F.bool_or(F.expr(_LOCATED)).alias("namesake_located"),
     )
-    named = named.join(namesakes, _NAME, "left")
+    named = skew_join(named, namesakes, _NAME, "left")
     undecided = named.filter(f"only_namesake IS NULL AND {_LOCATED}")
     ambiguous = undecided.filter("namesake_located").select("entity_id", *_NAME, "lat", "lon")
     nameless = undecided.filter("namesake_located IS NOT TRUE").select("entity_id", "lat", "lon")
@@ -117,13 +118,17 @@ def match_rates(linked: DataFrame) -> DataFrame:
         F.count_distinct("adm4").alias("villages"),
         F.count("adm4").alias("matched"),
     )
-    all_methods = Window.partitionBy()
-    total = F.sum("profiles").over(all_methods)
-    shares = {
-        "percent_of_profiles": percent(F.col("profiles"), total),
-        "percent_matched": percent(F.sum("matched").over(all_methods), total),
-    }
-    return methods.withColumns(shares).drop("matched")
+    counts = ["match_method", "profiles", "villages"]
+    overall = methods.agg(
+        F.collect_list(F.struct(*counts)).alias("methods"),
+        F.sum("profiles").alias("total"),
+        F.sum("matched").alias("matched"),
+    )
+    return overall.select(F.inline("methods"), "total", "matched").select(
+        *counts,
+        percent(F.col("profiles"), F.col("total")).alias("percent_of_profiles"),
+        percent(F.col("matched"), F.col("total")).alias("percent_matched"),
+    )
 
 
 def contested_villages(linked: DataFrame) -> DataFrame:
@@ -152,8 +157,8 @@ def spelling_suggestions(profiles: DataFrame, master: DataFrame, max_edits: int
         lambda: stage(with_name_keys(profiles).select("entity_id", *_NAME), "profiles"),
         lambda: stage(master.select("adm4", *_NAME).distinct(), "master"),
     )
-    unknown = named.filter(has_names).join(villages.select(*_NAME).distinct(), _NAME, "left_anti")
-    typed = unknown.withColumnRenamed("village", "typed")
+    unknown = skew_join(named, villages.select(*_NAME).distinct(), _NAME, "left_anti")
+    typed = unknown.filter(has_names).withColumnRenamed("village", "typed")
     known = villages.filter(has_names).withColumnRenamed("village", "known")
     suggestions = (
         names_within_edits(typed, known, max_edits, by=["district"])
@@ -164,7 +169,7 @@ def spelling_suggestions(profiles: DataFrame, master: DataFrame, max_edits: int
             F.count_distinct("adm4").alias("candidates"),
         )
     )
-    return typed.join(suggestions, ["district", "typed"]).select(
+    return skew_join(typed, suggestions, ["district", "typed"]).select(
         "entity_id", "best.adm4", "best.edits", "candidates"
     )
 

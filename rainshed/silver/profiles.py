@@ -1,12 +1,13 @@
 """From a knowledge base's sparse bindings to one typed profile per entity."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.jsontext import VALUE, string_at, with_parsed
 from rainshed.functions.numbers import parse_double, parse_whole
 from rainshed.functions.text import last_segment
 from rainshed.operators.dedup import first_non_null_per_key
+from rainshed.operators.sequences import with_previous
 from rainshed.storage.scratch import stage
 
 # The knowledge base labels an entity that has no name with its id.
@@ -56,18 +57,16 @@ def pull_differences(bindings: DataFrame) -> DataFrame:
     Every row is entered for its own pull and for the next one. A row that a pull holds from only one
     of the two sides is a change, so one aggregation replaces a join of successive pulls.
     """
-    by_time = Window.orderBy("pulled_at")
-    calendar = bindings.select("pulled_at").distinct()
-    calendar = calendar.withColumns(
-        {"previous": F.lag("pulled_at").over(by_time), "next": F.lead("pulled_at").over(by_time)}
-    )
-    rows = flatten_bindings(bindings.select("pulled_at", "binding")).filter("entity_id IS NOT NULL")
-    content = rows.drop("pulled_at").columns
-    sides = "stack(2, if(previous IS NULL, NULL, pulled_at), true, next, false) AS (pulled_at, own)"
+    pulls = bindings.select("pulled_at").distinct()
+    successive = with_previous(pulls, [], "pulled_at", F.col("pulled_at"), "previous").dropna()
+    sides = successive.selectExpr("pulled_at", "stack(2, pulled_at, true, previous, false)")
+    sides = stage(sides.toDF("pulled_at", "from_pull", "own"), "successive-pulls")
+
+    rows = flatten_bindings(bindings.selectExpr("pulled_at AS from_pull", "binding"))
+    content = rows.drop("from_pull").columns
     presence = (
-        rows.join(stage(calendar, "pull-calendar"), "pulled_at")
-        .selectExpr(*content, sides)
-        .filter("pulled_at IS NOT NULL")
+        rows.filter("entity_id IS NOT NULL")
+        .join(sides, "from_pull")
         .groupBy("pulled_at", *content)
         .agg(F.expr("bool_or(own) AS now"), F.expr("bool_or(NOT own) AS before"))
     )

@@ -22,6 +22,8 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.operators.combine import skew_join
+
 Transport = Callable[[DataFrame], DataFrame]
 Answer = tuple[int | None, str | None]
 
@@ -44,7 +46,7 @@ class RecordedTransport:
 
     def after(self, outcomes: DataFrame) -> RecordedTransport:
         """The rest of the log, once a fetch has used up each code's first ``attempts`` answers."""
-        used = self.responses.join(outcomes.select("adm4", "attempts"), "adm4", "left")
+        used = skew_join(self.responses, outcomes.select("adm4", "attempts"), ["adm4"], "left")
         renumbered = used.withColumn("attempt", F.col("attempt") - F.zeroifnull("attempts"))
         return RecordedTransport(renumbered.filter("attempt > 0").drop("attempts"))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -69,9 +71,19 @@ class Location:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise WriteConflictError(f"{self.uri} was created by another writer")
 
-    def new_temporary_folder(self, prefix: str) -> Location:
+    def folder_until_exit(self, prefix: str) -> Location:
         """Make a uniquely named folder in this one, which is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
         self._system.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a uniquely named folder in this one, and remove it when the block ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)

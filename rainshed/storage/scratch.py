@@ -7,6 +7,9 @@ from which to decide whether the rows may be broadcast.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from rainshed.errors import RainshedError
 from rainshed.storage.location import Location
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,13 +35,28 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 @cache
 def _application_folder(application_id: str, checkpoint_dir: str) -> str:
     shared = Location(SparkSession.active(), checkpoint_dir)
-    return shared.new_temporary_folder(f"rainshed-{application_id}").uri
+    return shared.folder_until_exit(f"rainshed-{application_id}").uri
 
 
-def scratch_location(spark: SparkSession, label: str) -> Location:
-    """A path that nothing has used yet, on shared storage. It lasts as long as the application."""
+def _current_folder(spark: SparkSession) -> Location:
     folder = _application_folder(spark.sparkContext.applicationId, _checkpoint_dir(spark))
-    return Location(spark, folder) / f"{label}-{uuid.uuid4().hex}"
+    return _scope.get() or Location(spark, folder)
+
+
+def scratch_location(spark: SparkSession, label: str) -> Location:
+    """An unused path on shared storage. It lasts as long as the application or the current scope."""
+    return _current_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free whatever is staged within the block at its end, as a job that runs for days must."""
+    with _current_folder(spark).temporary_folder("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from rainshed.schemas import INPUT_TABLES
 from rainshed.storage.lake import Lake
+from rainshed.storage.scratch import scratch_scope
 
 
 def input_schema(table: str, *columns: str) -> StructType:
@@ -53,7 +54,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.lake.stream(self.name, "checkpoint").uri)
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self._handle)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start()
@@ -61,3 +62,7 @@ class StreamJob(ABC):
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived in the inbox since the last run, then stop."""
         self.start(inbox).awaitTermination()
+
+    def _handle(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(self.lake.spark):
+            self.apply(batch)

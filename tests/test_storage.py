@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rainshed.errors import MissingInputError, RainshedError, WriteConflictError
+from rainshed.session import concurrently
 from rainshed.storage.catalog import register_table
-from rainshed.storage.scratch import scratch_location, stage_counting
+from rainshed.storage.scratch import scratch_location, scratch_scope, stage, stage_counting
 from tests.support import sorted_rows
 
 
@@ -89,6 +90,15 @@ def test_rows_are_staged_in_the_checkpoint_folder(spark):
     assert all(Path(shared).name in file for file in staged.inputFiles())
 
 
+def test_a_scope_frees_only_what_was_staged_within_it(spark):
+    outside = stage(spark.range(1), "numbers")
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: scratch_location(spark, "folder"))
+        inside.make_folder()
+    assert not inside.exists()
+    assert outside.count() == 1
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="a", getCheckpointDir=lambda: None)
     with pytest.raises(RainshedError, match="spark.checkpoint.dir"):
