@@ -4,7 +4,7 @@ import logging
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rainshed.gold.star import Star
@@ -36,20 +36,23 @@ def register_latest(lake: Lake, name: str) -> None:
 
 def publish_locations(lake: Lake, rows: DataFrame, **properties: Any) -> DataFrame:
     """Publish the village dimension, and log how many villages have a population and coordinates."""
-    published = publish_table(lake, "dim_location", rows, **properties)
-    coverage = published.selectExpr(
-        "count(*) AS villages",
-        "count(populasi) AS with_population",
-        "count(lat, lon) AS with_coordinates",
+    coverage = Observation()
+    observed = rows.observe(
+        coverage,
+        F.count("populasi").alias("with_population"),
+        F.expr("count(lat, lon) AS with_coordinates"),
     )
-    log.info("Village coverage: %s", coverage.first().asDict())
+    published = publish_table(lake, "dim_location", observed, **properties)
+    log.info("Village coverage: %s", coverage.get)
     return published
 
 
 def publish_facts(lake: Lake, rows: DataFrame, forecasts: DataFrame, **properties: Any) -> DataFrame:
     """Publish the fact table, and log how many of the stored forecasts behind it were dropped."""
-    published = publish_table(lake, "fact_forecast", rows, **properties)
-    dropped = forecasts.count() - lake.gold("fact_forecast").version().rows
+    published, slots = concurrently(
+        lake.spark, lambda: publish_table(lake, "fact_forecast", rows, **properties), forecasts.count
+    )
+    dropped = slots - lake.gold("fact_forecast").version().rows
     log.info("%d forecasts missed a dimension and gave no fact", dropped)
     return published
 

@@ -18,6 +18,8 @@ from rainshed.storage.scratch import stage, stage_counting
 # How far apart, in plain degrees, two places may lie and still count as near: about 5 km.
 NEAR_DEGREES = 0.05
 
+MATCH_METHODS = ("exact", "exact_coord", "coord", "unmatched", "no_master", "skipped")
+
 _NAME = ["village", "district"]
 _LOCATED = "lat IS NOT NULL AND lon IS NOT NULL"
 
