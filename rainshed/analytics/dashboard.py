@@ -21,7 +21,9 @@ TABLE_ROWS = 100
 
 def filter_choices(star: Star) -> DataFrame:
     """The values offered by the regency, condition and date controls, from the dimensions alone."""
-    facets = {"kabupaten": star.dim_location, "deskripsi": star.dim_weather, "tanggal": star.dim_time}
+    facets = {
+        "kabupaten": star.dim_location, "deskripsi": star.dim_weather, "tanggal": star.dim_time
+    }
     choices = union_all(
         dimension.select(F.lit(name).alias("facet"), F.col(name).alias("facet_value"))
         for name, dimension in facets.items()
@@ -39,7 +41,9 @@ def summary_cards(star: Star, filters: Mapping[str, FactFilter]) -> DataFrame:
     facts = apply_filters(star, filters, "kategori_risiko")
     by_village = village_totals(facts, "filter_name")
     # A row without facts keeps a filter that nothing passes in the result.
-    placeholders = small_table(facts.sparkSession, filter_name=list(filters), facts=[0] * len(filters))
+    placeholders = small_table(
+        facts.sparkSession, filter_name=list(filters), facts=[0] * len(filters)
+    )
     return (
         by_village.unionByName(placeholders, allowMissingColumns=True)
         .groupBy("filter_name")

@@ -16,8 +16,10 @@ _QUANTILE_ACCURACY = 2000
 
 
 def warned_village_sketches(archive: DataFrame) -> DataFrame:
-    """Per regency and local day, a HyperLogLog sketch of the villages ever warned of risky weather."""
-    warned = archive.filter(has_village() & F.isnotnull("local_datetime") & is_risky(F.col("weather")))
+    """Per regency and local day, a HyperLogLog sketch of the villages ever given a risky code."""
+    warned = archive.filter(
+        has_village() & F.isnotnull("local_datetime") & is_risky(F.col("weather"))
+    )
     by_day = warned.groupBy("kotkab", F.col("local_datetime").cast("date").alias("local_date"))
     return by_day.agg(F.hll_sketch_agg("adm4", _SKETCH_LOG_SIZE).alias("sketch"))
 

@@ -16,11 +16,13 @@ from rainshed.weather import is_risky, risk_score
 
 
 def daily_population_exposure(star: Star) -> DataFrame:
-    """Per regency and local day: the villages at risk and their people, each village counted once."""
+    """Per regency and local day: the villages at risk, each counted once, and their people."""
     village_days = village_totals(star.facts_with("kategori_risiko", "tanggal"), "tanggal")
     return (
         star.describe(village_days, "kabupaten", "populasi")
-        .withColumns({"risky": F.col("risky_facts") > 0, "people": F.greatest("populasi", F.lit(0))})
+        .withColumns(
+            {"risky": F.col("risky_facts") > 0, "people": F.greatest("populasi", F.lit(0))}
+        )
         .groupBy("kabupaten", "tanggal")
         .agg(
             F.count("*").alias("villages"),
@@ -32,7 +34,7 @@ def daily_population_exposure(star: Star) -> DataFrame:
 
 
 def village_coverage(star: Star) -> DataFrame:
-    """Each regency's villages, and how many have a positive population and area, and coordinates."""
+    """Each regency's villages, and how many have a usable population, area and position."""
     return star.dim_location.groupBy("kabupaten").agg(
         F.count("*").alias("villages"),
         F.expr("count_if(populasi > 0) AS with_population"),
@@ -99,7 +101,11 @@ def map_grid(forecasts: DataFrame, cells_per_degree: Sequence[int] = (1, 4, 16))
         .withColumn("cell_y", F.floor(F.col("lat") * zoom).cast("int"))
         .withColumn("cell_x", F.floor(F.col("lon") * zoom).cast("int"))
         .groupBy(*cell, "adm4")
-        .agg(F.sum("slots").alias("slots"), F.max("risky").alias("risky"), F.max("score").alias("score"))
+        .agg(
+            F.sum("slots").alias("slots"),
+            F.bool_or("risky").alias("risky"),
+            F.max("score").alias("score"),
+        )
         .groupBy(*cell)
         .agg(
             F.sum("slots").alias("slots"),

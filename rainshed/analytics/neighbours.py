@@ -22,28 +22,30 @@ def temperature_outliers(
 ) -> DataFrame:
     """Slots whose temperature is more than the tolerance from their neighbours' exact median.
 
-    That can only be so if at least half of the neighbours are that far off. Counting those is cheap,
-    so medians are taken just for the few slots that remain suspect.
+    That can only be so if at least half of the neighbours are that far off. Counting those is
+    cheap, so medians are taken just for the few slots that remain suspect.
     """
     slots = stage(forecasts.select(*SLOT_KEY, "t", "lat", "lon").dropna(), "located-slots")
-    sites = slots.withColumnRenamed("t", "label")
-    neighbours = F.sum("sites") - 1
-    far_off = F.sum(F.when(F.abs(F.col("label") - F.col("t")) > tolerance, F.col("sites")))
+    around = sites_within(slots, slots.withColumnRenamed("t", "label"), radius, by=["datetime"])
+    far_off = F.when(F.abs(F.col("label") - F.col("t")) > tolerance, F.col("sites"))
     suspects = (
-        sites_within(slots, sites, radius, by=["datetime"])
-        .groupBy(*slots.columns)
-        .agg(neighbours.alias("neighbours"), far_off.alias("far_off"))
+        around.groupBy(*SLOT_KEY)
+        .agg((F.sum("sites") - 1).alias("neighbours"), F.sum(far_off).alias("far_off"))
         .filter((F.col("neighbours") >= min_neighbours) & F.expr("2 * far_off >= neighbours"))
+        .select(*SLOT_KEY)
     )
-    suspects = stage(suspects.drop("far_off"), "suspects")
 
+    # The optimizer moves the semi-join ahead of the search, so only the suspects search again.
     others = F.sum("sites") - (F.col("label") == F.col("t")).cast("int")
     return (
-        sites_within(suspects, sites, radius, by=["datetime"])
-        .groupBy(*suspects.columns, "label")
+        around.join(stage(suspects, "suspects"), SLOT_KEY, "left_semi")
+        .groupBy(*SLOT_KEY, "t", "label")
         .agg(others.alias("others"))
-        .groupBy(*suspects.columns)
-        .agg(F.percentile("label", 0.5, F.col("others")).alias("median_t"))
+        .groupBy(*SLOT_KEY, "t")
+        .agg(
+            F.percentile("label", 0.5, F.col("others")).alias("median_t"),
+            F.sum("others").alias("neighbours"),
+        )
         .filter(F.abs(F.col("t") - F.col("median_t")) > tolerance)
         .select(*SLOT_KEY, "t", "median_t", "neighbours")
     )
@@ -52,8 +54,8 @@ def temperature_outliers(
 def storm_areas(forecasts: DataFrame, radius: float = NEAR_DEGREES) -> DataFrame:
     """Each thunderstorm slot with its cluster: all those chained to it by steps within the radius.
 
-    The graph's nodes are patches so small that all slots in one are linked anyway. A patch borders on
-    a bounded number of others, so crowded places add no edges.
+    The graph's nodes are patches so small that all slots in one are linked anyway. A patch borders
+    on a bounded number of others, so crowded places add no edges.
     """
     side = 2.0 ** math.floor(math.log2(radius / 1.5))
     # A slot without coordinates is linked to nothing, so its code makes a patch of its own.
@@ -72,7 +74,9 @@ def storm_areas(forecasts: DataFrame, radius: float = NEAR_DEGREES) -> DataFrame
     components = connected_components(links.selectExpr("node AS a", "label AS b"))
 
     members = storms.join(components, "node", "left")
-    members = stage(members.select(*SLOT_KEY, F.coalesce("component", "node").alias("area")), "areas")
+    members = stage(
+        members.select(*SLOT_KEY, F.coalesce("component", "node").alias("area")), "areas"
+    )
     areas = members.groupBy("area").agg(
         F.min("adm4").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

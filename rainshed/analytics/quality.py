@@ -15,7 +15,7 @@ from rainshed.silver.profiles import flatten_bindings, is_named_entity
 
 
 def cleaning_report(snapshots: DataFrame, pull: DataFrame) -> DataFrame:
-    """One row per ``metric``: what each rule drops or nulls when the two Silver tables are built."""
+    """One row per ``metric``: what each rule drops or nulls in building the Silver tables."""
     kept = F.count_distinct(F.when(has_key(), F.struct(*SLOT_KEY))).alias("slots_kept")
     slots = flatten_snapshots(latest_snapshots(snapshots)).agg(*cleaning_counts(), kept)
     slots = slots.withColumn("duplicates", F.expr("slots_read - missing_key - slots_kept"))
@@ -28,7 +28,7 @@ def cleaning_report(snapshots: DataFrame, pull: DataFrame) -> DataFrame:
 
 
 def typing_losses(snapshots: DataFrame) -> DataFrame:
-    """Each ``field`` and ``raw_value`` that does not parse, with its slots and first and last run."""
+    """Each ``field`` and ``raw_value`` that does not parse: how often, and in which runs."""
     typed = {name: kind for name, kind in SLOT_FIELDS.items() if kind != TEXT}
 
     def losses(slot: Column) -> Column:
@@ -76,7 +76,7 @@ def coverage(forecasts: DataFrame) -> DataFrame:
 
 
 def label_drift(forecasts: DataFrame) -> DataFrame:
-    """Each weather code and label of the feed, compared with the weather dimension's description."""
+    """Each weather code and label of the feed, compared with the dimension's description."""
     labels = forecasts.groupBy("weather", "weather_desc").agg(
         F.count("*").alias("slots"), F.count_distinct("adm4").alias("villages")
     )

@@ -1,7 +1,7 @@
 """The standing risk reports over the star.
 
-Places are grouped by their names, so namesakes merge unless a report says otherwise, and a null name
-is a group of its own. "Risky" means a risk level of high or extreme.
+Places are grouped by their names, so namesakes merge unless a report says otherwise, and a null
+name is a group of its own. "Risky" means a risk level of high or extreme.
 """
 
 from collections.abc import Sequence
@@ -46,7 +46,7 @@ def affected_districts(star: Star) -> DataFrame:
 
 
 def condition_shares(star: Star, populated_only: bool = False) -> DataFrame:
-    """How often each condition is forecast in each regency, and its share of the regency's facts."""
+    """How often each condition is forecast in each regency, and its share of the facts there."""
     names = ["kabupaten", "deskripsi", "kategori_risiko"]
     totals = star.describe(village_totals(star.fact_forecast, "cuaca_id"), *names, "populasi")
     if populated_only:
@@ -123,7 +123,7 @@ def risk_ranking(
 
 
 def regency_overview(star: Star) -> DataFrame:
-    """Each regency's villages, with or without facts, and their people, facts and mean temperature."""
+    """Each regency's villages, with or without facts: their people, facts and temperature."""
     totals = village_totals(star.facts_with("kategori_risiko"))
     return (
         star.dim_location.join(totals, "wilayah_id", "left")

@@ -13,7 +13,7 @@ from rainshed.weather import is_risky
 
 
 def revised_slots(archive: DataFrame) -> DataFrame:
-    """Slots forecast more than once: their first and last values, and how often the risk flipped."""
+    """Slots forecast more than once: first and last values, and how often the risk flipped."""
     versions = slot_versions(archive.select(*SLOT_KEY, "run_ts", "slot_id", "t", "weather"))
     risky = is_risky(F.col("weather"))
     return (
@@ -33,7 +33,7 @@ def revised_slots(archive: DataFrame) -> DataFrame:
 
 
 def drift_by_lead(archive: DataFrame, band_hours: int = 12) -> DataFrame:
-    """How far earlier forecasts lie from a slot's final one, by how long ahead they were fetched."""
+    """How far earlier forecasts lie from a slot's final one, by how far ahead they looked."""
     versions = slot_versions(archive.select(*SLOT_KEY, "run_ts", "slot_id", "t", "weather"))
     versions = stage(
         versions.select(*SLOT_KEY, "run_ts", "t", is_risky(F.col("weather")).alias("risky")),

@@ -26,7 +26,7 @@ def circular_entities(statements: DataFrame) -> DataFrame:
 
 
 def population_beneath(statements: DataFrame, territory: Territory) -> DataFrame:
-    """The villages beneath each ancestor, and the sum of their highest positive population claims."""
+    """The villages beneath each ancestor, and the sum of their highest positive populations."""
     populations = (
         claims(statements, "population")
         .groupBy(F.col("entity_id").alias("node"))

@@ -16,7 +16,7 @@ _SLOT_MICROS = SLOT_SECONDS * MICROS
 
 
 def daily_outlook(forecasts: DataFrame) -> DataFrame:
-    """Per village and local day: temperatures, rain, wind, the commonest code and the worst risk."""
+    """Per village and local day: temperatures, rain, wind, commonest code and worst risk."""
     local_date = F.col("local_datetime").cast("date").alias("local_date")
     by_code = (
         forecasts.filter("local_datetime IS NOT NULL")
@@ -84,7 +84,7 @@ def episodes(forecasts: DataFrame) -> DataFrame:
 
 
 def accumulated_rain(forecasts: DataFrame, hours: Sequence[int] = (24, 72)) -> DataFrame:
-    """For each slot, the rain and the slots with a value in the past hours, up to and including it."""
+    """For each slot, the rain and the slots with a value in the hours up to and including it."""
     slots = in_stretches(forecasts.select(*SLOT_KEY, "tp"), "datetime", max(hours) * HOUR)
     slots = slots.withColumn("micros", F.unix_micros("datetime"))
     in_order = Window.partitionBy("adm4", "stretch").orderBy("micros")
@@ -97,9 +97,10 @@ def accumulated_rain(forecasts: DataFrame, hours: Sequence[int] = (24, 72)) -> D
 
 
 def interpolated_temperatures(forecasts: DataFrame, max_gap_hours: int = 24) -> DataFrame:
-    """Linear estimates, every three hours, between known temperatures that are close enough in time.
+    """Linear estimates, every three hours, between known temperatures that are close in time.
 
-    ``reason`` is null_value where the village has a slot at that instant, and otherwise missing_slot.
+    ``reason`` is null_value where the village has a slot at that instant, and otherwise
+    missing_slot.
     """
     slots = in_stretches(forecasts.select(*SLOT_KEY, "t"), "datetime", max_gap_hours * HOUR)
     known = F.when(F.isnotnull("t"), F.struct(F.unix_micros("datetime").alias("micros"), "t"))
@@ -125,7 +126,8 @@ def interpolated_temperatures(forecasts: DataFrame, max_gap_hours: int = 24) ->
         .filter(F.col("length") > _SLOT_MICROS)
     )
     step = F.lit(_SLOT_MICROS)
-    return gaps.withColumn("elapsed", F.explode(F.sequence(step, F.col("length") - 1, step))).selectExpr(
+    instants = gaps.withColumn("elapsed", F.explode(F.sequence(step, F.col("length") - 1, step)))
+    return instants.selectExpr(
         "adm4",
         "timestamp_micros(start_micros + elapsed) AS datetime",
         "start_t + (end_t - start_t) * elapsed / length AS t",

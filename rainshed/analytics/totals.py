@@ -1,7 +1,8 @@
 """Per-village totals of the facts, from which the reports are rolled up.
 
-Adding up the facts by village before any join leaves one row per village, however many facts it has.
-Names are then joined to those rows alone, and counting distinct villages becomes counting rows.
+Adding up the facts by village before any join leaves one row per village, however many facts it
+has. Names are then joined to those rows alone, and counting distinct villages becomes counting
+rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,8 @@ def risky_facts(star: Star) -> DataFrame:
 def fact_totals(facts: DataFrame) -> list[Column]:
     """Aggregates that can be rolled up further. The optimizer drops those that go unused.
 
-    They are the number of ``facts``, the ``risky_facts`` if the level is at hand, and each measure's
-    sum, count, min and max.
+    They are the number of ``facts``, the ``risky_facts`` if the level is at hand, and each
+    measure's sum, count, min and max.
     """
     totals = [F.count("*").alias("facts")]
     for name in facts.columns:
@@ -44,6 +45,6 @@ def village_totals(facts: DataFrame, *keys: str) -> DataFrame:
 
 
 def mean(measure: str, places: int | None = None) -> Column:
-    """The mean of a measure over the facts behind a group of village totals. Null if it has none."""
+    """A measure's mean over the facts behind a group of village totals. Null if it has none."""
     exact = F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count"))
     return exact if places is None else rounded(exact, places)

@@ -24,7 +24,8 @@ def describe_files(files: DataFrame) -> DataFrame:
 def document_changes(files: DataFrame) -> DataFrame:
     """How each forecast file differs from the previous valid file of its name.
 
-    ``change`` is invalid, first, identical, layout (the same value, written differently) or changed.
+    ``change`` is invalid, first, identical, layout (the same value, written differently) or
+    changed.
     """
     digests = coded_files(files).select(
         "file_name",

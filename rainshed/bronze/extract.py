@@ -100,9 +100,9 @@ def extract_profiles(statements: DataFrame, labels: DataFrame, territory: Territ
 
 
 def as_pull(extract: DataFrame, pulled_at: datetime) -> DataFrame:
-    """An extract as a pull of sparse bindings, in a repeatable order, ready for the profile ingest."""
+    """An extract as a pull of sparse bindings, in a repeatable order, for the profile ingest."""
     bound = [
-        F.when(F.isnotnull(name), F.struct(F.col(name).cast("string").alias("value"))).alias(variable)
+        F.expr(f"if({name} IS NULL, NULL, struct(string({name}) AS value)) AS {variable}")
         for name, variable in _VARIABLES.items()
     ]
     return number_rows(stage(extract, "extract"), extract.columns, "binding_id").select(

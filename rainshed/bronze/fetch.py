@@ -50,9 +50,9 @@ class RetryPolicy:
 class FetchRun:
     """What a fetch did.
 
-    ``outcomes`` has one row per listed code: ``adm4``, ``status``, ``attempts``, ``content_md5`` and
-    the last ``http_status``. ``landed`` holds the documents as a table that the ingest reads, and
-    ``failed_codes`` is a code list for a later fetch.
+    ``outcomes`` has one row per listed code: ``adm4``, ``status``, ``attempts``, ``content_md5``
+    and the last ``http_status``. ``landed`` holds the documents as a table that the ingest reads,
+    and ``failed_codes`` is a code list for a later fetch.
     """
 
     outcomes: DataFrame

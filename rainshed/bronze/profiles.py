@@ -77,7 +77,9 @@ class ProfileIngest:
         if newest["stored_stamp"]:
             changed = bindings.join(pulls.filter(stored), "pulled_at", "left_semi")
             note = {_LATEST: newest["stored_stamp"]}
-            self.lake.profile_snapshots.replace_partitions(changed.select(*bindings.columns), **note)
+            self.lake.profile_snapshots.replace_partitions(
+                changed.select(*bindings.columns), **note
+            )
             log.info("Profile ingest: the latest snapshot is now %s", newest["stored_stamp"])
         if newest["stored_stamp"] or newest["micros"] not in (None, through):
             self._record(pulls, newest["micros"])

@@ -59,7 +59,7 @@ def classify_objects(objects: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each key's snapshot with the highest stamp. Of two with one stamp, the later upload counts."""
+    """Each key's snapshot with the highest stamp. Of two with one stamp, the later upload."""
     return first_per_key(snapshots, ["snapshot_key"], F.desc("run_stamp"), F.desc("run_ts"))
 
 

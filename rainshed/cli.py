@@ -48,7 +48,9 @@ REPORTS = {
 }
 STREAMS = {
     job.name: job
-    for job in (BronzeStream, SilverStream, CurrentSlots, RiskWindows, ThunderstormAlerts, FeedMonitor)
+    for job in (
+        BronzeStream, SilverStream, CurrentSlots, RiskWindows, ThunderstormAlerts, FeedMonitor
+    )
 }
 
 

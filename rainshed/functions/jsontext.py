@@ -1,8 +1,8 @@
 """Strict JSON, from Spark's own parsers.
 
 Those parsers stop after the first value and accept whatever follows it. To insist on exactly one
-value, a text is parsed as an element of an array, next to a seal that holds the text's own hash. The
-seal comes out in its place only if the text was one complete value and nothing more.
+value, a text is parsed as an element of an array, next to a seal that holds the text's own hash.
+The seal comes out in its place only if the text was one complete value and nothing more.
 
 Parsed values travel as arrays of one element, or of none for a text that did not parse. Adding them
 to a table with ``explode_outer`` keeps the optimizer from copying the parse into every filter and

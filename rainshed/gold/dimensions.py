@@ -51,7 +51,7 @@ def local_times(forecasts: DataFrame) -> DataFrame:
 
 
 def villages(forecasts: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
-    """Each village as its earliest slot describes it, with its chosen profile's population and area."""
+    """Each village as its earliest slot describes it, with its profile's population and area."""
     earliest = first_per_key(forecasts, ["adm4"], "datetime").withColumnsRenamed(LOCATION_NAMES)
     if profiles is None:
         unknown = {"populasi": F.lit(None).cast("bigint"), "area_km2": F.lit(None).cast("double")}

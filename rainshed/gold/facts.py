@@ -20,7 +20,10 @@ def number_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def look_up_ids(
-    forecasts: DataFrame, dim_location: DataFrame | None, dim_weather: DataFrame, dim_time: DataFrame
+    forecasts: DataFrame,
+    dim_location: DataFrame | None,
+    dim_weather: DataFrame,
+    dim_time: DataFrame,
 ) -> DataFrame:
     """Add the three dimension ids, each null where its lookup misses.
 
@@ -41,11 +44,16 @@ def look_up_ids(
 
 
 def fact_table(
-    forecasts: DataFrame, dim_location: DataFrame | None, dim_weather: DataFrame, dim_time: DataFrame
+    forecasts: DataFrame,
+    dim_location: DataFrame | None,
+    dim_weather: DataFrame,
+    dim_time: DataFrame,
 ) -> DataFrame:
     """The forecasts for which all three lookups succeed, with whichever measures they carry."""
     present = forecasts.columns
-    measures = {new: F.col(old).cast("double") for old, new in MEASURE_NAMES.items() if old in present}
+    measures = {
+        new: F.col(old).cast("double") for old, new in MEASURE_NAMES.items() if old in present
+    }
     if "wd" in present:
         measures["arah_angin"] = F.coalesce("wd", F.lit(""))
     found = look_up_ids(forecasts, dim_location, dim_weather, dim_time).filter(

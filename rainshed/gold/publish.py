@@ -35,7 +35,7 @@ def register_latest(lake: Lake, name: str) -> None:
 
 
 def publish_locations(lake: Lake, rows: DataFrame, **properties: Any) -> DataFrame:
-    """Publish the village dimension, and log how many villages have a population and coordinates."""
+    """Publish the village dimension, and log how many have a population and coordinates."""
     coverage = Observation()
     observed = rows.observe(
         coverage,
@@ -47,10 +47,14 @@ def publish_locations(lake: Lake, rows: DataFrame, **properties: Any) -> DataFra
     return published
 
 
-def publish_facts(lake: Lake, rows: DataFrame, forecasts: DataFrame, **properties: Any) -> DataFrame:
+def publish_facts(
+    lake: Lake, rows: DataFrame, forecasts: DataFrame, **properties: Any
+) -> DataFrame:
     """Publish the fact table, and log how many of the stored forecasts behind it were dropped."""
     published, slots = concurrently(
-        lake.spark, lambda: publish_table(lake, "fact_forecast", rows, **properties), forecasts.count
+        lake.spark,
+        lambda: publish_table(lake, "fact_forecast", rows, **properties),
+        forecasts.count,
     )
     dropped = slots - lake.gold("fact_forecast").version().rows
     log.info("%d forecasts missed a dimension and gave no fact", dropped)

@@ -16,17 +16,19 @@ _STATE = ["desa", "kecamatan", "kotkab", "lat", "lon"]
 
 
 def _sightings(archive: DataFrame) -> DataFrame:
-    """Each row's village, origin and ``state``. As a struct, states compare with null equal to null."""
-    rows = null_bad_values(archive.filter(has_village()).select("adm4", "run_ts", "slot_id", *_STATE))
+    """Each row's village, origin and ``state``: a struct, so that null equals null in it."""
+    rows = null_bad_values(
+        archive.filter(has_village()).select("adm4", "run_ts", "slot_id", *_STATE)
+    )
     return rows.select("adm4", "run_ts", "slot_id", F.struct(*_STATE).alias("state"))
 
 
 def upsert_villages(lake: Lake, load: DataFrame) -> DataFrame:
     """Merge a load of slots into the stored village dimension, keeping every existing id.
 
-    New villages are numbered onwards in code order. A village keeps the run and record number of its
-    state, so late rows of an older run overwrite nothing. Returns the dimension with the ``action``
-    that this load took on each village: inserted, updated or kept.
+    New villages are numbered onwards in code order. A village keeps the run and record number of
+    its state, so late rows of an older run overwrite nothing. Returns the dimension with the
+    ``action`` that this load took on each village: inserted, updated or kept.
     """
     table = lake.stable_locations
     newest = first_per_key(_sightings(load), ["adm4"], F.desc("run_ts"), "slot_id")
@@ -47,7 +49,12 @@ def upsert_villages(lake: Lake, load: DataFrame) -> DataFrame:
     merged.append(inserted.withColumn("action", F.lit("inserted")))
 
     rows = union_all(merged).selectExpr(
-        "int(wilayah_id) AS wilayah_id", "adm4", "new.state.*", "action", "new.run_ts", "new.slot_id"
+        "int(wilayah_id) AS wilayah_id",
+        "adm4",
+        "new.state.*",
+        "action",
+        "new.run_ts",
+        "new.slot_id",
     )
     version = table.overwrite(rows.withColumnsRenamed(LOCATION_NAMES))
     return table.read(version.number).drop("run_ts", "slot_id")
@@ -76,5 +83,7 @@ def village_history(archive: DataFrame) -> DataFrame:
             F.max(F.when(~own, F.col("run_ts"))).alias("valid_to"),
             F.count_if(own).alias("runs"),
         )
-        .selectExpr("adm4", "int(period_no) AS period_no", "state.*", "valid_from", "valid_to", "runs")
+        .selectExpr(
+            "adm4", "int(period_no) AS period_no", "state.*", "valid_from", "valid_to", "runs"
+        )
     )

@@ -17,7 +17,7 @@ from rainshed.storage.scratch import stage
 
 @dataclass(frozen=True)
 class Star:
-    """Forecast facts and their dimensions, joined on ``wilayah_id``, ``cuaca_id`` and ``waktu_id``."""
+    """The facts and their dimensions, joined on ``wilayah_id``, ``cuaca_id`` and ``waktu_id``."""
 
     dim_location: DataFrame
     dim_weather: DataFrame

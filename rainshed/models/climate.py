@@ -29,7 +29,9 @@ def assign_zones(forecasts: DataFrame, zones: int = 4) -> DataFrame:
         return villages.withColumn("zone", F.lit(1))
 
     standardised = [
-        finite(F.try_divide(F.col(name) - overall[f"{name}_centre"], F.lit(overall[f"{name}_spread"])))
+        finite(
+            F.try_divide(F.col(name) - overall[f"{name}_centre"], F.lit(overall[f"{name}_spread"]))
+        )
         for name in _MEANS
     ]
     points = villages.withColumn("features", feature_vector(standardised))
@@ -44,7 +46,8 @@ def _fill_zones(zoned: DataFrame, unused: list[int]) -> DataFrame:
     if not unused:
         return zoned
     climates = zoned.select("zone", *_MEANS).distinct()
-    spare = top_per_key(climates, ["zone"], list(_MEANS), len(unused) + 1, "rank").filter("rank > 1")
+    ranked = top_per_key(climates, ["zone"], list(_MEANS), len(unused) + 1, "rank")
+    spare = ranked.filter("rank > 1")
     zone = F.col("zone")
     for number, climate in zip(unused, spare.orderBy("zone", "rank").take(len(unused))):
         is_moved = F.array(*_MEANS) == F.lit([climate[name] for name in _MEANS])

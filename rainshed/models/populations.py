@@ -18,8 +18,9 @@ _DISTRICT_PRIOR = 2
 def impute_populations(profiles: DataFrame) -> DataFrame:
     """A ``predicted`` population for profiles without an ``actual`` one, and for the held-out ones.
 
-    The logarithm of the population is regressed on the type and the logarithm of the area. What that
-    leaves unexplained is averaged by district and added back. Estimates stay within the range seen.
+    The logarithm of the population is regressed on the type and the logarithm of the area. What
+    that leaves unexplained is averaged by district and added back. Estimates stay within the range
+    seen.
     """
     trains = F.isnotnull("actual") & ~is_held_out_entity()
     known = F.when(trains, F.log("actual"))
@@ -38,9 +39,11 @@ def impute_populations(profiles: DataFrame) -> DataFrame:
 
     area = feature_vector([F.col("log_area"), F.isnull("log_area")])
     rows = rows.withColumns({"area": area, "label": known})
-    rows = FeatureHasher(numFeatures=_TYPE_BUCKETS, inputCols=["kind"], outputCol="type").transform(rows)
+    hasher = FeatureHasher(numFeatures=_TYPE_BUCKETS, inputCols=["kind"], outputCol="type")
+    rows = hasher.transform(rows)
     rows = VectorAssembler(inputCols=["area", "type"], outputCol="features").transform(rows)
-    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(rows.filter(trains)).transform(rows)
+    regression = LinearRegression(solver="normal", regParam=1e-3)
+    fitted = regression.fit(rows.filter(trains)).transform(rows)
 
     effect = F.sum(F.expr("label - prediction")) / (F.count("*") + _DISTRICT_PRIOR)
     districts = fitted.filter(trains).groupBy("parent_id").agg(effect.alias("effect"))

@@ -18,7 +18,7 @@ _SCORE_PLACES = 6
 
 
 def score_reviewed_pairs(reviews: DataFrame, profiles: DataFrame, master: DataFrame) -> DataFrame:
-    """Fit a logistic regression to some entities' reviews, and score the held-out entities' reviews."""
+    """Fit a logistic regression to some entities' reviews, and score those held out."""
     place = F.struct("village", "district", "lat", "lon")
     claimed = with_name_keys(profiles).select("entity_id", place.alias("profile"))
     villages = first_per_key(master, ["adm4"], "snapshot_key").select("adm4", place.alias("master"))

@@ -12,7 +12,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which one key may hold a large share of ``rows``.
 
     Spark splits a join's oversized partitions only if both sides come straight from a shuffle. A

@@ -1,9 +1,9 @@
 """Questions about a graph of ``node`` to ``parent`` links, which may have loops and several paths.
 
-Real hierarchies are nearly trees: most nodes have exactly one parent. Runs of such nodes are crossed
-by pointer jumping, in a number of passes logarithmic in their length, which leaves only the few
-junctions (nodes with several parents) to iterate over. Every pass is staged, and no depth is cut
-off. The links must be distinct and are read repeatedly, so stage them first.
+Real hierarchies are nearly trees: most nodes have exactly one parent. Runs of such nodes are
+crossed by pointer jumping, in a number of passes logarithmic in their length, which leaves only the
+few junctions (nodes with several parents) to iterate over. Every pass is staged, and no depth is
+cut off. The links must be distinct and are read repeatedly, so stage them first.
 """
 
 from itertools import count
@@ -47,7 +47,7 @@ def depths_below(links: DataFrame, root: str) -> DataFrame:
 
 
 def loop_members(links: DataFrame) -> DataFrame:
-    """Each ``node`` that reaches itself, with a ``loop`` shared by all nodes that reach each other."""
+    """Each ``node`` that reaches itself. Nodes that reach each other share a ``loop``."""
     proper = links.filter("node <> parent")
     inner = stage(_from_parents(proper), "inner-links")
     chains = chain_tops(inner)
@@ -72,9 +72,9 @@ def loop_members(links: DataFrame) -> DataFrame:
 def totals_beneath(links: DataFrame, amounts: DataFrame) -> DataFrame:
     """For each ``node``, the sums of the amounts of the other nodes that reach it.
 
-    ``amounts`` has one row per node, and its other columns are non-null integers. A node counts once
-    per ancestor however many paths it has. ``descendants`` is the number of nodes summed. Nodes with
-    one parent are added up under it first, so only those parents are followed upwards.
+    ``amounts`` has one row per node, and its other columns are non-null integers. A node counts
+    once per ancestor however many paths it has. ``descendants`` is the number of nodes summed.
+    Nodes with one parent are added up under it first, so only those parents are followed upwards.
     """
     links = links.filter("node <> parent")
     names = [*amounts.drop("node").columns, "descendants"]
@@ -111,7 +111,7 @@ def reachable(seeds: DataFrame, links: DataFrame) -> DataFrame:
             .groupBy("origin", "node")
             .agg(F.bool_and("new").alias("new"))
         )
-        doubled = skew_join(hops.toDF("start", "middle"), onward, ["middle"]).select("start", "node")
+        doubled = skew_join(hops.toDF("start", "middle"), onward, ["middle"]).drop("middle")
         (reached, found), hops = concurrently(
             links.sparkSession,
             lambda rows=merged: stage_counting(rows, "reached", F.col("new")),

@@ -34,7 +34,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
 def rank_descending(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
     """Add each row's rank within its key: 1 plus the number of rows with a higher score.
 
-    The window runs over a key's distinct scores and not over its rows. Null is a key like any other.
+    The window runs over a key's distinct scores and not over its rows. Null is a key like any
+    other.
     """
     tie = F.struct(*keys, score)
     higher = (

@@ -48,7 +48,7 @@ def nearest_site(
 def sites_within(
     probes: DataFrame, sites: DataFrame, radius: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each probe with the sites within the radius, as rows of a ``label`` and a number of ``sites``.
+    """Each probe's sites within the radius, as rows of a ``label`` and a number of ``sites``.
 
     Every such site is counted exactly once, but a label may be spread over several rows.
     """
@@ -60,8 +60,8 @@ def _search(
 ) -> Iterator[DataFrame]:
     """Rows of probe, ``label``, ``sites`` and ``d2`` that count each site in reach exactly once.
 
-    ``d2`` is null where a whole cell was counted. A visit that is not ``counting`` is to a cell that
-    was already counted but may still hold the probe's nearest site.
+    ``d2`` is null where a whole cell was counted. A visit that is not ``counting`` is to a cell
+    that was already counted but may still hold the probe's nearest site.
     """
     limit = float("inf") if radius is None else radius * radius
     cell, probe = ["cell", *by], probes.columns

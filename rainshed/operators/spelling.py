@@ -59,5 +59,7 @@ def _hashes(
         start, shift = (length * (piece + 1) / pieces).cast("int"), shift + F.col("growth")[gap]
     kept.append(F.substring(name, start + shift + 1, length - start))
 
-    laid_out = rows.select(*by, name).distinct().select("*", F.inline(constant(layouts, layout_type)))
+    laid_out = rows.select(*by, name).distinct().select(
+        "*", F.inline(constant(layouts, layout_type))
+    )
     return laid_out.select(*by, name, F.xxhash64(length, "left_out", *kept).alias("hash"))

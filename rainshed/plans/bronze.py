@@ -21,7 +21,9 @@ from rainshed.sources.code_list import listed_codes
 from rainshed.storage.lake import Lake
 
 
-def bronze_forecast_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def bronze_forecast_ingest(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store the landed forecast files whose checksum changed, and return each file's status."""
     lake = _ingested(Inputs(spark, data_dir), root)
     return lake.file_log.read(columns=["run_ts", "adm4_code", "content_md5", "status"])
@@ -35,7 +37,7 @@ def change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_manifest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest the landed files and return each run's manifest: files uploaded, skipped and failed."""
+    """Ingest the landed files and return each run's counts of uploaded, skipped and failed."""
     return _ingested(Inputs(spark, data_dir), root).run_manifests.read()
 
 
@@ -59,14 +61,14 @@ def bronze_profile_ingest(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The territory's villages and wards from the entity graph, with their attributes and labels."""
+    """The territory's villages and wards from the entity graph, with attributes and labels."""
     inputs = Inputs(spark, data_dir)
     statements, labels = inputs.table("entity_statements"), inputs.table("entity_labels")
     return extract_profiles(statements, labels, Territory())
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Repack the raw store's small objects into one table by run day, and report each day's volume."""
+    """Repack the raw store's small objects into one table by run day, and report its volume."""
     lake = Lake.at(spark, root)
     snapshots.compact_objects(lake, Inputs(spark, data_dir).table("bronze_objects"))
     return snapshots.volume_by_run_day(lake.forecast_snapshots.read())
@@ -84,7 +86,7 @@ def envelope_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checksum_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed file's layout-blind checksum, and whether it is a real change or a reformatting."""
+    """Each landed file's layout-blind checksum, and whether it changed or was reformatted."""
     return audits.document_changes(Inputs(spark, data_dir).texts("forecast_files"))
 
 

@@ -1,7 +1,7 @@
 """The dashboard's queries, computed straight from the slot archive.
 
-Each takes its filters as a parameter and defaults to saved ones. Jobs that write take the ``root`` of
-a lake. Without one they write to a temporary lake.
+Each takes its filters as a parameter and defaults to saved ones. Jobs that write take the ``root``
+of a lake. Without one they write to a temporary lake.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,7 +35,9 @@ SAVED_CARDS = MappingProxyType(
         "none": FactFilter(min_temperature=60),
     }
 )
-SAVED_TABLE = FactFilter(risk_levels=["Sedang", *RISKY_LEVELS], min_temperature=20, max_temperature=35)
+SAVED_TABLE = FactFilter(
+    risk_levels=["Sedang", *RISKY_LEVELS], min_temperature=20, max_temperature=35
+)
 SAVED_MAP = FactFilter(date=WATCHED_DAY)
 
 
@@ -61,7 +63,9 @@ def dynamic_filter(
     star = Inputs(spark, data_dir).star(["kotkab", "t"], fact_ids=True)
     shown = ["adm4", "datetime", "kabupaten", "kategori_risiko", "deskripsi", "suhu", "tanggal"]
     facts = apply_filters(star, filters, *shown)
-    return facts.select("filter_name", "fact_id", *shown).withColumnRenamed("datetime", "local_datetime")
+    return facts.select("filter_name", "fact_id", *shown).withColumnRenamed(
+        "datetime", "local_datetime"
+    )
 
 
 def explore_by_dimension(
@@ -78,7 +82,7 @@ def explore_by_dimension(
 def summary_kpis(
     spark: SparkSession, data_dir: str, filters: Mapping[str, FactFilter] = SAVED_CARDS
 ) -> DataFrame:
-    """The summary cards of each named filter: forecasts, villages, mean temperature, risky share."""
+    """Each named filter's summary cards: forecasts, villages, mean temperature, risky share."""
     return dashboard.summary_cards(Inputs(spark, data_dir).star(["kotkab", "t"]), filters)
 
 

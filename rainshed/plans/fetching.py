@@ -38,7 +38,9 @@ def failed_codes_refetch(spark: SparkSession, data_dir: str, root: str | None =
     lake, transport = inputs.lake(root), RecordedTransport(inputs.table("fetch_responses"))
     first = fetch_forecasts(lake, code_list_file(inputs), transport)
     second = fetch_forecasts(lake, first.failed_codes.uri, transport.after(first.outcomes))
-    earlier = first.outcomes.filter("status = 'failed'").selectExpr("adm4", "attempts AS first_attempts")
+    earlier = first.outcomes.filter("status = 'failed'").selectExpr(
+        "adm4", "attempts AS first_attempts"
+    )
     return earlier.join(second.outcomes, "adm4").selectExpr(
         *earlier.columns, "attempts AS second_attempts", "status", "http_status AS last_http_status"
     )

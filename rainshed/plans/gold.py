@@ -30,12 +30,12 @@ _WIDE_COLUMNS = (
 
 
 def dim_weather_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the weather dimension, and return it with the number of slots that each code covers."""
+    """Publish the weather dimension, and return it with the slots that each code covers."""
     weather = dimensions.weather_dimension(spark)
     published = publish.publish_table(Lake.at(spark, root), "dim_weather", weather)
     counts = Inputs(spark, data_dir).forecasts().groupBy("weather").count()
     covered = published.join(counts, F.expr("bigint(kode_cuaca) = weather"), "left")
-    return covered.select(*published.columns, F.zeroifnull("count").alias("slots")).orderBy("cuaca_id")
+    return covered.select(*published.columns, F.zeroifnull("count").alias("slots"))
 
 
 def dim_time_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def dim_time_build(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def dim_location_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build and publish the village dimension, with population and area from the matched profiles."""
+    """Build and publish the village dimension, with the matched profiles' population and area."""
     inputs = Inputs(spark, data_dir)
     earliest = earliest_slots(inputs.table("forecast_slots")).select(*PLACE_FIELDS, "datetime")
     silver = concurrently(

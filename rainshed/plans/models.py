@@ -22,7 +22,7 @@ def risk_level_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_revision_model(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Early temperature forecasts, corrected for how earlier slots' forecasts were later revised."""
+    """Early temperature forecasts, corrected for how those of earlier slots were revised."""
     return correct_early_temperatures(Inputs(spark, data_dir).table("forecast_slots"), train_before)
 
 
@@ -38,5 +38,5 @@ def population_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four zones of villages with similar temperature, wind and rain, across administrative borders."""
+    """Four zones of villages with similar temperature, wind and rain, across all borders."""
     return assign_zones(Inputs(spark, data_dir).forecasts())

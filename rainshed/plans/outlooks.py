@@ -60,7 +60,7 @@ def storm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_affected_villages(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store daily sketches of the villages ever warned, and estimate their number from those alone."""
+    """Store daily sketches of the villages ever warned, and count them from those alone."""
     archive = Inputs(spark, data_dir).table("forecast_slots")
     sketches = Lake.at(spark, root).mart("warned_village_sketches")
     sketches.overwrite(estimates.warned_village_sketches(archive))
@@ -68,5 +68,5 @@ def approx_affected_villages(
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme temperature, humidity, wind and rain per regency, to set thresholds by."""
+    """Typical and extreme temperature, humidity, wind and rain per regency, for thresholds."""
     return estimates.measure_quantiles(Inputs(spark, data_dir).forecasts())

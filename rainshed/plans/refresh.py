@@ -41,7 +41,7 @@ STAGES = tuple(name for step in STEPS for name in step)
 
 
 class Refresh:
-    """Brings a lake up to date with a folder of input tables, or without one with its own Bronze."""
+    """Brings a lake up to date with a folder of input tables, or else with its own Bronze."""
 
     def __init__(self, lake: Lake, data_dir: str | None = None):
         self.lake = lake
@@ -61,7 +61,7 @@ class Refresh:
         return withheld.exists() and self._is_current(withheld, self.lake.forecast_snapshots)
 
     def star(self) -> Star:
-        """The published star, or while publishing is blocked the one that the withheld rows give."""
+        """The published star or, while publishing is blocked, that of the withheld rows."""
         if not self.is_blocked():
             return Star.published(self.lake)
         master = village_master(self.lake.forecast_snapshots.read())
@@ -100,7 +100,9 @@ class Refresh:
     def _dim_weather(self) -> None:
         lake = self.lake
         if note := self._due(lake.gold("dim_weather")):
-            publish.publish_table(lake, "dim_weather", dimensions.weather_dimension(lake.spark), **note)
+            publish.publish_table(
+                lake, "dim_weather", dimensions.weather_dimension(lake.spark), **note
+            )
 
     def _dim_time(self) -> None:
         lake = self.lake
@@ -142,7 +144,7 @@ def _version_numbers(tables: tuple[VersionedTable, ...]) -> list[int]:
 
 
 def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run every stage into the lake at ``root``, or a temporary one, and sum up the star by regency."""
+    """Run every stage into the lake at ``root``, or a temporary one, and sum up by regency."""
     refresh = Refresh(Lake.at(spark, root), data_dir)
     refresh.run()
     return regency_overview(refresh.star())

@@ -50,7 +50,7 @@ def population_exposure_by_regency(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def preset_affected_top50(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's preset of the fifty districts with the most villages facing dangerous weather."""
+    """A dashboard preset: the fifty districts with the most villages facing dangerous weather."""
     return affected_villages_by_district(spark, data_dir).limit(50)
 
 
@@ -60,7 +60,7 @@ def preset_condition_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preset_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's preset of the twenty village names most often at risk, in whichever province."""
+    """A dashboard preset: the twenty village names most often at risk, in whichever province."""
     star = Inputs(spark, data_dir).star([*_VILLAGE_NAMES, "t", "hu", "ws"])
     return reports.risk_ranking(star, names=["kabupaten", "kecamatan", "nama_desa"])
 
@@ -72,7 +72,7 @@ def population_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each regency's villages have a population, and so how far exposure undercounts."""
+    """How many of each regency's villages have a population: how far exposure undercounts."""
     star = Inputs(spark, data_dir).star(["kotkab", "lat", "lon"], with_profiles=True)
     return exposure.village_coverage(star)
 

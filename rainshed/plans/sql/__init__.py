@@ -1,8 +1,9 @@
 """What the jobs compute, stated a second time as plain DuckDB SQL.
 
-The statements favour clarity over speed and compare every pair where that is simplest. The jobs never
-run them; the tests check each job against its statement. A statement may read the input tables and
-any other statement by name. A line ``-- substitute: a = b`` makes ``b`` stand in for ``a`` throughout.
+The statements favour clarity over speed and compare every pair where that is simplest. The jobs
+never run them; the tests check each job against its statement. A statement may read the input
+tables and any other statement by name. A line ``-- substitute: a = b`` makes ``b`` stand in for
+``a`` throughout.
 """
 
 import re

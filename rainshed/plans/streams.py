@@ -20,7 +20,9 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None =
     return replay(BronzeStream(inputs.lake(root)), inputs.table("forecast_files"), "run_ts")
 
 
-def stream_silver_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_silver_forecast(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep Silver forecasts current as snapshots arrive, and return their main columns."""
     objects = Inputs(spark, data_dir).table("bronze_objects")
     return replay(SilverStream(Lake.at(spark, root)), objects, "modified_at").select(
@@ -41,7 +43,7 @@ def stream_risk_windows(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def stream_extreme_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Raise one alert when a thunderstorm is first forecast for a slot, with the people at stake."""
+    """Raise one alert when a slot is first forecast a thunderstorm, with the people at stake."""
     inputs = Inputs(spark, data_dir)
     alerts = ThunderstormAlerts(Lake.at(spark, root), inputs.linked_profiles())
     return replay(alerts, inputs.table("forecast_slots"), "received_at")

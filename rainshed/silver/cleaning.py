@@ -30,7 +30,7 @@ def has_key() -> Column:
 
 
 def is_impossible(measure: str) -> Column:
-    """Whether a measure lies outside its range. False for null and NaN, which are merely missing."""
+    """Whether a measure lies outside its range. Null and NaN are merely missing, so false."""
     value = F.col(measure)
     return value.isNotNull() & ~F.isnan(value) & ~value.between(*VALID_RANGES[measure])
 

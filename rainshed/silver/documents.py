@@ -91,7 +91,9 @@ def publish_decisions(snapshots: DataFrame) -> DataFrame:
         (~F.col("readable")).cast("int").alias("unreadable"),
         F.zeroifnull("slots").alias("slot_rows"),
     )
-    daily = first_per_key(checked, ["snapshot_key", "run_day"], F.desc("run_stamp"), F.desc("run_ts"))
+    daily = first_per_key(
+        checked, ["snapshot_key", "run_day"], F.desc("run_stamp"), F.desc("run_ts")
+    )
 
     tallies = ("documents", "unreadable", "slot_rows")
     days_of_key = Window.partitionBy("snapshot_key").orderBy("run_day")
@@ -185,6 +187,8 @@ def _typed_slots() -> Column:
     """Typed within the array: as columns they make one generated method too large for the JIT."""
 
     def typed(slot: Column) -> Column:
-        return F.struct(*[coerce(slot[name], kind).alias(name) for name, kind in SLOT_FIELDS.items()])
+        return F.struct(
+            *[coerce(slot[name], kind).alias(name) for name, kind in SLOT_FIELDS.items()]
+        )
 
     return F.transform("slots", typed)

@@ -22,8 +22,8 @@ class IncrementalForecasts:
 
     Beside the forecasts it keeps each key's latest document in flattened form. When two keys hold
     the same village and one drops a slot, the other's slot resurfaces from there, so no unchanged
-    document is ever parsed again. Both tables are split into buckets by village, and a merge rewrites
-    only the buckets that it touches. ``buckets`` is fixed by the first merge.
+    document is ever parsed again. Both tables are split into buckets by village, and a merge
+    rewrites only the buckets that it touches. ``buckets`` is fixed by the first merge.
     """
 
     def __init__(self, lake: Lake, buckets: int | None = None):
@@ -48,7 +48,9 @@ class IncrementalForecasts:
         if not counts["documents"] and self.documents.exists():
             return 0
         if counts["unreadable"]:
-            log.warning("%d unreadable snapshots leave their keys without rows", counts["unreadable"])
+            log.warning(
+                "%d unreadable snapshots leave their keys without rows", counts["unreadable"]
+            )
 
         documents, buckets = arrived, None
         if self.documents.exists():

@@ -54,8 +54,8 @@ def merge_profiles(pull: DataFrame) -> DataFrame:
 def pull_differences(bindings: DataFrame) -> DataFrame:
     """The entities that each pull added, removed or edited, compared with the pull before it.
 
-    Every row is entered for its own pull and for the next one. A row that a pull holds from only one
-    of the two sides is a change, so one aggregation replaces a join of successive pulls.
+    Every row is entered for its own pull and for the next one. A row that a pull holds from only
+    one of the two sides is a change, so one aggregation replaces a join of successive pulls.
     """
     pulls = bindings.select("pulled_at").distinct()
     successive = with_previous(pulls, [], "pulled_at", F.col("pulled_at"), "previous").dropna()

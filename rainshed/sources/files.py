@@ -45,11 +45,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def scan_folder(spark: SparkSession, folder: str, run_ts: datetime) -> DataFrame:
-    """The forecast files directly in a folder, as one run: ``file_name``, ``run_ts``, ``content``."""
+    """The forecast files in one folder as one run: ``file_name``, ``run_ts`` and ``content``."""
     listing = _list_files(spark, folder, shallow_levels=1, recursive=False)
     wanted = listing.filter(F.col("path").endswith(FORECAST_SUFFIX))
     return _with_content(wanted, folder, f"{FORECAST_SUFFIX} files").select(
-        F.col("path").alias("file_name"), F.lit(run_ts).alias("run_ts"), F.col("content").cast("string")
+        F.col("path").alias("file_name"),
+        F.lit(run_ts).alias("run_ts"),
+        F.col("content").cast("string"),
     )
 
 
@@ -128,7 +130,7 @@ def _expand(
 
 
 def _with_content(listing: DataFrame, root: str, expected: str) -> DataFrame:
-    """Read the listed files once, in tasks of about equal cost, so that all steps see the same bytes."""
+    """Read the files in tasks of about equal cost; once, so that all steps see the same bytes."""
     cost = F.sum(F.col("size_bytes") + _OPEN_COST_BYTES).alias("cost")
     listing, measured = stage_measuring(listing, "listing", cost)
     if not measured["cost"]:

@@ -1,8 +1,8 @@
 """Ways to get answers from the forecast service.
 
 A transport turns a table of requests (``adm4``, ``attempt``, ``wait_seconds``) into a table of
-answers (``adm4``, ``attempt``, ``http_status``, ``body``), one for each. The status is null where the
-service did not answer. Deciding what to ask again is left to the fetch.
+answers (``adm4``, ``attempt``, ``http_status``, ``body``), one for each. The status is null where
+the service did not answer. Deciding what to ask again is left to the fetch.
 """
 
 from __future__ import annotations
@@ -74,9 +74,10 @@ class UrlClient:
 class LiveTransport:
     """Sends requests from many tasks that together stay within one request rate.
 
-    The clock is divided into ticks of one request each, and the tasks take the ticks in turn. So they
-    share the rate without talking to each other, and a task that is run again after a failure takes
-    over the same ticks. Keep ``spark.speculation`` off, or two copies of a task will both use them.
+    The clock is divided into ticks of one request each, and the tasks take the ticks in turn. So
+    they share the rate without talking to each other, and a task that is run again after a failure
+    takes over the same ticks. Keep ``spark.speculation`` off, or two copies of a task will both use
+    them.
     """
 
     client: Callable[[str], Answer]

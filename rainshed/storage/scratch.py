@@ -44,7 +44,7 @@ def _current_folder(spark: SparkSession) -> Location:
 
 
 def scratch_location(spark: SparkSession, label: str) -> Location:
-    """An unused path on shared storage. It lasts as long as the application or the current scope."""
+    """An unused path on shared storage. It lasts as long as the application or the scope."""
     return _current_folder(spark) / f"{label}-{uuid.uuid4().hex}"
 
 

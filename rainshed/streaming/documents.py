@@ -11,7 +11,7 @@ from rainshed.streaming.job import StreamJob, input_schema
 
 
 class BronzeStream(StreamJob):
-    """Ingests files as they land, in run order. The registry remembers checksums between batches."""
+    """Ingests files as they land, in run order. The registry is its memory between batches."""
 
     name = "bronze_ingest"
     schema = input_schema("forecast_files", "file_name", "run_ts", "content")

@@ -24,7 +24,7 @@ _RISK_WINDOW_SECONDS = 6 * HOUR
 
 
 def upsert_slots(table: VersionedTable, keyed_slots: DataFrame) -> DataFrame:
-    """Merge slots into a table of current slots, and return all rows of the days that they touched."""
+    """Merge slots into a table of current slots, and return all rows of the days touched."""
     if table.exists():
         held = table.read(partitions=table.partitions_of(keyed_slots))
         keyed_slots = held.unionByName(keyed_slots)
@@ -103,7 +103,9 @@ class ThunderstormAlerts(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         first = first_per_key(batch, SLOT_KEY, "received_at", "slot_id")
         if self._alerts.exists():
-            raised = self._alerts.read(columns=SLOT_KEY, partitions=self._alerts.partitions_of(batch))
+            raised = self._alerts.read(
+                columns=SLOT_KEY, partitions=self._alerts.partitions_of(batch)
+            )
             first = first.join(raised, SLOT_KEY, "left_anti")
         alerts = first.join(self._people, "adm4", "left").selectExpr(
             *SLOT_KEY,

@@ -18,7 +18,9 @@ CODES += ["1.1.1.1 ", "1.2", "...", "é.1.1.1", "\U0001f327.1.1.1", "\uffee.1.1.
 NAMES = ["Sari", " SARI\xa0", "Sarí", "Sari Baru", "Sri", "O'Hara", "", None, "ab" * 160]
 REGENCIES = ["Tirwalaksa", "Tirwalaksa", "tirwalaksa ", "Kota", "", None]
 DISTRICTS = ["Hulu", "Hulu", "\u2003hulu", "Hilir", "", None]
-NUMERALS = [63, 63.0, 63.5, "63", "+6.3e1", " 63", "1d", "NaN", "1e999", "", None, True, [1], -7, 101]
+NUMERALS = [
+    63, 63.0, 63.5, "63", "+6.3e1", " 63", "1d", "NaN", "1e999", "", None, True, [1], -7, 101
+]
 TIMES = [
     *("2026-01-01T09:00:00+07:00", "2026-01-01 02:00:00", "2026-01-01T02:00:00.25"),
     *("2026-03-08 02:30:00", "2026-02-30T00:00:00Z", "2026-01-01T25:00:00", "", "soon", None, 5),
@@ -64,8 +66,9 @@ def _content(random: Random, code: str) -> str:
     slots = []
     for _ in range(random.randint(1, 8)):
         slot = slot_json(random.randrange(6), weather=random.choice([0, 1, 3, 61, 95, 17]))
-        slot[random.choice(["t", "hu", "ws", "tp", "tcc", "vs", "wd_deg"])] = random.choice(NUMERALS)
-        slot[random.choice(["datetime", "local_datetime", "analysis_date", "x"])] = random.choice(TIMES)
+        number = random.choice(["t", "hu", "ws", "tp", "tcc", "vs", "wd_deg"])
+        time = random.choice(["datetime", "local_datetime", "analysis_date", "unknown"])
+        slot |= {number: random.choice(NUMERALS), time: random.choice(TIMES)}
         slots.append(slot)
     place = {
         "desa": random.choice(NAMES),
@@ -74,14 +77,18 @@ def _content(random: Random, code: str) -> str:
         "lat": random.choice([_degrees(random)] * 4 + [str(_degrees(random)), None, "north"]),
         "lon": _degrees(random),
     }
-    content = json.loads(document(random.choice([code] * 6 + [CODES[0], "", None]), *slots, **place))
+    content = json.loads(
+        document(random.choice([code] * 6 + [CODES[0], "", None]), *slots, **place)
+    )
     if random.random() < 0.3:
         content["data"].append({"cuaca": [slot_json(7), None, [slot_json(8), 7, [slot_json(9)]]]})
     return json.dumps(content, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
 
 
 def _code_lines(random: Random) -> list[tuple]:
-    lines = ["", "#1.1.1.1", "  #9.9.9.9", "\t1.1.1.2\xa0", "1.1.1.1.1", *random.choices(CODES, k=40)]
+    lines = [
+        "", "#1.1.1.1", "  #9.9.9.9", "\t1.1.1.2\xa0", "1.1.1.1.1", *random.choices(CODES, k=40)
+    ]
     return [(3 * index, line) for index, line in enumerate(lines)]
 
 
@@ -118,25 +125,35 @@ def _objects(random: Random) -> list[tuple]:
         for stamp in random.sample(stamps, random.randint(1, 3)):
             body = _content(random, key.removesuffix("-copy"))
             if random.random() < 0.6:
-                body = enveloped(body, operator_id=random.choice(["a", 7, None]), content_md5="0" * 32)
+                body = enveloped(
+                    body, operator_id=random.choice(["a", 7, None]), content_md5="0" * 32
+                )
             objects.append((f"forecast/{key}/raw_{stamp}.json", body))
     written = utc("2026-01-12")
     return [(path, written + timedelta(hours=random.randrange(99)), body) for path, body in objects]
 
 
 def _slots(random: Random) -> list[dict]:
-    homes = {code: {"lat": _degrees(random), "lon": _degrees(random)} for code in [*CODES, "", None]}
+    homes = {
+        code: {"lat": _degrees(random), "lon": _degrees(random)} for code in [*CODES, "", None]
+    }
     unreal = [None, math.nan, math.inf, -math.inf, -0.5, -5.0, 55.0, 55.5]
     rows = []
     for slot_id in random.sample(range(10**6), 2500):
         code = random.choice([*homes, CODES[0], CODES[0], CODES[0]])
-        step = random.choice([random.randrange(12), random.randrange(60), random.randrange(300) / 2])
-        row = archived(slot_id, code, step, random.choice([0, 0.001, 0.002, 24, 48, 100]), **homes[code])
+        step = random.choice(
+            [random.randrange(12), random.randrange(60), random.randrange(300) / 2]
+        )
+        row = archived(
+            slot_id, code, step, random.choice([0, 0.001, 0.002, 24, 48, 100]), **homes[code]
+        )
         row["received_at"] += timedelta(hours=random.choice([0, 0.5, 24, 25, 90]))
         row["weather"] = random.choice([0, 1, 2, 3, 45, 60, 63, 95, 95, 97, 97, 17, None])
         row["t"] = random.choice([18.0, 19.5, 20.0, 28.0, 35.0, 36.25, random.choice(unreal)])
         row["hu"] = random.choice([0, 55, 72, 100, 101, -1, None])
-        row["ws"], row["tp"] = (random.choice([0.0, 0.1, 2.3, 7.0, random.choice(unreal)]) for _ in "12")
+        row["ws"], row["tp"] = (
+            random.choice([0.0, 0.1, 2.3, 7.0, random.choice(unreal)]) for _ in "12"
+        )
         row["kotkab"] = REGENCIES[(len(code or "") + sum((code or "").encode())) % len(REGENCIES)]
         row["weather_desc"] = random.choice(["Cerah", " CERAH\t", "Hujan Petir", "", None])
         oddity, values = random.choice(
@@ -195,7 +212,9 @@ def _statements(random: Random) -> list[tuple]:
             rows.append((entity, "type", kind, None, None))
             rows.append((entity, random.choice(["population", "area"]), people, None, None))
             rows.append((entity, "coordinate", None, random.choice([None, 1.0, 2.0]), 60.0))
-    anchored = [("Q3", "parent", "Q9000000001", None, None), ("Q3", "type", "Q9000000011", None, None)]
+    anchored = [
+        ("Q3", "parent", "Q9000000001", None, None), ("Q3", "type", "Q9000000011", None, None)
+    ]
     return rows + rows[::7] + anchored
 
 

@@ -52,8 +52,10 @@ def pull(day: int, *bindings: str) -> list[tuple]:
     return [(1000 * day + index, pulled_at, text) for index, text in enumerate(bindings)]
 
 
-def archived(slot_id: int, adm4: str = "1.1.1.1", step: float = 0, run: float = 0, **fields) -> dict:
-    """An archive row for the slot ``step`` steps after the start, from run ``run`` of hourly runs."""
+def archived(
+    slot_id: int, adm4: str = "1.1.1.1", step: float = 0, run: float = 0, **fields
+) -> dict:
+    """An archive row for the slot ``step`` steps after the start, from an hourly ``run``."""
     instant, run_ts = START + timedelta(hours=3 * step), START + timedelta(hours=run - 48)
     return {
         **{"slot_id": slot_id, "run_ts": run_ts, "received_at": run_ts, "adm4": adm4},

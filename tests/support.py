@@ -55,7 +55,9 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     values = []
     for column in result.select(columns or result.column_names).columns:
         is_instant = pa.types.is_timestamp(column.type) and column.type.tz
-        values.append((column.cast(pa.timestamp("us", "UTC")) if is_instant else column).to_pylist())
+        values.append(
+            (column.cast(pa.timestamp("us", "UTC")) if is_instant else column).to_pylist()
+        )
     return list(zip(*values))
 
 
@@ -73,7 +75,7 @@ def run_sql(data_dir: str, text: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Compare the expected columns as bags of rows. Doubles may differ by the order of summation."""
+    """Compare the expected columns as bags of rows. Doubles may differ in their last bits."""
     columns = expected.columns if isinstance(expected, DataFrame) else expected.column_names
 
     def order(row: tuple) -> tuple:

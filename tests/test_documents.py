@@ -35,7 +35,7 @@ def read_plainly(body: str) -> tuple[bool, list | None]:
 
 
 def damaged(random: Random, value):
-    """A copy in which parts are dropped or replaced at random; the damage is made up for the test."""
+    """A copy with parts dropped or replaced at random; the damage is made up for the test."""
     if random.random() < 0.06:
         return random.choice([None, 7, "", "_metadata", [], {}, [None], [{"t": 1}], {"t": 2}])
     if isinstance(value, list):
@@ -53,7 +53,9 @@ def test_damaged_documents_are_read_as_python_reads_them(spark):
     bodies = [json.dumps(damaged(random, random.choice(shapes))) for _ in range(1500)]
     bodies += [body[:-1] for body in bodies[:20]] + [body + "}" for body in bodies[:20]]
     bodies += [body.replace("_metadata", "\\u005fmetadata") for body in bodies[:60]]
-    bodies += [body.replace("lokasi", "Lokasi").replace("{", '{"x": 0, ', 1) for body in bodies[:60]]
+    bodies += [
+        body.replace("lokasi", "Lokasi").replace("{", '{"x": 0, ', 1) for body in bodies[:60]
+    ]
     wanted = [read_plainly(body) for body in bodies]
 
     checked = sorted_rows(
@@ -72,12 +74,17 @@ def test_damaged_documents_are_read_as_python_reads_them(spark):
 
 
 def test_values_are_typed_alike_in_regular_irregular_and_enveloped_documents(spark):
-    slot = slot_json(datetime="2026-01-16T12:00:00+07:00", t="31", hu=63.0, tcc=63.5, ws=True, tp=1e-7)
+    slot = slot_json(
+        datetime="2026-01-16T12:00:00+07:00", t="31", hu=63.0, tcc=63.5, ws=True, tp=1e-7
+    )
     regular = document("a", slot, desa=None, lat="-0.5", lon="east")
     irregular = regular.replace('"cuaca": [', '"cuaca": [7, ')
-    rows = flatten_snapshots(snapshots(spark, regular, irregular, enveloped(regular), enveloped(irregular)))
+    rows = flatten_snapshots(
+        snapshots(spark, regular, irregular, enveloped(regular), enveloped(irregular))
+    )
 
     assert rows_of(rows, "adm1", "desa", "lat", "lon") == [("", None, -0.5, None)] * 4
-    assert rows_of(rows, "t", "hu", "tcc", "ws", "tp", "wd_to") == [(31.0, 63, None, None, 1e-7, None)] * 4
+    measures = (31.0, 63, None, None, 1e-7, None)
+    assert rows_of(rows, "t", "hu", "tcc", "ws", "tp", "wd_to") == [measures] * 4
     times = (utc("2026-01-16 05:00"), datetime(2025, 12, 30, 9))
     assert rows_of(rows, "datetime", "local_datetime") == [times] * 4

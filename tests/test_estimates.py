@@ -28,7 +28,9 @@ def test_sketches_stay_small_and_a_null_regency_stays_apart_from_the_total(spark
     assert max(len(sketch) for (sketch,) in rows_of(sketches, "sketch")) < 17_000
     wider = estimates.warned_villages(sketches).filter("grain <> 'day'")
     rounded = {(grain, name): round(count, -4) for grain, name, _, count in rows_of(wider)}
-    assert rounded == {("regency", None): 100_000, ("regency", "Kota"): 200_000, ("all", None): 200_000}
+    assert rounded == {
+        ("regency", None): 100_000, ("regency", "Kota"): 200_000, ("all", None): 200_000
+    }
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark):
@@ -36,7 +38,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
     winds = sorted(random.expovariate(0.1) for _ in range(30_000))
     rows = [{"ws": wind} for wind in random.sample(winds, len(winds))] + [{"kotkab": "", "hu": 7}]
     forecasts = table(spark, "kotkab string, t double, hu bigint, ws double, tp double", rows)
-    found = {row[:2]: row[2:] for row in rows_of(estimates.measure_quantiles(forecasts.repartition(7)))}
+    found = {
+        row[:2]: row[2:] for row in rows_of(estimates.measure_quantiles(forecasts.repartition(7)))
+    }
 
     assert found.pop(("", "hu")) == (1, 7, 7, 7, 7)
     count, *quantiles = found.pop((None, "ws"))

@@ -42,7 +42,9 @@ def code_list(tmp_path):
     return str(tmp_path / "codes.txt")
 
 
-def test_a_fetch_lands_successes_and_a_second_one_recovers_failures(spark, lake, code_list, recorded):
+def test_a_fetch_lands_successes_and_a_second_one_recovers_failures(
+    spark, lake, code_list, recorded
+):
     earlier = [("fetch", "1.1.1.done", "0"), ("forecast", "1.1.1.ok", "1")]
     registry.seed_registry(lake, table(spark, "checksum_registry", earlier))
     first = fetch_forecasts(lake, code_list, recorded, run_ts=utc("2026-01-21 04:00"))

@@ -24,8 +24,9 @@ def test_every_json_file_is_one_row_with_its_exact_bytes(spark, tmp_path):
     ignored = ["20260118T043000Z/g.JSON", "20260118T043000Z/h.json.part", "notes/i.json", "j.json"]
     root = lay_out(tmp_path, files | dict.fromkeys(ignored, b"{}"))
 
+    run_ts = utc("2026-01-18 04:30")
     assert sorted_rows(describe_files(scan_run_folders(spark, f"file://{root}"))) == [
-        (utc("2026-01-18 04:30"), code, len(content), hashlib.md5(content).hexdigest(), len(code) > 2)
+        (run_ts, code, len(content), hashlib.md5(content).hexdigest(), code not in (".e", "f"))
         for code, content in sorted(contents.items())
     ]
 

@@ -24,12 +24,15 @@ def check(spark):
 
 def test_only_finite_decimal_text_is_a_double(check):
     check(numbers.parse_double, {"31": 31.0, "-.5": -0.5, "+2.": 2.0, "1.5E2": 150.0})
-    refused = ["hot", "", " 1", "1\n", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,5", "\u0663", None]
+    refused = [
+        "hot", "", " 1", "1\n", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,5", "\u0663", None
+    ]
     check(numbers.parse_double, dict.fromkeys(refused))
 
 
 def test_whole_numbers_keep_every_digit(check):
-    check(numbers.parse_whole, {"+63": 63, "63.0": 63, "6.3e1": 63, "-0": 0, "63.5": None, "1e-3": None})
+    check(numbers.parse_whole, {"+63": 63, "63.0": 63, "6.3e1": 63, "-0": 0})
+    check(numbers.parse_whole, {"63.5": None, "1e-3": None})
     largest = 2**63 - 1
     check(numbers.parse_whole, {f"{largest}.0": largest, f"{largest + 1}": None, "1e30": None})
 
@@ -43,7 +46,9 @@ def test_instants_default_to_utc(check):
     noon = utc("2026-01-16 12:00")
     spellings = ["2026-01-16T12:00:00Z", "2026-01-16 12:00:00", "2026-01-16T19:00:00.0+07:00"]
     check(times.parse_instant, dict.fromkeys(spellings, noon))
-    refused = ["2026-02-30T00:00:00Z", "2026-01-16T24:00:00", "2026-01-16T12:00:60", "now", "", None]
+    refused = [
+        "2026-02-30T00:00:00Z", "2026-01-16T24:00:00", "2026-01-16T12:00:60", "now", "", None
+    ]
     check(times.parse_instant, dict.fromkeys(refused))
 
 
@@ -62,7 +67,8 @@ def test_stamps_and_periods_are_in_utc(check):
     check(times.run_stamp, {instant: "20260308T023000Z", early: "19691231T235959Z"}, "timestamp")
     check(lambda x: times.parse_stamp(times.exact_stamp(x)), {instant: instant}, "timestamp")
     check(times.utc_date, {instant: date(2026, 3, 8), early: date(1969, 12, 31)}, "timestamp")
-    check(lambda x: times.period_start(x, 6 * times.HOUR), {early: utc("1969-12-31 18:00")}, "timestamp")
+    periods = {early: utc("1969-12-31 18:00")}
+    check(lambda x: times.period_start(x, 6 * times.HOUR), periods, "timestamp")
 
 
 def test_names_lose_case_and_outer_white_space_only(check):
@@ -80,7 +86,9 @@ def test_json_must_be_exactly_one_strict_value(check):
 
 
 def test_canonical_json_ignores_layout_but_not_content(check):
-    spellings = ['{"a":[2,1],"b":{"x":"é ","y":null}}', '{"b": {"y": null, "x": "\\u00e9 "},\n"a": [2, 1]}']
+    spellings = [
+        '{"a":[2,1],"b":{"x":"é ","y":null}}', '{"b": {"y": null, "x": "\\u00e9 "},\n"a": [2, 1]}'
+    ]
     check(jsontext.canonical_json, {**dict.fromkeys(spellings, spellings[0]), "null": "null"})
 
 

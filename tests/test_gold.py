@@ -35,13 +35,22 @@ def star(spark):
     profiles = table(
         spark,
         "entity_id string, adm4 string, populasi bigint, area_km2 double",
-        [("Q10", "a", 1000, None), ("Q9", "a", 5, 2.0), ("Q2", "b", 1000, 1.0), ("Q3", "z", 7, 1.0)],
+        [
+            ("Q10", "a", 1000, None),
+            ("Q9", "a", 5, 2.0),
+            ("Q2", "b", 1000, 1.0),
+            ("Q3", "z", 7, 1.0),
+        ],
+    )
+    return Star.numbered(
+        number_forecasts(clean_archive(table(spark, "forecast_slots", archive))), profiles
     )
-    return Star.numbered(number_forecasts(clean_archive(table(spark, "forecast_slots", archive))), profiles)
 
 
 def test_a_dropped_slot_leaves_a_gap_but_keeps_its_time(star):
-    assert sorted_rows(star.fact_forecast, "fact_id", "waktu_id", "arah_angin")[:2] == [(1, 1, "N"), (3, 3, "")]
+    assert sorted_rows(star.fact_forecast, "fact_id", "waktu_id", "arah_angin")[:2] == [
+        (1, 1, "N"), (3, 3, "")
+    ]
     assert sorted_rows(star.dim_time.drop("datetime"))[1:] == [
         (2, "2025-12-30", 12, "Selasa", 12, 2025),
         (3, "2025-12-31", 0, "Rabu", 12, 2025),
@@ -117,7 +126,9 @@ def test_an_unknown_grouping_falls_back_to_the_regency(star):
 
 
 def test_equal_populations_count_once_unless_counted_per_village(star):
-    totals = [reports.population_exposure(star, per_village).first()[1] for per_village in (False, True)]
+    totals = [
+        reports.population_exposure(star, per_village).first()[1] for per_village in (False, True)
+    ]
     assert totals == [1000, 2000]
 
 
@@ -127,7 +138,11 @@ def test_upserts_keep_ids_and_ignore_late_rows_of_older_runs(spark, lake):
         return sorted_rows(dimension, "wilayah_id", "adm4", "nama_desa", "action")
 
     load(archived(1, "m", run=5, desa="M"), archived(2, "x", run=5, desa="X"))
-    second = [archived(3, "m", run=4, desa="Old"), archived(4, "x", run=6, desa=None), archived(5, "a")]
+    second = [
+        archived(3, "m", run=4, desa="Old"), archived(4, "x", run=6, desa=None), archived(5, "a")
+    ]
     villages = [(1, "m", "M"), (2, "x", None), (3, "a", "Desa a")]
-    assert load(*second) == [(*v, action) for v, action in zip(villages, ["kept", "updated", "inserted"])]
+    assert load(*second) == [
+        (*v, action) for v, action in zip(villages, ["kept", "updated", "inserted"])
+    ]
     assert load(*second) == [(*village, "kept") for village in villages]

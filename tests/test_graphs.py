@@ -12,7 +12,7 @@ from tests.support import rows_of, sorted_rows, table
 
 
 def tangled_links() -> set[tuple[str, str]]:
-    """A deep chain, rings with and without exits, loops that share a node, a hub and random links."""
+    """A deep chain, rings with and without exits, loops with a shared node, a hub and a tangle."""
     random = Random(3)
     links = {(f"chain{n + 1}", f"chain{n}") for n in range(150)} | {("chain0", "root")}
     links |= {("chain140", "chain20"), ("root", "chain3"), ("self", "self"), ("chain7", "chain7")}
@@ -54,8 +54,12 @@ def links(spark):
 
 def test_depths_are_those_of_the_shortest_paths(links):
     depths = {node: above["root"] for node, above in ABOVE.items() if "root" in above} | {"root": 0}
+
+    def parents_at(child, depth):
+        return [parent for node, parent in LINKS if node == child and depths.get(parent) == depth]
+
     wanted = [
-        (node, depth, min((p for n, p in LINKS if n == node and depths.get(p) == depth - 1), default=None))
+        (node, depth, min(parents_at(node, depth - 1), default=None))
         for node, depth in sorted(depths.items())
     ]
     assert sorted_rows(hierarchy.depths_below(links, "root")) == wanted

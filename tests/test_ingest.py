@@ -60,7 +60,9 @@ def test_an_upload_carries_its_lineage_and_a_repeat_writes_nothing(spark, lake):
     snapshot = with_lineage(lake.forecast_snapshots.read()).first()
     assert json.loads(snapshot.body)["data"] == json.loads(content)
     assert snapshot.ingestion_timestamp is not None
-    assert snapshot[-6:] == ("mirror", "night shift", "1.2.json", "1.2", md5(content), "20260118T040000Z")
+    assert snapshot[-6:] == (
+        "mirror", "night shift", "1.2.json", "1.2", md5(content), "20260118T040000Z"
+    )
 
     written = sorted(Path(lake.root.uri).rglob("*"))
     assert not any(ingest.run(files).values())
@@ -69,7 +71,9 @@ def test_an_upload_carries_its_lineage_and_a_repeat_writes_nothing(spark, lake):
 
 def test_input_without_forecast_files_or_bindings_is_refused(spark, lake):
     with pytest.raises(EmptyInputError):
-        ForecastIngest(lake).run(table(spark, "forecast_files", [("a.txt", utc("2026-01-18"), "{}")]))
+        ForecastIngest(lake).run(
+            table(spark, "forecast_files", [("a.txt", utc("2026-01-18"), "{}")])
+        )
     with pytest.raises(EmptyInputError):
         ProfileIngest(lake).run(table(spark, "profile_bindings", []))
 
@@ -91,8 +95,12 @@ def test_a_missing_registry_is_empty_but_a_damaged_one_is_an_error(spark, lake):
 def test_reformatting_is_told_from_change(spark):
     contents = ['{"a": 1, "b": [1, 2]}'] * 2 + ["{", '{"b":[1,2],"a":1}', '{"b":[2,1],"a":1}']
     files = [landed("a", day, content) for day, content in enumerate(contents, 1)]
-    found = sorted_rows(document_changes(table(spark, "forecast_files", [*files, landed("b", 9, "{")])))
-    assert [row[-1] for row in found] == ["first", "identical", "invalid", "layout", "changed", "invalid"]
+    found = sorted_rows(
+        document_changes(table(spark, "forecast_files", [*files, landed("b", 9, "{")]))
+    )
+    assert [row[-1] for row in found] == [
+        "first", "identical", "invalid", "layout", "changed", "invalid"
+    ]
     assert [len(row[-2] or "") for row in found] == [32, 32, 0, 32, 32, 0]
 
 
@@ -126,7 +134,8 @@ def test_a_pull_is_skipped_only_if_it_holds_the_previous_bindings_equally_often(
 
 def test_an_unchanged_pull_is_stored_again_once_its_snapshot_is_gone(spark, lake):
     def status(day):
-        return ProfileIngest(lake).run(table(spark, "profile_bindings", pull(day, "{}"))).first().status
+        bindings = table(spark, "profile_bindings", pull(day, "{}"))
+        return ProfileIngest(lake).run(bindings).first().status
 
     assert [status(1), status(2)] == ["stored", "skipped"]
     shutil.rmtree(Path(lake.profile_snapshots.location.uri) / "data")
@@ -135,9 +144,12 @@ def test_an_unchanged_pull_is_stored_again_once_its_snapshot_is_gone(spark, lake
 
 
 def test_an_extract_follows_its_parameters_and_reads_back_as_profiles(spark):
-    facts = [("v", "type", "hamlet"), ("v", "parent", "d"), ("d", "parent", "r"), ("v", "population", "9")]
+    facts = [("v", "type", "hamlet"), ("v", "population", "9")]
+    facts += [("v", "parent", "d"), ("d", "parent", "r")]
     statements = table(spark, "entity_statements", [*facts, ("v", "coordinate", None, 1e-7, 60.5)])
-    labels = table(spark, "entity_labels", [("v", "en", "Hill"), ("v", "nl", "Heuvel"), ("d", "jv", "x")])
+    labels = table(
+        spark, "entity_labels", [("v", "en", "Hill"), ("v", "nl", "Heuvel"), ("d", "jv", "x")]
+    )
 
     extract = extract_profiles(statements, labels, Territory("r", ["hamlet"], ["nl", "en"]))
     profiles = merge_profiles(as_pull(extract, utc("2026-01-02")))

@@ -1,4 +1,4 @@
-"""The models: accuracy on held-out sample rows, no leaks, and inputs with too little to learn from."""
+"""The models: accuracy on held-out sample rows, no leaks, and too little to learn from."""
 
 import numpy as np
 import pytest
@@ -42,8 +42,8 @@ def test_risk_levels_with_one_example_or_none(spark):
 def test_corrected_temperatures_are_nearer_to_the_final_ones(spark):
     slots = as_frame(models.temperature_revision_model(spark, sample_dir("sf0.01")))
     assert len(slots) >= 1000
-    errors = [(slots[name] - slots.final_t).abs().mean(skipna=False) for name in ("predicted_t", "first_t")]
-    assert errors[0] <= 0.8 * errors[1]
+    error = (slots.predicted_t - slots.final_t).abs().mean(skipna=False)
+    assert error <= 0.8 * (slots.first_t - slots.final_t).abs().mean()
 
 
 def test_temperatures_with_one_example_or_none(spark):
@@ -51,7 +51,8 @@ def test_temperatures_with_one_example_or_none(spark):
     versions += [archived(3, step=8, t=20.0), archived(4, step=8, run=1, t=50.0)]
     archive = table(spark, "forecast_slots", versions)
     assert rows_of(correct_early_temperatures(archive, START), "predicted_t") == [(20.0,)] * 2
-    assert rows_of(correct_early_temperatures(archive, utc("2025-12-31")), "predicted_t") == [(22.0,)]
+    trained = correct_early_temperatures(archive, utc("2025-12-31"))
+    assert rows_of(trained, "predicted_t") == [(22.0,)]
 
 
 def test_matches_are_learned_without_regard_to_held_out_verdicts_or_case(spark):
@@ -84,7 +85,9 @@ def test_populations_beat_the_mean_without_seeing_held_out_ones(spark):
     known = np.log(as_frame(imputed)[["actual", "predicted"]].dropna())
     (typical,) = profiles.filter(~is_held_out_entity()).agg(F.avg(F.log("populasi"))).first()
     assert len(known) >= 200
-    assert np.linalg.norm(known.actual - known.predicted) <= 0.8 * np.linalg.norm(known.actual - typical)
+    assert np.linalg.norm(known.actual - known.predicted) <= 0.8 * np.linalg.norm(
+        known.actual - typical
+    )
 
     altered = F.when(is_held_out_entity(), 1).otherwise(F.col("populasi"))
     again = impute_populations(profiles.withColumn("populasi", altered))
@@ -93,7 +96,9 @@ def test_populations_beat_the_mean_without_seeing_held_out_ones(spark):
 
 def test_populations_with_one_example_or_none(spark):
     unknown = [("Q10", 5, 1e300, "other", None), ("Q14", -3, None, None, None)]
-    for examples, predicted in [([], None), ([("Q15", 800, 2.0, "desa", "Q9")], pytest.approx(800))]:
+    for examples, predicted in [
+        ([], None), ([("Q15", 800, 2.0, "desa", "Q9")], pytest.approx(800))
+    ]:
         imputed = impute_populations(table(spark, PROFILES, unknown + examples))
         assert sorted_rows(imputed) == [("Q10", 5, predicted), ("Q14", None, predicted)]
 
@@ -107,7 +112,9 @@ def test_zones_explain_most_of_the_difference_between_villages(spark):
     assert (unexplained**2).sum().sum() <= 0.3 * (standardised**2).sum().sum()
 
 
-@pytest.mark.parametrize("temperatures", [[], [20.0] * 3, [20.0] * 300 + [20.000001, 20.000002, 40.0]])
+@pytest.mark.parametrize(
+    "temperatures", [[], [20.0] * 3, [20.0] * 300 + [20.000001, 20.000002, 40.0]]
+)
 def test_as_many_zones_are_used_as_there_are_climates(spark, temperatures):
     rows = [archived(index, str(index), t=t) for index, t in enumerate(temperatures)]
     zones = set(rows_of(assign_zones(table(spark, "forecast_slots", rows)), "mean_t", "zone"))

@@ -15,7 +15,9 @@ from tests.support import sorted_rows, table
 
 
 def test_the_first_row_keeps_its_nulls_while_first_values_mix_rows(spark):
-    rows = table(spark, "key int, at int, a int, b int", [(1, 2, 2, 4), (1, 1, None, 3), (None, 5, 6, 7)])
+    rows = table(
+        spark, "key int, at int, a int, b int", [(1, 2, 2, 4), (1, 1, None, 3), (None, 5, 6, 7)]
+    )
     assert sorted_rows(first_per_key(rows, ["key"], "at")) == [(1, 1, None, 3), (None, 5, 6, 7)]
     assert sorted_rows(first_non_null_per_key(rows, ["key"], "at")) == [(1, 2, 3), (None, 6, 7)]
 
@@ -23,8 +25,12 @@ def test_the_first_row_keeps_its_nulls_while_first_values_mix_rows(spark):
 def test_numbers_run_on_across_ranges_that_split_a_hot_key(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(0)
-    keys = [(random.choice(["hot", "hot", "", "Z", "é", "\uffee", "\U0001f327"]), n) for n in range(900)]
-    numbered = number_rows(table(spark, "a string, b int", keys).repartition(5), ["a", "b"], "id", 10)
+    keys = [
+        (random.choice(["hot", "hot", "", "Z", "é", "\uffee", "\U0001f327"]), n) for n in range(900)
+    ]
+    numbered = number_rows(
+        table(spark, "a string, b int", keys).repartition(5), ["a", "b"], "id", 10
+    )
     assert sorted_rows(numbered) == [(*key, number) for number, key in enumerate(sorted(keys), 10)]
     assert numbered.filter("a = 'hot'").select(F.input_file_name()).distinct().count() > 1
 
@@ -64,7 +70,12 @@ def test_scans_carry_on_from_one_minute_to_the_next(spark):
 
 @pytest.mark.parametrize(
     ("hours", "at_most", "sizes"),
-    [([0, 0, 0, 0, 1, 9], 8, [4, 1, 1]), ([0, 0, 1, 2], 3, [2, 1, 1]), (range(9), 3, [3] * 3), ([], 3, [0])],
+    [
+        ([0, 0, 0, 0, 1, 9], 8, [4, 1, 1]),
+        ([0, 0, 1, 2], 3, [2, 1, 1]),
+        (range(9), 3, [3, 3, 3]),
+        ([], 3, [0]),
+    ],
 )
 def test_time_slices_keep_equal_times_together(spark, hours, at_most, sizes):
     rows = table(spark, "at timestamp", [(START + timedelta(hours=hour),) for hour in hours])

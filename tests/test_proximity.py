@@ -30,7 +30,9 @@ def scatter(random: Random, count: int) -> list[tuple]:
 
 def distances(probe: tuple, sites: list[tuple], radius: float | None) -> list[tuple]:
     _, side, lat, lon = probe
-    found = [((lat - y) * (lat - y) + (lon - x) * (lon - x), n) for n, s, y, x in sites if s == side]
+    found = [
+        ((lat - y) * (lat - y) + (lon - x) * (lon - x), n) for n, s, y, x in sites if s == side
+    ]
     return [(d2, label) for d2, label in found if radius is None or d2 <= radius * radius]
 
 
@@ -44,7 +46,9 @@ def points(request, monkeypatch):
 def test_nearest_site(spark, points, radius):
     probes, sites = points
     wanted = [
-        (probe[0], *min(near), len(near)) for probe in probes if (near := distances(probe, sites, radius))
+        (probe[0], *min(near), len(near)) for probe in probes if (
+            near := distances(probe, sites, radius)
+        )
     ]
     found = nearest_site(table(spark, PROBES, probes), table(spark, SITES, sites), radius, ["side"])
     assert sorted_rows(found, "id", "d2", "label", "in_range") == wanted

@@ -14,7 +14,9 @@ from tests.support import Stopped, rows_of, stop_before_commit, write_inputs
 TABLES = {
     "bronze_objects": [stored("a", 12, document("a")), stored("b", 18, document("b"))],
     "forecast_files": [landed("b", 18, document("b", slot_json(0, t=31), slot_json(1, t=34)))],
-    "profile_bindings": pull(2, binding(item="Q1", itemLabel="Desa a", parentLabel="Hulu", pop=700)),
+    "profile_bindings": pull(
+        2, binding(item="Q1", itemLabel="Desa a", parentLabel="Hulu", pop=700)
+    ),
 }
 OVERVIEW = [("Kota", 2, 700, 3, 3, 30.0)]
 
@@ -52,7 +54,9 @@ def test_one_stage_runs_alone(lake):
 def test_the_commands_lead_from_a_code_list_to_a_report(spark, lake, tmp_path, capsys):
     (tmp_path / "1.1.1.1.json").write_text(document("1.1.1.1", desa="Sari"))
     (tmp_path / "codes.txt").write_text("1.1.1.1\n1.1.1.2\n")
-    (tmp_path / "people.sql").write_text("SELECT nama_desa FROM dim_location WHERE populasi > :least")
+    (tmp_path / "people.sql").write_text(
+        "SELECT nama_desa FROM dim_location WHERE populasi > :least"
+    )
     claims = [("type", "Q9000000011"), ("parent", "Q9000000001"), ("population", "700")]
     graph = write_inputs(
         tmp_path / "graph",
@@ -63,13 +67,16 @@ def test_the_commands_lead_from_a_code_list_to_a_report(spark, lake, tmp_path, c
 
     assert main(["report", root, "hottest"]) == 2
     assert main(["fetch", root, f"{tmp_path}/codes.txt", service, "--attempts=1", "--rate=99"]) == 1
-    for command in (["ingest", root], ["extract", root, graph], ["refresh", root], ["export", root]):
+    for command in (
+        ["ingest", root], ["extract", root, graph], ["refresh", root], ["export", root]
+    ):
         assert main(command) == 0
 
     assert main(["report", root, "hottest"]) == 0
     assert "Sari" in capsys.readouterr().out
     answer = str(tmp_path / "answer")
-    assert main(["sql", root, f"{tmp_path}/people.sql", "--param=least=99", "--output", answer]) == 0
+    statement = f"{tmp_path}/people.sql"
+    assert main(["sql", root, statement, "--param=least=99", "--output", answer]) == 0
     assert rows_of(spark.read.parquet(answer)) == [("Sari",)]
 
 

@@ -29,7 +29,9 @@ def test_a_build_reports_its_cleaning_and_a_blocked_one_leaves_it_published(spar
     assert build.published
     assert sorted_rows(build.rows, "t") == [(55.0,), (None,)]
     counted = {name: count for name, count in build.counts.items() if count}
-    assert counted == {"slots_read": 4, "missing_key": 1, "t_nulled": 1, "duplicates": 1, "slots_kept": 2}
+    assert counted == {
+        "slots_read": 4, "missing_key": 1, "t_nulled": 1, "duplicates": 1, "slots_kept": 2
+    }
 
     later = [good, stored("a", 13, CUT), stored("b", 13, document("b"))]
     blocked = publish_forecasts(lake, snapshots(spark, *later))
@@ -116,7 +118,9 @@ def test_format_sizes_are_those_of_the_files_and_count_every_version(spark, lake
         publish_profiles(lake, bindings, None)
     sizes = {row.storage: row for row in compare_formats(lake, bindings).collect()}
 
-    assert {name: row.row_count for name, row in sizes.items()} == {"json": 3, "parquet": 1, "versioned": 1}
+    assert {name: row.row_count for name, row in sizes.items()} == {
+        "json": 3, "parquet": 1, "versioned": 1
+    }
     assert sizes["json"].size_bytes == sum(len(text) + 1 for text in texts)
     (copy,) = (tmp_path / "lake/export/silver_profile").glob("*.parquet")
     assert sizes["parquet"].size_kb == copy.stat().st_size / 1024

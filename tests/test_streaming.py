@@ -33,7 +33,7 @@ CASES = {
     FeedMonitor: (
         "stream_feed_monitor",
         "forecast_slots",
-        "received_at < TIMESTAMP '2025-12-29 02:15:00Z' + make_dt_interval(0, 0, 20 * int(copy % 2))",
+        "received_at < TIMESTAMP '2025-12-29 02:15:00Z' + INTERVAL 20 MINUTES * (copy % 2)",
     ),
 }
 
