@@ -15,6 +15,8 @@ from tests.support import utc, write_inputs
 
 CODES = [f"1.{r}.{d}.{v}" for r in (1, 2, 10) for d in (1, 2) for v in (1, 2, 3)]
 CODES += ["1.1.1.1 ", "1.2", "...", "é.1.1.1", "\U0001f327.1.1.1", "\uffee.1.1.1"]
+# Whatever the seed, these villages have a sound document and a sound profile.
+SOUND = CODES[3:7]
 NAMES = ["Sari", " SARI\xa0", "Sarí", "Sari Baru", "Sri", "O'Hara", "", None, "ab" * 160]
 REGENCIES = ["Tirwalaksa", "Tirwalaksa", "tirwalaksa ", "Kota", "", None]
 DISTRICTS = ["Hulu", "Hulu", "\u2003hulu", "Hilir", "", None]
@@ -129,6 +131,7 @@ def _objects(random: Random) -> list[tuple]:
                     body, operator_id=random.choice(["a", 7, None]), content_md5="0" * 32
                 )
             objects.append((f"forecast/{key}/raw_{stamp}.json", body))
+    objects += [(f"forecast/{code}/raw_20260117T050000Z.json", document(code)) for code in SOUND]
     written = utc("2026-01-12")
     return [(path, written + timedelta(hours=random.randrange(99)), body) for path, body in objects]
 
@@ -188,7 +191,10 @@ def _bindings(random: Random) -> list[tuple]:
             lon=random.choice([None, _degrees(random), _degrees(random)]),
         )
 
-    first = [one() for _ in range(90)]
+    first = [one() for _ in range(90)] + [
+        binding(item=f"P{code}", itemLabel=f"Desa {code}", parentLabel="Hulu", pop=900, area=1.5)
+        for code in SOUND
+    ]
     second = first[10:] + [one() for _ in range(15)]
     pulls = [first, random.sample(first, len(first)), second, random.sample(second, len(second))]
     return [
