@@ -16,7 +16,7 @@ from rainshed.bronze import registry
 from rainshed.bronze.snapshots import append_snapshots, snapshot_path
 from rainshed.errors import EmptyInputError
 from rainshed.functions.jsontext import is_json, parse_object, string_at
-from rainshed.functions.times import parse_instant, run_stamp
+from rainshed.functions.times import instant_at, parse_instant, run_stamp
 from rainshed.operators.sequences import with_last_known
 from rainshed.session import concurrently
 from rainshed.sources.files import FORECAST_SUFFIX
@@ -109,6 +109,10 @@ class ForecastIngest:
         files = coded_files(files)
         if files.isEmpty():
             raise EmptyInputError(f"The input holds no {FORECAST_SUFFIX} files")
+        if self.lake.file_log.exists():
+            # Found from the names alone, this bound spares reading the finished runs' contents.
+            (oldest,) = self._unfinished(files).agg(F.unix_micros(F.min("run_ts"))).first()
+            files = files.filter(F.col("run_ts") >= instant_at(oldest))
         return self.ingest(files)
 
     def ingest(self, files: DataFrame) -> dict[str, int]:
@@ -126,11 +130,7 @@ class ForecastIngest:
 
     def store_snapshots(self, files: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """The first step: judge the unfinished coded files and store the changed ones."""
-        file_log, unfinished = self.lake.file_log, files
-        if file_log.exists():
-            finished = file_log.read(columns=_FILE, partitions=file_log.partitions_of(files))
-            unfinished = files.join(finished, _FILE, "left_anti")
-        judged = judge_files(unfinished, registry.stored_entries(self.lake))
+        judged = judge_files(self._unfinished(files), registry.stored_entries(self.lake))
         judged, counts = stage_measuring(judged, "judged-files", *status_counts())
         if counts["uploaded"]:
             append_snapshots(self.lake, self.as_snapshots(files, judged))
@@ -165,6 +165,13 @@ class ForecastIngest:
         if self.lake.file_log.exists():
             concurrently(self.lake.spark, self._update_registry, self._update_manifests)
 
+    def _unfinished(self, files: DataFrame) -> DataFrame:
+        file_log = self.lake.file_log
+        if not file_log.exists():
+            return files
+        finished = file_log.read(columns=_FILE, partitions=file_log.partitions_of(files))
+        return files.join(finished, _FILE, "left_anti")
+
     def _unabsorbed(self, table: VersionedTable) -> tuple[DataFrame | None, dict[str, int]]:
         """The log rows that a table has yet to absorb, if any, and the note to save with them."""
         absorbed, latest = table.properties().get(_ABSORBED), self.lake.file_log.versions()[-1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rainshed.bronze import registry
 from rainshed.errors import EmptyInputError
 from rainshed.functions.jsontext import canonical_json
-from rainshed.functions.times import exact_stamp
+from rainshed.functions.times import exact_stamp, instant_at
 from rainshed.operators.sequences import with_previous
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage_measuring
@@ -65,7 +65,7 @@ class ProfileIngest:
             raise EmptyInputError("A pull without bindings cannot be stored")
         through = self.lake.registry.properties().get(_INGESTED_THROUGH)
         if through is not None:
-            bindings = bindings.filter(F.col("pulled_at") >= F.timestamp_micros(F.lit(through)))
+            bindings = bindings.filter(F.col("pulled_at") >= instant_at(through))
 
         stored = F.col("status") == "stored"
         pulls, newest = stage_measuring(
@@ -110,7 +110,7 @@ class ProfileIngest:
             "source_endpoint": F.lit(self.source_endpoint),
         }
         self.lake.pull_log.append(pulls.withColumns(lineage))
-        last = pulls.filter(F.unix_micros("pulled_at") == newest_micros)
+        last = pulls.filter(F.col("pulled_at") == instant_at(newest_micros))
         keyed = last.withColumn("dataset", F.lit(registry.PROFILES))
         entry = registry.as_entries(keyed, registry.PROFILES, "dataset")
         registry.upsert_registry(self.lake, entry, **{_INGESTED_THROUGH: newest_micros})

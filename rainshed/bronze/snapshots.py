@@ -15,13 +15,14 @@ from rainshed.storage.lake import Lake
 from rainshed.storage.versioned import Version
 
 SNAPSHOT_COLUMNS = ["object_path", "snapshot_key", "run_stamp", "run_ts", "body"]
+SNAPSHOT_PREFIX = "forecast/"
 
-_SNAPSHOT_PATH = r"\Aforecast/([^/]+)/raw_(\d{8}T\d{6}Z)\.json\z"
+_SNAPSHOT_PATH = rf"\A{SNAPSHOT_PREFIX}" + r"([^/]+)/raw_(\d{8}T\d{6}Z)\.json\z"
 
 
 def snapshot_path(key: Column, stamp: Column) -> Column:
     """The path that names a key's snapshot of a run."""
-    return F.concat(F.lit("forecast/"), key, F.lit("/raw_"), stamp, F.lit(".json"))
+    return F.concat(F.lit(SNAPSHOT_PREFIX), key, F.lit("/raw_"), stamp, F.lit(".json"))
 
 
 def run_day(stamp: Column | str) -> Column:

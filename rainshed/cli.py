@@ -15,7 +15,7 @@ from rainshed.bronze.extract import Territory, as_pull, extract_profiles
 from rainshed.bronze.fetch import RetryPolicy, fetch_forecasts, landed_files
 from rainshed.bronze.ingest import ForecastIngest
 from rainshed.bronze.profiles import ProfileIngest
-from rainshed.bronze.snapshots import compact_objects
+from rainshed.bronze.snapshots import SNAPSHOT_PREFIX, compact_objects
 from rainshed.errors import RainshedError
 from rainshed.gold.integrity import check_keys
 from rainshed.gold.publish import describe_export, export_star
@@ -25,6 +25,7 @@ from rainshed.plans.inputs import Inputs
 from rainshed.plans.refresh import STAGES, Refresh
 from rainshed.session import get_session
 from rainshed.sources.files import scan_folder, scan_objects, scan_run_folders
+from rainshed.sources.query_results import bindings_in
 from rainshed.sources.transports import LiveTransport, UrlClient
 from rainshed.storage.lake import Lake
 from rainshed.streaming.documents import BronzeStream, SilverStream
@@ -86,10 +87,17 @@ def _ingest(options: argparse.Namespace) -> int:
     return ForecastIngest(lake, options.source, options.operator).run(files)["failed"]
 
 
+def _ingest_profiles(options: argparse.Namespace) -> None:
+    """store a knowledge base's query results in Bronze as a pull, unless they are unchanged"""
+    lake = _lake(options)
+    pull = bindings_in(scan_folder(lake.spark, options.folder, datetime.now(UTC)))
+    ProfileIngest(lake, options.endpoint, options.api_version, options.operator).run(pull)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """copy a raw store of one object per snapshot into Bronze"""
     lake = _lake(options)
-    compact_objects(lake, scan_objects(lake.spark, options.store), options.day)
+    compact_objects(lake, scan_objects(lake.spark, options.store, SNAPSHOT_PREFIX), options.day)
 
 
 def _extract(options: argparse.Namespace) -> None:
@@ -177,7 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     with_result.add_argument("--explain", action="store_true", help="print the plan instead")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, parents=parents)
+        name = run.__name__.lstrip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, parents=parents)
         added.set_defaults(command=run)
         return added.add_argument
 
@@ -197,8 +206,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", default=ForecastIngest.source)
     option("--operator", default=ForecastIngest.operator_id)
 
+    option = command(_ingest_profiles, on_lake)
+    option("folder", help="a folder of SPARQL JSON results, one .json file per page")
+    option("--endpoint", default=ProfileIngest.source_endpoint)
+    option("--api-version", default=ProfileIngest.source_api_version)
+    option("--operator", default=ProfileIngest.operator_id)
+
     option = command(_compact, on_lake)
-    option("store", help="the folder that holds forecast/{key}/raw_{stamp}.json")
+    option("store", help="the folder that holds {key}/raw_{stamp}.json")
     option("--day", action="append", help="only this run day, like 20260112; may be repeated")
 
     option = command(_extract, on_lake)

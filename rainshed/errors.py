@@ -13,6 +13,10 @@ class EmptyInputError(RainshedError, ValueError):
     """An input exists but holds nothing to work on, which points to a fault upstream."""
 
 
+class UnreadableInputError(RainshedError, ValueError):
+    """Part of an input that is only of use as a whole cannot be read."""
+
+
 class InvalidStatementError(RainshedError, ValueError):
     """An analyst's SQL text cannot be parsed or does not fit the tables."""
 

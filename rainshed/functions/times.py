@@ -25,6 +25,11 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(text.rlike(_WITHOUT_ZONE), text).try_cast("timestamp_ntz")
 
 
+def instant_at(micros: int | None) -> Column:
+    """A constant instant. Instants leave Spark as ``unix_micros``, which no zone can shift."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def whole_seconds(wall_clock: Column) -> Column:
     """A wall-clock time without its fraction. ``date_trunc`` would go through the session zone."""
     zero = F.lit(0)

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rainshed.gold.star import Star
+from rainshed.gold.star import DIMENSION_VERSIONS, Star
 from rainshed.operators.combine import union_all
 from rainshed.schemas import GOLD_TABLES
 from rainshed.session import concurrently
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 def publish_table(lake: Lake, name: str, rows: DataFrame, **properties: Any) -> DataFrame:
     """Write a new version of a Gold table, point its catalog name at it, and return its rows."""
     table, schema = lake.gold(name), GOLD_TABLES[name]
+    if name == "fact_forecast":
+        committed = {other: lake.gold(other).versions() for other in GOLD_TABLES if other != name}
+        properties[DIMENSION_VERSIONS] = {other: v[-1] for other, v in committed.items() if v}
     version = table.overwrite(rows.select(*schema.names).to(schema), **properties)
     register_latest(lake, name)
     log.info("Published %s: %d rows in version %d", name, version.rows, version.number)

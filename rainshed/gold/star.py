@@ -14,6 +14,9 @@ from rainshed.session import concurrently
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage
 
+# The fact table's property that holds the version number of each dimension.
+DIMENSION_VERSIONS = "dimension_versions"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -26,8 +29,13 @@ class Star:
 
     @classmethod
     def published(cls, lake: Lake) -> Star:
-        """The latest published versions."""
-        return cls(**{name: lake.gold(name).read() for name in GOLD_TABLES})
+        """The latest facts with the dimensions that were current when they were published.
+
+        So the ids always fit together, even while a refresh is halfway or after one has stopped.
+        """
+        facts = lake.gold("fact_forecast").version()
+        versions = {**facts.properties[DIMENSION_VERSIONS], "fact_forecast": facts.number}
+        return cls(**{name: lake.gold(name).read(versions.get(name)) for name in GOLD_TABLES})
 
     @classmethod
     def exported(cls, lake: Lake) -> Star:

@@ -1,5 +1,7 @@
 """Grouping villages into zones of similar weather."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +9,12 @@ from pyspark.sql import functions as F
 from rainshed.functions.numbers import finite
 from rainshed.models.features import feature_vector
 from rainshed.operators.dedup import top_per_key
+from rainshed.session import concurrently
 from rainshed.storage.scratch import stage_measuring
 
 _MEANS = {"mean_t": "t", "mean_ws": "ws", "mean_tp": "tp"}
+# K-means can settle on a poor grouping, so the best of a few starts is taken.
+_STARTS = 3
 
 
 def assign_zones(forecasts: DataFrame, zones: int = 4) -> DataFrame:
@@ -35,7 +40,9 @@ def assign_zones(forecasts: DataFrame, zones: int = 4) -> DataFrame:
         for name in _MEANS
     ]
     points = villages.withColumn("features", feature_vector(standardised))
-    model = KMeans(k=zones, seed=0, tol=1e-2).fit(points)
+    starts = [partial(KMeans(k=zones, seed=seed, tol=1e-2).fit, points) for seed in range(_STARTS)]
+    fitted = concurrently(forecasts.sparkSession, *starts)
+    model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
     zoned = model.transform(points).select(*villages.columns, F.expr("prediction + 1 AS zone"))
     sizes = dict(enumerate(model.summary.clusterSizes, start=1))
     return _fill_zones(zoned, [zone for zone in range(1, zones + 1) if not sizes.get(zone)])

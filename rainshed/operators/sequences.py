@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rainshed.functions.times import DAY, MINUTE, period_number
+from rainshed.functions.times import DAY, MINUTE, instant_at, period_number
 
 _STRETCH_SECONDS = 32 * DAY
 
@@ -109,7 +109,7 @@ def time_slices(rows: DataFrame, time: str, at_most: int) -> list[DataFrame]:
 
     slices, rest = [], rows
     for end in sorted(set(ends or []))[:-1]:
-        within = F.col(time) <= F.timestamp_micros(F.lit(end))
+        within = F.col(time) <= instant_at(end)
         slices.append(rest.filter(within))
         rest = rows.filter(~within)
     return [*slices, rest]

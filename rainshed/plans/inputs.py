@@ -73,6 +73,7 @@ class Inputs:
     def star(
         self,
         columns: Sequence[str],
+        *,
         with_profiles: bool = False,
         dimension_ids: bool = False,
         fact_ids: bool = False,

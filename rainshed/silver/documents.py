@@ -63,19 +63,28 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One typed row per slot, numbered from 1 in ``slot_no``; nothing is checked or dropped.
+def type_documents(snapshots: DataFrame) -> DataFrame:
+    """Replace each snapshot's ``body`` by its ``reason``, ``place`` and typed ``slots``."""
+    documents = open_documents(snapshots, SLOT_FIELDS).drop("metadata")
+    return documents.withColumn("slots", _typed_slots())
+
 
-    A snapshot without slots, readable or not, gives one row with a null ``slot_no``, so that these
+def flatten_documents(documents: DataFrame) -> DataFrame:
+    """One row per slot of typed documents, numbered from 1 in ``slot_no``. Nothing is dropped.
+
+    A document without slots, readable or not, gives one row with a null ``slot_no``, so that these
     rows also account for every document.
     """
-    identity = [*snapshots.drop("body").columns, "reason"]
-    slots = open_documents(snapshots, SLOT_FIELDS).select(
-        *identity, "place", F.posexplode_outer(_typed_slots()).alias("position", "slot")
-    )
+    identity = documents.drop("place", "slots").columns
+    slots = documents.select("*", F.posexplode_outer("slots").alias("position", "slot"))
     return slots.select(*identity, F.expr("position + 1 AS slot_no"), "place.*", "slot.*")
 
 
+def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The snapshots' documents, typed and flattened."""
+    return flatten_documents(type_documents(snapshots))
+
+
 def publish_decisions(snapshots: DataFrame) -> DataFrame:
     """For each run day, whether Silver could have been published from the snapshots on hand.
 
@@ -98,6 +107,7 @@ def publish_decisions(snapshots: DataFrame) -> DataFrame:
     tallies = ("documents", "unreadable", "slot_rows")
     days_of_key = Window.partitionBy("snapshot_key").orderBy("run_day")
     changes = daily.withColumns({n: F.col(n) - F.lag(n, 1, 0).over(days_of_key) for n in tallies})
+    # This window has no partitions, but sees only one row per run day.
     days_so_far = Window.orderBy("run_day")
     totals = changes.groupBy("run_day").agg(
         *[F.sum(F.sum(name)).over(days_so_far).alias(name) for name in tallies]

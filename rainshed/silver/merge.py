@@ -2,25 +2,23 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.bronze.snapshots import latest_snapshots
 from rainshed.session import concurrently
 from rainshed.silver.cleaning import clean_flattened
-from rainshed.silver.documents import flatten_snapshots
+from rainshed.silver.documents import flatten_documents, type_documents
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage_measuring
 
 log = logging.getLogger(__name__)
 
-_ONE_ROW_PER_DOCUMENT = "slot_no IS NULL OR slot_no = 1"
-
 
 class IncrementalForecasts:
     """A Silver forecast table that equals a full build over all snapshots merged so far.
 
-    Beside the forecasts it keeps each key's latest document in flattened form. When two keys hold
+    Beside the forecasts it keeps each key's latest document in typed form. When two keys hold
     the same village and one drops a slot, the other's slot resurfaces from there, so no unchanged
     document is ever parsed again. Both tables are split into buckets by village, and a merge
     rewrites only the buckets that it touches. ``buckets`` is fixed by the first merge.
@@ -28,11 +26,10 @@ class IncrementalForecasts:
 
     def __init__(self, lake: Lake, buckets: int | None = None):
         self._spark = lake.spark
-        fixed = lake.table("silver/incremental/forecast").properties().get("buckets")
+        fixed = lake.incremental("forecast").properties().get("buckets")
         self._buckets = fixed or buckets or lake.spark.sparkContext.defaultParallelism
-        bucket = F.pmod(F.xxhash64("adm4"), F.lit(self._buckets))
-        self.forecasts = lake.table("silver/incremental/forecast", bucket)
-        self.documents = lake.table("silver/incremental/documents", bucket)
+        self.forecasts = lake.incremental("forecast", self._bucket("adm4"))
+        self.documents = lake.incremental("documents", self._bucket("place.adm4"))
 
     def merge(self, snapshots: DataFrame) -> int:
         """Apply snapshots in any order, and return how many replaced their key's document.
@@ -40,9 +37,9 @@ class IncrementalForecasts:
         The documents are committed last. After a stop, merge the same snapshots again.
         """
         arrived, counts = stage_measuring(
-            flatten_snapshots(latest_snapshots(self._newer(snapshots))),
+            type_documents(latest_snapshots(self._newer(snapshots))),
             "flattened",
-            F.count_if(F.expr(_ONE_ROW_PER_DOCUMENT)).alias("documents"),
+            F.count("*").alias("documents"),
             F.count("reason").alias("unreadable"),
         )
         if not counts["documents"] and self.documents.exists():
@@ -54,15 +51,16 @@ class IncrementalForecasts:
 
         documents, buckets = arrived, None
         if self.documents.exists():
-            heads = arrived.filter(_ONE_ROW_PER_DOCUMENT)
-            replaced = self._heads().join(heads, "snapshot_key", "left_semi")
-            buckets = self.documents.partitions_of(heads.unionByName(replaced))
-            kept = self.documents.read(partitions=buckets).join(heads, "snapshot_key", "left_anti")
+            keys = arrived.select("snapshot_key")
+            replaced = self.documents.read().join(keys, "snapshot_key", "left_semi")
+            buckets = self.documents.partitions_of(arrived.unionByName(replaced))
+            kept = self.documents.read(partitions=buckets).join(keys, "snapshot_key", "left_anti")
             documents = arrived.unionByName(kept)
 
+        forecasts = clean_flattened(flatten_documents(documents))
         forecasts_draft, documents_draft = concurrently(
             self._spark,
-            lambda: self.forecasts.draft(clean_flattened(documents), buckets=self._buckets),
+            lambda: self.forecasts.draft(forecasts, buckets=self._buckets),
             lambda: self.documents.draft(documents),
         )
         self.forecasts.commit_partitions(forecasts_draft, buckets)
@@ -73,13 +71,13 @@ class IncrementalForecasts:
         """The latest snapshots that could not be read, each with the reason."""
         return self.documents.read().filter("reason IS NOT NULL").select("object_path", "reason")
 
-    def _heads(self) -> DataFrame:
-        return self.documents.read().filter(_ONE_ROW_PER_DOCUMENT)
+    def _bucket(self, village: str) -> Column:
+        return F.pmod(F.xxhash64(village), F.lit(self._buckets))
 
     def _newer(self, snapshots: DataFrame) -> DataFrame:
         if not self.documents.exists():
             return snapshots
         age = F.struct("run_stamp", "run_ts")
-        held = self._heads().select(F.col("snapshot_key").alias("held_key"), age.alias("held"))
+        held = self.documents.read().select("snapshot_key", age).toDF("held_key", "held")
         outdated = (F.col("snapshot_key") == F.col("held_key")) & (age <= F.col("held"))
         return snapshots.join(held, outdated, "left_anti")

@@ -46,7 +46,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def scan_folder(spark: SparkSession, folder: str, run_ts: datetime) -> DataFrame:
     """The forecast files in one folder as one run: ``file_name``, ``run_ts`` and ``content``."""
-    listing = _list_files(spark, folder, shallow_levels=1, recursive=False)
+    listing = _list_files(spark, folder, recursive=False)
     wanted = listing.filter(F.col("path").endswith(FORECAST_SUFFIX))
     return _with_content(wanted, folder, f"{FORECAST_SUFFIX} files").select(
         F.col("path").alias("file_name"),
@@ -62,7 +62,7 @@ def scan_run_folders(spark: SparkSession, root: str) -> DataFrame:
     ignored without being opened.
     """
     folder = F.substring_index("path", "/", 1)
-    listing = _list_files(spark, root, shallow_levels=1).withColumn("run_ts", parse_stamp(folder))
+    listing = _list_files(spark, root).withColumn("run_ts", parse_stamp(folder))
     wanted = listing.filter(F.isnotnull("run_ts") & F.col("path").endswith(FORECAST_SUFFIX))
     return _with_content(wanted.drop("run_ts"), root, f"{FORECAST_SUFFIX} files").select(
         F.substr("path", F.length(folder) + 2).alias("file_name"),
@@ -71,10 +71,11 @@ def scan_run_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scan_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of a raw store: ``object_path`` beneath the root, ``modified_at`` and ``body``."""
-    files = _with_content(_list_files(spark, root, shallow_levels=2), root, "files")
-    return files.selectExpr("path AS object_path", "modified_at", "string(content) AS body")
+def scan_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Every file of a raw store: ``object_path`` after the prefix, ``modified_at`` and ``body``."""
+    files = _with_content(_list_files(spark, root), root, "files")
+    path = F.concat(F.lit(prefix), "path").alias("object_path")
+    return files.select(path, "modified_at", F.col("content").cast("string").alias("body"))
 
 
 def open_store(root: str) -> tuple[fs.FileSystem, str]:
@@ -89,10 +90,8 @@ def open_store(root: str) -> tuple[fs.FileSystem, str]:
     return system, path.rstrip("/") + "/"
 
 
-def _list_files(
-    spark: SparkSession, root: str, shallow_levels: int, recursive: bool = True
-) -> DataFrame:
-    """List the top levels one at a time, sharing out the folders found, and then all the rest."""
+def _list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """List the root in one task and, if asked to, share out its folders to be listed in others."""
     system, base = open_store(root)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise MissingInputError(f"No folder at {root}")
@@ -100,11 +99,10 @@ def _list_files(
     entries = spark.range(1, numPartitions=1).selectExpr(
         "'' AS path", "true AS is_folder", "0L AS size_bytes", "timestamp(NULL) AS modified_at"
     )
-    for _ in range(shallow_levels):
-        listed = entries.mapInArrow(partial(_expand, root=root, recursive=False), _ENTRY_DDL)
-        entries = listed.repartition(tasks, "path")
+    entries = entries.mapInArrow(partial(_expand, root=root, recursive=False), _ENTRY_DDL)
     if recursive:
-        entries = entries.mapInArrow(partial(_expand, root=root, recursive=True), _ENTRY_DDL)
+        shared_out = entries.repartition(tasks, "path")
+        entries = shared_out.mapInArrow(partial(_expand, root=root, recursive=True), _ENTRY_DDL)
     return entries.filter("NOT is_folder")
 
 

@@ -81,6 +81,10 @@ class Lake:
     def silver_profile(self) -> VersionedTable:
         return self.table("silver/profile")
 
+    def incremental(self, name: str, partition: Column | None = None) -> VersionedTable:
+        """A Silver table that is kept current by merging rather than rebuilding."""
+        return self.table(f"silver/incremental/{name}", partition)
+
     def gold(self, name: str) -> VersionedTable:
         return self.table(f"gold/{name}")
 

@@ -5,9 +5,12 @@ import hashlib
 import pytest
 
 from rainshed.bronze.audits import describe_files
-from rainshed.errors import EmptyInputError, MissingInputError
+from rainshed.errors import EmptyInputError, MissingInputError, UnreadableInputError
+from rainshed.silver.profiles import flatten_bindings
 from rainshed.sources.files import scan_folder, scan_objects, scan_run_folders
-from tests.support import sorted_rows, utc
+from rainshed.sources.query_results import bindings_in
+from tests.builders import binding, enveloped, landed
+from tests.support import sorted_rows, table, utc
 
 
 def lay_out(root, files: dict[str, bytes]) -> str:
@@ -43,3 +46,17 @@ def test_missing_and_empty_folders_are_errors(spark, tmp_path):
         scan_run_folders(spark, str(tmp_path / "absent"))
     with pytest.raises(EmptyInputError):
         scan_run_folders(spark, lay_out(tmp_path, {"20260118T043000Z/a.txt": b"{}"}))
+
+
+def test_result_pages_become_one_pull_in_page_order(spark):
+    def page(*items):
+        return f'{{"results": {{"bindings": [{", ".join(binding(item=item) for item in items)}]}}}}'
+
+    pages = [landed("2", 9, enveloped(page("Q1"))), landed("1", 9, page("Q3", "Q2"))]
+    pull = bindings_in(table(spark, "forecast_files", [*pages, landed("3", 9, page())]))
+    found = sorted_rows(flatten_bindings(pull), "binding_id", "entity_id")
+    assert found == [(1, "Q3"), (2, "Q2"), (3, "Q1")]
+
+    # A page cut short, made up for the test.
+    with pytest.raises(UnreadableInputError, match="3.json"):
+        bindings_in(table(spark, "forecast_files", [*pages, landed("3", 9, page("Q4")[:-9])]))

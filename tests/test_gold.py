@@ -81,6 +81,12 @@ def test_publishing_and_exporting_keep_rows_order_and_types(spark, lake, star):
     assert all(size > 0 for (size,) in rows_of(publish.describe_export(lake), "size_bytes"))
 
 
+def test_readers_keep_the_dimensions_that_fit_the_published_facts(lake, star):
+    publish.publish_star(lake, star)
+    publish.publish_table(lake, "dim_location", star.dim_location.filter("adm4 = 'c'"))
+    assert_same_rows(Star.published(lake).dim_location, star.dim_location)
+
+
 def test_a_statement_file_takes_parameters_and_either_table_name(star, tmp_path):
     file = tmp_path / "é.sql"
     file.write_text(
