@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -127,6 +127,16 @@ class VersionedTable:
         """Replace some partitions, by default those that the rows fall into, and keep the rest."""
         return self.commit_partitions(self.draft(rows, **properties), partitions)
 
+    def merge_partitions(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Combine rows with those of the partitions they fall into, and return those partitions."""
+        if self.exists():
+            rows = self.read(partitions=self.partitions_of(rows)).unionByName(rows)
+        draft = self.draft(combine(rows))
+        self.commit_partitions(draft, None)
+        return self.read_draft(draft)
+
     def draft(self, rows: DataFrame, **properties: Any) -> Version:
         """Write the rows of the next version. Readers cannot see them until ``commit``."""
         number, noted = len(self.versions()), {**self.properties(), **properties}

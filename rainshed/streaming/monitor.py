@@ -3,23 +3,27 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.functions.times import DAY, MICROS, micros_between
+from rainshed.functions.times import DAY, MICROS, micros_between, utc_date
 from rainshed.schemas import SLOT_KEY
 from rainshed.session import configure
 from rainshed.silver.cleaning import VALID_RANGES, has_key, is_impossible
+from rainshed.storage.scratch import stage
 from rainshed.streaming.job import StreamJob, input_schema
 
-_COUNTS = ["rows_received", "repeats", "late_rows", "keyless_rows", "impossible_rows"]
+_DEFECTS = ["late_rows", "keyless_rows", "impossible_rows"]
+_COUNTS = ["rows_received", "records", *_DEFECTS]
+# Record numbers are tracked in blocks of 2**6, one bit of a bigint each.
+_BLOCK_SHIFT = 6
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # An hour is emitted when it changes, so a batch without data would have nothing to emit.
+    # A block is emitted when it changes, so a batch without data would have nothing to emit.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -27,8 +31,9 @@ _STATE_SETTINGS = {
 class FeedMonitor(StreamJob):
     """Counts rows, repeats, late rows and bad values by hour of arrival.
 
-    Rows must arrive in the order received, give or take ``disorder``. A repeat has its original's
-    arrival time, so the watermark keeps only that long a stretch of record numbers in state. Hours
+    Rows must arrive in the order received, give or take ``disorder``; the watermark then drops the
+    state of older hours. Distinct records are counted exactly, as bits: record numbers come in
+    runs, so a state entry per block of them is many times cheaper than ``dropDuplicates``. Blocks
     are emitted whenever they change, so the table includes the hour that is still open.
     """
 
@@ -48,35 +53,40 @@ class FeedMonitor(StreamJob):
         return spark
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        arrivals = stream.withWatermark("received_at", self.disorder)
-        originals = arrivals.select(
-            "slot_id",
-            "received_at",
-            (micros_between(F.col("run_ts"), F.col("received_at")) > DAY * MICROS).alias("late"),
-            (~has_key()).alias("keyless"),
-            reduce(or_, map(is_impossible, VALID_RANGES)).alias("impossible"),
-        ).dropDuplicates(["slot_id", "received_at"])
+        bit = F.expr(f"shiftleft(1L, int(pmod(slot_id, {2**_BLOCK_SHIFT})))")
 
-        # Every arrival is counted without a record number, and every original once more with it.
-        received = F.count_if(F.isnull("slot_id"))
+        def records(condition: Column) -> Column:
+            return F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0)))
+
+        delay = micros_between(F.col("run_ts"), F.col("received_at"))
+        block = F.shiftright("slot_id", _BLOCK_SHIFT).alias("block")
         return (
-            originals.unionByName(arrivals.select("received_at"), allowMissingColumns=True)
-            .groupBy(F.window("received_at", "1 hour"))
+            stream.withWatermark("received_at", self.disorder)
+            .groupBy(F.window("received_at", "1 hour"), block)
             .agg(
-                received.alias("rows_received"),
-                (received - F.count("slot_id")).alias("repeats"),
-                F.count_if("late").alias("late_rows"),
-                F.count_if("keyless").alias("keyless_rows"),
-                F.count_if("impossible").alias("impossible_rows"),
+                F.count("*").alias("rows_received"),
+                records(F.lit(True)).alias("records"),
+                records(delay > DAY * MICROS).alias("late_rows"),
+                records(~has_key()).alias("keyless_rows"),
+                records(reduce(or_, map(is_impossible, VALID_RANGES))).alias("impossible_rows"),
             )
-            .select(F.col("window.start").alias("hour_start"), *_COUNTS)
+            .select(F.col("window.start").alias("hour_start"), "block", *_COUNTS)
         )
 
     def apply(self, batch: DataFrame) -> None:
-        """An hour's counts only ever grow, so the highest seen is the current one."""
-        table = self.lake.mart(self.name)
-        hours = table.read_or_empty(batch.schema).unionByName(batch).groupBy("hour_start")
-        table.overwrite(hours.agg(*[F.max(name).alias(name) for name in _COUNTS]))
+        """A block's counts only ever grow, so the highest seen are the current ones."""
+        day = utc_date(F.col("hour_start"))
+        highest = [F.max(name).alias(name) for name in _COUNTS]
+        blocks = self.lake.mart(f"{self.name}_blocks", day).merge_partitions(
+            stage(batch, "changed-blocks"),
+            lambda rows: rows.groupBy("hour_start", "block").agg(*highest),
+        )
+        hours = blocks.groupBy("hour_start").agg(
+            F.sum("rows_received").alias("rows_received"),
+            F.expr("sum(rows_received - records) AS repeats"),
+            *[F.sum(name).alias(name) for name in _DEFECTS],
+        )
+        self.lake.mart(self.name, day).replace_partitions(hours)
 
     def result(self) -> DataFrame:
         return self.lake.mart(self.name).read()

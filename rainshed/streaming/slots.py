@@ -15,7 +15,6 @@ from rainshed.silver.cleaning import current_slots, has_key
 from rainshed.silver.matching import chosen_profiles
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage
-from rainshed.storage.versioned import VersionedTable
 from rainshed.streaming.job import StreamJob, input_schema
 from rainshed.weather import is_risky, is_thunderstorm
 
@@ -23,16 +22,6 @@ _VERSION = [*SLOT_KEY, "slot_id", "run_ts"]
 _RISK_WINDOW_SECONDS = 6 * HOUR
 
 
-def upsert_slots(table: VersionedTable, keyed_slots: DataFrame) -> DataFrame:
-    """Merge slots into a table of current slots, and return all rows of the days touched."""
-    if table.exists():
-        held = table.read(partitions=table.partitions_of(keyed_slots))
-        keyed_slots = held.unionByName(keyed_slots)
-    draft = table.draft(current_slots(keyed_slots))
-    table.commit_partitions(draft, None)
-    return table.read_draft(draft)
-
-
 class CurrentSlots(StreamJob):
     """Keeps each village and slot's latest forecast, whatever the order in which rows arrive."""
 
@@ -43,7 +32,8 @@ class CurrentSlots(StreamJob):
         return stream.filter(has_key())
 
     def apply(self, batch: DataFrame) -> None:
-        upsert_slots(self.lake.mart(self.name, utc_date(F.col("datetime"))), batch)
+        table = self.lake.mart(self.name, utc_date(F.col("datetime")))
+        table.merge_partitions(batch, current_slots)
 
     def result(self) -> DataFrame:
         return self.lake.mart(self.name).read()
@@ -67,7 +57,7 @@ class RiskWindows(StreamJob):
         window_start = period_start(F.col("datetime"), _RISK_WINDOW_SECONDS).alias("window_start")
         risky = is_risky(F.col("weather"))
         counts = (
-            upsert_slots(current, batch)
+            current.merge_partitions(batch, current_slots)
             .groupBy("kotkab", window_start)
             .agg(
                 F.count("*").alias("slots"),

@@ -10,9 +10,11 @@ from rainshed.plans.inputs import Inputs
 from rainshed.plans.sql import statement
 from rainshed.streaming.documents import BronzeStream, SilverStream
 from rainshed.streaming.monitor import FeedMonitor
+from rainshed.streaming.replay import replay
 from rainshed.streaming.slots import CurrentSlots, RiskWindows, ThunderstormAlerts
 from tests.awkward import write_awkward_inputs
-from tests.support import Stopped, assert_same_rows, run_sql
+from tests.builders import archived
+from tests.support import Stopped, assert_same_rows, rows_of, run_sql, table
 
 # For each job: its statement, its input table, and which rows the first of two deliveries holds.
 # Jobs that need order get a cut through a run or through an hour; the others get no order.
@@ -45,10 +47,10 @@ def inputs(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("kind", CASES)
 def test_a_crash_after_a_batch_was_applied_changes_nothing(inputs, kind, tmp_path, monkeypatch):
-    name, table, comes_first = CASES[kind]
+    name, source, comes_first = CASES[kind]
     lake, inbox = inputs.lake(str(tmp_path / "lake")), str(tmp_path / "inbox")
     job = kind(lake, inputs.linked_profiles()) if kind is ThunderstormAlerts else kind(lake)
-    rows = inputs.table(table).withColumn("copy", F.col("_metadata.row_index"))
+    rows = inputs.table(source).withColumn("copy", F.col("_metadata.row_index"))
 
     rows.filter(comes_first).write.parquet(inbox)
     job.catch_up(inbox)
@@ -66,3 +68,10 @@ def test_a_crash_after_a_batch_was_applied_changes_nothing(inputs, kind, tmp_pat
 
     assert len(list(Path(lake.stream(job.name, "checkpoint").uri).glob("commits/[0-9]*"))) == 2
     assert_same_rows(job.result(), run_sql(inputs.data_dir, statement(name)))
+
+
+def test_the_monitor_tells_all_record_numbers_apart(spark, lake):
+    numbers = [*range(-70, 70), -(2**63), 2**63 - 1, 2**32]
+    archive = table(spark, "forecast_slots", [archived(n, t=99.0) for n in numbers + numbers[::2]])
+    hours = replay(FeedMonitor(lake), archive, "received_at")
+    assert rows_of(hours, "repeats", "impossible_rows") == [(len(numbers[::2]), len(numbers))]
