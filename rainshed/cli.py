@@ -5,12 +5,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from rainshed.analytics import exposure, reports
+from rainshed.analytics import dashboard, exposure, reports
+from rainshed.analytics.filters import FactFilter
 from rainshed.bronze.extract import Territory, as_pull, extract_profiles
 from rainshed.bronze.fetch import RetryPolicy, fetch_forecasts, landed_files
 from rainshed.bronze.ingest import ForecastIngest
@@ -31,6 +33,7 @@ from rainshed.storage.lake import Lake
 from rainshed.streaming.documents import BronzeStream, SilverStream
 from rainshed.streaming.monitor import FeedMonitor
 from rainshed.streaming.slots import CurrentSlots, RiskWindows, ThunderstormAlerts
+from rainshed.weather import RISK_LEVELS
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +41,7 @@ REPORTS = {
     "risky-temperatures": reports.risky_temperatures,
     "affected-districts": reports.affected_districts,
     "condition-shares": reports.condition_shares,
+    "populated-condition-shares": partial(reports.condition_shares, populated_only=True),
     "hottest": reports.hottest,
     "risk-exposure": reports.risk_exposure,
     "risk-ranking": reports.risk_ranking,
@@ -45,6 +49,8 @@ REPORTS = {
     "daily-population-exposure": exposure.daily_population_exposure,
     "density-priorities": exposure.density_priorities,
     "regency-overview": reports.regency_overview,
+    "village-coverage": exposure.village_coverage,
+    "filter-choices": dashboard.filter_choices,
     "key-integrity": check_keys,
 }
 STREAMS = {
@@ -128,6 +134,21 @@ def _report(options: argparse.Namespace) -> None:
     _deliver(REPORTS[options.name](Star.published(_lake(options))), options)
 
 
+def _explore(options: argparse.Namespace) -> None:
+    """filter the published facts and show the dashboard's table, cards or map points"""
+    star = Star.published(_lake(options))
+    tests = FactFilter(
+        options.regency, options.risk, options.condition, options.min_t, options.max_t, options.date
+    )
+    if options.view == "table":
+        rows = dashboard.explore(star, tests, [options.by])
+    elif options.view == "cards":
+        rows = dashboard.summary_cards(star, {"selection": tests})
+    else:
+        rows = dashboard.map_points(star, tests)
+    _deliver(rows, options)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """run a SQL file on the published star"""
     star = Star.published(_lake(options))
@@ -230,6 +251,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, on_lake)
     command(_report, on_lake, with_result)("name", choices=REPORTS)
 
+    option = command(_explore, on_lake, with_result)
+    option("view", choices=("table", "cards", "map"))
+    option("--by", choices=dashboard.GROUPINGS, default="kabupaten", help="the table's grouping")
+    option("--regency")
+    option("--risk", nargs="+", choices=RISK_LEVELS)
+    option("--condition", help="a description from the weather dimension")
+    option("--min-t", type=float)
+    option("--max-t", type=float)
+    option("--date", help="a local date, like 2026-01-20")
+
     option = command(_sql, on_lake, with_result)
     option("file")
     option("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")

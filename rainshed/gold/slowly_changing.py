@@ -17,9 +17,7 @@ _STATE = ["desa", "kecamatan", "kotkab", "lat", "lon"]
 
 def _sightings(archive: DataFrame) -> DataFrame:
     """Each row's village, origin and ``state``: a struct, so that null equals null in it."""
-    rows = null_bad_values(
-        archive.filter(has_village()).select("adm4", "run_ts", "slot_id", *_STATE)
-    )
+    rows = null_bad_values(archive.filter(has_village()))
     return rows.select("adm4", "run_ts", "slot_id", F.struct(*_STATE).alias("state"))
 
 
@@ -32,34 +30,36 @@ def upsert_villages(lake: Lake, load: DataFrame) -> DataFrame:
     """
     table = lake.stable_locations
     newest = first_per_key(_sightings(load), ["adm4"], F.desc("run_ts"), "slot_id")
-    arrived = stage(newest.selectExpr("adm4", "struct(run_ts, slot_id, state) AS new"), "villages")
+    arrived = stage(newest, "villages")
 
-    merged, first_id, unknown = [], 1, arrived
+    updated, unknown, highest_id = [], arrived, None
     if table.exists():
-        stored = table.read().withColumnsRenamed({new: old for old, new in LOCATION_NAMES.items()})
-        held = F.struct("run_ts", "slot_id", F.struct(*_STATE).alias("state"))
-        newer = F.expr("new.run_ts > run_ts OR new.run_ts = run_ts AND new.slot_id < slot_id")
-        final = F.when(newer, F.col("new")).otherwise(held)
-        action = F.when(final["state"] == held["state"], "kept").otherwise("updated")
-        known = stored.join(arrived, "adm4", "left")
-        merged = [known.select("wilayah_id", "adm4", final.alias("new"), action.alias("action"))]
-        first_id += stored.agg(F.max("wilayah_id")).first()[0] or 0
-        unknown = arrived.join(stored, "adm4", "left_anti")
-    inserted = number_rows(unknown, ["adm4"], "wilayah_id", first_id)
-    merged.append(inserted.withColumn("action", F.lit("inserted")))
-
-    rows = union_all(merged).selectExpr(
-        "int(wilayah_id) AS wilayah_id",
-        "adm4",
-        "new.state.*",
-        "action",
-        "new.run_ts",
-        "new.slot_id",
+        stored = table.read()
+        updated, unknown = [_updated(stored, arrived)], arrived.join(stored, "adm4", "left_anti")
+        (highest_id,) = stored.agg(F.max("wilayah_id")).first()
+    inserted = number_rows(unknown, ["adm4"], "wilayah_id", first=(highest_id or 0) + 1)
+
+    villages = union_all([*updated, inserted.withColumn("action", F.lit("inserted"))])
+    rows = villages.selectExpr(
+        "int(wilayah_id) AS wilayah_id", "adm4", "state.*", "action", "run_ts", "slot_id"
     )
     version = table.overwrite(rows.withColumnsRenamed(LOCATION_NAMES))
     return table.read(version.number).drop("run_ts", "slot_id")
 
 
+def _updated(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored villages, each with the newer of its two sightings and the ``action`` taken."""
+    held = F.struct("run_ts", "slot_id", F.struct(*_STATE).alias("state"))
+    is_newer = F.expr("new.run_ts > run_ts OR new.run_ts = run_ts AND new.slot_id < slot_id")
+    action = F.when(F.col("final.state") == held["state"], "kept").otherwise("updated")
+    return (
+        stored.withColumnsRenamed({gold: silver for silver, gold in LOCATION_NAMES.items()})
+        .join(arrived.selectExpr("adm4", "struct(run_ts, slot_id, state) AS new"), "adm4", "left")
+        .withColumn("final", F.when(is_newer, F.col("new")).otherwise(held))
+        .select("wilayah_id", "adm4", "final.*", action.alias("action"))
+    )
+
+
 def village_history(archive: DataFrame) -> DataFrame:
     """One row per period in which a village's names and coordinates stayed the same.
 

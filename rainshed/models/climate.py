@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import finite
@@ -33,13 +33,11 @@ def assign_zones(forecasts: DataFrame, zones: int = 4) -> DataFrame:
     if not overall["villages"]:
         return villages.withColumn("zone", F.lit(1))
 
-    standardised = [
-        finite(
-            F.try_divide(F.col(name) - overall[f"{name}_centre"], F.lit(overall[f"{name}_spread"]))
-        )
-        for name in _MEANS
-    ]
-    points = villages.withColumn("features", feature_vector(standardised))
+    def standardised(name: str) -> Column:
+        offset = F.col(name) - overall[f"{name}_centre"]
+        return finite(F.try_divide(offset, F.lit(overall[f"{name}_spread"])))
+
+    points = villages.withColumn("features", feature_vector([standardised(m) for m in _MEANS]))
     starts = [partial(KMeans(k=zones, seed=seed, tol=1e-2).fit, points) for seed in range(_STARTS)]
     fitted = concurrently(forecasts.sparkSession, *starts)
     model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)

@@ -62,10 +62,8 @@ def dynamic_filter(
     """The facts that pass each named filter, with the values that filters can test."""
     star = Inputs(spark, data_dir).star(["kotkab", "t"], fact_ids=True)
     shown = ["adm4", "datetime", "kabupaten", "kategori_risiko", "deskripsi", "suhu", "tanggal"]
-    facts = apply_filters(star, filters, *shown)
-    return facts.select("filter_name", "fact_id", *shown).withColumnRenamed(
-        "datetime", "local_datetime"
-    )
+    facts = apply_filters(star, filters, *shown).select("filter_name", "fact_id", *shown)
+    return facts.withColumnRenamed("datetime", "local_datetime")
 
 
 def explore_by_dimension(

@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 class IncrementalForecasts:
     """A Silver forecast table that equals a full build over all snapshots merged so far.
 
-    Beside the forecasts it keeps each key's latest document in typed form. When two keys hold
-    the same village and one drops a slot, the other's slot resurfaces from there, so no unchanged
+    Beside the forecasts it keeps each key's latest document in typed form. When two keys hold the
+    same village and one drops a slot, the other's slot resurfaces from there, so no unchanged
     document is ever parsed again. Both tables are split into buckets by village, and a merge
     rewrites only the buckets that it touches. ``buckets`` is fixed by the first merge.
     """
@@ -37,17 +37,15 @@ class IncrementalForecasts:
         The documents are committed last. After a stop, merge the same snapshots again.
         """
         arrived, counts = stage_measuring(
-            type_documents(latest_snapshots(self._newer(snapshots))),
-            "flattened",
+            type_documents(self._newer(latest_snapshots(snapshots))),
+            "documents",
             F.count("*").alias("documents"),
             F.count("reason").alias("unreadable"),
         )
         if not counts["documents"] and self.documents.exists():
             return 0
         if counts["unreadable"]:
-            log.warning(
-                "%d unreadable snapshots leave their keys without rows", counts["unreadable"]
-            )
+            log.warning("%d unreadable snapshots leave their keys empty", counts["unreadable"])
 
         documents, buckets = arrived, None
         if self.documents.exists():

@@ -37,16 +37,17 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def _entries(self):
-        return self._system.listStatus(self._path) if self.exists() else []
+    def _entries(self, pattern: str):
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._system.listStatus(self._path, matching) if self.exists() else []
 
-    def count_entries(self) -> int:
-        """How many files and folders lie directly in this folder; 0 if it does not exist."""
-        return len(self._entries())
+    def count_entries(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern; 0 if it does not exist."""
+        return len(self._entries(pattern))
 
-    def subfolders(self) -> list[str]:
-        """The names of the folders directly in this one, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+    def entry_names(self, pattern: str) -> list[str]:
+        """The names of this folder's entries that match a glob pattern, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
     def size_bytes(self) -> int:
         """The length of this file, or of all files beneath this folder."""

@@ -60,7 +60,7 @@ class VersionedTable:
 
     def versions(self) -> range:
         """The numbers of the committed versions, oldest first."""
-        return range((self.location / "versions").count_entries())
+        return range((self.location / "versions").count_entries("[0-9]*.json"))
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -150,7 +150,7 @@ class VersionedTable:
             # Rebalancing gathers a small partition into one file and splits a large one.
             spread = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
             spread.observe(written, count).write.partitionBy(_PARTITION).parquet(target.uri)
-            folders = [f"{folder}/{name}" for name in target.subfolders() if "=" in name]
+            folders = [f"{folder}/{name}" for name in target.entry_names(f"{_PARTITION}=*")]
         return Version(number, written.get["rows"], folders, rows.schema.jsonValue(), noted)
 
     def read_draft(self, draft: Version) -> DataFrame:

@@ -74,6 +74,8 @@ def test_the_commands_lead_from_a_code_list_to_a_report(spark, lake, tmp_path, c
 
     assert main(["report", root, "hottest"]) == 0
     assert "Sari" in capsys.readouterr().out
+    assert main(["explore", root, "map", "--risk", "Tinggi", "--min-t", "0"]) == 0
+    assert "Sari" in capsys.readouterr().out
     answer = str(tmp_path / "answer")
     statement = f"{tmp_path}/people.sql"
     assert main(["sql", root, statement, "--param=least=99", "--output", answer]) == 0
