@@ -21,7 +21,7 @@ def skew_join(
     side that was just aggregated by the join key is not shuffled again, which leaves the hot key in
     a single task. Joining on the key's hash as well brings that shuffle, and the splitting, back.
     """
-    if rows.select(*on).dtypes != other.select(*on).dtypes:
+    if any(dict(rows.dtypes)[key] != dict(other.dtypes)[key] for key in on):
         raise TypeError(f"The keys {on} must have the same types on both sides to hash alike")
     left, right = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, other))
     return left.join(right, ["_hash", *on], how).drop("_hash")

@@ -6,6 +6,7 @@ few junctions (nodes with several parents) to iterate over. Every pass is staged
 cut off. The links must be distinct and are read repeatedly, so stage them first.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -61,7 +62,12 @@ def loop_members(links: DataFrame) -> DataFrame:
         .selectExpr("coalesce(own, node) AS origin", "explode(array(node, parent)) AS node")
     )
     rings = chains.filter("node = top").selectExpr("top AS origin", "node")
-    members = reachable(returning.unionByName(rings), inner.join(chains, "node", "left_semi"))
+    seeds, chain_links = concurrently(
+        links.sparkSession,
+        lambda: stage(returning.unionByName(rings), "loop-seeds"),
+        lambda: stage(_only_parents(inner), "only-parents"),
+    )
+    members = reachable(seeds, chain_links)
 
     own_parents = links.filter("node = parent").join(members, "node", "left_anti")
     return members.selectExpr("node", "origin AS loop").unionByName(
@@ -74,51 +80,57 @@ def totals_beneath(links: DataFrame, amounts: DataFrame) -> DataFrame:
 
     ``amounts`` has one row per node, and its other columns are non-null integers. A node counts
     once per ancestor however many paths it has. ``descendants`` is the number of nodes summed.
-    Nodes with one parent are added up under it first, so only those parents are followed upwards.
+
+    The chains that end at one top form a tree, within which amounts are simply passed upwards. Only
+    the tops are paired with their ancestors, each of which receives the whole tree's total.
     """
     links = links.filter("node <> parent")
-    names = [*amounts.drop("node").columns, "descendants"]
-    sums = [F.sum(name).alias(name) for name in names]
-    placed = amounts.join(_only_parents(links), "node", "left").withColumns(
-        {"origin": F.coalesce("parent", "node"), "descendants": F.lit(1).cast("bigint")}
+    own = stage(amounts.withColumn("descendants", F.lit(1).cast("bigint")), "amounts")
+    chains = chain_tops(links).filter("node <> top")
+    in_trees = links.join(chains, "node", "left_semi")
+    from_tops = links.join(chains, "node", "left_anti").toDF("origin", "node")
+    subtrees, ancestry = concurrently(
+        links.sparkSession,
+        lambda: _subtree_sums(own, stage(in_trees, "tree-links")),
+        lambda: reachable(stage(from_tops, "junction-links"), links),
     )
-    placed = stage(placed, "amounts")
-
-    origins = placed.select("origin").distinct()
-    first_steps = skew_join(links.toDF("origin", "node"), origins, ["origin"], "left_semi")
-    seeds = origins.withColumn("node", F.col("origin")).unionByName(first_steps)
-    ancestry = reachable(seeds, _from_parents(links))
 
-    by_origin = placed.groupBy("origin").agg(*sums)
-    received = skew_join(ancestry, by_origin, ["origin"]).select("node", *names)
-    own_share = placed.join(ancestry, ["origin", "node"], "left_semi")
-    corrections = own_share.select("node", *[F.negative(name).alias(name) for name in names])
-    return received.unionByName(corrections).groupBy("node").agg(*sums).filter("descendants > 0")
+    whole_trees = ancestry.join(subtrees.withColumnRenamed("node", "origin"), "origin")
+    # A node that its own top reaches, through a loop, has already received all of its tree.
+    own_subtrees = (
+        subtrees.join(chains, "node", "left")
+        .withColumn("origin", F.coalesce("top", "node"))
+        .join(ancestry, ["origin", "node"], "left_anti")
+    )
+    without_itself = own.withColumns({name: -F.col(name) for name in own.drop("node").columns})
+    parts = [part.select(*own.columns) for part in (whole_trees, own_subtrees, without_itself)]
+    return _sum_by_node(union_all(parts)).filter("descendants > 0")
 
 
 def reachable(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Extend pairs of ``origin`` and ``node`` by every node that is reached through the links.
 
-    The hops double in length with each pass, until one finds nothing new.
+    The links alone decide the result. To cross long paths quickly, each pass adds shortcuts of
+    twice the length, following one parent per node so that their number cannot multiply.
     """
-    reached, hops = seeds, links
+    reached, hops = seeds.withColumn("new", F.lit(True)), links
+    shortcuts = links.groupBy("node").agg(F.min("parent").alias("parent"))
     while True:
-        onward = hops.toDF("middle", "node")
-        further = skew_join(reached.selectExpr("origin", "node AS middle"), onward, ["middle"])
+        further = reached.filter("new").join(hops, "node")
         merged = (
-            reached.selectExpr("origin", "node", "false AS new")
-            .unionByName(further.selectExpr("origin", "node", "true AS new"))
+            reached.withColumn("new", F.lit(False))
+            .unionByName(further.selectExpr("origin", "parent AS node", "new"))
             .groupBy("origin", "node")
             .agg(F.bool_and("new").alias("new"))
         )
-        doubled = skew_join(hops.toDF("start", "middle"), onward, ["middle"]).drop("middle")
-        (reached, found), hops = concurrently(
+        (reached, found), shortcuts = concurrently(
             links.sparkSession,
-            lambda rows=merged: stage_counting(rows, "reached", F.col("new")),
-            lambda rows=doubled: stage(rows.distinct(), "hops"),
+            partial(stage_counting, merged, "reached", F.col("new")),
+            partial(stage, _twice(shortcuts), "shortcuts"),
         )
         if not found:
             return reached.drop("new")
+        hops = hops.unionByName(shortcuts)
 
 
 def chain_tops(links: DataFrame) -> DataFrame:
@@ -127,7 +139,7 @@ def chain_tops(links: DataFrame) -> DataFrame:
     The top is the first ancestor with no parent or several, ``steps`` links away. A chain that runs
     into a ring never meets one; its top is the ring's lowest node and its steps mean nothing.
     """
-    climbing = _only_parents(links).selectExpr(
+    climbing = stage(_only_parents(links), "only-parents").selectExpr(
         "node", "parent AS top", "1 AS steps", "parent AS lowest", "false AS ended"
     )
     # Meeting the same lowest node on two successive legs means that the path has gone around.
@@ -149,7 +161,7 @@ def chain_tops(links: DataFrame) -> DataFrame:
             "if(ended, NULL, lowest) AS next_lowest",
         )
         for _ in range(_JUMPS_PER_PASS):
-            climbing = skew_join(climbing, next_legs, ["top"], "left").selectExpr(*jump)
+            climbing = climbing.join(next_legs, "top", "left").selectExpr(*jump)
         climbed, unfinished = stage_counting(climbing, "chains", ~F.col("ended"))
         ended.append(climbed.filter("ended"))
         climbing = climbed.filter("NOT ended")
@@ -157,6 +169,31 @@ def chain_tops(links: DataFrame) -> DataFrame:
             return union_all(ended).select("node", "top", "steps")
 
 
+def _subtree_sums(amounts: DataFrame, tree_links: DataFrame) -> DataFrame:
+    """Each node's amounts plus those beneath it in a forest. Each pass doubles the depth summed."""
+    sums, jumps = amounts, tree_links
+    while True:
+        passed_up = sums.join(jumps, "node").drop("node").withColumnRenamed("parent", "node")
+        sums, (jumps, longer) = concurrently(
+            amounts.sparkSession,
+            partial(stage, _sum_by_node(sums.unionByName(passed_up)), "subtree-sums"),
+            partial(stage_counting, _twice(jumps), "jumps"),
+        )
+        if not longer:
+            return sums
+
+
+def _sum_by_node(amounts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in amounts.drop("node").columns]
+    return amounts.groupBy("node").agg(*sums)
+
+
+def _twice(jumps: DataFrame) -> DataFrame:
+    """Where two jumps in a row lead, for nodes that have at most one each."""
+    onward = skew_join(jumps, jumps.toDF("parent", "beyond"), ["parent"])
+    return onward.selectExpr("node", "beyond AS parent")
+
+
 def _keep_lowest(
     held: DataFrame, offers: DataFrame, keys: list[str], value: str
 ) -> tuple[DataFrame, int]:
@@ -201,9 +238,12 @@ def _strong_components(links: DataFrame) -> DataFrame:
         if not remaining:
             return union_all([links.toDF("node", "component"), *complete])
         marks = _lowest_above_and_below(links, seed)
+        marks, undecided = stage_counting(marks, "node-marks", F.expr("above <> below"))
         complete.append(marks.filter("above = below").selectExpr("node", "above AS component"))
+        if not undecided:
+            return union_all(complete)
         links = (
-            skew_join(links, marks.filter("above <> below"), ["node"])
+            links.join(marks.filter("above <> below"), "node")
             .join(marks.withColumnRenamed("node", "parent"), ["parent", "above", "below"])
             .select("node", "parent")
         )
@@ -226,7 +266,7 @@ def _lowest_above_and_below(links: DataFrame, seed: int) -> DataFrame:
     marks = marks.unionByName(marks.withColumn("up", ~F.col("up"))).distinct()
     while True:
         asked = arcs.unionByName(marks.selectExpr("up", "node", "mark.node AS peer"))
-        offers = skew_join(asked, marks.selectExpr("up", "node AS peer", "mark"), ["up", "peer"])
+        offers = asked.join(marks.selectExpr("up", "node AS peer", "mark"), ["up", "peer"])
         marks, improvements = _keep_lowest(marks, offers, ["up", "node"], "mark")
         if not improvements:
             break
