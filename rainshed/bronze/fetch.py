@@ -77,13 +77,15 @@ def request_documents(codes: DataFrame, transport: Transport, policy: RetryPolic
     settled = []
     for attempt in range(1, policy.max_attempts + 1):
         answers = transport(requests.withColumn("attempt", F.lit(attempt)))
-        judged = _judge(answers, otherwise="retry" if attempt < policy.max_attempts else "failed")
-        judged, unsettled = stage_counting(judged, "answers", retry)
-        settled.append(judged.filter(~retry))
+        classified = _classify(
+            answers, otherwise="retry" if attempt < policy.max_attempts else "failed"
+        )
+        classified, unsettled = stage_counting(classified, "answers", retry)
+        settled.append(classified.filter(~retry))
         if not unsettled:
             break
         wait = policy.wait_after(attempt, F.col("http_status"))
-        requests = judged.filter(retry).select("adm4", wait.alias("wait_seconds"))
+        requests = classified.filter(retry).select("adm4", wait.alias("wait_seconds"))
     return union_all(settled).withColumnRenamed("attempt", "attempts")
 
 
@@ -143,7 +145,7 @@ def _fetched_codes(entries: DataFrame) -> DataFrame:
     return registry.checksums_of(entries, registry.FETCH).selectExpr("entry_key AS adm4")
 
 
-def _judge(answers: DataFrame, otherwise: str) -> DataFrame:
+def _classify(answers: DataFrame, otherwise: str) -> DataFrame:
     """A document is a success. An empty one or "not found" is final. The rest may pass."""
     value, http_status = F.col("value"), F.col("http_status")
     is_document = ~value.isin(_EMPTY_VALUES)

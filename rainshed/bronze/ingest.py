@@ -2,7 +2,7 @@
 
 An ingest writes four tables in this order: the snapshots, the file log, the registry and the run
 manifests. It may stop between any two. A file is finished once it is in the log; until then it is
-judged again, with the same outcome, and its snapshot is not stored twice. The registry and the
+classified again, with the same outcome, and its snapshot is not stored twice. The registry and the
 manifests note which version of the log they have absorbed and catch up from there.
 """
 
@@ -49,7 +49,7 @@ def coded_files(files: DataFrame) -> DataFrame:
     return files.filter(name.endswith(FORECAST_SUFFIX)).withColumn("adm4_code", stem)
 
 
-def judge_files(files: DataFrame, entries: DataFrame) -> DataFrame:
+def classify_files(files: DataFrame, entries: DataFrame) -> DataFrame:
     """Each coded file's ``content_md5`` and ``status``, as if its runs were ingested one by one.
 
     After a valid file the registry holds that file's checksum, whether it was uploaded or skipped.
@@ -73,13 +73,13 @@ def judge_files(files: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def status_counts() -> list[Column]:
-    """Aggregates that count judged files by status."""
+    """Aggregates that count classified files by status."""
     return [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
 
 
-def last_uploads(judged: DataFrame) -> DataFrame:
-    """The registry entries that judged files lead to: each code's last uploaded checksum."""
-    uploads = judged.filter("status = 'uploaded'").groupBy("adm4_code")
+def last_uploads(classified: DataFrame) -> DataFrame:
+    """The registry entries that classified files lead to: each code's last uploaded checksum."""
+    uploads = classified.filter("status = 'uploaded'").groupBy("adm4_code")
     last = uploads.agg(F.max_by("content_md5", "run_ts").alias("content_md5"))
     return registry.as_entries(last, registry.FORECAST, "adm4_code")
 
@@ -118,25 +118,25 @@ class ForecastIngest:
     def ingest(self, files: DataFrame) -> dict[str, int]:
         """Like ``run``, for coded files of which there may be none, as in a stream's batch."""
         self.settle()
-        judged, counts = self.store_snapshots(files)
+        classified, counts = self.store_snapshots(files)
         if any(counts.values()) or not self.lake.file_log.exists():
-            self.lake.file_log.append(judged.withColumn("operator_id", F.lit(self.operator_id)))
+            self.lake.file_log.append(classified.withColumn("operator_id", F.lit(self.operator_id)))
             self.settle()
         log.info("Forecast ingest: %s", counts)
         if counts["failed"]:
-            some = judged.filter("status = 'failed'").select("adm4_code").take(_FAILURES_LOGGED)
+            some = classified.filter("status = 'failed'").select("adm4_code").take(_FAILURES_LOGGED)
             log.warning("%d files failed, such as %s", counts["failed"], [code for (code,) in some])
         return counts
 
     def store_snapshots(self, files: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        """The first step: judge the unfinished coded files and store the changed ones."""
-        judged = judge_files(self._unfinished(files), registry.stored_entries(self.lake))
-        judged, counts = stage_measuring(judged, "judged-files", *status_counts())
+        """The first step: classify the unfinished coded files and store the changed ones."""
+        classified = classify_files(self._unfinished(files), registry.stored_entries(self.lake))
+        classified, counts = stage_measuring(classified, "classified-files", *status_counts())
         if counts["uploaded"]:
-            append_snapshots(self.lake, self.as_snapshots(files, judged))
-        return judged, counts
+            append_snapshots(self.lake, self.as_snapshots(files, classified))
+        return classified, counts
 
-    def as_snapshots(self, files: DataFrame, judged: DataFrame) -> DataFrame:
+    def as_snapshots(self, files: DataFrame, classified: DataFrame) -> DataFrame:
         """The uploaded files, each wrapped unchanged in an envelope that records its lineage."""
         stamp = run_stamp(F.col("run_ts"))
         lineage = F.struct(
@@ -151,7 +151,7 @@ class ForecastIngest:
         body = F.concat(
             F.lit('{"_metadata":'), F.to_json(lineage), F.lit(',"data":'), "content", F.lit("}")
         )
-        uploads = judged.filter("status = 'uploaded'")
+        uploads = classified.filter("status = 'uploaded'")
         return files.join(uploads, _FILE).select(
             snapshot_path(F.col("adm4_code"), stamp).alias("object_path"),
             F.col("adm4_code").alias("snapshot_key"),
@@ -179,16 +179,16 @@ class ForecastIngest:
         return rows, {_ABSORBED: latest}
 
     def _update_registry(self) -> None:
-        judged, note = self._unabsorbed(self.lake.registry)
-        if judged is not None:
-            registry.upsert_registry(self.lake, last_uploads(judged), **note)
+        classified, note = self._unabsorbed(self.lake.registry)
+        if classified is not None:
+            registry.upsert_registry(self.lake, last_uploads(classified), **note)
 
     def _update_manifests(self) -> None:
         manifests = self.lake.run_manifests
-        judged, note = self._unabsorbed(manifests)
-        if judged is None:
+        classified, note = self._unabsorbed(manifests)
+        if classified is None:
             return
-        added = judged.groupBy("run_ts", "operator_id").agg(*status_counts())
+        added = classified.groupBy("run_ts", "operator_id").agg(*status_counts())
         totals = (
             added.unionByName(manifests.read_or_empty(added.schema).select(*added.columns))
             .groupBy("run_ts")

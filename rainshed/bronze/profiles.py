@@ -69,7 +69,7 @@ class ProfileIngest:
 
         stored = F.col("status") == "stored"
         pulls, newest = stage_measuring(
-            self.judge(bindings),
+            self.classify(bindings),
             "pulls",
             F.unix_micros(F.max("pulled_at")).alias("micros"),
             exact_stamp(F.max(F.when(stored, F.col("pulled_at")))).alias("stored_stamp"),
@@ -80,12 +80,12 @@ class ProfileIngest:
             self.lake.profile_snapshots.replace_partitions(
                 changed.select(*bindings.columns), **note
             )
-            log.info("Profile ingest: the latest snapshot is now %s", newest["stored_stamp"])
+        log.info("Profile ingest: the latest snapshot is %s", newest["stored_stamp"] or "unchanged")
         if newest["stored_stamp"] or newest["micros"] not in (None, through):
             self._record(pulls, newest["micros"])
         return pulls
 
-    def judge(self, bindings: DataFrame) -> DataFrame:
+    def classify(self, bindings: DataFrame) -> DataFrame:
         """Each pull's fingerprint and whether it would be stored or skipped. Nothing is written."""
         fingerprint = F.col("content_md5")
         pulls = with_previous(fingerprint_pulls(bindings), [], "pulled_at", fingerprint, "previous")

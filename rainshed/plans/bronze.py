@@ -10,8 +10,8 @@ from rainshed.bronze.extract import Territory, extract_profiles
 from rainshed.bronze.ingest import (
     LINEAGE_FIELDS,
     ForecastIngest,
+    classify_files,
     coded_files,
-    judge_files,
     last_uploads,
     with_lineage,
 )
@@ -33,7 +33,7 @@ def change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingest: what it would do with each landed file. Nothing is written."""
     inputs = Inputs(spark, data_dir)
     files = coded_files(inputs.texts("forecast_files"))
-    return judge_files(files, inputs.table("checksum_registry")).drop("error")
+    return classify_files(files, inputs.table("checksum_registry")).drop("error")
 
 
 def run_manifest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -49,8 +49,8 @@ def registry_upsert(spark: SparkSession, data_dir: str, root: str | None = None)
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake(root)
     before = registry.stored_entries(lake)
-    judged = judge_files(coded_files(inputs.texts("forecast_files")), before)
-    registry.upsert_registry(lake, last_uploads(judged))
+    classified = classify_files(coded_files(inputs.texts("forecast_files")), before)
+    registry.upsert_registry(lake, last_uploads(classified))
     return registry.merge_checksums(before, registry.stored_entries(lake))
 
 

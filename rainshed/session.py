@@ -1,11 +1,13 @@
-"""Session settings that the jobs rely on, and a way to run independent jobs side by side."""
+"""The session settings that the jobs rely on, and helpers for working with a session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache, wraps
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RUNTIME_SETTINGS = {
@@ -38,6 +40,33 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def once_per_application(build: Callable) -> Callable:
+    """Like ``functools.cache``, for results that are of no use once Spark has been restarted."""
+    remembered = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def get(*arguments: Any) -> Any:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return get
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together, so that a small one does not idle the cluster."""
     # Each job gets its own copy of the caller's job group and scratch scope.

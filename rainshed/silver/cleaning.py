@@ -1,13 +1,12 @@
 """The rules that turn typed slots into Silver forecasts."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import finite
 from rainshed.operators.dedup import first_per_key
 from rainshed.schemas import FORECAST_COLUMNS, SLOT_KEY
+from rainshed.session import once_per_application
 
 # The values that a measure can physically take, bounds included: temperature in degrees Celsius,
 # relative humidity in percent, wind speed and rain.
@@ -41,7 +40,7 @@ def null_bad_values(slots: DataFrame) -> DataFrame:
     return slots.withColumns({name: _plausible(name) for name in checked})
 
 
-@cache
+@once_per_application
 def _plausible(name: str) -> Column:
     value = F.col(name)
     if name in VALID_RANGES:

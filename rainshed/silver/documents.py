@@ -7,7 +7,6 @@ offending element when it is cast to the same shape. Either way unknown fields a
 """
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from rainshed.functions.coercion import coerce
 from rainshed.functions.jsontext import VALUE, parse_object, string_at, with_parsed
 from rainshed.operators.dedup import first_per_key
 from rainshed.schemas import PLACE_FIELDS, SLOT_FIELDS, TEXT
+from rainshed.session import once_per_application
 
 
 def open_documents(snapshots: DataFrame, slot_fields: Iterable[str] = ()) -> DataFrame:
@@ -118,7 +118,7 @@ def publish_decisions(snapshots: DataFrame) -> DataFrame:
 # The expressions below take hundreds of calls into the JVM to build, so each is built only once.
 
 
-@cache
+@once_per_application
 def _regular_document(slot: str) -> Column:
     """The ``metadata``, ``lokasi`` and ``slots`` of a body that has exactly the declared shape."""
     body = F.col("body")
@@ -140,7 +140,7 @@ def _regular_document(slot: str) -> Column:
     return F.filter(guess.otherwise(F.transform(bare, lambda d: parts(d, d))), is_regular)
 
 
-@cache
+@once_per_application
 def _payload(path: str, data_type: str) -> Column:
     """The part of an irregular document at a path, or null if it is absent or not of that type."""
     enveloped, bare = (
@@ -153,7 +153,7 @@ def _is_object(variant: Column) -> Column:
     return F.isnotnull(F.try_variant_get(variant, "$", "struct<>"))
 
 
-@cache
+@once_per_application
 def _defect() -> Column:
     """An irregular document's first defect. A field may be absent, but not null or another type."""
     has_data = F.isnotnull(_payload(".data", "variant"))
@@ -169,7 +169,7 @@ def _defect() -> Column:
     )
 
 
-@cache
+@once_per_application
 def _irregular_slots(slot: str) -> Column:
     """An irregular document's slots, which may also stand outside a group. Non-objects are null."""
     groups = F.flatten(F.array_compact("blocks.cuaca"))
@@ -179,7 +179,7 @@ def _irregular_slots(slot: str) -> Column:
     return F.coalesce(F.flatten(mixed), F.array())
 
 
-@cache
+@once_per_application
 def _place() -> Column:
     """The location fields. Absent text is empty, while an explicit null stays null."""
     fields = []
@@ -192,7 +192,7 @@ def _place() -> Column:
     return F.struct(*fields)
 
 
-@cache
+@once_per_application
 def _typed_slots() -> Column:
     """Typed within the array: as columns they make one generated method too large for the JIT."""
 

@@ -18,4 +18,4 @@ def register_table(name: str, folder: Location, schema: StructType) -> None:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise WriteConflictError(f"The name {name} is taken by a table that is not external")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=folder.uri, source="parquet", schema=schema)
+    spark.catalog.createTable(name, path=folder.absolute_uri(), source="parquet", schema=schema)

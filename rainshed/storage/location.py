@@ -31,6 +31,10 @@ class Location:
     def _system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute_uri(self) -> str:
+        """The URI with its scheme, and resolved against the working folder."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

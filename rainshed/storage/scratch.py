@@ -33,14 +33,12 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(application_id: str, checkpoint_dir: str) -> str:
-    shared = Location(SparkSession.active(), checkpoint_dir)
-    return shared.folder_until_exit(f"rainshed-{application_id}").uri
+def _session_folder(spark: SparkSession, checkpoint_dir: str) -> Location:
+    return Location(spark, checkpoint_dir).folder_until_exit("rainshed")
 
 
 def _current_folder(spark: SparkSession) -> Location:
-    folder = _application_folder(spark.sparkContext.applicationId, _checkpoint_dir(spark))
-    return _scope.get() or Location(spark, folder)
+    return _scope.get() or _session_folder(spark, _checkpoint_dir(spark))
 
 
 def scratch_location(spark: SparkSession, label: str) -> Location:

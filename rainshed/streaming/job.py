@@ -3,12 +3,15 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rainshed.errors import MissingInputError
 from rainshed.schemas import INPUT_TABLES
+from rainshed.session import using_settings
 from rainshed.storage.lake import Lake
+from rainshed.storage.location import Location
 from rainshed.storage.scratch import scratch_scope
 
 
@@ -31,9 +34,9 @@ class StreamJob(ABC):
     def __init__(self, lake: Lake):
         self.lake = lake
 
-    def session(self) -> SparkSession:
-        """The session whose settings the stream runs with."""
-        return self.lake.spark
+    def settings(self) -> dict[str, str]:
+        """Session settings for this stream alone, which copies them when it starts."""
+        return {}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, before its batches reach ``apply``."""
@@ -49,7 +52,10 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval, such as "1 minute", or without one only once."""
-        stream = self.session().readStream.schema(self.schema).parquet(str(inbox))
+        spark = self.lake.spark
+        if not Location(spark, str(inbox)).exists():
+            raise MissingInputError(f"No inbox at {inbox}")
+        stream = spark.readStream.schema(self.schema).parquet(str(inbox))
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
@@ -57,7 +63,8 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        with using_settings(spark, self.settings()):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived in the inbox since the last run, then stop."""

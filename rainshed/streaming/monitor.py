@@ -3,12 +3,11 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.times import DAY, MICROS, micros_between, utc_date
 from rainshed.schemas import SLOT_KEY
-from rainshed.session import configure
 from rainshed.silver.cleaning import VALID_RANGES, has_key, is_impossible
 from rainshed.storage.scratch import stage
 from rainshed.streaming.job import StreamJob, input_schema
@@ -44,13 +43,10 @@ class FeedMonitor(StreamJob):
     output_mode = "update"
     disorder = "1 hour"
 
-    def session(self) -> SparkSession:
+    def settings(self) -> dict[str, str]:
         """State is kept off the heap, in one store per core. The first run fixes that number."""
-        spark = configure(self.lake.spark.newSession())
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-        for name, value in _STATE_SETTINGS.items():
-            spark.conf.set(name, value)
-        return spark
+        cores = self.lake.spark.sparkContext.defaultParallelism
+        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         bit = F.expr(f"shiftleft(1L, int(pmod(slot_id, {2**_BLOCK_SHIFT})))")

@@ -1,8 +1,11 @@
 """The session and the empty lake that the tests share."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from rainshed import Lake, get_session
+from rainshed.session import using_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,15 +34,5 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(using_settings(spark, {name: value}))

@@ -1,5 +1,6 @@
 """Table versions, catalog names and scratch space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rainshed.errors import MissingInputError, RainshedError, WriteConflictError
 from rainshed.session import concurrently
 from rainshed.storage.catalog import register_table
+from rainshed.storage.location import Location
 from rainshed.storage.scratch import scratch_location, scratch_scope, stage, stage_counting
 from tests.support import sorted_rows
 
@@ -75,6 +77,13 @@ def test_replacing_a_name_deletes_no_files(spark, lake):
     assert spark.read.parquet((lake.root / "rows-2").uri).count() == 2
 
 
+def test_a_relative_folder_is_registered_where_it_was_written(spark, tmp_path):
+    folder = Location(spark, os.path.relpath(tmp_path / "rows with spaces"))
+    spark.range(2).write.parquet(folder.uri)
+    register_table("relative", folder, spark.range(0).schema)
+    assert spark.table("relative").count() == 2
+
+
 def test_a_managed_table_is_never_replaced(spark, lake):
     spark.sql(f"CREATE DATABASE others LOCATION '{(lake.root / 'others').uri}'")
     spark.range(2).write.saveAsTable("others.precious")
@@ -100,6 +109,6 @@ def test_a_scope_frees_only_what_was_staged_within_it(spark):
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", applicationId="a", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RainshedError, match="spark.checkpoint.dir"):
         scratch_location(SimpleNamespace(sparkContext=context, conf={}), "rows")

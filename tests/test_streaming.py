@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rainshed.errors import MissingInputError
 from rainshed.plans.inputs import Inputs
 from rainshed.plans.sql import statement
 from rainshed.streaming.documents import BronzeStream, SilverStream
@@ -73,5 +74,12 @@ def test_a_crash_after_a_batch_was_applied_changes_nothing(inputs, kind, tmp_pat
 def test_the_monitor_tells_all_record_numbers_apart(spark, lake):
     numbers = [*range(-70, 70), -(2**63), 2**63 - 1, 2**32]
     archive = table(spark, "forecast_slots", [archived(n, t=99.0) for n in numbers + numbers[::2]])
+    before = spark.conf.getAll
     hours = replay(FeedMonitor(lake), archive, "received_at")
+    assert spark.conf.getAll == before
     assert rows_of(hours, "repeats", "impossible_rows") == [(len(numbers[::2]), len(numbers))]
+
+
+def test_a_missing_inbox_is_an_error(lake, tmp_path):
+    with pytest.raises(MissingInputError):
+        CurrentSlots(lake).catch_up(str(tmp_path / "absent"))
