@@ -1,10 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.storage.scratch import stage, stage_counting
 
+# Moving to the lowest node settles a clique in one pass and a star in two.
+_ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``a`` to ``b``, each linked ``node`` with its ``component``.
@@ -13,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node moves to whichever of itself and its neighbours has the lowest hash,
     which removes a constant share of the nodes. The graph never grows, and the number of passes is
-    logarithmic in the size of the largest component, however long its chains are.
+    logarithmic in the size of the largest component, however long its chains are. The first passes
+    go by the nodes' own order instead, which is much quicker for compact components.
     """
     moves: list[DataFrame] = []
     edges, remaining = stage_counting(_distinct_links(edges), "edges")
@@ -36,9 +40,10 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    ends = [ranked("a"), ranked("b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
