@@ -1,24 +1,91 @@
 """Each corpus operator applied, with its production settings, to a whole folder of tables."""
 
 import os
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.llm.corpus import read_corpus
+from rainshed.llm.embedding_dedup import near_duplicate_vectors
 from rainshed.llm.exact_dedup import mark_exact_copies
+from rainshed.llm.jaccard import near_duplicate_groups
+from rainshed.llm.language import fit_language_model, identify_language
 from rainshed.llm.mixing import Mix, plan_mix
 from rainshed.llm.packing import pack_documents
+from rainshed.llm.pii import BASE_KINDS, fit_personal_data_model, find_personal_data
+from rainshed.llm.quality import THRESHOLD, fit_quality_model, quality_score
+from rainshed.llm.secrets import fit_secret_model, scan_secrets
 from rainshed.llm.sharding import write_shards
+from rainshed.llm.spans import format_spans
 from rainshed.llm.text import or_empty
 from rainshed.storage.scratch import scratch_location
 
-TRAINING_MIX = Mix(weights=(5, 2, 1), volume=1.5, max_epochs=2, shards=8)
+UNSHARDED_MIX = Mix(weights=(5, 2, 1), volume=1.5, max_epochs=2)
+SHARDED_MIX = replace(UNSHARDED_MIX, shards=8)
 SHARDS = range(64)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, by a model that has not seen a quarter of the labels."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(2, folds=4)
+    model = fit_quality_model(docs, read_corpus(spark, data_dir, "labels").filter(~held_out))
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), quality_score(spark, model, "text").alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document's secrets, by a forest trained on labelled findings. Its source is its path."""
+    return scan_secrets(docs, fit_secret_model(findings), path="source").select(
+        "doc_id",
+        F.size("candidates").cast("bigint").alias("n_candidates"),
+        F.size("secrets").cast("bigint").alias("n_secrets"),
+        format_spans(F.col("secrets")).alias("spans"),
+        F.sha2(or_empty("redacted"), 256).alias("redacted_sha256"),
+    )
+
+
+def personal_data_report(docs: DataFrame, annotated: DataFrame) -> DataFrame:
+    """Each document's personal data, by trees trained on annotated texts, with base spans counted."""
+    found = find_personal_data(docs, fit_personal_data_model(annotated))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(format_spans(base), 256).alias("base_sha256"),
+        format_spans(F.col("spans")).alias("spans"),
+        F.sha2(or_empty("redacted"), 256).alias("redacted_sha256"),
+    )
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.8 between 5-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, at a cosine of 0.93 among vectors of its label."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen a fifth of the documents."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(0, folds=5)
+    found = identify_language(spark, fit_language_model(docs.filter(~held_out)), "text")
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.family"
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all texts that differ only in white space."""
     return mark_exact_copies(read_corpus(spark, data_dir))
@@ -26,7 +93,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and for which shards."""
-    plan = plan_mix(read_corpus(spark, data_dir), TRAINING_MIX)
+    plan = plan_mix(read_corpus(spark, data_dir), SHARDED_MIX)
     shards = F.array_join(F.col("spans.shard").cast("array<string>"), ",").alias("shards")
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", shards)
 
@@ -60,3 +127,8 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id as text leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
