@@ -11,7 +11,7 @@ from rainshed.operators.combine import skew_join
 
 
 def distinct_nodes(rows: DataFrame) -> DataFrame:
-    """Each ``digest`` with its number of ``copies`` and its ``first`` row, which is its ``node``."""
+    """Each ``digest`` with its ``copies`` and its ``first`` row, whose number is its ``node``."""
     by_digest = rows.filter("digest IS NOT NULL").groupBy("digest")
     nodes = by_digest.agg(F.min(_precedence()).alias("first"), F.count("*").alias("copies"))
     return nodes.withColumn("node", F.col("first.row"))

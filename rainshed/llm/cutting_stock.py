@@ -72,7 +72,7 @@ def relaxed_patterns(
 def _greedy_basis(
     sizes: np.ndarray, wanted: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A first solution. Each pattern is used until a size runs out, which keeps them independent."""
+    """A first solution. Each pattern is used until a size runs out, so they are independent."""
     left, basis, usage = dict(zip(sizes.tolist(), wanted.tolist())), [], []
     while left:
         pattern = _largest_first(left, capacity)

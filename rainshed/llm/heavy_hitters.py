@@ -16,7 +16,9 @@ def misra_gries(rows: DataFrame, column: str, counters: int) -> DataFrame:
     task sees at most 256 summaries, however large the input is.
     """
     summaries = rows.select(
-        F.spark_partition_id().alias("summary"), F.col(column).alias("item"), F.lit(1).alias("count")
+        F.spark_partition_id().alias("summary"),
+        F.col(column).alias("item"),
+        F.lit(1).alias("count"),
     )
     for into in (F.col("summary"), F.col("summary") % _MERGERS, F.lit(0)):
         summaries = _merge(summaries, into, counters)

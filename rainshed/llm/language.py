@@ -75,7 +75,7 @@ class Tournament:
     weights: np.ndarray
 
     def winner(self, columns: np.ndarray, values: np.ndarray) -> tuple[str, float]:
-        """Who wins the most duels, then has the best worst duel, and the confidence of that duel."""
+        """Who wins most duels, then has the best worst duel, and the confidence of that duel."""
         if len(self.names) == 1:
             return self.names[0], 1.0
         duels = defaultdict(list)
@@ -161,7 +161,7 @@ def _has_letter(text: Column | str) -> Column:
 
 
 def _examples(labelled: DataFrame, counts: Mapping[str, int], limit: int) -> DataFrame:
-    """The profiles of each language's sampled texts and their excerpts, by ``rank`` and ``part``."""
+    """Profiles of each language's sampled texts and their excerpts, by ``rank`` and ``part``."""
 
     def describe(texts: pa.Array) -> pa.Array:
         columns, values = zip(*ngram_profiles(texts))

@@ -31,7 +31,9 @@ class Network:
         return sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, units: int = 32, seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, units: int = 32, seed: int = 0
+) -> Network:
     """Train on all examples, and take the temperature from cross-validated logits.
 
     Without examples, every probability is one half.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.literals import constant
 from rainshed.llm.calibration import fit_temperature, lowest_threshold, sigmoid
 from rainshed.llm.rows import bounded_sample, uniform
-from rainshed.llm.spans import count_of, find_matches, let, mask_spans, mentions, outermost_first
+from rainshed.llm.spans import count_of, find_matches, mask_spans, mentions, outermost_first
 from rainshed.llm.text import or_empty
 from rainshed.llm.trees import TreeEnsemble, feature_array, fit_boosted_trees
 from rainshed.storage.scratch import scratch_scope, stage
@@ -38,7 +38,9 @@ _BASE_PATTERNS = {
 _AT = r"(?: ?[\[({] ?(?i:at) ?[\])}] ?| (?i:at) | @ )"
 _DOT = r"(?: ?[\[({] ?(?i:dot) ?[\])}] ?| (?i:dot) |\.)"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Way|Court|Place"
-_SPELLED_EMAIL = rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}"
+_SPELLED_EMAIL = (
+    rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}"
+)
 _SPELLING_CLUES = ["at]", "at)", "at}", "AT]", "AT)", "AT}", " @ ", " dot ", " DOT "]
 _NUMERIC_PATTERNS = {
     "ip": r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
@@ -102,7 +104,8 @@ def fit_personal_data_model(
     with scratch_scope(annotated.sparkSession):
         sample = bounded_sample(stage(candidates, "candidates"), ["found"], max_candidates)
         features = _features(F.col("found")).alias("features")
-        examples = stage(sample.select("set_aside", "found.kind", "found.label", features), "sample")
+        examples = sample.select("set_aside", "found.kind", "found.label", features)
+        examples = stage(examples, "examples")
         trees = fit_boosted_trees(examples.filter("NOT set_aside"), trees=12, depth=5, seed=seed)
         log_odds = trees.evaluate(F.col("features"))
         unseen = examples.filter("set_aside").select("kind", log_odds, "label").collect()
@@ -182,7 +185,7 @@ def _proposals(text: Column) -> Column:
 def _features(found: Column) -> Column:
     kind, value, before, after = (found[name] for name in ("kind", "value", "before", "after"))
     lead = F.substring(F.substring_index(before, "\n", -1), -28, 28)
-    is_announced = F.coalesce(*(F.when(kind == name, mentions(lead, _CUES[name])) for name in KINDS))
+    is_announced = F.coalesce(*(F.when(kind == k, mentions(lead, _CUES[k])) for k in KINDS))
     groups = F.transform(F.split(value, "[^0-9A-Za-z]+"), lambda group: F.length(group))
     return feature_array(
         _kind_number(kind),

@@ -69,6 +69,8 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column | str)
     return text_udf(lambda texts: shared().probabilities(texts), "double")(text)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score at least the threshold. Each row is judged by its text alone."""
     return docs.filter(quality_score(docs.sparkSession, model, docs["text"]) >= threshold)

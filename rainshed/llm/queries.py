@@ -50,7 +50,7 @@ def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def personal_data_report(docs: DataFrame, annotated: DataFrame) -> DataFrame:
-    """Each document's personal data, by trees trained on annotated texts, with base spans counted."""
+    """Each document's personal data, by trees trained on annotated texts, and its base spans."""
     found = find_personal_data(docs, fit_personal_data_model(annotated))
     base = F.filter("spans", lambda span: span["base"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.llm.rows import bounded_sample
-from rainshed.llm.spans import count_of, find_matches, let, mask_spans, mentions, outermost_first
+from rainshed.llm.spans import count_of, find_matches, mask_spans, mentions, outermost_first
 from rainshed.llm.text import or_empty
 from rainshed.llm.trees import TreeEnsemble, feature_array, fit_forest
 from rainshed.storage.scratch import scratch_scope, stage
@@ -74,7 +74,7 @@ class SecretModel:
 
 
 def list_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
-    """One row per candidate: ``doc_id``, ``path``, its span, ``value``, ``before`` and ``after``."""
+    """Each candidate's ``doc_id``, ``path``, span, ``value``, ``before`` and ``after``."""
     candidates = F.inline(_candidates(or_empty("text")))
     return docs.select("doc_id", F.col(path).alias("path"), candidates).drop("reached")
 
@@ -91,7 +91,8 @@ def fit_secret_model(
     """
     described = ["value", "before", "after", "path"]
     with scratch_scope(findings.sparkSession):
-        judged = stage(findings.select(*described, "is_secret").dropna(subset="is_secret"), "judged")
+        judged = findings.select(*described, "is_secret").dropna(subset="is_secret")
+        judged = stage(judged, "findings")
         examples = bounded_sample(judged, judged.columns, max_findings).select(
             _features(*map(or_empty, described), dictionary).alias("features"),
             F.col("is_secret").alias("label"),
@@ -125,7 +126,8 @@ def _candidates(text: Column) -> Column:
     """All generators' matches in order, without those that lie within another."""
     matches = [
         F.when(
-            F.exists(F.lit(clues), lambda clue: text.contains(clue)), find_matches(text, pattern, kind)
+            F.exists(F.lit(clues), lambda clue: text.contains(clue)),
+            find_matches(text, pattern, kind),
         ).otherwise(F.array())
         for kind, (clues, pattern) in _GENERATORS.items()
     ]

@@ -67,7 +67,10 @@ def outermost_first(spans: Column) -> Column:
     keyed = F.transform(
         spans,
         lambda span, i: F.struct(
-            span["start"].alias("start"), (-span["end"]).alias("rest"), i.alias("i"), span.alias("it")
+            span["start"].alias("start"),
+            (-span["end"]).alias("shortness"),
+            i.alias("place"),
+            span.alias("it"),
         ),
     )
     return let(

@@ -23,7 +23,7 @@ _SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 class TreeEnsemble:
     """A sum of decision trees as plain data, which can be stored as JSON.
 
-    A node leads to ``low`` if its ``feature`` is at most its ``threshold``, else to ``high``. A leaf
+    A node leads to ``low`` if its ``feature`` is at most ``threshold``, else to ``high``. A leaf
     has a ``value`` and leads to itself. An ensemble without trees sums to 0.
     """
 
@@ -55,7 +55,7 @@ def feature_array(*features: Column) -> Column:
 
 
 def fit_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> TreeEnsemble:
-    """A random forest on ``features`` and a boolean ``label``. It sums to its share of yes votes."""
+    """A random forest on ``features`` and a boolean ``label``. It sums to the share of ayes."""
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=seed
     )
@@ -81,7 +81,8 @@ def _fit(
             )
         )
         for tree, weight in zip(model.trees, model.treeWeights):
-            roots.append(_add_tree(nodes, _SPLIT_OR_LEAF.finditer(tree.toDebugString), scale * weight))
+            preorder = _SPLIT_OR_LEAF.finditer(tree.toDebugString)
+            roots.append(_add_tree(nodes, preorder, scale * weight))
     return TreeEnsemble(nodes, roots, estimator.getMaxDepth())
 
 

@@ -49,7 +49,7 @@ def _terms(hashes: np.ndarray, shapes: np.ndarray, vocabulary: np.ndarray) -> np
 
 @dataclass(frozen=True)
 class WordVectors:
-    """The hashes of the ``vocabulary``, and a ``table`` with a unit or zero vector for each term."""
+    """The hashes of the ``vocabulary``, and a ``table`` of each term's unit or zero vector."""
 
     vocabulary: np.ndarray
     table: np.ndarray
@@ -81,7 +81,8 @@ def learn_word_vectors(
 ) -> WordVectors:
     """Count all words of all texts, then sum all their contexts. Only the vectors are collected."""
     texts = docs.select("text").toDF("text")
-    counts = texts.mapInArrow(_count_words, "word bigint, count bigint").groupBy("word").sum("count")
+    counts = texts.mapInArrow(_count_words, "word bigint, count bigint")
+    counts = counts.groupBy("word").sum("count")
     frequent = counts.orderBy(F.desc("sum(count)"), "word").limit(vocabulary_size)
     vocabulary = np.array([word for word, count in frequent.collect() if count > 1], np.int64)
 
