@@ -66,6 +66,9 @@ INPUT_TABLES = {
     "entity_statements": record(entity_id=TEXT, property=TEXT, claim=TEXT, lat=DOUBLE, lon=DOUBLE),
     "entity_labels": record(entity_id=TEXT, lang=TEXT, label=TEXT),
     "match_reviews": record(review_id=LONG, entity_id=TEXT, adm4=TEXT, same_place=BOOLEAN),
+    "table_versions": record(
+        table_name=TEXT, version=LONG, written_at=INSTANT, committed=BOOLEAN, size_bytes=LONG
+    ),
 }
 
 # The star schema. Each table's first column is its primary key.

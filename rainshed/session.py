@@ -27,9 +27,13 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session made elsewhere. No result depends on the session's time zone."""
+    """Give a session made elsewhere the ``RUNTIME_SETTINGS`` that its owner has left unset.
+
+    They stay set, because Spark reads them only when a returned DataFrame is finally computed.
+    """
     for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

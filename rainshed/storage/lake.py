@@ -33,6 +33,11 @@ class Lake:
         """Fetched documents, in one folder per run."""
         return self.root / "landing/documents"
 
+    @property
+    def drafts(self) -> Location:
+        """Where a folder is written before it is moved, whole, to where readers look for it."""
+        return self.root / "drafts"
+
     @property
     def failed_codes(self) -> Location:
         """Code lists of the villages that a fetch did not get, in one folder per run."""
@@ -77,6 +82,21 @@ class Lake:
         """Silver forecasts that were refused for publishing, kept for inspection."""
         return self.table("silver/withheld_forecast")
 
+    @property
+    def unreadable_snapshots(self) -> VersionedTable:
+        """Every latest snapshot that a refused build could not read, with the reason."""
+        return self.table("silver/unreadable_snapshots")
+
+    @property
+    def quarantine(self) -> VersionedTable:
+        """The unreadable snapshots of each day that a backfill refused."""
+        return self.table("silver/quarantine")
+
+    @property
+    def village_master(self) -> VersionedTable:
+        """The villages that profiles are matched against."""
+        return self.table("silver/village_master")
+
     @property
     def silver_profile(self) -> VersionedTable:
         return self.table("silver/profile")
@@ -85,8 +105,8 @@ class Lake:
         """A Silver table that is kept current by merging rather than rebuilding."""
         return self.table(f"silver/incremental/{name}", partition)
 
-    def gold(self, name: str) -> VersionedTable:
-        return self.table(f"gold/{name}")
+    def gold(self, name: str, partition: Column | None = None) -> VersionedTable:
+        return self.table(f"gold/{name}", partition)
 
     @property
     def stable_locations(self) -> VersionedTable:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.errors import WriteConflictError
 
@@ -72,6 +72,15 @@ class Location:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
+        self._create_from(draft)
+
+    def create_table(self, rows: DataFrame, via: Location) -> None:
+        """Create this Parquet folder whole or not at all, by drafting it in the folder ``via``."""
+        draft = via / f"draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft.uri)
+        self._create_from(draft)
+
+    def _create_from(self, draft: Location) -> None:
         self._system.mkdirs(self._path.getParent())
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise WriteConflictError(f"{self.uri} was created by another writer")

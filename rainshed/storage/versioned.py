@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -59,11 +60,18 @@ class VersionedTable:
         self._partition = None if partition is None else partition.cast("string")
 
     def versions(self) -> range:
-        """The numbers of the committed versions, oldest first."""
-        return range((self.location / "versions").count_entries("[0-9]*.json"))
+        """The numbers of the committed versions. They have no gaps, so a search finds the last."""
+
+        def is_unused(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = 0
+        while not is_unused(beyond):
+            beyond = 2 * beyond + 1
+        return range(bisect_left(range(beyond), True, (beyond + 1) // 2, key=is_unused))
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self._version_file(0).exists()
 
     def version(self, number: int | None = None) -> Version:
         """A committed version; the latest unless a number is given."""
@@ -128,12 +136,12 @@ class VersionedTable:
         return self.commit_partitions(self.draft(rows, **properties), partitions)
 
     def merge_partitions(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **properties: Any
     ) -> DataFrame:
         """Combine rows with those of the partitions they fall into, and return those partitions."""
         if self.exists():
             rows = self.read(partitions=self.partitions_of(rows)).unionByName(rows)
-        draft = self.draft(combine(rows))
+        draft = self.draft(combine(rows), **properties)
         self.commit_partitions(draft, None)
         return self.read_draft(draft)
 

@@ -54,6 +54,12 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> str:
             (index, f"Q{random.randrange(40)}", random.choice(CODES), random.random() < 0.3)
             for index in range(150)
         ],
+        table_versions=[
+            (name, version, utc(f"2026-01-{random.randint(12, 16)}"), random.random() < 0.6, size)
+            for name in ("a", "A", "a ", "b", "c", "d", "")
+            for version in random.sample(range(12), random.randint(1, 5))
+            for size in random.choices([None, 0, 2**40])
+        ],
     )
 
 
