@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.operators.combine import skew_join
 from rainshed.operators.components import connected_components
-from rainshed.operators.proximity import sites_within
+from rainshed.operators.proximity import ranked_labels, sites_within
 from rainshed.schemas import SLOT_KEY
 from rainshed.silver.matching import NEAR_DEGREES
 from rainshed.storage.scratch import stage
@@ -22,32 +22,39 @@ def temperature_outliers(
 ) -> DataFrame:
     """Slots whose temperature is more than the tolerance from their neighbours' exact median.
 
-    That can only be so if at least half of the neighbours are that far off. Counting those is
-    cheap, so medians are taken just for the few slots that remain suspect.
+    That can only be so if at least half of the neighbours are that far off. Neighbours are first
+    counted by whole degrees, which a crowd of any size answers in a few rows, and medians are taken
+    just for the slots that remain suspect.
     """
     slots = stage(forecasts.select(*SLOT_KEY, "t", "lat", "lon").dropna(), "located-slots")
-    around = sites_within(slots, slots.withColumnRenamed("t", "label"), radius, by=["datetime"])
-    far_off = F.when(F.abs(F.col("label") - F.col("t")) > tolerance, F.col("sites"))
+    t, degree, by = F.col("t"), F.col("label"), ["datetime"]
+    may_be_far = (degree + 1 - t >= tolerance) | (t - degree >= tolerance)
+    far_sites = F.when(may_be_far, F.col("sites"))
     suspects = (
-        around.groupBy(*SLOT_KEY)
-        .agg((F.sum("sites") - 1).alias("neighbours"), F.sum(far_off).alias("far_off"))
-        .filter((F.col("neighbours") >= min_neighbours) & F.expr("2 * far_off >= neighbours"))
-        .select(*SLOT_KEY)
+        sites_within(slots, slots.withColumn("label", F.floor(t)), radius, by)
+        .groupBy(*slots.columns)
+        .agg(F.sum("sites").alias("in_range"), F.sum(far_sites).alias("far"))
+        .filter((F.col("in_range") > min_neighbours) & F.expr("2 * far >= in_range - 1"))
     )
 
-    # The optimizer moves the semi-join ahead of the search, so only the suspects search again.
-    others = F.sum("sites") - (F.col("label") == F.col("t")).cast("int")
-    return (
-        around.join(stage(suspects, "suspects"), SLOT_KEY, "left_semi")
-        .groupBy(*SLOT_KEY, "t", "label")
-        .agg(others.alias("others"))
-        .groupBy(*SLOT_KEY, "t")
-        .agg(
-            F.percentile("label", 0.5, F.col("others")).alias("median_t"),
-            F.sum("others").alias("neighbours"),
+    # A slot is in its own range, so a middle neighbour is one rank later if the slot comes first.
+    middles = [F.expr("in_range DIV 2"), F.expr("(in_range + 1) DIV 2")]
+    ranks = F.sequence(middles[0], middles[1] + 1)
+    probes = suspects.drop("far").withColumn("rank", F.explode(ranks))
+    ranked = ranked_labels(probes, slots.withColumnRenamed("t", "label"), radius, by)
+
+    def neighbour_at(rank: Column) -> Column:
+        here, following = (
+            F.max(F.when(F.col("rank") == rank + step, F.col("label"))) for step in (0, 1)
         )
-        .filter(F.abs(F.col("t") - F.col("median_t")) > tolerance)
-        .select(*SLOT_KEY, "t", "median_t", "neighbours")
+        return F.when(here < t, here).otherwise(following)
+
+    lower, upper = map(neighbour_at, middles)
+    return (
+        ranked.groupBy(*SLOT_KEY, "t", "in_range")
+        .agg(((lower + upper) / 2).alias("median_t"))
+        .filter(F.abs(t - F.col("median_t")) > tolerance)
+        .selectExpr(*SLOT_KEY, "t", "median_t", "in_range - 1 AS neighbours")
     )
 
 

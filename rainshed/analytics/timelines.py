@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.times import HOUR, MICROS, micros_between, period_number
-from rainshed.operators.sequences import in_stretches
+from rainshed.operators.sequences import trailing_totals
 from rainshed.schemas import SLOT_KEY
 from rainshed.weather import is_risky, is_thunderstorm, level_name, risk_score
 
@@ -85,15 +85,13 @@ def episodes(forecasts: DataFrame) -> DataFrame:
 
 def accumulated_rain(forecasts: DataFrame, hours: Sequence[int] = (24, 72)) -> DataFrame:
     """For each slot, the rain and the slots with a value in the hours up to and including it."""
-    slots = in_stretches(forecasts.select(*SLOT_KEY, "tp"), "datetime", max(hours) * HOUR)
-    slots = slots.withColumn("micros", F.unix_micros("datetime"))
-    in_order = Window.partitionBy("adm4", "stretch").orderBy("micros")
-    sums = {}
-    for span in hours:
-        past = in_order.rangeBetween(1 - span * HOUR * MICROS, 0)
-        sums[f"rain_{span}h"] = F.sum("tp").over(past)
-        sums[f"slots_{span}h"] = F.count("tp").over(past)
-    return slots.withColumns(sums).filter("NOT borrowed").select(*SLOT_KEY, *sums)
+    spans = {f"past_{span}h": span * HOUR for span in hours}
+    totals = [
+        F.col(f"past_{span}h.{part}").alias(f"{name}_{span}h")
+        for span in hours
+        for name, part in (("rain", "sum"), ("slots", "count"))
+    ]
+    return trailing_totals(forecasts, ["adm4"], "datetime", "tp", spans).select(*SLOT_KEY, *totals)
 
 
 def interpolated_temperatures(forecasts: DataFrame, max_gap_hours: int = 24) -> DataFrame:
@@ -101,35 +99,28 @@ def interpolated_temperatures(forecasts: DataFrame, max_gap_hours: int = 24) ->
 
     ``reason`` is null_value where the village has a slot at that instant, and otherwise
     missing_slot.
+
+    No gap fits within a three-hour period, so each period is first reduced to its first and last
+    known slot. The window then sees at most eight rows per village and day.
     """
-    slots = in_stretches(forecasts.select(*SLOT_KEY, "t"), "datetime", max_gap_hours * HOUR)
-    known = F.when(F.isnotnull("t"), F.struct(F.unix_micros("datetime").alias("micros"), "t"))
-    earlier = (
-        Window.partitionBy("adm4", "stretch")
-        .orderBy("datetime")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    known = F.struct(F.unix_micros("datetime").alias("micros"), "t")
+    periods = (
+        forecasts.filter("t IS NOT NULL")
+        .groupBy("adm4", period_number(F.col("datetime"), SLOT_SECONDS).alias("period"))
+        .agg(F.min(known).alias("end"), F.max(known).alias("last"))
     )
-    slots = slots.withColumn("start", F.last(known, ignorenulls=True).over(earlier))
-    slots = slots.withColumn("elapsed", F.unix_micros("datetime") - F.col("start.micros"))
-
-    # The slots that share a start are the nulled ones in a gap and the known one that closes it.
-    elapsed, closes = F.col("elapsed"), F.isnotnull("t") & ~F.col("borrowed")
+    in_order = Window.partitionBy("adm4").orderBy("period")
     gaps = (
-        slots.filter(elapsed <= max_gap_hours * HOUR * MICROS)
-        .groupBy("adm4", "stretch", F.col("start.micros").alias("start_micros"))
-        .agg(
-            F.max("start.t").alias("start_t"),
-            F.max("t").alias("end_t"),
-            F.max(F.when(closes, elapsed)).alias("length"),
-            F.collect_set(F.when(elapsed % _SLOT_MICROS == 0, elapsed)).alias("occupied"),
-        )
-        .filter(F.col("length") > _SLOT_MICROS)
+        periods.withColumn("start", F.lag("last").over(in_order))
+        .withColumn("length", F.expr("end.micros - start.micros"))
+        .filter(F.col("length").between(_SLOT_MICROS + 1, max_gap_hours * HOUR * MICROS))
     )
     step = F.lit(_SLOT_MICROS)
     instants = gaps.withColumn("elapsed", F.explode(F.sequence(step, F.col("length") - 1, step)))
-    return instants.selectExpr(
+    estimates = instants.selectExpr(
         "adm4",
-        "timestamp_micros(start_micros + elapsed) AS datetime",
-        "start_t + (end_t - start_t) * elapsed / length AS t",
-        "if(array_contains(occupied, elapsed), 'null_value', 'missing_slot') AS reason",
+        "timestamp_micros(start.micros + elapsed) AS datetime",
+        "start.t + (end.t - start.t) * elapsed / length AS t",
     )
+    nulled = forecasts.filter("t IS NULL").selectExpr(*SLOT_KEY, "'null_value' AS reason")
+    return estimates.join(nulled, SLOT_KEY, "left").fillna({"reason": "missing_slot"})

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.operators.combine import skew_join, union_all
-from rainshed.storage.scratch import stage
+from rainshed.storage.scratch import stage, stage_counting
 
 CELL_CAPACITY = 256
 
 _SPLITS_PER_AXIS = 4
+_SPLITS_PER_BAND = 64
 # Sites are offered slightly beyond the radius, so that rounding at a cell's edge loses no pair.
 _MARGIN = 1.001
 # Coordinates beyond this are nonsense. They share the outermost cells, and are still compared.
@@ -55,6 +56,54 @@ def sites_within(
     return union_all(_search(probes, sites, radius, by, for_nearest=False)).drop("d2")
 
 
+def ranked_labels(
+    probes: DataFrame, sites: DataFrame, radius: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each probe with the ``label`` that has its ``rank``, from 1 up, among the sites in reach.
+
+    Labels are numbers, and ``in_range`` must be the probe's number of sites. A probe with many is
+    not shown their labels one by one: it counts them in bands of values, and goes on within the
+    band that holds its rank until few sites or a single value remain.
+    """
+    in_band, found = [*by, "band"], []
+    asking = probes.withColumns(
+        {"band": F.xxhash64(F.lit(0)), "place": F.col("rank"), "choices": F.col("in_range")}
+    )
+    sites = sites.select(*by, "lat", "lon", "label", F.xxhash64(F.lit(0)).alias("band"))
+    has_many = F.col("choices") > CELL_CAPACITY
+    while True:
+        asking, undecided = stage_counting(asking, "ranks", has_many)
+        found.append(_at_place(asking.filter(~has_many), sites, radius, in_band))
+        if not undecided:
+            return union_all(found).select(*probes.columns, "label")
+
+        asking = asking.filter(has_many)
+        sites = skew_join(sites, asking.select(in_band).distinct(), in_band, "left_semi")
+        ends = [F.min("label").alias("low"), F.max("label").alias("high")]
+        bands = sites.groupBy(in_band).agg(*ends)
+        strip = F.width_bucket("label", "low", "high", _SPLITS_PER_BAND)
+        sites = stage(skew_join(sites, bands, in_band).withColumn("strip", strip), "bands")
+        narrowed = _at_place(asking, sites.withColumn("label", F.col("strip")), radius, in_band)
+        # A band of one value has no strips.
+        choices = F.when(F.isnull("label"), 1).otherwise(F.col("choices"))
+        asking = narrowed.withColumns({"band": F.xxhash64("band", "label"), "choices": choices})
+        asking = asking.drop("label")
+        sites = sites.withColumn("band", F.xxhash64("band", "strip")).drop("strip", "low", "high")
+
+
+def _at_place(asking: DataFrame, sites: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
+    """The ``label`` at each probe's ``place``, its sites as ``choices``, and the place in those."""
+    by_label = sites_within(asking, sites, radius, by).groupBy(*asking.columns, "label")
+    in_order = Window.partitionBy(*asking.columns).orderBy("label")
+    before = F.sum("sites").over(in_order) - F.col("sites")
+    return (
+        by_label.agg(F.sum("sites").alias("sites"))
+        .withColumns({"place": F.col("place") - before, "choices": F.col("sites")})
+        .filter("place BETWEEN 1 AND sites")
+        .drop("sites")
+    )
+
+
 def _search(
     probes: DataFrame, sites: DataFrame, radius: float | None, by: Sequence[str], for_nearest: bool
 ) -> Iterator[DataFrame]:

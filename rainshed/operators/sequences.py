@@ -5,14 +5,16 @@ within each minute first and then across minutes, using at most two rows per min
 partition outgrows what the clock allows. Times must be non-null and unique within a key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rainshed.functions.times import DAY, MINUTE, instant_at, period_number
+from rainshed.functions.times import MICROS, MINUTE, instant_at, period_number
 
-_STRETCH_SECONDS = 32 * DAY
+BUCKET_SECONDS = 10 * MINUTE
+
+_PARTS = ("sum", "count")
 
 
 def _windows(keys: Sequence[str], time: str) -> tuple[WindowSpec, WindowSpec]:
@@ -85,16 +87,76 @@ def with_running_count(
     return scanned.withColumn(name, total).drop("_this_minute", "_past_minutes")
 
 
-def in_stretches(rows: DataFrame, time: str, look_back_seconds: int) -> DataFrame:
-    """Cut time into stretches, so that a window with a limited reach can be partitioned by them.
+def trailing_totals(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, spans: Mapping[str, int]
+) -> DataFrame:
+    """Each row's keys and time, and for each named span a struct of ``sum`` and ``count``.
 
-    Adds ``stretch`` and ``borrowed``. Rows near the end of a stretch also appear, borrowed, in the
-    following one, where they serve as history. Drop the borrowed rows after the window.
+    They cover the non-null values in so many seconds up to and including the row's time. A span is
+    a multiple of ``BUCKET_SECONDS``. It consists of the end of one bucket, whole buckets, and the
+    beginning of the row's own, so the work is linear and no total is found by subtraction.
     """
-    own = period_number(F.col(time), _STRETCH_SECONDS)
-    furthest = F.floor((F.unix_seconds(time) + look_back_seconds) / _STRETCH_SECONDS)
-    spread = rows.withColumn("stretch", F.explode(F.sequence(own, furthest)))
-    return spread.withColumn("borrowed", F.col("stretch") != own)
+    if any(seconds <= BUCKET_SECONDS or seconds % BUCKET_SECONDS for seconds in spans.values()):
+        raise ValueError(f"A span must be two or more whole buckets of {BUCKET_SECONDS} seconds")
+
+    def total(window: WindowSpec) -> Column:
+        return F.struct(*(F.sum(f"_own.{part}").over(window).alias(part) for part in _PARTS))
+
+    # Each row also sends a marker without a value to the instant at which each span begins.
+    back, is_row = F.col("_back"), F.col("_back") == 0
+    own = F.struct(F.col(value).alias("sum"), F.isnotnull(value).cast("bigint").alias("count"))
+    entries = rows.select(*keys, time, value, F.explode(F.lit([0, *spans.values()])).alias("_back"))
+    entries = entries.withColumns(
+        {
+            "_bucket": F.floor((F.unix_seconds(time) - back) / BUCKET_SECONDS),
+            "_at": F.unix_micros(time) - back.cast("bigint") * MICROS,
+            "_own": F.when(is_row, own),
+        }
+    )
+    bucket = Window.partitionBy(*keys, "_bucket")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    forwards = bucket.orderBy("_at", "_back").rowsBetween(*so_far)
+    backwards = bucket.orderBy(F.desc("_at"), F.desc("_back")).rowsBetween(*so_far)
+    partial = entries.withColumns(
+        {
+            "_partial": F.when(is_row, total(forwards)).otherwise(total(backwards)),
+            "_closes": is_row & (F.count_if(is_row).over(backwards) == 1),
+        }
+    )
+
+    def sent_back(seconds: int) -> Column:
+        found = F.when(back == seconds, F.col("_partial"))
+        return F.struct(*(F.max(found[part]).alias(part) for part in _PARTS))
+
+    ends = partial.groupBy(*keys, time).agg(
+        sent_back(0).alias("_own"),
+        F.max("_closes").alias("_closes"),
+        *(sent_back(seconds).alias(name) for name, seconds in spans.items()),
+    )
+    # The row that closes a bucket carries the bucket's total. Only those rows see each other.
+    across = Window.partitionBy(*keys, F.when(~F.col("_closes"), F.col(time))).orderBy("_bucket")
+    between = {
+        f"_{name}": total(across.rangeBetween(1 - seconds // BUCKET_SECONDS, -1))
+        for name, seconds in spans.items()
+    }
+
+    def whole(name: str) -> Column:
+        sums, count = (
+            F.zeroifnull(f"{name}.{part}")
+            + F.zeroifnull(F.max(f"_{name}.{part}").over(bucket))
+            + F.zeroifnull(f"_own.{part}")
+            for part in _PARTS
+        )
+        return F.struct(F.when(count > 0, sums).alias("sum"), count.alias("count")).alias(name)
+
+    in_buckets = ends.withColumn("_bucket", period_number(F.col(time), BUCKET_SECONDS))
+    return in_buckets.withColumns(between).select(*keys, time, *map(whole, spans))
+
+
+def each_time(rows: DataFrame, time: str) -> Iterator[DataFrame]:
+    """The rows of each distinct time, oldest first."""
+    times = rows.select(F.unix_micros(time).alias("micros")).distinct().orderBy("micros")
+    return (rows.filter(F.col(time) == instant_at(micros)) for (micros,) in times.collect())
 
 
 def time_slices(rows: DataFrame, time: str, at_most: int) -> list[DataFrame]:
