@@ -81,30 +81,45 @@ def totals_beneath(links: DataFrame, amounts: DataFrame) -> DataFrame:
     ``amounts`` has one row per node, and its other columns are non-null integers. A node counts
     once per ancestor however many paths it has. ``descendants`` is the number of nodes summed.
 
-    The chains that end at one top form a tree, within which amounts are simply passed upwards. Only
-    the tops are paired with their ancestors, each of which receives the whole tree's total.
+    Each loop is first collapsed into one node, since all its members have the same nodes beneath
+    them. The chains that end at one top then form a tree, within which amounts are simply passed
+    upwards. Only tops are paired with their ancestors, and tops with the same parents only once.
     """
-    links = links.filter("node <> parent")
-    own = stage(amounts.withColumn("descendants", F.lit(1).cast("bigint")), "amounts")
-    chains = chain_tops(links).filter("node <> top")
-    in_trees = links.join(chains, "node", "left_semi")
-    from_tops = links.join(chains, "node", "left_anti").toDF("origin", "node")
-    subtrees, ancestry = concurrently(
+    own, loops = concurrently(
         links.sparkSession,
-        lambda: _subtree_sums(own, stage(in_trees, "tree-links")),
-        lambda: reachable(stage(from_tops, "junction-links"), links),
+        lambda: stage(amounts.withColumn("descendants", F.lit(1).cast("bigint")), "amounts"),
+        lambda: stage(loop_members(links), "loops"),
     )
 
-    whole_trees = ancestry.join(subtrees.withColumnRenamed("node", "origin"), "origin")
-    # A node that its own top reaches, through a loop, has already received all of its tree.
-    own_subtrees = (
-        subtrees.join(chains, "node", "left")
-        .withColumn("origin", F.coalesce("top", "node"))
-        .join(ancestry, ["origin", "node"], "left_anti")
+    def collapsed(rows: DataFrame, end: str) -> DataFrame:
+        joined = rows.join(loops.toDF(end, "loop"), end, "left")
+        return joined.withColumn(end, F.coalesce("loop", end)).select(rows.columns)
+
+    loop_free = collapsed(collapsed(links, "node"), "parent").filter("node <> parent").distinct()
+    totals = _loop_free_totals(stage(loop_free, "loop-free-links"), collapsed(own, "node"))
+    to_members = skew_join(totals.withColumnRenamed("node", "loop"), loops, ["loop"], "left")
+    with_itself = to_members.withColumn("node", F.coalesce("node", "loop")).drop("loop")
+    itself = own.withColumns({name: -F.col(name) for name in own.drop("node").columns})
+    return _sum_by_node(itself.unionByName(with_itself)).filter("descendants > 0")
+
+
+def _loop_free_totals(links: DataFrame, amounts: DataFrame) -> DataFrame:
+    """For each node, the sums of its own amounts and those of all nodes that reach it."""
+    tree_links = stage(_only_parents(links), "tree-links")
+    junction_links = links.join(tree_links, "node", "left_anti")
+    # A 128-bit hash stands for a junction's set of parents, however large it is.
+    parents = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "parent")).alias(half) for half in "ab"))
+    siblings = stage(junction_links.groupBy("node").agg(parents.alias("origin")), "siblings")
+    seeds = junction_links.join(siblings, "node").selectExpr("origin", "parent AS node").distinct()
+    subtrees, ancestry = concurrently(
+        links.sparkSession,
+        lambda: _subtree_sums(amounts, tree_links),
+        lambda: reachable(stage(seeds, "junction-links"), links),
     )
-    without_itself = own.withColumns({name: -F.col(name) for name in own.drop("node").columns})
-    parts = [part.select(*own.columns) for part in (whole_trees, own_subtrees, without_itself)]
-    return _sum_by_node(union_all(parts)).filter("descendants > 0")
+    by_parents = subtrees.join(siblings, "node").drop("node").withColumnRenamed("origin", "node")
+    passed_up = skew_join(ancestry.toDF("node", "ancestor"), _sum_by_node(by_parents), ["node"])
+    received = passed_up.drop("node").withColumnRenamed("ancestor", "node")
+    return _sum_by_node(subtrees.unionByName(received))
 
 
 def reachable(seeds: DataFrame, links: DataFrame) -> DataFrame:

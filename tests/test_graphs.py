@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -96,3 +97,15 @@ def test_components_join_chains_of_any_length(links):
             wanted.add(frozenset(steps_from(node, both_ways)))
     found = groups_of(connected_components(links.toDF("a", "b")))
     assert found == {component for component in wanted if len(component) > 1}
+
+
+def test_a_large_loop_of_junctions_is_totalled_without_pairing_its_members(spark):
+    size = 6_600
+    ring = [(n, (n + step) % size) for n in range(size) for step in (1, 7)] + [(0, size)]
+    links = stage(table(spark, "node bigint, parent bigint", ring), "ring")
+    amounts = spark.range(size).selectExpr("id AS node", "id AS n")
+    with patch.object(hierarchy, "reachable", wraps=hierarchy.reachable) as pairing:
+        totals = sorted_rows(hierarchy.totals_beneath(links, amounts))
+    everyone = sum(range(size))
+    assert totals == [*((n, everyone - n, size - 1) for n in range(size)), (size, everyone, size)]
+    assert max(call.args[0].select("origin").distinct().count() for call in pairing.mock_calls) == 1
