@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -91,7 +92,10 @@ def open_store(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """List the root in one task and, if asked to, share out its folders to be listed in others."""
+    """List the root in one task and, if asked to, share out its folders to be listed in others.
+
+    The files are then shared out in turn, to look up the sizes that a listing did not give.
+    """
     system, base = open_store(root)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise MissingInputError(f"No folder at {root}")
@@ -103,7 +107,8 @@ def _list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataF
     if recursive:
         shared_out = entries.repartition(tasks, "path")
         entries = shared_out.mapInArrow(partial(_expand, root=root, recursive=True), _ENTRY_DDL)
-    return entries.filter("NOT is_folder")
+    files = entries.filter("NOT is_folder").repartition(tasks, "path")
+    return files.mapInArrow(partial(_measure, root=root), _ENTRY_DDL)
 
 
 def _expand(
@@ -115,16 +120,47 @@ def _expand(
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder).cast(_ENTRY)
         for folder in batch["path"].filter(is_folder).to_pylist():
-            found = system.get_file_info(fs.FileSelector(base + folder, recursive=recursive))
-            for start in range(0, len(found), _ENTRIES_PER_BATCH):
-                chunk = found[start : start + _ENTRIES_PER_BATCH]
-                columns = [
-                    [entry.path.removeprefix(base) for entry in chunk],
-                    [entry.type == fs.FileType.Directory for entry in chunk],
-                    [entry.size for entry in chunk],
-                    [entry.mtime for entry in chunk],
-                ]
-                yield pa.record_batch(columns, schema=_ENTRY)
+            found = _walk(system, base + folder, recursive)
+            while page := list(islice(found, _ENTRIES_PER_BATCH)):
+                yield _as_entries(page, base)
+
+
+def _walk(system: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    for entry in _entries_in(system, folder):
+        yield entry
+        if recursive and entry.type == fs.FileType.Directory:
+            yield from _walk(system, entry.path, recursive)
+
+
+def _entries_in(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is streamed, as bare names. Arrow lists any other folder whole."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            kind = fs.FileType.Directory if entry.is_dir() else fs.FileType.File
+            yield fs.FileInfo(entry.path, kind)
+
+
+def _measure(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, base = open_store(root)
+    for batch in batches:
+        if batch["size_bytes"].null_count:
+            paths = [base + path for path in batch["path"].to_pylist()]
+            yield _as_entries([it for it in system.get_file_info(paths) if it.is_file], base)
+        else:
+            yield batch.cast(_ENTRY)
+
+
+def _as_entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
+    columns = [
+        [entry.path.removeprefix(base) for entry in found],
+        [entry.type == fs.FileType.Directory for entry in found],
+        [entry.size for entry in found],
+        [entry.mtime for entry in found],
+    ]
+    return pa.record_batch(columns, schema=_ENTRY)
 
 
 def _with_content(listing: DataFrame, root: str, expected: str) -> DataFrame:

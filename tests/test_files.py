@@ -7,6 +7,7 @@ import pytest
 from rainshed.bronze.audits import describe_files
 from rainshed.errors import EmptyInputError, MissingInputError, UnreadableInputError
 from rainshed.silver.profiles import flatten_bindings
+from rainshed.sources import files as file_sources
 from rainshed.sources.files import scan_folder, scan_objects, scan_run_folders
 from rainshed.sources.query_results import bindings_in
 from tests.builders import binding, enveloped, landed
@@ -41,6 +42,15 @@ def test_a_flat_folder_is_one_run_and_a_store_is_read_to_any_depth(spark, tmp_pa
     assert sorted_rows(objects, "object_path", "body") == [("a.json", "1"), ("b/c/d/e.json", "2")]
 
 
+def test_a_folder_of_many_pages_is_listed_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sources, "_ENTRIES_PER_BATCH", 64)
+    files = {f"{number}.json": b"1" * (number % 3) for number in range(1_000)}
+    found = scan_folder(spark, lay_out(tmp_path, files), utc("2026-01-18"))
+    assert dict(sorted_rows(found, "file_name", "content")) == {
+        name: content.decode() for name, content in files.items()
+    }
+
+
 def test_missing_and_empty_folders_are_errors(spark, tmp_path):
     with pytest.raises(MissingInputError):
         scan_run_folders(spark, str(tmp_path / "absent"))
