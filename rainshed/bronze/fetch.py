@@ -1,6 +1,7 @@
 """Fetching one forecast document per village."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -11,6 +12,7 @@ from rainshed.bronze import registry
 from rainshed.errors import MissingInputError, WriteConflictError
 from rainshed.functions.jsontext import canonical_json
 from rainshed.operators.combine import union_all
+from rainshed.operators.numbering import number_rows
 from rainshed.schemas import INPUT_TABLES
 from rainshed.session import concurrently
 from rainshed.sources.code_list import read_code_list, write_code_list
@@ -18,10 +20,14 @@ from rainshed.sources.files import FORECAST_SUFFIX
 from rainshed.sources.transports import Transport
 from rainshed.storage.lake import Lake
 from rainshed.storage.location import Location
-from rainshed.storage.scratch import stage_counting
+from rainshed.storage.scratch import scratch_location, scratch_scope, stage_measuring
 
 log = logging.getLogger(__name__)
 
+# At five requests a second, a stop loses at most a quarter of an hour.
+CHUNK_CODES = 4_500
+
+_REGISTERED = "_REGISTERED"
 # Valid JSON that carries no document, in canonical spelling.
 _EMPTY_VALUES = ["null", "false", "0", "0.0", "-0.0", "{}", "[]", '""']
 
@@ -66,27 +72,27 @@ def pending_codes(codes: DataFrame, entries: DataFrame) -> DataFrame:
     return codes.join(_fetched_codes(entries), "adm4", "left_anti")
 
 
-def request_documents(codes: DataFrame, transport: Transport, policy: RetryPolicy) -> DataFrame:
-    """Each code's last answer, with its ``status``: success or failed.
+def request_documents(
+    codes: DataFrame, transport: Transport, policy: RetryPolicy
+) -> Iterator[tuple[DataFrame, int]]:
+    """Wave by wave, the answers that settle a code as success or failed, and how many succeeded.
 
     All codes are asked once, then those worth retrying once more, and so on. Each wave is staged
     before it is read, so no later failure makes Spark repeat a finished wave's requests.
     """
     requests = codes.selectExpr("adm4", "0D AS wait_seconds")
     retry = F.col("status") == "retry"
-    settled = []
     for attempt in range(1, policy.max_attempts + 1):
         answers = transport(requests.withColumn("attempt", F.lit(attempt)))
         classified = _classify(
             answers, otherwise="retry" if attempt < policy.max_attempts else "failed"
         )
-        classified, unsettled = stage_counting(classified, "answers", retry)
-        settled.append(classified.filter(~retry))
-        if not unsettled:
-            break
+        classified, counts = stage_measuring(classified, "answers", *_counts("retry", "success"))
+        yield classified.filter(~retry).withColumnRenamed("attempt", "attempts"), counts["success"]
+        if not counts["retry"]:
+            return
         wait = policy.wait_after(attempt, F.col("http_status"))
         requests = classified.filter(retry).select("adm4", wait.alias("wait_seconds"))
-    return union_all(settled).withColumnRenamed("attempt", "attempts")
 
 
 def fetch_forecasts(
@@ -96,10 +102,13 @@ def fetch_forecasts(
     policy: RetryPolicy | None = None,
     skip_fetched: bool = True,
     run_ts: datetime | None = None,
+    chunk_codes: int = CHUNK_CODES,
 ) -> FetchRun:
     """Fetch the villages in a code list, land their documents and register their checksums.
 
-    The registry is saved last, so a run that stops early has marked nothing as fetched.
+    Codes are worked through in order, ``chunk_codes`` at a time, and each wave's documents are
+    landed and then registered before the next wave starts. A run that stops keeps what it has
+    landed, and the next run requests none of it.
     """
     run_ts = (run_ts or datetime.now(UTC)).astimezone(UTC)
     stamp = run_ts.strftime("%Y%m%dT%H%M%S.%fZ" if run_ts.microsecond else "%Y%m%dT%H%M%SZ")
@@ -108,29 +117,62 @@ def fetch_forecasts(
         raise WriteConflictError(f"A fetch has already landed documents in {landed.uri}")
 
     codes = read_code_list(lake.spark, code_list)
+    _register_stopped_runs(lake)
     entries = registry.stored_entries(lake).filter(F.lit(skip_fetched))
-    answers = request_documents(pending_codes(codes, entries), transport, policy or RetryPolicy())
+    pending = number_rows(pending_codes(codes, entries), ["adm4"], "place", first=0)
+
+    landed.make_folder()
     skipped = codes.join(_fetched_codes(entries), "adm4", "left_semi")
-    outcomes = answers.drop("body").unionByName(
+    settled = scratch_location(lake.spark, "outcomes").uri
+    for first in range(0, max(1, pending.count()), chunk_codes):
+        chunk = pending.filter(F.col("place").between(first, first + chunk_codes - 1))
+        with scratch_scope(lake.spark):
+            waves = request_documents(chunk, transport, policy or RetryPolicy())
+            answered = []
+            for wave, (answers, successes) in enumerate(waves, 1):
+                if successes:
+                    _land(lake, answers, run_ts, landed / f"codes-{first:010d}-wave-{wave}")
+                answered.append(answers.drop("body"))
+            union_all(answered).write.parquet(settled, "append")
+    outcomes = lake.spark.read.schema(answered[0].schema).parquet(settled).unionByName(
         skipped.selectExpr("adm4", "'skipped' AS status", "0 AS attempts"), allowMissingColumns=True
     )
 
-    successes = answers.filter("status = 'success'")
-    documents = successes.select(
+    totals = outcomes.agg(F.count("*").alias("total"), *_counts("success", "failed", "skipped"))
+    counts, _ = concurrently(
+        lake.spark,
+        lambda: totals.first().asDict(),
+        lambda: write_code_list(outcomes.filter("status = 'failed'").select("adm4"), failed_codes),
+    )
+    log.info("Fetch %s: %s", stamp, counts)
+    return FetchRun(outcomes, counts, landed, failed_codes)
+
+
+def _land(lake: Lake, answers: DataFrame, run_ts: datetime, part: Location) -> None:
+    documents = answers.filter("status = 'success'").select(
         "adm4",
         F.concat("adm4", F.lit(FORECAST_SUFFIX)).alias("file_name"),
         F.lit(run_ts).alias("run_ts"),
         F.col("body").alias("content"),
+        "content_md5",
+        "attempts",
     )
-    counts, _, _ = concurrently(
-        lake.spark,
-        lambda: _count_statuses(outcomes),
-        lambda: documents.write.parquet(landed.uri),
-        lambda: write_code_list(answers.filter("status = 'failed'").select("adm4"), failed_codes),
-    )
-    registry.upsert_registry(lake, registry.as_entries(successes, registry.FETCH, "adm4"))
-    log.info("Fetch %s: %s", stamp, counts)
-    return FetchRun(outcomes, counts, landed, failed_codes)
+    part.create_table(documents, via=lake.drafts)
+    _register(lake, part)
+
+
+def _register(lake: Lake, part: Location) -> None:
+    documents = lake.spark.read.schema("adm4 string, content_md5 string").parquet(part.uri)
+    registry.upsert_registry(lake, registry.as_entries(documents, registry.FETCH, "adm4"))
+    (part / _REGISTERED).create_text("", via=lake.drafts)
+
+
+def _register_stopped_runs(lake: Lake) -> None:
+    """Catch up on runs that stopped between landing and registering. They wrote no failed codes."""
+    for stamp in sorted({*lake.landing.entry_names("*Z")} - {*lake.failed_codes.entry_names("*")}):
+        for name in (lake.landing / stamp).entry_names("codes-*"):
+            if not (lake.landing / stamp / name / _REGISTERED).exists():
+                _register(lake, lake.landing / stamp / name)
 
 
 def landed_files(lake: Lake) -> DataFrame:
@@ -161,7 +203,5 @@ def _classify(answers: DataFrame, otherwise: str) -> DataFrame:
     )
 
 
-def _count_statuses(outcomes: DataFrame) -> dict[str, int]:
-    statuses = ("success", "failed", "skipped")
-    by_status = [F.count_if(F.col("status") == status).alias(status) for status in statuses]
-    return outcomes.agg(F.count("*").alias("total"), *by_status).first().asDict()
+def _counts(*statuses: str) -> list[Column]:
+    return [F.count_if(F.col("status") == status).alias(status) for status in statuses]

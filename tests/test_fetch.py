@@ -12,7 +12,7 @@ from rainshed.errors import MissingInputError, WriteConflictError
 from rainshed.sources import transports
 from rainshed.sources.code_list import read_code_list
 from rainshed.sources.transports import LiveTransport, RecordedTransport, UrlClient
-from tests.support import rows_of, sorted_rows, table, utc
+from tests.support import Stopped, rows_of, sorted_rows, stop_before_commit, table, utc
 
 # The service's answers, including the cut one, are made up for the tests.
 ANSWERS = {
@@ -85,6 +85,26 @@ def test_a_rerun_requests_no_success_again_unless_told_to(lake, code_list, recor
     assert requested(skip_fetched=False) == set(ANSWERS)
 
 
+@pytest.mark.parametrize(
+    ("chunk_codes", "registrations", "landed"),
+    [(6, 0, {"done", "ok"}), (3, 0, {"done"}), (3, 1, {"done", "ok"})],
+)
+def test_a_stopped_fetch_keeps_what_it_landed(
+    lake, code_list, recorded, chunk_codes, registrations, landed
+):
+    def names(rows):
+        return sorted(name.split(".")[3] for (name,) in rows_of(rows, rows.columns[0]))
+
+    with stop_before_commit(lake.registry, after=registrations), pytest.raises(Stopped):
+        fetch_forecasts(lake, code_list, recorded, chunk_codes=chunk_codes)
+    assert names(landed_files(lake)) == sorted(landed)
+
+    rerun = fetch_forecasts(lake, code_list, recorded)
+    assert names(rerun.outcomes.filter("attempts = 0")) == sorted(landed)
+    assert names(landed_files(lake)) == ["done", "ok", "slow"]
+    assert registry.stored_entries(lake).count() == 3
+
+
 def test_waits_grow_and_are_longer_after_a_rate_limit(spark, recorded):
     waits = []
 
@@ -93,7 +113,8 @@ def test_waits_grow_and_are_longer_after_a_rate_limit(spark, recorded):
         return recorded(requests)
 
     codes = table(spark, "adm4 string", [("1.1.1.slow",), ("1.1.1.down",)])
-    request_documents(codes, watched, RetryPolicy(delay_seconds=1, backoff=3, rate_limit_seconds=5))
+    policy = RetryPolicy(delay_seconds=1, backoff=3, rate_limit_seconds=5)
+    assert [successes for _, successes in request_documents(codes, watched, policy)] == [0, 0, 1]
     assert [(wave["1.1.1.slow"], wave["1.1.1.down"]) for wave in waits] == [(0, 0), (7, 1), (3, 3)]
 
 
