@@ -14,6 +14,7 @@ class BronzeStream(StreamJob):
     """Ingests files as they land, in run order. The registry is its memory between batches."""
 
     name = "bronze_ingest"
+    needs_order = True
     schema = input_schema("forecast_files", "file_name", "run_ts", "content")
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rainshed.errors import MissingInputError
+from rainshed.errors import MissingInputError, RainshedError
 from rainshed.schemas import INPUT_TABLES
-from rainshed.session import using_settings
 from rainshed.storage.lake import Lake
 from rainshed.storage.location import Location
 from rainshed.storage.scratch import scratch_scope
@@ -29,14 +28,11 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     schema: ClassVar[StructType]
-    output_mode: ClassVar[str] = "append"
+    needs_order: ClassVar[bool] = False
 
     def __init__(self, lake: Lake):
         self.lake = lake
-
-    def settings(self) -> dict[str, str]:
-        """Session settings for this stream alone, which copies them when it starts."""
-        return {}
+        self.batch_number: int | None = None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, before its batches reach ``apply``."""
@@ -50,26 +46,34 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval, such as "1 minute", or without one only once."""
+    def start(
+        self, inbox: str, every: str | None = None, batch_bytes: int | None = None
+    ) -> StreamingQuery:
+        """Look for new files at an interval, such as "1 minute", or without one only once.
+
+        A backlog is one batch, or several of about ``batch_bytes``. Those follow the files' times
+        and not the rows', so a job that ``needs_order`` cannot take them.
+        """
+        if batch_bytes and self.needs_order:
+            raise RainshedError(f"{self.name} needs its rows in order and cannot split a backlog")
         spark = self.lake.spark
         if not Location(spark, str(inbox)).exists():
             raise MissingInputError(f"No inbox at {inbox}")
-        stream = spark.readStream.schema(self.schema).parquet(str(inbox))
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit)
         writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.lake.stream(self.name, "checkpoint").uri)
+            self.transform(reader.parquet(str(inbox)))
+            .writeStream.option("checkpointLocation", self.lake.stream(self.name, "checkpoint").uri)
             .foreachBatch(self._handle)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with using_settings(spark, self.settings()):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived in the inbox since the last run, then stop."""
         self.start(inbox).awaitTermination()
 
-    def _handle(self, batch: DataFrame, _batch_id: int) -> None:
+    def _handle(self, batch: DataFrame, batch_number: int) -> None:
+        self.batch_number = batch_number
         with scratch_scope(self.lake.spark):
             self.apply(batch)

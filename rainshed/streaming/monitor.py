@@ -3,86 +3,71 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.times import DAY, MICROS, micros_between, utc_date
+from rainshed.functions.times import DAY, HOUR, MICROS, micros_between, period_start, utc_date
 from rainshed.schemas import SLOT_KEY
 from rainshed.silver.cleaning import VALID_RANGES, has_key, is_impossible
 from rainshed.storage.scratch import stage
 from rainshed.streaming.job import StreamJob, input_schema
 
 _DEFECTS = ["late_rows", "keyless_rows", "impossible_rows"]
-_COUNTS = ["rows_received", "records", *_DEFECTS]
+_RECORD_SETS = ["records", *_DEFECTS]
 # Record numbers are tracked in blocks of 2**6, one bit of a bigint each.
 _BLOCK_SHIFT = 6
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A block is emitted when it changes, so a batch without data would have nothing to emit.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 
 
 class FeedMonitor(StreamJob):
     """Counts rows, repeats, late rows and bad values by hour of arrival.
 
-    Rows must arrive in the order received, give or take ``disorder``; the watermark then drops the
-    state of older hours. Distinct records are counted exactly, as bits: record numbers come in
-    runs, so a state entry per block of them is many times cheaper than ``dropDuplicates``. Blocks
-    are emitted whenever they change, so the table includes the hour that is still open.
+    Rows may come in any order and however late: the monitor has no watermark, and remembers in a
+    table that is split by day. Distinct records are counted exactly, as bits. Record numbers come
+    in runs, so a row per block of them is many times cheaper than a row per record.
     """
 
     name = "feed_monitor"
     schema = input_schema(
         "forecast_slots", *SLOT_KEY, "slot_id", "run_ts", "received_at", *VALID_RANGES
     )
-    output_mode = "update"
-    disorder = "1 hour"
-
-    def settings(self) -> dict[str, str]:
-        """State is kept off the heap, in one store per core. The first run fixes that number."""
-        cores = self.lake.spark.sparkContext.defaultParallelism
-        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         bit = F.expr(f"shiftleft(1L, int(pmod(slot_id, {2**_BLOCK_SHIFT})))")
-
-        def records(condition: Column) -> Column:
-            return F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0)))
-
-        delay = micros_between(F.col("run_ts"), F.col("received_at"))
-        block = F.shiftright("slot_id", _BLOCK_SHIFT).alias("block")
-        return (
-            stream.withWatermark("received_at", self.disorder)
-            .groupBy(F.window("received_at", "1 hour"), block)
-            .agg(
-                F.count("*").alias("rows_received"),
-                records(F.lit(True)).alias("records"),
-                records(delay > DAY * MICROS).alias("late_rows"),
-                records(~has_key()).alias("keyless_rows"),
-                records(reduce(or_, map(is_impossible, VALID_RANGES))).alias("impossible_rows"),
-            )
-            .select(F.col("window.start").alias("hour_start"), "block", *_COUNTS)
+        conditions = [
+            F.lit(True),
+            micros_between(F.col("run_ts"), F.col("received_at")) > DAY * MICROS,
+            ~has_key(),
+            reduce(or_, map(is_impossible, VALID_RANGES)),
+        ]
+        return stream.select(
+            period_start(F.col("received_at"), HOUR).alias("hour_start"),
+            F.shiftright("slot_id", _BLOCK_SHIFT).alias("block"),
+            F.lit(1).alias("rows_received"),
+            *(F.when(met, bit).otherwise(0).alias(n) for n, met in zip(_RECORD_SETS, conditions)),
         )
 
     def apply(self, batch: DataFrame) -> None:
-        """A block's counts only ever grow, so the highest seen are the current ones."""
+        """Setting a bit twice is harmless, so a repeated batch only must not count its rows."""
         day = utc_date(F.col("hour_start"))
-        highest = [F.max(name).alias(name) for name in _COUNTS]
-        blocks = self.lake.mart(f"{self.name}_blocks", day).merge_partitions(
-            stage(batch, "changed-blocks"),
-            lambda rows: rows.groupBy("hour_start", "block").agg(*highest),
+        stored, arrived = self.lake.mart(f"{self.name}_blocks", day), _blocks(batch)
+        if stored.exists() and stored.properties()["batch_number"] == self.batch_number:
+            arrived = arrived.withColumn("rows_received", F.lit(0))
+        blocks = stored.merge_partitions(
+            stage(arrived, "changed-blocks"), _blocks, batch_number=self.batch_number
         )
         hours = blocks.groupBy("hour_start").agg(
             F.sum("rows_received").alias("rows_received"),
-            F.expr("sum(rows_received - records) AS repeats"),
-            *[F.sum(name).alias(name) for name in _DEFECTS],
+            F.expr("sum(rows_received - bit_count(records)) AS repeats"),
+            *[F.sum(F.bit_count(name)).alias(name) for name in _DEFECTS],
         )
         self.lake.mart(self.name, day).replace_partitions(hours)
 
     def result(self) -> DataFrame:
         return self.lake.mart(self.name).read()
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour_start", "block").agg(
+        F.sum("rows_received").alias("rows_received"),
+        *[F.bit_or(name).alias(name) for name in _RECORD_SETS],
+    )

@@ -1,8 +1,11 @@
 """Feeding an archived table through a streaming job, to backfill its tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rainshed.functions.times import instant_at
 from rainshed.operators.sequences import time_slices
+from rainshed.storage.location import Location
 from rainshed.streaming.job import StreamJob
 
 
@@ -10,10 +13,29 @@ def replay(job: StreamJob, archive: DataFrame, time: str, batches: int = 3) -> D
     """Deliver the archive to the job's inbox in time order, and return the job's result.
 
     Rows with equal times are delivered together. The job is stopped after each delivery and resumes
-    from its checkpoint for the next.
+    from its checkpoint for the next. A delivery appears whole or not at all, and what the inbox
+    already holds is not delivered again, so a replay can be stopped, repeated or given more rows.
     """
-    inbox = job.lake.stream(job.name, "inbox").uri
-    for delivery in time_slices(archive, time, batches):
-        delivery.select(*job.schema.names).write.mode("append").parquet(inbox)
-        job.catch_up(inbox)
+    inbox = job.lake.stream(job.name, "inbox")
+    pending = archive.select(*dict.fromkeys([*job.schema.names, time]))
+    made = inbox.count_entries("delivery-*")
+    if made:
+        job.catch_up(inbox.uri)
+        pending = _undelivered(pending, inbox, time)
+        if pending.isEmpty():
+            return job.result()
+    for number, delivery in enumerate(time_slices(pending, time, max(1, batches - made)), made):
+        (inbox / f"delivery-{number:06d}").create_table(delivery, via=job.lake.drafts)
+        job.catch_up(inbox.uri)
     return job.result()
+
+
+def _undelivered(archive: DataFrame, inbox: Location, time: str) -> DataFrame:
+    delivered = inbox.spark.read.schema(archive.schema).parquet(inbox.uri, recursiveFileLookup=True)
+    count, through = delivered.agg(F.count("*"), F.unix_micros(F.max(time))).first()
+    if not count:
+        return archive
+    is_later = F.col(time) > instant_at(through)
+    later, earlier = archive.filter(is_later), archive.filter(~is_later)
+    # Rows are compared one by one only if the archive has changed in the time already delivered.
+    return later if earlier.count() == count else later.union(earlier.exceptAll(delivered))

@@ -79,6 +79,7 @@ class ThunderstormAlerts(StreamJob):
     """
 
     name = "thunderstorm_alerts"
+    needs_order = True
     schema = input_schema("forecast_slots", *SLOT_KEY, "slot_id", "received_at", "weather")
 
     def __init__(self, lake: Lake, profiles: DataFrame | None = None):

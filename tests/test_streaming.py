@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rainshed.errors import MissingInputError
+from rainshed.errors import MissingInputError, RainshedError
+from rainshed.plans import streams
 from rainshed.plans.inputs import Inputs
 from rainshed.plans.sql import statement
 from rainshed.streaming.documents import BronzeStream, SilverStream
@@ -15,7 +16,7 @@ from rainshed.streaming.replay import replay
 from rainshed.streaming.slots import CurrentSlots, RiskWindows, ThunderstormAlerts
 from tests.awkward import write_awkward_inputs
 from tests.builders import archived
-from tests.support import Stopped, assert_same_rows, rows_of, run_sql, table
+from tests.support import Stopped, assert_same_rows, rows_of, run_sql, sorted_rows, table
 
 # For each job: its statement, its input table, and which rows the first of two deliveries holds.
 # Jobs that need order get a cut through a run or through an hour; the others get no order.
@@ -71,6 +72,47 @@ def test_a_crash_after_a_batch_was_applied_changes_nothing(inputs, kind, tmp_pat
     assert_same_rows(job.result(), run_sql(inputs.data_dir, statement(name)))
 
 
+@pytest.mark.parametrize("kind", CASES)
+def test_a_stopped_or_repeated_replay_delivers_each_row_once(inputs, kind, lake, monkeypatch):
+    name, source, _ = CASES[kind]
+    inbox, spark = lake.stream(kind.name, "inbox"), inputs.spark
+
+    def run():
+        return getattr(streams, name)(spark, inputs.data_dir, lake.root.uri)
+
+    def stop_at_second_delivery(job, folder, catch_up=kind.catch_up):
+        if inbox.count_entries("*") > 1:
+            raise Stopped
+        catch_up(job, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(kind, "catch_up", stop_at_second_delivery)
+        run()
+    run()
+    assert_same_rows(run(), run_sql(inputs.data_dir, statement(name)))
+    delivered = spark.read.parquet(inbox.uri, recursiveFileLookup=True)
+    assert delivered.count() == inputs.table(source).count()
+
+
+def test_the_monitor_counts_rows_that_turn_up_days_late(spark, lake):
+    rows = [archived(1, run=0), archived(2, run=100), archived(3, run=101)]
+    replay(FeedMonitor(lake), table(spark, "forecast_slots", rows), "received_at")
+    grown = table(spark, "forecast_slots", [*rows, archived(1, run=0), archived(4, run=0)])
+    hours = replay(FeedMonitor(lake), grown, "received_at")
+    assert [row[1:3] for row in sorted_rows(hours)] == [(3, 1), (1, 0), (1, 0)]
+
+
+def test_a_backlog_is_split_by_size_unless_order_matters(spark, lake, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), CurrentSlots(lake)
+    for run in (1, 0):
+        delivery = table(spark, "forecast_slots", [archived(run, run=run)])
+        delivery.coalesce(1).write.parquet(inbox, "append")
+    job.start(inbox, batch_bytes=1).awaitTermination()
+    assert (job.batch_number, rows_of(job.result(), "slot_id")) == (1, [(1,)])
+    with pytest.raises(RainshedError, match="in order"):
+        BronzeStream(lake).start(inbox, batch_bytes=1)
+
+
 def test_the_monitor_tells_all_record_numbers_apart(spark, lake):
     numbers = [*range(-70, 70), -(2**63), 2**63 - 1, 2**32]
     archive = table(spark, "forecast_slots", [archived(n, t=99.0) for n in numbers + numbers[::2]])
