@@ -13,8 +13,6 @@ from rainshed.schemas import SLOT_KEY
 from rainshed.silver.cleaning import slot_versions
 from rainshed.storage.scratch import stage_counting
 
-_MAX_LEAD_DAYS = 10
-
 
 def correct_early_temperatures(archive: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from revised slots before a time, and estimate the final temperature of the later ones.
@@ -46,8 +44,7 @@ def correct_early_temperatures(archive: DataFrame, train_before: datetime) -> Da
 
 
 def _features() -> Column:
-    days_ahead = micros_between(F.col("first_run"), F.col("datetime")) / (DAY * MICROS)
-    lead = F.least(F.greatest(days_ahead, F.lit(0)), F.lit(_MAX_LEAD_DAYS))
+    lead = micros_between(F.col("first_run"), F.col("datetime")) / (DAY * MICROS)
     angle = F.unix_seconds("datetime") % DAY * (2 * math.pi / DAY)
     conditions = [F.sin(angle), F.cos(angle), F.col("first_t")]
     return feature_vector([lead, *conditions, *[lead * condition for condition in conditions]])
