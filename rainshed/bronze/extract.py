@@ -1,18 +1,24 @@
 """Extracting a territory's villages from a knowledge base's entity graph."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.bronze.profiles import ProfileIngest
 from rainshed.errors import EmptyInputError
-from rainshed.operators.combine import skew_join
+from rainshed.operators.combine import combinations_per_key, skew_join
 from rainshed.operators.hierarchy import depths_below
 from rainshed.operators.numbering import number_rows
 from rainshed.storage.scratch import stage, stage_counting
 
+log = logging.getLogger(__name__)
+
+ENTITY_PREFIX = "http://kb.example/entity/"
+
 # The variable under which each column of an extract is bound in a profile pull.
 _VARIABLES = {
     "item": "item",
@@ -77,36 +83,58 @@ def extract_profiles(statements: DataFrame, labels: DataFrame, territory: Territ
     parent_names = names.toDF("parent", "parent_label")
     parents = skew_join(links.toDF("item", "parent"), parent_names, ["parent"], "left")
     located = statements.filter("property = 'coordinate' AND lat IS NOT NULL AND lon IS NOT NULL")
-    return (
-        items.join(F.broadcast(type_names.toDF("type_id", "type_label")), "type_id", "left")
-        .join(names.toDF("item", "item_label"), "item", "left")
-        .join(parents, "item", "left")
-        .join(claims(statements, "population").toDF("item", "pop"), "item", "left")
-        .join(claims(statements, "area").toDF("item", "area"), "item", "left")
-        .join(located.selectExpr("entity_id AS item", "lat", "lon").distinct(), "item", "left")
-        .selectExpr(
-            "item",
-            "coalesce(item_label, item) AS item_label",
-            "type_id",
-            "coalesce(type_label, type_id) AS type_label",
-            "parent",
-            "coalesce(parent_label, parent) AS parent_label",
-            "pop",
-            "area",
-            "lat",
-            "lon",
-        )
+    named = items.join(F.broadcast(type_names.toDF("type_id", "type_label")), "type_id", "left")
+    properties = [
+        named.join(names.toDF("item", "item_label"), "item", "left"),
+        parents,
+        claims(statements, "population").toDF("item", "pop"),
+        claims(statements, "area").toDF("item", "area"),
+        located.selectExpr("entity_id AS item", "lat", "lon").distinct(),
+    ]
+    return combinations_per_key(properties, "item").selectExpr(
+        "item",
+        "coalesce(item_label, item) AS item_label",
+        "type_id",
+        "coalesce(type_label, type_id) AS type_label",
+        "parent",
+        "coalesce(parent_label, parent) AS parent_label",
+        "pop",
+        "area",
+        "lat",
+        "lon",
     )
 
 
 def as_pull(extract: DataFrame, pulled_at: datetime) -> DataFrame:
     """An extract as a pull of sparse bindings, in a repeatable order, for the profile ingest."""
-    bound = [
-        F.expr(f"if({name} IS NULL, NULL, struct(string({name}) AS value)) AS {variable}")
-        for name, variable in _VARIABLES.items()
-    ]
+
+    def term(name: str) -> Column:
+        kind, prefix = ("uri", ENTITY_PREFIX) if name in ("item", "parent") else ("literal", "")
+        value = F.concat(F.lit(prefix), F.col(name).cast("string"))
+        return F.when(F.isnotnull(name), F.struct(F.lit(kind).alias("type"), value.alias("value")))
+
+    bound = [term(name).alias(variable) for name, variable in _VARIABLES.items()]
     return number_rows(stage(extract, "extract"), extract.columns, "binding_id").select(
         "binding_id",
         F.lit(pulled_at).alias("pulled_at"),
         F.to_json(F.struct(*bound), {"ignoreNullFields": "true"}).alias("binding"),
     )
+
+
+def ingest_extract(
+    ingest: ProfileIngest,
+    statements: DataFrame,
+    labels: DataFrame,
+    territory: Territory,
+    pulled_at: datetime,
+) -> str:
+    """Extract the territory's profiles and ingest them as one pull.
+
+    Returns stored, skipped if they are unchanged, or failed, before any write, if there are none.
+    """
+    try:
+        extract = extract_profiles(statements, labels, territory)
+    except EmptyInputError as failure:
+        log.error("%s", failure)
+        return "failed"
+    return ingest.run(as_pull(extract, pulled_at)).first().status

@@ -3,19 +3,23 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.bronze import registry
 from rainshed.errors import EmptyInputError
 from rainshed.functions.jsontext import canonical_json
 from rainshed.functions.times import exact_stamp, instant_at
+from rainshed.operators.combine import skew_join
+from rainshed.operators.dedup import first_per_key
 from rainshed.operators.sequences import with_previous
+from rainshed.schemas import INPUT_TABLES
 from rainshed.storage.lake import Lake
-from rainshed.storage.scratch import stage_measuring
+from rainshed.storage.scratch import stage, stage_measuring
 
 log = logging.getLogger(__name__)
 
+_PULL_COLUMNS = ["pulled_at", "row_count", "content_md5", "status"]
 _LATEST = "latest_pull"
 _INGESTED_THROUGH = "profiles_ingested_through"
 
@@ -58,32 +62,38 @@ class ProfileIngest:
     def run(self, bindings: DataFrame) -> DataFrame:
         """Ingest pulls, oldest first, and return each one's fingerprint and ``status``.
 
-        Pulls older than the last one ingested are finished and not looked at. The registry is saved
-        last, so a run that stops early is simply repeated.
+        A pull that the log holds as finished is returned as logged and not read again. An unseen
+        pull that is older than the last one ingested is stored, but does not become the latest. The
+        registry is saved last, so a run that stops early is simply repeated.
         """
         if bindings.isEmpty():
             raise EmptyInputError("A pull without bindings cannot be stored")
         through = self.lake.registry.properties().get(_INGESTED_THROUGH)
-        if through is not None:
-            bindings = bindings.filter(F.col("pulled_at") >= instant_at(through))
-
-        stored = F.col("status") == "stored"
-        pulls, newest = stage_measuring(
-            self.classify(bindings),
-            "pulls",
-            F.unix_micros(F.max("pulled_at")).alias("micros"),
-            exact_stamp(F.max(F.when(stored, F.col("pulled_at")))).alias("stored_stamp"),
-        )
-        if newest["stored_stamp"]:
-            changed = bindings.join(pulls.filter(stored), "pulled_at", "left_semi")
-            note = {_LATEST: newest["stored_stamp"]}
-            self.lake.profile_snapshots.replace_partitions(
-                changed.select(*bindings.columns), **note
-            )
-        log.info("Profile ingest: the latest snapshot is %s", newest["stored_stamp"] or "unchanged")
-        if newest["stored_stamp"] or newest["micros"] not in (None, through):
-            self._record(pulls, newest["micros"])
-        return pulls
+        if through is None:
+            return self._store(bindings, self.classify(bindings), F.lit(True))
+
+        is_current = F.col("pulled_at") >= instant_at(through)
+        finished = self.logged().filter(F.col("pulled_at") <= instant_at(through))
+        if self._fingerprint_on_hand() is None:
+            finished = finished.filter(~is_current)
+        finished = stage(finished.select(_PULL_COLUMNS), "finished-pulls")
+        unfinished = bindings.join(finished, "pulled_at", "left_anti").select(bindings.columns)
+        late = fingerprint_pulls(unfinished.filter(~is_current))
+        late = late.withColumn("status", F.lit("stored"))
+        pulls = self.classify(unfinished.filter(is_current)).unionByName(late)
+        repeated = finished.join(bindings.select("pulled_at").distinct(), "pulled_at", "left_semi")
+        return self._store(unfinished, pulls, is_current).unionByName(repeated)
+
+    def logged(self) -> DataFrame:
+        """What the ingest last did with each pull, with its fingerprint and lineage."""
+        entries = self.lake.pull_log.read()
+        return first_per_key(entries, ["pulled_at"], F.desc("ingestion_timestamp"))
+
+    def stored_bindings(self) -> DataFrame:
+        """All bindings in Bronze, each with its pull's ``row_count`` and ``content_md5``."""
+        bindings = self.lake.profile_snapshots.read_or_empty(INPUT_TABLES["profile_bindings"])
+        pulls = self.logged() if self.lake.pull_log.exists() else fingerprint_pulls(bindings)
+        return skew_join(bindings, pulls.select(_PULL_COLUMNS).drop("status"), ["pulled_at"])
 
     def classify(self, bindings: DataFrame) -> DataFrame:
         """Each pull's fingerprint and whether it would be stored or skipped. Nothing is written."""
@@ -102,15 +112,36 @@ class ProfileIngest:
         entry = entries.filter(F.col("entry_key") == registry.PROFILES).first()
         return entry.content_md5 if entry else None
 
-    def _record(self, pulls: DataFrame, newest_micros: int) -> None:
-        lineage = {
+    def _store(self, bindings: DataFrame, pulls: DataFrame, is_current: Column) -> DataFrame:
+        """Write the snapshots, the log and the registry. Only a current pull can be the latest."""
+        stored, current_at = F.col("status") == "stored", F.when(is_current, F.col("pulled_at"))
+        pulls, seen = stage_measuring(
+            pulls,
+            "pulls",
+            F.count("*").alias("pulls"),
+            F.count_if(stored).alias("stored"),
+            F.count_if(~is_current).alias("late"),
+            F.unix_micros(F.max(current_at)).alias("newest"),
+            exact_stamp(F.max(F.when(stored, current_at))).alias("latest_stored"),
+        )
+        log.log(logging.WARNING if seen["late"] else logging.INFO, "Profile ingest: %s", seen)
+        if seen["stored"]:
+            changed = bindings.join(pulls.filter(stored), "pulled_at", "left_semi")
+            note = {_LATEST: seen["latest_stored"]} if seen["latest_stored"] else {}
+            self.lake.profile_snapshots.replace_partitions(changed.select(bindings.columns), **note)
+        if seen["pulls"]:
+            self.lake.pull_log.append(pulls.withColumns(self._lineage()))
+        if seen["newest"] is not None:
+            last = pulls.filter(F.col("pulled_at") == instant_at(seen["newest"]))
+            keyed = last.withColumn("dataset", F.lit(registry.PROFILES))
+            entry = registry.as_entries(keyed, registry.PROFILES, "dataset")
+            registry.upsert_registry(self.lake, entry, **{_INGESTED_THROUGH: seen["newest"]})
+        return pulls
+
+    def _lineage(self) -> dict[str, Column]:
+        return {
             "ingestion_timestamp": F.current_timestamp(),
             "source_api_version": F.lit(self.source_api_version),
             "operator_id": F.lit(self.operator_id),
             "source_endpoint": F.lit(self.source_endpoint),
         }
-        self.lake.pull_log.append(pulls.withColumns(lineage))
-        last = pulls.filter(F.col("pulled_at") == instant_at(newest_micros))
-        keyed = last.withColumn("dataset", F.lit(registry.PROFILES))
-        entry = registry.as_entries(keyed, registry.PROFILES, "dataset")
-        registry.upsert_registry(self.lake, entry, **{_INGESTED_THROUGH: newest_micros})

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.operators.combine import skew_join
-from rainshed.operators.dedup import first_per_key
 from rainshed.storage.lake import Lake
+from rainshed.storage.scratch import stage_measuring
 from rainshed.storage.versioned import Version
 
 SNAPSHOT_COLUMNS = ["object_path", "snapshot_key", "run_stamp", "run_ts", "body"]
@@ -59,9 +59,42 @@ def classify_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each key's snapshot with the highest stamp. Of two with one stamp, the later upload."""
-    return first_per_key(snapshots, ["snapshot_key"], F.desc("run_stamp"), F.desc("run_ts"))
+def latest_snapshots(snapshots: DataFrame, newer_than: DataFrame | None = None) -> DataFrame:
+    """Each key's snapshot with the highest stamp. Of two with one stamp, the later upload.
+
+    The winners are chosen from keys and stamps alone, and no body is ever sorted. Given a table
+    with one snapshot per key, only winners that are ``newer_than`` their key's are returned.
+    """
+    winners = _winners(snapshots)
+    if newer_than is not None:
+        held = newer_than.select(F.col("snapshot_key").alias("held_key"), _age().alias("held_age"))
+        outdated = F.expr("winner_key = held_key AND winner_age <= held_age")
+        winners = winners.join(held, outdated, "left_anti")
+    return _only(snapshots, winners)
+
+
+def latest_stored_snapshots(lake: Lake) -> DataFrame:
+    """Each key's latest snapshot in Bronze. Bodies are read only from run days that hold one."""
+    table = lake.forecast_snapshots
+    version = table.version().number
+    days = F.concat_ws(" ", F.collect_set(run_day("winner_age.run_stamp"))).alias("days")
+    winners, found = stage_measuring(_winners(table.read(version)), "latest-stamps", days)
+    return _only(table.read(version, partitions=found["days"].split()), winners)
+
+
+def _age() -> Column:
+    return F.struct("run_stamp", "run_ts")
+
+
+def _winners(snapshots: DataFrame) -> DataFrame:
+    by_key = snapshots.groupBy(F.col("snapshot_key").alias("winner_key"))
+    return by_key.agg(F.max(_age()).alias("winner_age"))
+
+
+def _only(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
+    """A hash join on key and stamp, which also spreads a key that has very many snapshots."""
+    has_won = (F.col("snapshot_key") == F.col("winner_key")) & (_age() == F.col("winner_age"))
+    return snapshots.join(winners.hint("shuffle_hash"), has_won, "left_semi")
 
 
 def append_snapshots(lake: Lake, snapshots: DataFrame) -> Version:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from rainshed.analytics import dashboard, exposure, reports
 from rainshed.analytics.filters import FactFilter
-from rainshed.bronze.extract import Territory, as_pull, extract_profiles
+from rainshed.bronze.extract import Territory, ingest_extract
 from rainshed.bronze.fetch import RetryPolicy, fetch_forecasts, landed_files
 from rainshed.bronze.ingest import ForecastIngest
 from rainshed.bronze.profiles import ProfileIngest
@@ -40,11 +40,15 @@ log = logging.getLogger(__name__)
 REPORTS = {
     "risky-temperatures": reports.risky_temperatures,
     "affected-districts": reports.affected_districts,
+    "affected-districts-top50": lambda star: reports.affected_districts(star).limit(50),
     "condition-shares": reports.condition_shares,
     "populated-condition-shares": partial(reports.condition_shares, populated_only=True),
     "hottest": reports.hottest,
     "risk-exposure": reports.risk_exposure,
     "risk-ranking": reports.risk_ranking,
+    "risk-ranking-by-name": partial(
+        reports.risk_ranking, names=["kabupaten", "kecamatan", "nama_desa"]
+    ),
     "population-exposure": reports.population_exposure,
     "daily-population-exposure": exposure.daily_population_exposure,
     "density-priorities": exposure.density_priorities,
@@ -106,13 +110,13 @@ def _compact(options: argparse.Namespace) -> None:
     compact_objects(lake, scan_objects(lake.spark, options.store, SNAPSHOT_PREFIX), options.day)
 
 
-def _extract(options: argparse.Namespace) -> None:
+def _extract(options: argparse.Namespace) -> bool:
     """extract village profiles from an entity graph and store them in Bronze as a pull"""
     lake, territory = _lake(options), Territory(options.root, options.types, options.languages)
     inputs = Inputs(lake.spark, options.inputs)
     graph = inputs.table("entity_statements"), inputs.table("entity_labels")
-    pull = as_pull(extract_profiles(*graph, territory), datetime.now(UTC))
-    ProfileIngest(lake, source_endpoint=options.inputs, operator_id=options.operator).run(pull)
+    ingest = ProfileIngest(lake, source_endpoint=options.inputs, operator_id=options.operator)
+    return ingest_extract(ingest, *graph, territory, datetime.now(UTC)) == "failed"
 
 
 def _refresh(options: argparse.Namespace) -> bool:
@@ -157,7 +161,8 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """run a streaming job on an inbox of Parquet files"""
-    STREAMS[options.name](_lake(options)).start(options.inbox, options.every).awaitTermination()
+    job = STREAMS[options.name](_lake(options))
+    job.start(options.inbox, options.every, options.batch_bytes).awaitTermination()
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -269,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=STREAMS)
     option("inbox")
     option("--every", help='keep running and look for files this often, like "1 minute"')
+    option("--batch-bytes", type=int, help="work through a backlog in batches of about this size")
 
     option = command(_job, with_result)
     option("job", type=_plan, help="module and function, like reports.hottest_villages")

@@ -1,6 +1,6 @@
 """The fact table: one row per village and slot, referring to the three dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.times import whole_seconds
@@ -50,16 +50,24 @@ def fact_table(
     dim_time: DataFrame,
 ) -> DataFrame:
     """The forecasts for which all three lookups succeed, with whichever measures they carry."""
+    found = look_up_ids(forecasts, dim_location, dim_weather, dim_time).filter(has_all_ids())
+    return gold_columns(found.withColumns(fact_measures(forecasts)), "fact_forecast")
+
+
+def has_all_ids() -> Column:
+    """Whether all three lookups have succeeded. Never null."""
+    return F.expr("wilayah_id IS NOT NULL AND cuaca_id IS NOT NULL AND waktu_id IS NOT NULL")
+
+
+def fact_measures(forecasts: DataFrame) -> dict[str, Column]:
+    """A fact's measures by name, from whichever of Silver's the forecasts carry."""
     present = forecasts.columns
     measures = {
         new: F.col(old).cast("double") for old, new in MEASURE_NAMES.items() if old in present
     }
     if "wd" in present:
         measures["arah_angin"] = F.coalesce("wd", F.lit(""))
-    found = look_up_ids(forecasts, dim_location, dim_weather, dim_time).filter(
-        "wilayah_id IS NOT NULL AND cuaca_id IS NOT NULL AND waktu_id IS NOT NULL"
-    )
-    return gold_columns(found.withColumns(measures), "fact_forecast")
+    return measures
 
 
 def rejected_forecasts(forecasts: DataFrame) -> DataFrame:

@@ -68,13 +68,20 @@ class Star:
         """
         spark = forecasts.sparkSession
         weather = dimensions.weather_dimension(spark)
-        villages = dimensions.villages(forecasts, profiles).withColumn("wilayah_id", F.col("adm4"))
-        calendar = dimensions.local_times(forecasts).withColumn("waktu_id", F.col("datetime"))
         locations, times = concurrently(
-            spark, lambda: stage(villages, "villages"), lambda: stage(calendar, "times")
+            spark,
+            lambda: stage(_by_code(dimensions.villages(forecasts, profiles)), "villages"),
+            lambda: stage(_calendar(forecasts), "times"),
         )
         return cls(locations, weather, times, fact_table(forecasts, None, weather, times))
 
+    @classmethod
+    def planned(cls, forecasts: DataFrame, villages: DataFrame) -> Star:
+        """Like ``natural``, but no table is computed until, and unless, a query reads it."""
+        weather = dimensions.weather_dimension(forecasts.sparkSession)
+        locations, times = _by_code(villages), _calendar(forecasts)
+        return cls(locations, weather, times, fact_table(forecasts, None, weather, times))
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name, dimensions first."""
         return {name: getattr(self, name) for name in GOLD_TABLES}
@@ -95,3 +102,11 @@ class Star:
     def facts_with(self, *columns: str) -> DataFrame:
         """The facts with these columns of their dimensions."""
         return self.describe(self.fact_forecast, *columns)
+
+
+def _by_code(villages: DataFrame) -> DataFrame:
+    return villages.withColumn("wilayah_id", F.col("adm4"))
+
+
+def _calendar(forecasts: DataFrame) -> DataFrame:
+    return dimensions.local_times(forecasts).withColumn("waktu_id", F.col("datetime"))

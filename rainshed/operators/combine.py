@@ -2,10 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.storage.scratch import stage
+
+COMBINATIONS_PER_CELL = 50_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
@@ -25,3 +30,37 @@ def skew_join(
         raise TypeError(f"The keys {on} must have the same types on both sides to hash alike")
     left, right = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, other))
     return left.join(right, ["_hash", *on], how).drop("_hash")
+
+
+def combinations_per_key(
+    tables: Sequence[DataFrame], key: str, per_cell: int = COMBINATIONS_PER_CELL
+) -> DataFrame:
+    """The first table left-joined to all others, when one key's rows may multiply into very many.
+
+    Such a key's combinations are cut into a grid of cells, with an axis for each table. A row goes
+    to the cells of its own strip along its table's axis, and the cells are joined in many tasks.
+    """
+    axes = range(len(tables))
+    mentions = union_all(rows.select(key, F.lit(n).alias("axis")) for n, rows in enumerate(tables))
+    counts = [F.greatest(F.count_if(F.col("axis") == n), F.lit(1)).cast("double") for n in axes]
+    multiplying = F.greatest(sum((count > 1).cast("int") for count in counts), F.lit(1))
+    strips = F.array(*(F.ceil(count / F.pow(F.lit(per_cell), 1 / multiplying)) for count in counts))
+    grids = mentions.groupBy(key).agg(F.when(prod(counts) > per_cell, strips).alias("_grid"))
+    grids = stage(grids.dropna(), "grids")
+
+    def in_cells(axis: int) -> DataFrame:
+        rows, sizes = tables[axis], [F.coalesce(F.col("_grid")[n], F.lit(1)) for n in axes]
+        stride = prod(sizes[:axis], start=F.lit(1))
+        own = F.pmod(F.xxhash64(*rows.columns), sizes[axis])
+        cells = F.transform(
+            F.sequence(F.lit(0), prod(sizes[axis + 1 :], start=stride) - 1),
+            lambda n: (n - n % stride) * sizes[axis] + own * stride + n % stride,
+        )
+        return rows.join(grids, key, "left").withColumn("_cell", F.explode(cells)).drop("_grid")
+
+    # With a stated number of tasks, Spark does not merge them for the smallness of their input.
+    tasks = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = in_cells(0).repartition(tasks, key, "_cell")
+    for axis in axes[1:]:
+        joined = joined.join(in_cells(axis), [key, "_cell"], "left")
+    return joined.drop("_cell")

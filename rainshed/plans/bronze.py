@@ -3,10 +3,14 @@
 Jobs that write take the ``root`` of a lake. Without one they write to a temporary lake.
 """
 
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.bronze import audits, registry, snapshots
-from rainshed.bronze.extract import Territory, extract_profiles
+from rainshed.bronze.census import schema_census
+from rainshed.bronze.extract import Territory, extract_profiles, ingest_extract
 from rainshed.bronze.ingest import (
     LINEAGE_FIELDS,
     ForecastIngest,
@@ -16,10 +20,15 @@ from rainshed.bronze.ingest import (
     with_lineage,
 )
 from rainshed.bronze.profiles import ProfileIngest
+from rainshed.bronze.retention import expirable
 from rainshed.plans.inputs import Inputs
+from rainshed.silver.profiles import flatten_bindings
 from rainshed.sources.code_list import listed_codes
 from rainshed.storage.lake import Lake
 
+EXTRACT_TIMES = (datetime(2026, 1, 23, 2, tzinfo=UTC), datetime(2026, 1, 30, 2, tzinfo=UTC))
+RETENTION_CHECKED_AT = datetime(2026, 1, 22, tzinfo=UTC)
+
 
 def bronze_forecast_ingest(
     spark: SparkSession, data_dir: str, root: str | None = None
@@ -32,7 +41,7 @@ def bronze_forecast_ingest(
 def change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingest: what it would do with each landed file. Nothing is written."""
     inputs = Inputs(spark, data_dir)
-    files = coded_files(inputs.texts("forecast_files"))
+    files = coded_files(inputs.table("forecast_files"))
     return classify_files(files, inputs.table("checksum_registry")).drop("error")
 
 
@@ -49,7 +58,7 @@ def registry_upsert(spark: SparkSession, data_dir: str, root: str | None = None)
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake(root)
     before = registry.stored_entries(lake)
-    classified = classify_files(coded_files(inputs.texts("forecast_files")), before)
+    classified = classify_files(coded_files(inputs.table("forecast_files")), before)
     registry.upsert_registry(lake, last_uploads(classified))
     return registry.merge_checksums(before, registry.stored_entries(lake))
 
@@ -57,7 +66,7 @@ def registry_upsert(spark: SparkSession, data_dir: str, root: str | None = None)
 def bronze_profile_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each profile pull that differs from the one before, and return every pull's status."""
     inputs = Inputs(spark, data_dir)
-    return ProfileIngest(inputs.lake(root)).run(inputs.texts("profile_bindings"))
+    return ProfileIngest(inputs.lake(root)).run(inputs.table("profile_bindings"))
 
 
 def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +76,40 @@ def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_profiles(statements, labels, Territory())
 
 
+def profile_extract_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    pull_times: Sequence[datetime] = EXTRACT_TIMES,
+) -> DataFrame:
+    """At each time, store the graph's extract as a pull unless unchanged; return what is stored."""
+    inputs = Inputs(spark, data_dir)
+    graph = inputs.table("entity_statements"), inputs.table("entity_labels")
+    ingest = ProfileIngest(inputs.lake(root), source_endpoint=data_dir)
+    for pulled_at in pull_times:
+        ingest_extract(ingest, *graph, Territory(), pulled_at)
+    return flatten_bindings(ingest.stored_bindings()).select(
+        *("pulled_at", "entity_id", "nama_wilayah", "tipe", "parent_id", "kecamatan", "populasi"),
+        *("area_km2", "lat", "lon", "row_count", "content_md5"),
+    )
+
+
+def bronze_retention(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = RETENTION_CHECKED_AT,
+    retention: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """The snapshots and table versions that are old enough to expire. Nothing is deleted."""
+    inputs = Inputs(spark, data_dir)
+    return expirable(inputs.snapshots(), inputs.table("table_versions"), now, retention)
+
+
+def bronze_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type in the stored documents, also those that Silver ignores."""
+    return schema_census(Inputs(spark, data_dir).snapshots())
+
+
 def bronze_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Repack the raw store's small objects into one table by run day, and report its volume."""
     lake = Lake.at(spark, root)
@@ -81,13 +124,13 @@ def snapshot_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored snapshot's lineage: when, by whom and from which file it was ingested."""
-    stored = snapshots.snapshots_among(Inputs(spark, data_dir).texts("bronze_objects"))
+    stored = snapshots.snapshots_among(Inputs(spark, data_dir).table("bronze_objects"))
     return with_lineage(stored).select("object_path", *LINEAGE_FIELDS)
 
 
 def checksum_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's layout-blind checksum, and whether it changed or was reformatted."""
-    return audits.document_changes(Inputs(spark, data_dir).texts("forecast_files"))
+    return audits.document_changes(Inputs(spark, data_dir).table("forecast_files"))
 
 
 def bronze_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +147,5 @@ def village_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(inputs: Inputs, root: str | None) -> Lake:
     lake = inputs.lake(root)
-    ForecastIngest(lake).run(inputs.texts("forecast_files"))
+    ForecastIngest(lake).run(inputs.table("forecast_files"))
     return lake

@@ -100,9 +100,9 @@ def risk_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices for the regency, condition and date filters."""
-    return dashboard.filter_choices(Inputs(spark, data_dir).star(["kotkab"]))
+    return dashboard.filter_choices(Inputs(spark, data_dir).unbuilt_star())
 
 
 def measure_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest and highest temperature among the facts, for the range control."""
-    return dashboard.temperature_bounds(Inputs(spark, data_dir).star(["t"]))
+    return dashboard.temperature_bounds(Inputs(spark, data_dir).unbuilt_star())

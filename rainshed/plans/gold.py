@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rainshed.gold import dimensions, publish, slowly_changing
 from rainshed.gold.facts import FACT_SOURCE_COLUMNS, number_forecasts, rejected_forecasts
+from rainshed.gold.merge import StableStar
 from rainshed.gold.star import Star
 from rainshed.gold.statements import run_statement_file
 from rainshed.plans.inputs import ALL_STAR_COLUMNS, Inputs
@@ -101,6 +102,20 @@ def dim_location_upsert(
     return slowly_changing.upsert_villages(lake, archive.filter(is_late))
 
 
+def fact_forecast_merge(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    second_load_from: datetime = SECOND_LOAD_FROM,
+) -> DataFrame:
+    """Store the star of the slots received before a time, then merge in the rest, keeping ids."""
+    star = StableStar(Lake.at(spark, root))
+    archive = Inputs(spark, data_dir).table("forecast_slots")
+    is_late = F.col("received_at") >= second_load_from
+    star.merge(archive.filter(~is_late))
+    return star.merge(archive.filter(is_late)).facts
+
+
 def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each village's names or coordinates changed, as validity intervals."""
     return slowly_changing.village_history(Inputs(spark, data_dir).table("forecast_slots"))

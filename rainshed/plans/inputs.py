@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rainshed.bronze.profiles import latest_pull
 from rainshed.bronze.registry import seed_registry
 from rainshed.bronze.snapshots import snapshots_among
+from rainshed.gold.dimensions import villages
 from rainshed.gold.facts import number_forecasts
 from rainshed.gold.star import Star
 from rainshed.schemas import PLACE_FIELDS, SLOT_KEY
 from rainshed.session import concurrently
-from rainshed.silver.cleaning import clean_archive
+from rainshed.silver.cleaning import clean_archive, earliest_slots
 from rainshed.silver.matching import link_profiles, village_master
 from rainshed.silver.profiles import merge_profiles
-from rainshed.sources.tables import read_for_parsing, read_table, table_location
+from rainshed.sources.tables import read_table, table_location
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage
 
@@ -36,10 +37,6 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def texts(self, name: str) -> DataFrame:
-        """A table whose JSON column is about to be parsed."""
-        return read_for_parsing(self.spark, self.data_dir, name)
-
     def lake(self, root: str | None) -> Lake:
         """The lake at the root, or a temporary one. A new registry starts from the input's."""
         lake = Lake.at(self.spark, root)
@@ -56,7 +53,7 @@ class Inputs:
 
     def pull(self) -> DataFrame:
         """The bindings of the latest profile pull."""
-        return latest_pull(self.texts("profile_bindings"))
+        return latest_pull(self.table("profile_bindings"))
 
     def profiles(self) -> DataFrame:
         """One profile per entity of the latest pull."""
@@ -91,6 +88,12 @@ class Inputs:
         )
         return Star.numbered(*silver) if dimension_ids else Star.natural(*silver)
 
+    def unbuilt_star(self, with_profiles: bool = False) -> Star:
+        """A star of mere plans, for a job that reads each table once or not at all."""
+        earliest = earliest_slots(self.table("forecast_slots"))
+        profiles = self.linked_profiles() if with_profiles else None
+        return Star.planned(self.forecasts(), villages(earliest, profiles))
+
     def complete_star(self) -> Star:
         """The star with all its columns and ids, as it is published."""
         return self.star(ALL_STAR_COLUMNS, with_profiles=True, dimension_ids=True, fact_ids=True)

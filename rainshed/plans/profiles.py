@@ -29,7 +29,7 @@ def format_sizes(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def bindings_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bindings of every pull as nine typed columns."""
-    return flatten_bindings(Inputs(spark, data_dir).texts("profile_bindings"))
+    return flatten_bindings(Inputs(spark, data_dir).table("profile_bindings"))
 
 
 def profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities added, removed or edited from each pull to the next."""
-    return pull_differences(Inputs(spark, data_dir).texts("profile_bindings"))
+    return pull_differences(Inputs(spark, data_dir).table("profile_bindings"))
 
 
 def location_master(spark: SparkSession, data_dir: str) -> DataFrame:

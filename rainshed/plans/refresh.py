@@ -13,7 +13,7 @@ from rainshed.analytics.reports import regency_overview
 from rainshed.bronze.ingest import ForecastIngest
 from rainshed.bronze.profiles import ProfileIngest, latest_stored_pull
 from rainshed.bronze.registry import seed_registry
-from rainshed.bronze.snapshots import compact_objects
+from rainshed.bronze.snapshots import compact_objects, latest_stored_snapshots
 from rainshed.gold import dimensions, publish
 from rainshed.gold.facts import FACT_SOURCE_COLUMNS, fact_table, number_forecasts
 from rainshed.gold.star import Star
@@ -21,7 +21,7 @@ from rainshed.plans.inputs import Inputs
 from rainshed.session import concurrently
 from rainshed.silver.matching import link_profiles, village_master
 from rainshed.silver.profiles import merge_profiles
-from rainshed.silver.publish import publish_forecasts, publish_profiles
+from rainshed.silver.publish import publish_latest, publish_profiles
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import scratch_scope
 from rainshed.storage.versioned import VersionedTable
@@ -64,8 +64,7 @@ class Refresh:
         """The published star or, while publishing is blocked, that of the withheld rows."""
         if not self.is_blocked():
             return Star.published(self.lake)
-        master = village_master(self.lake.forecast_snapshots.read())
-        profiles = link_profiles(merge_profiles(latest_stored_pull(self.lake)), master)
+        profiles = link_profiles(merge_profiles(latest_stored_pull(self.lake)), self._master())
         return Star.natural(self.lake.withheld_forecast.read(), profiles)
 
     def _takeover(self) -> None:
@@ -80,22 +79,22 @@ class Refresh:
 
     def _bronze_forecast(self) -> None:
         if self._inputs:
-            ForecastIngest(self.lake).run(self._inputs.texts("forecast_files"))
+            ForecastIngest(self.lake).run(self._inputs.table("forecast_files"))
 
     def _bronze_profile(self) -> None:
         if self._inputs:
-            ProfileIngest(self.lake).run(self._inputs.texts("profile_bindings"))
+            ProfileIngest(self.lake).run(self._inputs.table("profile_bindings"))
 
     def _silver_forecast(self) -> None:
         lake = self.lake
         if note := self._due(lake.silver_forecast, lake.forecast_snapshots):
-            publish_forecasts(lake, lake.forecast_snapshots.read(), **note)
+            build = publish_latest(lake, latest_stored_snapshots(lake), **note)
+            lake.village_master.overwrite(build.master, **note)
 
     def _silver_profile(self) -> None:
         lake = self.lake
         if note := self._due(lake.silver_profile, lake.profile_snapshots, lake.forecast_snapshots):
-            master = village_master(lake.forecast_snapshots.read())
-            publish_profiles(lake, latest_stored_pull(lake), master, **note)
+            publish_profiles(lake, latest_stored_pull(lake), self._master(), **note)
 
     def _dim_weather(self) -> None:
         lake = self.lake
@@ -124,6 +123,13 @@ class Refresh:
             facts = fact_table(forecasts, *[table.read() for table in lookups])
             publish.publish_facts(lake, facts, forecasts, **note)
 
+    def _master(self) -> DataFrame:
+        """The master that came with the Silver forecasts, unless their stage has yet to finish."""
+        stored, snapshots = self.lake.village_master, self.lake.forecast_snapshots
+        if self._is_current(stored, snapshots):
+            return stored.read()
+        return village_master(snapshots.read())
+
     def _has_input(self, name: str) -> bool:
         return self._inputs is not None and self._inputs.has(name)
 

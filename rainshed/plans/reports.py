@@ -73,8 +73,7 @@ def population_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each regency's villages have a population: how far exposure undercounts."""
-    star = Inputs(spark, data_dir).star(["kotkab", "lat", "lon"], with_profiles=True)
-    return exposure.village_coverage(star)
+    return exposure.village_coverage(Inputs(spark, data_dir).unbuilt_star(with_profiles=True))
 
 
 def density_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,5 +29,5 @@ FROM (
             END
             FOR x IN texts
         ] AS numbers
-    FROM profile_bindings
+    FROM all_bindings
 )

@@ -4,11 +4,6 @@ SELECT
     count(*) FILTER (NOT readable) AS unreadable,
     coalesce(sum(slots), 0)::BIGINT AS slot_rows,
     unreadable = 0 AND slot_rows > 0 AS publish
-FROM (
-    SELECT run_day, arg_max(object_path, run_stamp) AS object_path
-    FROM (SELECT DISTINCT left(run_stamp, 8) AS run_day FROM stored_snapshots)
-    JOIN stored_snapshots ON left(run_stamp, 8) <= run_day
-    GROUP BY run_day, snapshot_key
-)
+FROM latest_by_day
 JOIN snapshot_validation USING (object_path)
 GROUP BY run_day

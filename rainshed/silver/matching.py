@@ -29,7 +29,11 @@ def village_master(snapshots: DataFrame) -> DataFrame:
 
     A snapshot without a usable location gives no row, and no older one stands in for it.
     """
-    places = open_documents(latest_snapshots(snapshots)).select("snapshot_key", "place.*")
+    return master_of(open_documents(latest_snapshots(snapshots)).select("snapshot_key", "place.*"))
+
+
+def master_of(places: DataFrame) -> DataFrame:
+    """The village master from each key's location fields, where those are already parsed."""
     return places.filter(has_village()).select(
         "snapshot_key",
         "adm4",

@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.bronze.snapshots import latest_snapshots
-from rainshed.session import concurrently
-from rainshed.silver.cleaning import clean_flattened
+from rainshed.silver.cleaning import clean_flattened, has_village
 from rainshed.silver.documents import flatten_documents, type_documents
 from rainshed.storage.lake import Lake
-from rainshed.storage.scratch import stage_measuring
+from rainshed.storage.layered import LayeredTable
+from rainshed.storage.scratch import stage, stage_counting, stage_measuring
 
 log = logging.getLogger(__name__)
 
@@ -20,16 +20,12 @@ class IncrementalForecasts:
 
     Beside the forecasts it keeps each key's latest document in typed form. When two keys hold the
     same village and one drops a slot, the other's slot resurfaces from there, so no unchanged
-    document is ever parsed again. Both tables are split into buckets by village, and a merge
-    rewrites only the buckets that it touches. ``buckets`` is fixed by the first merge.
+    document is ever parsed again. A merge recomputes and writes only the villages that it affects.
     """
 
-    def __init__(self, lake: Lake, buckets: int | None = None):
-        self._spark = lake.spark
-        fixed = lake.incremental("forecast").properties().get("buckets")
-        self._buckets = fixed or buckets or lake.spark.sparkContext.defaultParallelism
-        self.forecasts = lake.incremental("forecast", self._bucket("adm4"))
-        self.documents = lake.incremental("documents", self._bucket("place.adm4"))
+    def __init__(self, lake: Lake):
+        self.forecasts = LayeredTable(lake.incremental("forecast").location, "adm4")
+        self.documents = LayeredTable(lake.incremental("documents").location, "snapshot_key")
 
     def merge(self, snapshots: DataFrame) -> int:
         """Apply snapshots in any order, and return how many replaced their key's document.
@@ -37,45 +33,39 @@ class IncrementalForecasts:
         The documents are committed last. After a stop, merge the same snapshots again.
         """
         arrived, counts = stage_measuring(
-            type_documents(self._newer(latest_snapshots(snapshots))),
+            type_documents(latest_snapshots(snapshots, newer_than=self._held())),
             "documents",
             F.count("*").alias("documents"),
             F.count("reason").alias("unreadable"),
         )
-        if not counts["documents"] and self.documents.exists():
-            return 0
         if counts["unreadable"]:
             log.warning("%d unreadable snapshots leave their keys empty", counts["unreadable"])
-
-        documents, buckets = arrived, None
-        if self.documents.exists():
-            keys = arrived.select("snapshot_key")
-            replaced = self.documents.read().join(keys, "snapshot_key", "left_semi")
-            buckets = self.documents.partitions_of(arrived.unionByName(replaced))
-            kept = self.documents.read(partitions=buckets).join(keys, "snapshot_key", "left_anti")
-            documents = arrived.unionByName(kept)
-
-        forecasts = clean_flattened(flatten_documents(documents))
-        forecasts_draft, documents_draft = concurrently(
-            self._spark,
-            lambda: self.forecasts.draft(forecasts, buckets=self._buckets),
-            lambda: self.documents.draft(documents),
-        )
-        self.forecasts.commit_partitions(forecasts_draft, buckets)
-        self.documents.commit_partitions(documents_draft, buckets)
+        if not self.documents.exists():
+            self.forecasts.overwrite(clean_flattened(flatten_documents(arrived)))
+            self.documents.overwrite(arrived)
+        elif counts["documents"]:
+            self._replace_villages(arrived)
+            self.documents.replace(arrived.select("snapshot_key").distinct(), arrived)
         return counts["documents"]
 
     def unreadable(self) -> DataFrame:
         """The latest snapshots that could not be read, each with the reason."""
-        return self.documents.read().filter("reason IS NOT NULL").select("object_path", "reason")
+        defective = self.documents.read().filter("reason IS NOT NULL")
+        return defective.select("object_path", "reason").distinct()
 
-    def _bucket(self, village: str) -> Column:
-        return F.pmod(F.xxhash64(village), F.lit(self._buckets))
+    def _held(self) -> DataFrame | None:
+        return self.documents.read() if self.documents.exists() else None
 
-    def _newer(self, snapshots: DataFrame) -> DataFrame:
-        if not self.documents.exists():
-            return snapshots
-        age = F.struct("run_stamp", "run_ts")
-        held = self.documents.read().select("snapshot_key", age).toDF("held_key", "held")
-        outdated = (F.col("snapshot_key") == F.col("held_key")) & (age <= F.col("held"))
-        return snapshots.join(held, outdated, "left_anti")
+    def _replace_villages(self, arrived: DataFrame) -> None:
+        """Rebuild the villages that the arrived documents hold, or that their keys held before."""
+        held, keys = self.documents.read(), arrived.select("snapshot_key")
+        homes = held.select("snapshot_key", "place.adm4")
+        left = homes.join(keys, "snapshot_key", "left_semi").select("adm4")
+        affected = left.union(arrived.select("place.adm4")).filter(has_village()).distinct()
+        affected = stage(affected, "affected-villages")
+
+        sharing = homes.join(affected, "adm4", "left_semi").join(keys, "snapshot_key", "left_anti")
+        sharing, any_shared = stage_counting(sharing.drop("adm4"), "sharing-keys")
+        if any_shared:
+            arrived = arrived.unionByName(held.join(sharing, "snapshot_key", "left_semi"))
+        self.forecasts.replace(affected, clean_flattened(flatten_documents(arrived)))

@@ -7,9 +7,6 @@ from rainshed.schemas import INPUT_TABLES
 from rainshed.session import configure
 from rainshed.storage.location import Location
 
-# Spark's default for the least amount of a file that is worth a task of its own.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Where an input table lies, whether or not it exists."""
@@ -22,14 +19,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not location.exists():
         raise MissingInputError(f"No input table at {location.uri}")
     return spark.read.schema(INPUT_TABLES[name]).parquet(location.uri)
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON texts, shared out among the cores if its scan would leave most of them idle.
-
-    Such text compresses so well that a single small file holds seconds of parsing. A table large
-    enough to split by itself is not shuffled.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    splits = table_location(spark, data_dir, name).size_bytes() / _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, rows.columns[0]) if splits < cores / 2 else rows

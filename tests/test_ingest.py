@@ -12,11 +12,20 @@ from rainshed.bronze.audits import document_changes
 from rainshed.bronze.extract import Territory, as_pull, extract_profiles
 from rainshed.bronze.ingest import ForecastIngest, with_lineage
 from rainshed.bronze.profiles import ProfileIngest, latest_stored_pull
-from rainshed.bronze.snapshots import compact_objects
+from rainshed.bronze.snapshots import compact_objects, latest_stored_snapshots
 from rainshed.errors import EmptyInputError
+from rainshed.plans import bronze
 from rainshed.silver.profiles import merge_profiles
 from tests.builders import landed, pull, stored
-from tests.support import Stopped, rows_of, sorted_rows, stop_before_commit, table, utc
+from tests.support import (
+    Stopped,
+    rows_of,
+    sorted_rows,
+    stop_before_commit,
+    table,
+    utc,
+    write_inputs,
+)
 
 # The cut and empty files are made up for the tests.
 FILES = [
@@ -156,3 +165,42 @@ def test_an_extract_follows_its_parameters_and_reads_back_as_profiles(spark):
     assert rows_of(profiles) == [("v", "Heuvel", "hamlet", "d", "d", 9, None, 1e-7, 60.5)]
     with pytest.raises(EmptyInputError):
         extract_profiles(statements, labels, Territory("elsewhere", ["hamlet"]))
+
+
+def test_a_late_pull_is_stored_and_reported_without_becoming_the_latest(spark, lake, tmp_path):
+    def ingest(*days):
+        rows = [row for day in days for row in pull(day, str(min(day, 9)))]
+        inputs = write_inputs(tmp_path / str(len(days)), profile_bindings=rows)
+        pulls = bronze.bronze_profile_ingest(spark, inputs, lake.root.uri)
+        return [(at.day, status) for at, status in sorted_rows(pulls, "pulled_at", "status")]
+
+    on_time = [(2, "stored"), (9, "stored"), (16, "skipped")]
+    assert ingest(2, 9, 16) == on_time
+    assert ingest(2, 5, 9, 16) == ingest(2, 5, 9, 16) == sorted([*on_time, (5, "stored")])
+    assert rows_of(latest_stored_pull(lake)) == pull(9, "9")
+    assert (lake.profile_snapshots.read().count(), lake.pull_log.read().count()) == (3, 4)
+
+
+def test_an_empty_extract_stores_nothing(spark, lake, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs")
+    assert bronze.profile_extract_ingest(spark, inputs, lake.root.uri).isEmpty()
+    assert not lake.pull_log.exists()
+
+
+def test_the_checksum_job_tells_changes_from_reformatting(spark, tmp_path):
+    texts = ['{"a": 1, "b": 2}', '{"b":2,"a":1}', '{"b":2,"a":1}', "", '{"a": 2}']
+    files = [landed("a", day, text) for day, text in enumerate(texts, 1)]
+    inputs = write_inputs(tmp_path, forecast_files=files)
+    found = sorted_rows(bronze.checksum_document(spark, inputs))
+    *_, checksums, changes = zip(*found)
+    assert changes == ("first", "layout", "identical", "invalid", "changed")
+    assert [checksums.index(checksum) for checksum in checksums] == [0, 0, 0, 3, 4]
+
+
+def test_run_days_without_a_latest_snapshot_are_not_read(spark, lake):
+    objects = [stored(key, 10 + n, str(n)) for n, key in enumerate("abaa", 1)]
+    compact_objects(lake, table(spark, "bronze_objects", objects))
+    latest = latest_stored_snapshots(lake)
+    assert sorted_rows(latest, "body") == [("2",), ("4",)]
+    days = {Path(file).parent.name for file in latest.inputFiles() if "part=" in file}
+    assert days == {"part=20260112", "part=20260114"}

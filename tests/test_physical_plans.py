@@ -1,14 +1,15 @@
 """Properties of the physical plans that keep the jobs fast on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from rainshed.analytics import reports
 from rainshed.analytics.filters import FactFilter
-from rainshed.operators.combine import skew_join
-from rainshed.plans import outlooks
+from rainshed.operators.combine import combinations_per_key, skew_join
+from rainshed.plans import outlooks, profiles
 from rainshed.plans.inputs import ALL_STAR_COLUMNS, Inputs
 from tests.support import plan_of, sample_dir
 
@@ -57,3 +58,21 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, settings):
     assert not is_split(rows.join(newest, "key"))
     with pytest.raises(TypeError):
         skew_join(rows, newest.selectExpr("int(key) AS key"), ["key"])
+
+
+def test_the_latest_snapshots_are_chosen_without_sorting_bodies(spark):
+    plan = plan_of(profiles.location_master(spark, sample_dir("sf0.001")))
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+    assert sorted(columns_read(plan), key=len) == [{"object_path"}, {"object_path", "body"}]
+
+
+def test_a_hot_keys_combinations_are_made_in_many_tasks(spark):
+    def values(name, count):
+        return spark.range(count + 1).selectExpr(f"if(id < {count}, 0, id) AS key", f"id AS {name}")
+
+    tables = [values("a", 2), values("b", 40), values("c", 50), values("d", 0).limit(0)]
+    combined = combinations_per_key(tables, "key", per_cell=100)
+    rows = combined.withColumn("task", F.spark_partition_id()).collect()
+    wanted = [(0, a, b, c, None) for a in range(2) for b in range(40) for c in range(50)]
+    assert sorted(row[:5] for row in rows) == [*wanted, (2, 2, None, None, None)]
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4

@@ -1,6 +1,7 @@
 """The whole pipeline: stopping, resuming, repeating and blocking it, and its command line."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -8,6 +9,7 @@ from rainshed.analytics.reports import regency_overview
 from rainshed.cli import main
 from rainshed.gold.star import Star
 from rainshed.plans.refresh import Refresh, full_refresh
+from rainshed.silver import documents
 from tests.builders import archived, binding, document, landed, pull, slot_json, stored
 from tests.support import Stopped, rows_of, stop_before_commit, write_inputs
 
@@ -44,6 +46,12 @@ def test_a_refresh_resumes_repeats_nothing_and_survives_a_blocked_run(spark, lak
     assert rows_of(regency_overview(Star.published(lake))) == OVERVIEW
 
 
+def test_a_refresh_parses_the_latest_documents_once(lake, tmp_path):
+    with patch.object(documents, "with_parsed", wraps=documents.with_parsed) as parse:
+        Refresh(lake, write_inputs(tmp_path / "inputs", **TABLES)).run()
+    assert parse.call_count == 1
+
+
 def test_one_stage_runs_alone(lake):
     Refresh(lake).run("dim_weather")
     assert [path.parts[-3] for path in committed(lake)] == ["dim_weather"]
@@ -72,8 +80,11 @@ def test_the_commands_lead_from_a_code_list_to_a_report(spark, lake, tmp_path, c
     ):
         assert main(command) == 0
 
-    assert main(["report", root, "hottest"]) == 0
-    assert "Sari" in capsys.readouterr().out
+    for report in ("hottest", "risk-ranking-by-name"):
+        assert main(["report", root, report]) == 0
+        assert "Sari" in capsys.readouterr().out
+    assert main(["report", root, "affected-districts-top50"]) == 0
+    assert "Hulu" in capsys.readouterr().out
     assert main(["explore", root, "map", "--risk", "Tinggi", "--min-t", "0"]) == 0
     assert "Sari" in capsys.readouterr().out
     answer = str(tmp_path / "answer")

@@ -1,15 +1,26 @@
 """Publishing, merging and linking the Silver tables."""
 
+import json
+
 import pytest
 
 from rainshed.bronze.snapshots import latest_snapshots, snapshots_among
+from rainshed.plans.forecasts import silver_backfill, silver_forecast_merge
 from rainshed.silver.cleaning import clean_flattened
 from rainshed.silver.documents import flatten_snapshots
 from rainshed.silver.matching import link_profiles
 from rainshed.silver.merge import IncrementalForecasts
 from rainshed.silver.publish import compare_formats, publish_forecasts, publish_profiles
-from tests.builders import binding, document, pull, slot_json, stored
-from tests.support import Stopped, assert_same_rows, rows_of, sorted_rows, stop_before_commit, table
+from tests.builders import binding, document, landed, pull, slot_json, stored
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    rows_of,
+    sorted_rows,
+    stop_before_commit,
+    table,
+    write_inputs,
+)
 
 PROFILES = "entity_id string, nama_wilayah string, kecamatan string, lat double, lon double"
 MASTER = "adm4 string, village string, district string, lat double, lon double"
@@ -53,7 +64,7 @@ def test_merging_in_any_order_equals_a_full_build(spark, lake):
         [forecast("a", 13, "a", 0, 3), stored("b", 14, CUT), forecast("c", 12, "c", 0)],
         [forecast("b", 13, "b", 5), forecast("c", 15, "moved", 0)],
     ]
-    silver = IncrementalForecasts(lake, buckets=16)
+    silver = IncrementalForecasts(lake)
     assert [silver.merge(snapshots(spark, *batch)) for batch in batches] == [3, 3, 1]
 
     everything = snapshots(spark, *[row for batch in batches for row in batch])
@@ -62,16 +73,16 @@ def test_merging_in_any_order_equals_a_full_build(spark, lake):
     assert sorted_rows(rebuilt, "adm4", "t") == [*[("a", 11)] * 2, *[("a", 13)] * 2, ("moved", 15)]
     assert rows_of(silver.unreadable(), "object_path") == [(batches[1][1][0],)]
     assert silver.merge(everything) == 0
-    assert silver.forecasts.versions() == range(3)
+    assert silver.forecasts.stored.versions() == range(3)
 
 
 @pytest.mark.parametrize("unsaved", ["forecasts", "documents"])
-def test_a_stopped_merge_is_repeated_and_spares_other_buckets(spark, lake, unsaved):
-    silver = IncrementalForecasts(lake, buckets=16)
+def test_a_stopped_merge_is_repeated_and_spares_other_villages(spark, lake, unsaved):
+    silver = IncrementalForecasts(lake)
     silver.merge(snapshots(spark, stored("a", 12, document("a")), stored("b", 12, document("b"))))
     before = silver.forecasts.read()
     update = snapshots(spark, stored("a", 13, document("a", slot_json(t=30))))
-    with stop_before_commit(getattr(silver, unsaved)), pytest.raises(Stopped):
+    with stop_before_commit(getattr(silver, unsaved).stored), pytest.raises(Stopped):
         silver.merge(update)
     assert sorted_rows(before, "adm4", "t") == [("a", 25), ("b", 25)]
 
@@ -80,6 +91,42 @@ def test_a_stopped_merge_is_repeated_and_spares_other_buckets(spark, lake, unsav
     assert set(before.inputFiles()) & set(silver.forecasts.read().inputFiles())
 
 
+def test_a_refused_build_stores_every_unreadable_snapshot(spark, lake):
+    objects = [stored(str(key), 12, CUT) for key in range(25)]
+    publish_forecasts(lake, snapshots(spark, *objects))
+    kept = lake.unreadable_snapshots.read().filter("reason <> ''")
+    assert sorted_rows(kept, "object_path") == sorted((path,) for path, *_ in objects)
+
+
+def test_each_run_is_one_merge_that_writes_only_its_villages(spark, lake, tmp_path, caplog):
+    contents = [document("0", slot_json(t=day)) for day in range(7)]
+    contents[2] = json.dumps("no forecast")
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        bronze_objects=[stored(str(key), 12, document(str(key))) for key in range(100)],
+        forecast_files=[landed("0", 13 + run, text) for run, text in enumerate(contents)],
+    )
+    merged = silver_forecast_merge(spark, inputs, lake.root.uri)
+
+    assert sorted_rows(merged, "t") == [(6,), *[(25,)] * 99]
+    versions = IncrementalForecasts(lake).forecasts.stored
+    assert [versions.version(n).rows for n in versions.versions()] == [100, 2, 2, 1, 2, 2, 2, 2]
+    assert "1 unreadable" in caplog.text
+
+
+def test_a_stopped_backfill_resumes_and_a_refused_day_keeps_the_last_version(spark, lake, tmp_path):
+    objects = [stored("a", 11, CUT), stored("a", 12, document("a")), stored("b", 13, CUT)]
+    inputs = write_inputs(tmp_path / "inputs", bronze_objects=objects)
+    with stop_before_commit(lake.quarantine, after=1), pytest.raises(Stopped):
+        silver_backfill(spark, inputs, lake.root.uri)
+    for _ in range(2):
+        assert sorted_rows(silver_backfill(spark, inputs, lake.root.uri).drop("reason")) == [
+            ("20260111", objects[0][0], False, None, None, None),
+            ("20260112", None, True, 0, 1, 1),
+            ("20260113", objects[2][0], False, 0, 1, 1),
+        ]
+
+
 def test_names_come_before_distance_when_linking(spark):
     master = [
         ("1", "sari", "hulu", 10.0, 10.0),
