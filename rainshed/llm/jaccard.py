@@ -1,12 +1,12 @@
-"""An exact Jaccard self-join on word shingles that returns groups instead of pairs.
+"""An exact Jaccard self-join on word shingles.
 
 1. Documents with identical shingle sets become one node.
 2. A node whose whole prefix is shingles that nobody else has can match nothing. For most nodes a
    third of the hash range is enough to prove that, so only those shingles are counted at first.
 3. The other nodes' shingles are counted in full, put in order of frequency and signed: rare ones
    singly, frequent ones in combinations of two or three from an extended prefix.
-4. Nodes that share a signature are verified on their sets. Nodes that are already connected are
-   not compared, so a large group of near copies costs about one comparison per member.
+4. Nodes that share a signature are verified on their sets. To find groups, nodes that are already
+   connected need not be compared, so a large group costs about one comparison per member.
 """
 
 from collections.abc import Iterator
@@ -65,6 +65,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance | None = None) -> D
 
     A component is all rows reachable by links, and its id the smallest of their ids. Exactly one
     row with that id is kept, even where rows are repeated; a null id counts as the largest.
+    ``set_id`` is the smallest id among the rows that have just the same shingles.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text shorter than
     a shingle is one shingle. Null and blank texts have none and link with nothing, not even each
@@ -78,25 +79,52 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance | None = None) -> Da
     return keep_documents(docs, _groups(docs, rule or Resemblance()))
 
 
+def similar_pairs(docs: DataFrame, rule: Resemblance | None = None) -> DataFrame:
+    """Every link between different sets: ``doc_id``, ``other_id`` and their ``jaccard``.
+
+    A set is represented by the smallest id among its rows, which ``near_duplicate_groups`` gives
+    each of them as ``set_id``. Prefer the groups where they suffice: the pairs among many near
+    copies are as many as the square of their number.
+    """
+    rule = rule or Resemblance()
+
+    def compute() -> DataFrame:
+        _, nodes, sets = _linkable_sets(docs, rule)
+        members = _bucket_members(sets, rule)
+        ids = nodes.select("node", "first.id")
+        links = _verified_links(members, members, sets, rule)
+        named = links.join(ids.toDF("a", "doc_id"), "a").join(ids.toDF("b", "other_id"), "b")
+        return named.select("doc_id", "other_id", "jaccard")
+
+    return stage_result(docs.sparkSession, "similar-pairs", compute)
+
+
 def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
     def compute() -> DataFrame:
-        profiles = stage(_profiles(docs, rule), "profiles")
-        rows = profiles.drop("screened")
-        nodes = stage(distinct_nodes(rows), "nodes")
-        sets = stage(_shingle_sets(docs, _suspects(profiles, nodes, rule), rule), "sets")
-        components = _link(stage(_shared_tokens(sets, rule), "shared"), rule)
-        return with_components(rows, nodes, components).select(
+        rows, nodes, sets = _linkable_sets(docs, rule)
+        nodes = nodes.withColumn("set_id", F.col("first.id"))
+        return with_components(rows, nodes, _link(sets, rule)).select(
             F.col("id").alias("doc_id"),
             F.col("size").alias("n_shingles"),
             "component_id",
             "component_size",
             F.col("leads").alias("kept"),
+            "set_id",
             "key",
         )
 
     return stage_result(docs.sparkSession, "near-duplicates", compute)
 
 
+def _linkable_sets(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows, their nodes, and the sets of those nodes that may link with another."""
+    profiles = stage(_profiles(docs, rule), "profiles")
+    rows = profiles.drop("screened")
+    nodes = stage(distinct_nodes(rows), "nodes")
+    sets = stage(_shingle_sets(docs, _suspects(profiles, nodes, rule), rule), "sets")
+    return rows, nodes, stage(_shared_tokens(sets, rule), "shared")
+
+
 def _profiles(docs: DataFrame, rule: Resemblance) -> DataFrame:
     """Each row's set by its ``size``, its ``digest`` and the tokens in the ``screened`` range."""
     highest = min(2**64 - 1, int(2**64 * (1 - rule.ratio) * _SCREEN_MARGIN))
@@ -176,6 +204,13 @@ def _sign(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa
         )
 
 
+def _bucket_members(sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """One row for each ``signature`` of each ``node``, which is as yet its own ``component``."""
+    shape = "node bigint, size bigint, signature bigint, reach bigint"
+    signed = stage(sets.mapInArrow(partial(_sign, threshold=rule.ratio), shape), "signatures")
+    return signed.withColumn("component", F.col("node"))
+
+
 def _link(sets: DataFrame, rule: Resemblance) -> DataFrame:
     """Each ``node`` with its ``component``.
 
@@ -184,9 +219,7 @@ def _link(sets: DataFrame, rule: Resemblance) -> DataFrame:
     probe is the most central member; after that, ever more of those outside the bucket's largest
     component. When none is left outside, every pair is either connected or known not to link.
     """
-    shape = "node bigint, size bigint, signature bigint, reach bigint"
-    signed = stage(sets.mapInArrow(partial(_sign, threshold=rule.ratio), shape), "signatures")
-    members = signed.withColumn("component", F.col("node"))
+    members = _bucket_members(sets, rule)
     components, probes = sets.selectExpr("node", "node AS component"), 1
     while True:
         members, counts = stage_measuring(
@@ -196,11 +229,12 @@ def _link(sets: DataFrame, rule: Resemblance) -> DataFrame:
             F.count_if(F.col("outside") & ~F.col("probes")).alias("waiting"),
         )
         if counts["probing"]:
-            merges = connected_components(_verified_links(members, sets, rule))
-            components = stage(_merged(components, merges), "components")
+            links = _verified_links(members.filter("probes"), members, sets, rule)
+            components = stage(_merged(components, connected_components(links)), "components")
         if not counts["waiting"]:
             return components
-        members = members.filter("NOT probes").select(signed.columns).join(components, "node")
+        members = members.filter("NOT probes").drop("component", "outside", "probes")
+        members = members.join(components, "node")
         probes *= _PROBE_GROWTH
 
 
@@ -224,10 +258,12 @@ def _open_buckets(members: DataFrame, probes: int, rule: Resemblance) -> DataFra
     return hopeful.select(*members.columns, outside.alias("outside"), drawn.alias("probes"))
 
 
-def _verified_links(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+def _verified_links(
+    probing: DataFrame, members: DataFrame, sets: DataFrame, rule: Resemblance
+) -> DataFrame:
     """The components ``a`` and ``b`` of every probing member and each member that it links with."""
     columns = ["node", "component", "size", "reach"]
-    probing = members.filter("probes").select("signature", F.struct(columns).alias("one"))
+    probing = probing.select("signature", F.struct(columns).alias("one"))
     others = members.select("signature", F.struct(columns).alias("other"))
     one, other = F.col("one"), F.col("other")
 
@@ -249,7 +285,11 @@ def _verified_links(members: DataFrame, sets: DataFrame, rule: Resemblance) -> D
         tokens.toDF("one_node", "one_tokens"), one["node"] == F.col("one_node")
     ).join(tokens.toDF("other_node", "other_tokens"), other["node"] == F.col("other_node"))
     overlap = F.size(F.array_intersect("one_tokens", "other_tokens")).cast("bigint")
-    return paired.filter(suffices(overlap)).selectExpr("one.component AS a", "other.component AS b")
+    return paired.filter(suffices(overlap)).select(
+        one["component"].alias("a"),
+        other["component"].alias("b"),
+        (overlap / (one["size"] + other["size"] - overlap)).alias("jaccard"),
+    )
 
 
 def _merged(components: DataFrame, merges: DataFrame) -> DataFrame:

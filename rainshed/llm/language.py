@@ -20,7 +20,7 @@ from rainshed.functions.literals import constant
 from rainshed.llm.calibration import sigmoid
 from rainshed.llm.rows import sampling_rate, staging, uniform
 from rainshed.llm.svm import fit_svm
-from rainshed.llm.text import word_count, word_range
+from rainshed.llm.text import or_empty, word_count, word_range
 from rainshed.llm.words import list_array, list_parts, per_worker, text_udf
 
 UNDETERMINED = "und"
@@ -118,7 +118,7 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: Column |
     identify = text_udf(
         lambda texts: shared().identify(texts), "lang string, family string, score double"
     )
-    return identify(F.when(_has_letter(text), F.coalesce(text)))
+    return identify(F.when(_has_letter(text), or_empty(text)))
 
 
 def fit_language_model(

@@ -69,7 +69,8 @@ def personal_data_report(docs: DataFrame, annotated: DataFrame) -> DataFrame:
 
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.8 between 5-word shingles."""
-    return near_duplicate_groups(read_corpus(spark, data_dir))
+    groups = near_duplicate_groups(read_corpus(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

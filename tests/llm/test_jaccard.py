@@ -7,12 +7,17 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from rainshed.llm.jaccard import Resemblance, drop_near_duplicates, near_duplicate_groups
+from rainshed.llm.jaccard import (
+    Resemblance,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from rainshed.llm.queries import shingle_groups
 from rainshed.llm.shingles import prefix_signatures
 from rainshed.llm.words import Words
 from tests.llm.support import documents, lowest_reachable, prose, run_statement
-from tests.support import assert_same_rows, sample_dir, sorted_rows
+from tests.support import assert_same_rows, rows_of, sample_dir, sorted_rows
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -40,7 +45,7 @@ def varied_texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize("rule", [Resemblance(), Resemblance(0.6, 3, class_limits=(2, 20))])
-def test_groups_equal_those_of_comparing_all_pairs(spark, rule):
+def test_groups_and_pairs_equal_those_of_comparing_all_pairs(spark, rule):
     texts = varied_texts()
     sets = [shingles(text, rule.width) for text in texts]
 
@@ -50,8 +55,16 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rule):
 
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if link(sets[a], sets[b])]
     lowest = lowest_reachable(len(sets), links)
-    assert sorted_rows(near_duplicate_groups(documents(spark, enumerate(texts)), rule)) == [
-        (n, len(sets[n]), group, lowest.count(group), n == group) for n, group in enumerate(lowest)
+    docs = documents(spark, enumerate(texts))
+    set_ids = [sets.index(own) if own else None for own in sets]
+    assert sorted_rows(near_duplicate_groups(docs, rule)) == [
+        (n, len(sets[n]), group, lowest.count(group), n == group, set_ids[n])
+        for n, group in enumerate(lowest)
+    ]
+    assert sorted((*sorted(ids), share) for *ids, share in rows_of(similar_pairs(docs, rule))) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if (set_ids[a], set_ids[b]) == (a, b)
     ]
 
 
