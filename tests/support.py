@@ -71,8 +71,8 @@ def sorted_rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(text).to_arrow_table()
 
 
