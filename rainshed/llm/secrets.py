@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.llm.rows import bounded_sample
-from rainshed.llm.spans import count_of, find_matches, mask_spans, mentions, outermost_first
+from rainshed.llm.spans import count_of, find_matches, let, mask_spans, mentions, outermost_first
 from rainshed.llm.text import or_empty
 from rainshed.llm.trees import TreeEnsemble, feature_array, fit_forest
 from rainshed.storage.scratch import scratch_scope, stage
@@ -23,6 +23,7 @@ _ISSUER_PREFIXES = (
     r"A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|hf_|SG\.|eyJ"
 )
 _TOKEN = "[A-Za-z0-9+/_-]"
+_URL_USER = r"://[^\s:/@]{0,64}:"
 
 # For each kind of candidate: what a text must contain to be searched for it, and its pattern.
 _GENERATORS = {
@@ -31,8 +32,11 @@ _GENERATORS = {
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=:,\s\\]|-(?!----))*+"
         r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
-    "url_password": (["://"], r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]{3,256}+(?=@)"),
-    "assigned_value": (["=", ":"], r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[^\s"'`,;()]{6,}+"""),
+    "url_password": (["://"], rf"(?<=:)(?<={_URL_USER})[^\s/@]{{3,}}+(?=@)"),
+    "assigned_value": (
+        ["=", ":"],
+        rf"""(?<=[=:][ \t]{{0,2}}["']?)(?<!{_URL_USER})(?!\w*+:?//)[^\s"'`,;()]{{6,}}+""",
+    ),
     "token": (
         [""],
         rf"(?<!{_TOKEN})(?![A-Za-z][a-z]*+(?!{_TOKEN})){_TOKEN}{{16,}}+(?:\.{_TOKEN}{{6,}}+)*+=*+",
@@ -104,8 +108,9 @@ def fit_secret_model(
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "path") -> DataFrame:
     """For every row: ``doc_id``, its scored ``candidates``, the ``secrets`` and ``redacted`` text.
 
-    Each row is scanned whole and by itself, so null ids and repeated rows pass through. A null text
-    has no candidates and stays null, a null path says nothing, and an empty table gives no rows.
+    A secret that lies within another is left out. Each row is scanned whole and by itself, so null
+    ids and repeated rows pass through. A null text has no candidates and stays null, a null path
+    says nothing, and an empty table gives no rows.
     """
 
     def scored(found: Column) -> Column:
@@ -117,13 +122,23 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "path") -> Dat
         )
 
     candidates = F.transform(_candidates(or_empty("text")), scored).alias("candidates")
-    secrets = F.filter("candidates", lambda found: found["score"] >= model.threshold)
+    convicted = F.filter("candidates", lambda found: found["score"] >= model.threshold)
+    outermost = F.filter(outermost_first(convicted), lambda found: found["end"] > found["reached"])
+    secrets = F.transform(outermost, lambda found: found.dropFields("reached"))
     judged = docs.select("doc_id", "text", candidates).withColumn("secrets", secrets)
     return judged.withColumn("redacted", mask_spans(F.col("text"), F.col("secrets"))).drop("text")
 
 
 def _candidates(text: Column) -> Column:
-    """All generators' matches in order, without those that lie within another."""
+    """All generators' matches in order. They may overlap, but of equal spans the first stays."""
+
+    def without_repeats(spans: Column) -> Column:
+        def is_new(span: Column, place: Column) -> Column:
+            last = F.get(spans, place - 1)
+            return last.isNull() | (span["start"] != last["start"]) | (span["end"] != last["end"])
+
+        return F.filter(spans, is_new)
+
     matches = [
         F.when(
             F.exists(F.lit(clues), lambda clue: text.contains(clue)),
@@ -131,7 +146,7 @@ def _candidates(text: Column) -> Column:
         ).otherwise(F.array())
         for kind, (clues, pattern) in _GENERATORS.items()
     ]
-    return F.filter(outermost_first(F.concat(*matches)), lambda it: it["end"] > it["reached"])
+    return let(outermost_first(F.concat(*matches)), without_repeats)
 
 
 def _features(
