@@ -93,7 +93,8 @@ class ProfileIngest:
         """All bindings in Bronze, each with its pull's ``row_count`` and ``content_md5``."""
         bindings = self.lake.profile_snapshots.read_or_empty(INPUT_TABLES["profile_bindings"])
         pulls = self.logged() if self.lake.pull_log.exists() else fingerprint_pulls(bindings)
-        return skew_join(bindings, pulls.select(_PULL_COLUMNS).drop("status"), ["pulled_at"])
+        described = pulls.select("pulled_at", "row_count", "content_md5")
+        return skew_join(bindings, described, ["pulled_at"])
 
     def classify(self, bindings: DataFrame) -> DataFrame:
         """Each pull's fingerprint and whether it would be stored or skipped. Nothing is written."""
