@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from rainshed.llm.corpus import CORPUS_TABLES
 from tests.llm.support import documents, prose
@@ -14,6 +16,14 @@ def write_tables(spark, folder, rows, labels) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    """Take the joins that a corpus gets once its lists of documents are too long to broadcast."""
+    monkeypatch.setattr("rainshed.llm.rows.BROADCAST_ROWS", 0)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.mark.usefixtures("as_if_large")
 def test_each_stages_decisions_take_effect_and_finished_stages_are_not_repeated(spark, tmp_path):
     clean = [(n, prose(n, 100 + n), "en", ["a", "b", None][n % 3]) for n in range(30)]
     clean += [(None, prose("no id", 100)), (30, prose("long", 20_000), None, "b")]
