@@ -76,11 +76,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_corpus(spark, sf_dir)
     for name, apply in STAGES:
         written = folder / name
-        if not (written / "_SUCCESS").exists():
+        if not written.exists():
             with staging(spark), scratch_scope(spark):
-                # A stopped write leaves its folder behind, but no rows in it.
-                mode = "error" if written.count_entries("*.parquet") else "append"
-                apply(spark, docs, sf_dir).write.parquet(written.uri, mode)
+                written.create_table(apply(spark, docs, sf_dir), via=folder / "drafts")
         docs = spark.read.parquet(written.uri)
     return docs
 
