@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.bronze import registry
-from rainshed.bronze.snapshots import append_snapshots, snapshot_path
+from rainshed.bronze.snapshots import snapshot_path, unstored
 from rainshed.errors import EmptyInputError
 from rainshed.functions.jsontext import is_json, parse_object, string_at
 from rainshed.functions.times import instant_at, parse_instant, run_stamp
@@ -133,7 +133,11 @@ class ForecastIngest:
         classified = classify_files(self._unfinished(files), registry.stored_entries(self.lake))
         classified, counts = stage_measuring(classified, "classified-files", *status_counts())
         if counts["uploaded"]:
-            append_snapshots(self.lake, self.as_snapshots(files, classified))
+            # Deciding from the names what a stopped ingest has stored spares the contents a join.
+            stamp = run_stamp(F.col("run_ts"))
+            names = {"run_stamp": stamp, "object_path": snapshot_path(F.col("adm4_code"), stamp)}
+            missing = unstored(self.lake, classified.withColumns(names))
+            self.lake.forecast_snapshots.append(self.as_snapshots(files, missing))
         return classified, counts
 
     def as_snapshots(self, files: DataFrame, classified: DataFrame) -> DataFrame:

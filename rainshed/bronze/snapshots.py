@@ -14,7 +14,6 @@ from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage_measuring
 from rainshed.storage.versioned import Version
 
-SNAPSHOT_COLUMNS = ["object_path", "snapshot_key", "run_stamp", "run_ts", "body"]
 SNAPSHOT_PREFIX = "forecast/"
 
 _SNAPSHOT_PATH = rf"\A{SNAPSHOT_PREFIX}" + r"([^/]+)/raw_(\d{8}T\d{6}Z)\.json\z"
@@ -97,12 +96,12 @@ def _only(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
     return snapshots.join(winners.hint("shuffle_hash"), has_won, "left_semi")
 
 
-def append_snapshots(lake: Lake, snapshots: DataFrame) -> Version:
-    """Add to Bronze those snapshots that it lacks, so that a restarted ingest doubles nothing."""
+def unstored(lake: Lake, named: DataFrame) -> DataFrame:
+    """The rows whose ``object_path``, ``run_stamp`` and ``run_ts`` name no snapshot in Bronze."""
     table = lake.forecast_snapshots
-    if table.exists():
-        snapshots = _without(snapshots, table.read(partitions=table.partitions_of(snapshots)))
-    return table.append(snapshots.select(*SNAPSHOT_COLUMNS))
+    if not table.exists():
+        return named
+    return _without(named, table.read(partitions=table.partitions_of(named)))
 
 
 def compact_objects(
