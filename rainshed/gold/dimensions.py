@@ -70,6 +70,16 @@ def location_dimension(forecasts: DataFrame, profiles: DataFrame | None = None)
     return _with_id(villages(forecasts, profiles), "adm4", "dim_location")
 
 
+def natural_times(forecasts: DataFrame) -> DataFrame:
+    """The local times, each of which serves as its own id."""
+    return local_times(forecasts).withColumn("waktu_id", F.col("datetime"))
+
+
+def natural_locations(forecasts: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """The villages, whose codes serve as their ids."""
+    return villages(forecasts, profiles).withColumn("wilayah_id", F.col("adm4"))
+
+
 def _with_id(rows: DataFrame, natural_key: str, table: str) -> DataFrame:
     key = GOLD_TABLES[table][0]
     numbered = number_rows(rows, [natural_key], key.name)

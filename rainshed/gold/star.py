@@ -50,14 +50,12 @@ class Star:
         The forecasts are read three times, so they should be stored or staged. The tables have the
         columns that the forecasts supply, ``fact_id`` included.
         """
-        spark = forecasts.sparkSession
-        weather = dimensions.weather_dimension(spark)
         locations, times = concurrently(
-            spark,
+            forecasts.sparkSession,
             lambda: dimensions.location_dimension(forecasts, profiles),
             lambda: dimensions.time_dimension(forecasts),
         )
-        return cls(locations, weather, times, fact_table(forecasts, locations, weather, times))
+        return cls.around(forecasts, locations, times)
 
     @classmethod
     def natural(cls, forecasts: DataFrame, profiles: DataFrame | None = None) -> Star:
@@ -66,21 +64,21 @@ class Star:
         That saves two sorts and a join of the facts, and gives the same answer to any query that
         shows no id.
         """
-        spark = forecasts.sparkSession
-        weather = dimensions.weather_dimension(spark)
         locations, times = concurrently(
-            spark,
-            lambda: stage(_by_code(dimensions.villages(forecasts, profiles)), "villages"),
-            lambda: stage(_calendar(forecasts), "times"),
+            forecasts.sparkSession,
+            lambda: stage(dimensions.natural_locations(forecasts, profiles), "villages"),
+            lambda: stage(dimensions.natural_times(forecasts), "times"),
         )
-        return cls(locations, weather, times, fact_table(forecasts, None, weather, times))
+        return cls.around(forecasts, locations, times, natural_ids=True)
 
     @classmethod
-    def planned(cls, forecasts: DataFrame, villages: DataFrame) -> Star:
-        """Like ``natural``, but no table is computed until, and unless, a query reads it."""
+    def around(
+        cls, forecasts: DataFrame, locations: DataFrame, times: DataFrame, natural_ids: bool = False
+    ) -> Star:
+        """The star of the forecasts and two given dimensions. Nothing is computed yet."""
         weather = dimensions.weather_dimension(forecasts.sparkSession)
-        locations, times = _by_code(villages), _calendar(forecasts)
-        return cls(locations, weather, times, fact_table(forecasts, None, weather, times))
+        facts = fact_table(forecasts, None if natural_ids else locations, weather, times)
+        return cls(locations, weather, times, facts)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name, dimensions first."""
@@ -102,11 +100,3 @@ class Star:
     def facts_with(self, *columns: str) -> DataFrame:
         """The facts with these columns of their dimensions."""
         return self.describe(self.fact_forecast, *columns)
-
-
-def _by_code(villages: DataFrame) -> DataFrame:
-    return villages.withColumn("wilayah_id", F.col("adm4"))
-
-
-def _calendar(forecasts: DataFrame) -> DataFrame:
-    return dimensions.local_times(forecasts).withColumn("waktu_id", F.col("datetime"))

@@ -17,7 +17,6 @@ from rainshed.gold.statements import run_statement_file
 from rainshed.plans.inputs import ALL_STAR_COLUMNS, Inputs
 from rainshed.schemas import PLACE_FIELDS
 from rainshed.session import concurrently
-from rainshed.silver.cleaning import earliest_slots
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage
 
@@ -48,7 +47,7 @@ def dim_time_build(spark: SparkSession, data_dir: str, root: str | None = None)
 def dim_location_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build and publish the village dimension, with the matched profiles' population and area."""
     inputs = Inputs(spark, data_dir)
-    earliest = earliest_slots(inputs.table("forecast_slots")).select(*PLACE_FIELDS, "datetime")
+    earliest = inputs.earliest_slots().select(*PLACE_FIELDS, "datetime")
     silver = concurrently(
         spark,
         lambda: stage(earliest, "earliest-slots"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainshed.bronze.profiles import latest_pull
 from rainshed.bronze.registry import seed_registry
 from rainshed.bronze.snapshots import snapshots_among
-from rainshed.gold.dimensions import villages
+from rainshed.gold import dimensions
 from rainshed.gold.facts import number_forecasts
 from rainshed.gold.star import Star
 from rainshed.schemas import PLACE_FIELDS, SLOT_KEY
@@ -51,6 +51,10 @@ class Inputs:
         """The Silver forecasts of the slot archive."""
         return clean_archive(self.table("forecast_slots"))
 
+    def earliest_slots(self) -> DataFrame:
+        """Each village's earliest Silver forecast, which describes the village."""
+        return earliest_slots(self.table("forecast_slots"))
+
     def pull(self) -> DataFrame:
         """The bindings of the latest profile pull."""
         return latest_pull(self.table("profile_bindings"))
@@ -77,22 +81,35 @@ class Inputs:
     ) -> Star:
         """A star over the slot archive, with no more in it than a job asks for.
 
-        The archive is cleaned once and staged with the given Silver ``columns``. Populations and
-        areas need the profiles to be matched, and consecutive ids need sorts, so each is optional.
+        Of the given Silver ``columns``, only the measures go through the cleaning of all slots; the
+        villages come from their earliest slots alone. Populations and areas need the profiles to be
+        matched, and consecutive ids need sorts, so each is optional.
         """
-        forecasts = self.forecasts().select(*SLOT_KEY, "local_datetime", "weather", *columns)
-        silver = concurrently(
-            self.spark,
-            lambda: number_forecasts(forecasts) if fact_ids else stage(forecasts, "forecasts"),
-            lambda: stage(self.linked_profiles(), "profiles") if with_profiles else None,
-        )
-        return Star.numbered(*silver) if dimension_ids else Star.natural(*silver)
+        measures = [name for name in columns if name not in PLACE_FIELDS]
+        place = [name for name in columns if name in PLACE_FIELDS]
+
+        def slots_and_times() -> tuple[DataFrame, DataFrame]:
+            slots = self.forecasts().select(*SLOT_KEY, "local_datetime", "weather", *measures)
+            slots = number_forecasts(slots) if fact_ids else stage(slots, "forecasts")
+            if dimension_ids:
+                return slots, dimensions.time_dimension(slots)
+            return slots, stage(dimensions.natural_times(slots), "times")
+
+        def villages() -> DataFrame:
+            earliest = self.earliest_slots().select(*SLOT_KEY, *place)
+            profiles = self.linked_profiles() if with_profiles else None
+            if dimension_ids:
+                return dimensions.location_dimension(earliest, profiles)
+            return stage(dimensions.natural_locations(earliest, profiles), "villages")
+
+        (slots, times), locations = concurrently(self.spark, slots_and_times, villages)
+        return Star.around(slots, locations, times, natural_ids=not dimension_ids)
 
     def unbuilt_star(self, with_profiles: bool = False) -> Star:
         """A star of mere plans, for a job that reads each table once or not at all."""
-        earliest = earliest_slots(self.table("forecast_slots"))
-        profiles = self.linked_profiles() if with_profiles else None
-        return Star.planned(self.forecasts(), villages(earliest, profiles))
+        slots, profiles = self.forecasts(), self.linked_profiles() if with_profiles else None
+        locations = dimensions.natural_locations(self.earliest_slots(), profiles)
+        return Star.around(slots, locations, dimensions.natural_times(slots), natural_ids=True)
 
     def complete_star(self) -> Star:
         """The star with all its columns and ids, as it is published."""
