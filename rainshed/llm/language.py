@@ -43,6 +43,7 @@ FAMILIES = {
 _HASH_BITS = 14
 _WIDTH = 2**_HASH_BITS
 _LONGEST_NGRAM = 4
+_WINDOW = 2**20
 _COST = 5.0
 # Every example is also learned from a few short excerpts, or short texts would be guesswork.
 _EXCERPT_WORDS = (2, 5, 12)
@@ -58,15 +59,22 @@ def ngram_profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for text in pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary()).to_pylist():
         letters = _LETTERS[np.frombuffer(b" " + text + b" ", np.uint8)]
         letters = letters[np.append(True, (letters[1:] != 32) | (letters[:-1] != 32))]
-        ngrams = [letters.astype(np.uint32)]
-        for length in range(1, _LONGEST_NGRAM):
-            ngrams.append(ngrams[-1][:-1] << 8 | letters[length:])
-        counts = np.bincount(np.concatenate(ngrams) * np.uint32(0x9E3779B1) >> (32 - _HASH_BITS))
+        counts = sum(_count_ngrams(letters, start) for start in range(0, len(letters), _WINDOW))
         present = np.flatnonzero(counts > 0)
         counts = counts[present]
         yield present, np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
+def _count_ngrams(letters: np.ndarray, start: int) -> np.ndarray:
+    """Count the n-grams that begin in one window, so that a long text needs little memory."""
+    letters = letters[start : start + _WINDOW + _LONGEST_NGRAM - 1]
+    ngrams = [letters.astype(np.uint32)]
+    for length in range(1, _LONGEST_NGRAM):
+        ngrams.append(ngrams[-1][:-1] << 8 | letters[length:])
+    codes = np.concatenate([of_length[:_WINDOW] for of_length in ngrams])
+    return np.bincount(codes * np.uint32(0x9E3779B1) >> (32 - _HASH_BITS), minlength=_WIDTH)
+
+
 @dataclass(frozen=True)
 class Tournament:
     """Chooses among ``names`` with a column of ``weights`` for each pair of them, in order."""
