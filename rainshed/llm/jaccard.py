@@ -118,10 +118,10 @@ def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
 
 def _linkable_sets(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All rows, their nodes, and the sets of those nodes that may link with another."""
-    profiles = stage(_profiles(docs, rule), "profiles")
-    rows = profiles.drop("screened")
+    rows = stage_result(docs.sparkSession, "screened", lambda: _screened(docs, rule))
     nodes = stage(distinct_nodes(rows), "nodes")
-    sets = stage(_shingle_sets(docs, _suspects(profiles, nodes, rule), rule), "sets")
+    suspects = rows.filter("suspect").selectExpr("row AS node", "key", "size")
+    sets = stage(_shingle_sets(docs, suspects.join(nodes, "node", "left_semi"), rule), "sets")
     return rows, nodes, stage(_shared_tokens(sets, rule), "shared")
 
 
@@ -150,15 +150,15 @@ def _profiles(docs: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
 
-def _suspects(profiles: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The nodes, with their ``key``, that are not known to have too many tokens of their own."""
+def _screened(docs: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each row's profile, and whether it is a ``suspect``: without too many tokens of its own."""
+    profiles = stage(_profiles(docs, rule), "profiles")
     postings = profiles.select("row", F.explode("screened").alias("token"))
-    holders = postings.groupBy("token").agg(F.count("*").alias("rows"), F.min("row").alias("node"))
-    own = holders.filter("rows = 1").groupBy("node").agg(F.count("*").alias("own"))
-    sized = profiles.selectExpr("row AS node", "key", "size").join(nodes, "node", "left_semi")
+    holders = postings.groupBy("token").agg(F.count("*").alias("rows"), F.min("row").alias("row"))
+    own = holders.filter("rows = 1").groupBy("row").agg(F.count("*").alias("own"))
     most_shared = F.col("size") - F.zeroifnull("own")
     can_link = rule.surplus(most_shared, F.col("size"), most_shared) >= 0
-    return sized.join(own, "node", "left").filter(can_link).drop("own")
+    return profiles.join(own, "row", "left").withColumn("suspect", can_link).drop("screened", "own")
 
 
 def _shingle_sets(docs: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
