@@ -1,6 +1,7 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -43,12 +44,17 @@ class TokenEncoder:
         return self._ids[places], bounds[words.bounds]
 
     def _load(self) -> None:
+        # A task has one core, so the library's own threads would only contend with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         settings = json.loads(self.tokenizer_json) | {"truncation": None, "padding": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         whole, apart = self._encode_each([_PROBE]), self._encode_each(_PROBE.split())
         self._by_word = np.array_equal(whole[0], apart[0]) and all(
             token["content"].split() == [token["content"]] for token in settings["added_tokens"]
         )
+        if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
+            # The model is only asked about new words, so its own cache would be all cost.
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def _forget(self) -> None:
