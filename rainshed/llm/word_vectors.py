@@ -5,6 +5,7 @@ vectors that stand next to it anywhere in the corpus. The most frequent words ar
 own; any other word is represented by its shape, such as "capitals, then two exclamation marks".
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.llm.words import Words, text_slices
+from rainshed.llm.words import Words, list_array, list_parts, text_slices
 
 _SIGNS = (1, -1, 1, -1)
-_TERMS_PER_BLOCK = 256
+_TERMS_PER_BLOCK = 16
+_BLOCKS = "first bigint, sums array<bigint>"
 # A document is pooled as if it also had this many words of no meaning, which tempers short ones.
 _PRIOR_WORDS = 8
 
@@ -90,14 +92,11 @@ def learn_word_vectors(
         dimensions, size=(len(_SIGNS), _SHAPES + len(vocabulary)), dtype=np.int32
     )
     sum_contexts = partial(_sum_contexts, vocabulary=vocabulary, places=places, width=dimensions)
-    blocks = texts.mapInArrow(sum_contexts, "first bigint, sums array<bigint>")
-    cells = blocks.select("first", F.posexplode("sums").alias("place", "sum")).filter("sum <> 0")
-    totals = cells.groupBy((F.col("first") + F.col("place")).alias("cell")).agg(
-        F.sum("sum").alias("sum")
-    )
-    totals = totals.toArrow()
+    blocks = texts.mapInArrow(sum_contexts, _BLOCKS).repartition("first")
+    totals = blocks.mapInArrow(_add_blocks, _BLOCKS).toArrow()
     contexts = np.zeros(places.shape[1] * dimensions, np.float32)
-    contexts[totals["cell"].to_numpy()] = totals["sum"].to_numpy()
+    for first, sums in zip(totals["first"].to_numpy(), totals["sums"].to_numpy()):
+        contexts[first : first + len(sums)] = sums
     return WordVectors(vocabulary, _centred(contexts.reshape(-1, dimensions)))
 
 
@@ -130,6 +129,17 @@ def _sum_contexts(
     yield pa.record_batch({"first": firsts, "sums": pa.ListArray.from_arrays(offsets, sums)})
 
 
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the partitions' sums as they stream by, holding one total for each block."""
+    totals = defaultdict(int)
+    for batch in batches:
+        for first, sums in zip(batch["first"].to_pylist(), list_parts(batch["sums"])):
+            totals[first] += sums
+    if totals:
+        sums = list_array(list(totals.values()), np.int64)
+        yield pa.record_batch({"first": list(totals), "sums": sums})
+
+
 def _centred(contexts: np.ndarray) -> np.ndarray:
     """Unit vectors without the direction that all words' contexts have in common."""
 
