@@ -1,23 +1,22 @@
 """Near-duplicate detection on embeddings by cross-polytope hashing and exact verification.
 
-Identical vectors become one node. Buckets in which nodes meet are cut into tiles of bounded size,
-and a tile is verified by one matrix product. A pair counts only in the first tile in which it
-meets, and a tile reports one row per linked node, so pairs are never written out.
+Identical vectors become one node. A tight crowd of nodes, which must all be linked with each other,
+is counted from its total. All other pairs that meet in a bucket are verified in tiles of bounded
+size, and no pair is ever written out.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.llm.copies import distinct_nodes, with_components
 from rainshed.llm.cross_polytope import CrossPolytopeHasher, unit_rows
-from rainshed.llm.rows import stage_result
+from rainshed.llm.rows import stage_result, uniform
+from rainshed.llm.tiles import verified_links
 from rainshed.llm.words import list_array, list_parts
 from rainshed.operators.combine import skew_join
 from rainshed.operators.components import connected_components
@@ -26,6 +25,8 @@ from rainshed.storage.scratch import stage
 # Shorter vectors are padded to this many dimensions, in which the rotations mix well.
 _LEAST_WIDTH = 32
 _HASHED_AT_ONCE = 2**16
+# A crowd's centre is the mean of about so many vectors.
+_CENTRE_VECTORS = 64
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,11 @@ def near_duplicate_vectors(embeddings: DataFrame, rule: Closeness | None = None)
         vectors = rows.join(nodes.select("node", "copies"), F.col("row") == F.col("node"))
         hashers = _tuned_hashers(rows, rule)
         indexed = stage(_with_keys(vectors, hashers), "index")
-        shape = "a bigint, b bigint, links bigint"
-        verify = partial(_verify_tiles, threshold=rule.threshold)
-        linked = stage(_tiles(indexed, rule).mapInArrow(verify, shape), "links")
+        meetings = stage(_meetings(indexed), "meetings")
+        crowds = stage(_tight_crowds(meetings, indexed, rule), "crowds")
+        within = crowds.selectExpr("node AS a", "crowd AS b", "links")
+        others = verified_links(meetings, indexed, crowds, rule.threshold, rule.tile)
+        linked = stage(others, "links").unionByName(within)
 
         links = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         components = connected_components(linked.select("a", "b"))
@@ -130,13 +133,9 @@ def _with_keys(vectors: DataFrame, hashers: dict[int, CrossPolytopeHasher]) -> D
     return vectors.withColumn("hashed", hashed).select(*kept, "hashed.*")
 
 
-def _tiles(indexed: DataFrame, rule: Closeness) -> DataFrame:
-    """One row per tile: its ``table`` and its ``members``, each a resident, a visitor or both.
-
-    A bucket's residents are dealt into rows and all its visitors, residents included, into columns.
-    Vectors are only fetched for buckets in which a resident meets somebody.
-    """
-    postings = indexed.select(
+def _meetings(indexed: DataFrame) -> DataFrame:
+    """Each ``node``'s visits to those buckets in which one of the ``residents`` meets somebody."""
+    visits = indexed.select(
         "node", "probes", "space", F.posexplode("keys").alias("place", "key")
     ).select(
         "node",
@@ -144,93 +143,47 @@ def _tiles(indexed: DataFrame, rule: Closeness) -> DataFrame:
         F.expr("place DIV probes").alias("table"),
         (F.col("place") % F.col("probes") == 0).alias("at_home"),
     )
-    grids = (
-        postings.groupBy("bucket")
-        .agg(F.count_if("at_home").alias("residents"), F.count("*").alias("visitors"))
-        .filter("residents > 0 AND visitors > 1")
-        .select(
-            "bucket",
-            F.ceil(F.col("residents") / rule.tile).alias("rows"),
-            F.ceil(F.col("visitors") / rule.tile).alias("columns"),
-        )
+    buckets = visits.groupBy("bucket").agg(
+        F.count_if("at_home").alias("residents"), F.count("*").alias("visitors")
     )
-    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
-    row, column = (F.pmod(F.xxhash64("node", F.lit(n)), F.col(n)) for n in ("rows", "columns"))
-    visited = F.sequence(column, rows * columns - 1, columns)
-    inhabited = F.sequence(row * columns, (row + 1) * columns - 1)
-    tiles = F.when(F.col("at_home"), F.array_union(visited, inhabited)).otherwise(visited)
-    member = F.struct(
-        "node",
-        "copies",
-        "vector",
-        "keys",
-        (F.col("at_home") & (F.expr("tile DIV columns") == row)).alias("resident"),
-        (tile % columns == column).alias("visitor"),
+    lively = buckets.filter("residents > 0 AND visitors > 1").drop("visitors")
+    return skew_join(visits, lively, ["bucket"])
+
+
+def _tight_crowds(meetings: DataFrame, indexed: DataFrame, rule: Closeness) -> DataFrame:
+    """Each ``node`` of a ``crowd``, named by its lowest node, and the node's ``links`` within it.
+
+    Vectors within half the threshold's angle of one centre are all linked with each other. A crowd
+    overfills many buckets, and takes its centre from the fullest one that their visitors know.
+    """
+    overfull = meetings.filter(F.col("residents") > rule.tile)
+    fullest = F.max("known").alias("known")
+    by_node = overfull.withColumn("known", F.struct("residents", "bucket")).groupBy("node")
+    by_bucket = overfull.join(by_node.agg(fullest), "node").groupBy("bucket").agg(fullest)
+    drawn = skew_join(overfull, by_bucket, ["bucket"]).groupBy("node").agg(fullest)
+
+    is_sampled = F.col("at_home") & (uniform("node") * F.col("residents") < _CENTRE_VECTORS)
+    samples = F.collect_list(F.col("vector").cast("array<double>"))
+    total = F.aggregate(samples, samples[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    sampled = overfull.filter(is_sampled).join(indexed, "node")
+    centres = sampled.groupBy("space", "bucket").agg(total.alias("centre"))
+
+    applicants = drawn.select("node", "known.bucket").join(indexed, "node")
+    half_angle = sqrt((1 + rule.threshold) / 2) + 1e-9
+    members = skew_join(applicants, centres, ["space", "bucket"]).filter(
+        _cosine("vector", "centre").between(half_angle, 2)
     )
-    met = skew_join(postings, grids, ["bucket"]).join(indexed, "node")
-    return (
-        met.withColumn("tile", F.explode(tiles))
-        .groupBy("space", "bucket", "tile", "table", "probes")
-        .agg(F.collect_list(member).alias("members"))
-        .select("table", "probes", "members")
+    members = stage(members.select("bucket", "node", "copies"), "crowd-members")
+    crowds = members.groupBy("bucket").agg(
+        F.min("node").alias("crowd"), F.sum("copies").alias("total")
     )
+    counted = skew_join(members, crowds, ["bucket"])
+    return counted.selectExpr("node", "crowd", "total - copies AS links")
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Per tile and linked node ``a``: its ``links`` to rows, and the lowest node ``b`` reached."""
-    for batch in batches:
-        members, offsets = batch["members"].flatten(), batch["members"].offsets.to_numpy()
-        nodes, copies, resident, visitor = (
-            members.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "copies", "resident", "visitor")
-        )
-        vectors, keys = list_parts(members.field("vector")), list_parts(members.field("keys"))
-        places = pairwise((offsets - offsets[0]).tolist())
-        found = []
-        for (start, end), table, probes in zip(places, batch["table"], batch["probes"]):
-            tile = slice(start, end)
-            hosts, guests = _close_pairs(vectors[tile], resident[tile], visitor[tile], threshold)
-            if len(hosts):
-                by_table = np.stack(keys[tile]).reshape(end - start, -1, probes.as_py())
-                so_far = by_table[:, : table.as_py() + 1]
-                hosts, guests = _first_meetings(hosts, guests, nodes[tile], so_far)
-            if len(hosts):
-                found.append(_summary(hosts, guests, nodes[tile], copies[tile]))
-        if found:
-            yield pa.record_batch(list(np.hstack(found)), ["a", "b", "links"])
-
-
-def _close_pairs(
-    vectors: list[np.ndarray], resident: np.ndarray, visitor: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    unit = unit_rows(np.stack(vectors))
-    rows, columns = np.nonzero(unit[resident] @ unit[visitor].T >= threshold)
-    hosts, guests = np.flatnonzero(resident)[rows], np.flatnonzero(visitor)[columns]
-    return hosts[hosts != guests], guests[hosts != guests]
-
-
-def _first_meetings(
-    hosts: np.ndarray, guests: np.ndarray, nodes: np.ndarray, keys: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Drop the pairs that met in an earlier table, or meet in the last at the lower node's home."""
-    for table in range(keys.shape[1]):
-        calls_on = (keys[:, None, table, :] == keys[None, :, table, :1]).any(axis=2)
-        if table < keys.shape[1] - 1:
-            met = calls_on[guests, hosts] | calls_on[hosts, guests]
-        else:
-            met = calls_on[hosts, guests] & (nodes[guests] < nodes[hosts])
-        hosts, guests = hosts[~met], guests[~met]
-        if not len(hosts):
-            break
-    return hosts, guests
-
-
-def _summary(
-    hosts: np.ndarray, guests: np.ndarray, nodes: np.ndarray, copies: np.ndarray
-) -> np.ndarray:
-    ends, other_ends = np.concatenate([hosts, guests]), np.concatenate([guests, hosts])
-    links = np.bincount(ends, copies[other_ends], len(nodes)).astype(np.int64)
-    lowest = nodes.copy()
-    while (lowest[hosts] != lowest[guests]).any():
-        np.minimum.at(lowest, ends, lowest[other_ends])
-    return np.stack([nodes, lowest, links])[:, links > 0]
+def _cosine(one: str, other: str) -> Column:
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    return F.try_divide(dot(one, other), F.sqrt(dot(one, one)) * F.sqrt(dot(other, other)))

@@ -1,10 +1,12 @@
 """Near duplicates among vectors, against comparing all pairs."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from rainshed.llm import tiles
 from rainshed.llm.corpus import CORPUS_TABLES
 from rainshed.llm.cross_polytope import CrossPolytopeHasher, hadamard, unit_rows
 from rainshed.llm.embedding_dedup import Closeness, near_duplicate_vectors
@@ -25,7 +27,10 @@ def at_cosine(vectors: np.ndarray, cosine: float, random) -> np.ndarray:
 def test_links_and_components_equal_those_of_comparing_all_pairs(spark):
     random = np.random.default_rng(1)
     seeds = unit_rows(random.normal(size=(60, 48)))
-    crowd = at_cosine(seeds[[0] * 150], 0.965, random)
+    # Two tight crowds that are partly linked, and a loose one around the first.
+    beside = at_cosine(seeds[:1], 0.94, random)
+    shapes = [(seeds, 0.995), (beside, 0.995), (seeds, 0.965)]
+    crowd = np.vstack([at_cosine(centre[[0] * 150], cosine, random) for centre, cosine in shapes])
     near, far = (at_cosine(seeds, cosine, random) for cosine in (0.9301, 0.9299))
     vectors = np.vstack([seeds, near, far, crowd, crowd[:20], 5 * crowd[:5]]).astype(np.float32)
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
@@ -34,12 +39,28 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(spark):
     linked = (unit @ unit.T >= 0.93) & (labels == labels[:, None]) & ~np.eye(len(unit), dtype=bool)
     lowest = lowest_reachable(len(unit), np.argwhere(linked))
     rows = zip(range(len(unit)), vectors.tolist(), labels.tolist())
-    found = near_duplicate_vectors(embeddings(spark, rows), Closeness(recall=1 - 1e-7, tile=64))
+    found = near_duplicate_vectors(embeddings(spark, rows), Closeness(recall=1 - 1e-7, tile=32))
     assert sorted_rows(found) == [
         (n, linked[n].sum(), group, n == group) for n, group in enumerate(lowest)
     ]
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark):
+    random = np.random.default_rng(3)
+    crowd = at_cosine(unit_rows(random.normal(size=(1, 64)))[[0] * 6_000], 0.99, random)
+    rows = [(n, vector, 0) for n, vector in enumerate(crowd.tolist())]
+    grids = []
+
+    def counted(visits, side, plan=tiles._grids):
+        grids.append(plan(visits, side).count())
+        return plan(visits, side)
+
+    with patch.object(tiles, "_grids", counted):
+        found = near_duplicate_vectors(embeddings(spark, rows))
+    assert sorted_rows(found) == [(n, 5_999, 0, n == 0) for n in range(6_000)]
+    assert grids == [0]
+
+
 @pytest.mark.parametrize("vectors", [500, 10**9])
 def test_recall_at_the_threshold_holds_whatever_the_size_of_the_table(vectors):
     rule, random = Closeness(), np.random.default_rng(2)
