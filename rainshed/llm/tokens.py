@@ -16,6 +16,8 @@ ID_TYPE = np.dtype("<u4")
 _CACHE_SLOT_BITS = 22
 _CACHE_IDS = 2**23
 _SLOT = np.dtype([("word", np.uint64), ("start", np.int32), ("count", np.int32)])
+_SEPARATOR = " \x01 "
+_RUN_WORDS = 24
 _PROBE = " It's 42,\tnot\n\n'seven' --  Éé .\x0b.\x0c x\r\ny "
 
 
@@ -66,6 +68,17 @@ class TokenEncoder:
         ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.cumsum([0, *map(len, ids)])
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_each``, but faster by joining words where a separator's id parts them."""
+        separator, _ = self._encode_each([_SEPARATOR])
+        if len(separator) == 1:
+            runs = (words[at : at + _RUN_WORDS] for at in range(0, len(words), _RUN_WORDS))
+            ids, _ = self._encode_each([_SEPARATOR.join([*run, ""]) for run in runs])
+            ends = np.flatnonzero(ids == separator[0])
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        return self._encode_each(words)
+
     def _remembered(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where each word's ids lie. One hash picks a word's slot and another confirms it."""
         if self._used > 0.9 * _CACHE_IDS:
@@ -77,7 +90,7 @@ class TokenEncoder:
         unseen = missed[firsts]
 
         spellings = [word.decode(errors="replace") for word in words.spelled(unseen)]
-        ids, bounds = self._encode_each(spellings)
+        ids, bounds = self._encode_words(spellings)
         learned = np.empty(len(unseen), _SLOT)
         learned["word"], learned["count"] = hashes[unseen], np.diff(bounds)
         learned["start"] = self._store(ids) + bounds[:-1]
