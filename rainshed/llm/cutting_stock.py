@@ -50,7 +50,7 @@ def relaxed_patterns(
     sizes = np.array(sorted(demand))
     wanted = np.array([demand[size] for size in sizes.tolist()], float)
     basis, usage = _greedy_basis(sizes, wanted, capacity)
-    inverse, lower_bound = np.linalg.inv(basis.T), sizes @ wanted / capacity
+    inverse, lower_bound = _inverted(basis.T), sizes @ wanted / capacity
 
     for _ in range(_MOST_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -69,6 +69,19 @@ def relaxed_patterns(
     ]
 
 
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination. The threaded solver of NumPy can hang in a process that forked."""
+    size = len(matrix)
+    both = np.hstack([matrix, np.eye(size)])
+    for at in range(size):
+        best = at + np.abs(both[at:, at]).argmax()
+        both[[at, best]] = both[[best, at]]
+        pivot_row, rows = both[at] / both[at, at], np.flatnonzero(both[:, at])
+        both[rows] -= np.outer(both[rows, at], pivot_row)
+        both[at] = pivot_row
+    return both[:, size:].copy()
+
+
 def _greedy_basis(
     sizes: np.ndarray, wanted: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
