@@ -21,7 +21,7 @@ from rainshed.bronze.snapshots import SNAPSHOT_PREFIX, compact_objects
 from rainshed.errors import RainshedError
 from rainshed.gold.integrity import check_keys
 from rainshed.gold.publish import describe_export, export_star
-from rainshed.gold.star import Star
+from rainshed.gold.star import STAR_EXPORT, Star
 from rainshed.gold.statements import run_statement_file
 from rainshed.plans.inputs import Inputs
 from rainshed.plans.refresh import STAGES, Refresh
@@ -131,6 +131,7 @@ def _export(options: argparse.Namespace) -> None:
     lake = _lake(options)
     export_star(lake)
     describe_export(lake).show()
+    print(lake.export(STAR_EXPORT).uri)
 
 
 def _report(options: argparse.Namespace) -> None:

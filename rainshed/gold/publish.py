@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rainshed.gold.star import DIMENSION_VERSIONS, Star
+from rainshed.gold.star import DIMENSION_VERSIONS, STAR_EXPORT, Star
 from rainshed.operators.combine import union_all
 from rainshed.schemas import GOLD_TABLES
 from rainshed.session import concurrently
@@ -83,13 +83,16 @@ def create_gold_tables(lake: Lake) -> None:
 
 
 def export_star(lake: Lake) -> Star:
-    """Replace the export by the published tables, as ZSTD Parquet, and expose it as views."""
-
-    def export(name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(lake.export(name).uri, compression="zstd")
-
-    published = Star.published(lake).tables()
-    concurrently(lake.spark, *[partial(export, *named) for named in published.items()])
+    """Replace the export by the published tables, as ZSTD Parquet, and expose it as views.
+
+    The four tables appear together, so a reader never joins new facts to old dimensions.
+    """
+    with lake.next_export(STAR_EXPORT) as folder:
+        writes = [
+            partial(rows.write.parquet, (folder / name).uri, compression="zstd")
+            for name, rows in Star.published(lake).tables().items()
+        ]
+        concurrently(lake.spark, *writes)
     exported = Star.exported(lake)
     for name, rows in exported.tables().items():
         rows.createOrReplaceTempView(name)
@@ -98,13 +101,14 @@ def export_star(lake: Lake) -> Star:
 
 def describe_export(lake: Lake) -> DataFrame:
     """Each exported table's rows, columns, highest id and size, as read back."""
+    folder = lake.export(STAR_EXPORT)
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
             F.max(rows.columns[0]).cast("bigint").alias("max_id"),
-            F.lit(lake.export(name).size_bytes()).cast("bigint").alias("size_bytes"),
+            F.lit((folder / name).size_bytes()).cast("bigint").alias("size_bytes"),
         )
         for name, rows in Star.exported(lake).tables().items()
     )

@@ -16,6 +16,8 @@ from rainshed.storage.scratch import stage
 
 # The fact table's property that holds the version number of each dimension.
 DIMENSION_VERSIONS = "dimension_versions"
+# The export that holds all four tables, each in a folder of its name.
+STAR_EXPORT = "star"
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,10 @@ class Star:
 
     @classmethod
     def exported(cls, lake: Lake) -> Star:
-        """The plain Parquet export."""
+        """The current plain Parquet export."""
+        folder = lake.export(STAR_EXPORT)
         readers = {name: lake.spark.read.schema(schema) for name, schema in GOLD_TABLES.items()}
-        return cls(**{name: read.parquet(lake.export(name).uri) for name, read in readers.items()})
+        return cls(**{name: read.parquet((folder / name).uri) for name, read in readers.items()})
 
     @classmethod
     def numbered(cls, forecasts: DataFrame, profiles: DataFrame | None = None) -> Star:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rainshed.errors import MissingInputError
 from rainshed.functions.times import exact_stamp, utc_date
 from rainshed.session import configure
 from rainshed.storage.location import Location
@@ -122,5 +125,23 @@ class Lake:
         return self.root / f"streams/{name}/{part}"
 
     def export(self, name: str) -> Location:
-        """A table's plain Parquet copy, for readers that know nothing of versions."""
-        return self.root / f"export/{name}"
+        """The current plain copy of this name: the highest numbered folder in ``export/{name}``."""
+        number = self._last_export(name)
+        if not number:
+            raise MissingInputError(f"{self.root.uri} has no export of {name}")
+        return self._export_folder(name, number)
+
+    def next_export(self, name: str) -> AbstractContextManager[Location]:
+        """Where to write the copy that takes over from the current one when the block ends.
+
+        Readers keep the current copy until then, and also if the block fails. Nothing depends on
+        earlier copies, so the lake's owner may remove them.
+        """
+        return self._export_folder(name, self._last_export(name) + 1).drafted(via=self.drafts)
+
+    def _export_folder(self, name: str, number: int) -> Location:
+        return self.root / f"export/{name}/{number:06d}"
+
+    def _last_export(self, name: str) -> int:
+        folders = (self.root / f"export/{name}").entry_names("[0-9]*")
+        return max((int(folder) for folder in folders if folder.isdecimal()), default=0)

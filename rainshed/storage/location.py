@@ -76,8 +76,14 @@ class Location:
 
     def create_table(self, rows: DataFrame, via: Location) -> None:
         """Create this Parquet folder whole or not at all, by drafting it in the folder ``via``."""
+        with self.drafted(via) as draft:
+            rows.write.parquet(draft.uri)
+
+    @contextmanager
+    def drafted(self, via: Location) -> Iterator[Location]:
+        """An unused path in the folder ``via``, which becomes this one if the block succeeds."""
         draft = via / f"draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft.uri)
+        yield draft
         self._create_from(draft)
 
     def _create_from(self, draft: Location) -> None:

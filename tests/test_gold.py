@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from rainshed.analytics import dashboard, reports
 from rainshed.analytics.filters import FactFilter
@@ -13,7 +15,7 @@ from rainshed.gold import publish
 from rainshed.gold.facts import number_forecasts
 from rainshed.gold.integrity import check_keys
 from rainshed.gold.slowly_changing import upsert_villages
-from rainshed.gold.star import Star
+from rainshed.gold.star import STAR_EXPORT, Star
 from rainshed.gold.statements import run_statement, run_statement_file
 from rainshed.schemas import GOLD_TABLES
 from rainshed.silver.cleaning import clean_archive
@@ -75,12 +77,27 @@ def test_publishing_and_exporting_keep_rows_order_and_types(spark, lake, star):
     for name, rows in publish.export_star(lake).tables().items():
         assert lake.gold(name).versions() == range(2)
         assert_same_rows(rows, star.tables()[name])
-        assert spark.read.parquet(lake.export(name).uri).schema == GOLD_TABLES[name]
-        file = max(Path(lake.export(name).uri).glob("*.parquet"), key=lambda f: f.stat().st_size)
+        folder = lake.export(STAR_EXPORT) / name
+        assert spark.read.parquet(folder.uri).schema == GOLD_TABLES[name]
+        file = max(Path(folder.uri).glob("*.parquet"), key=lambda f: f.stat().st_size)
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
     assert all(size > 0 for (size,) in rows_of(publish.describe_export(lake), "size_bytes"))
 
 
+def test_an_export_takes_over_whole_and_leaves_earlier_readers_their_rows(lake, star):
+    publish.publish_star(lake, star)
+    held_open = publish.export_star(lake)
+
+    smaller = replace(star, dim_location=star.dim_location.filter("adm4 = 'c'"))
+    failing = replace(smaller, dim_time=star.dim_time.filter("isnull(assert_true(jam < 0))"))
+    with patch.object(Star, "published", side_effect=[failing, smaller]):
+        with pytest.raises(PySparkException):
+            publish.export_star(lake)
+        assert_same_rows(Star.exported(lake).dim_location, star.dim_location)
+        assert_same_rows(publish.export_star(lake).dim_location, smaller.dim_location)
+    assert_same_rows(held_open.dim_location, star.dim_location)
+
+
 def test_readers_keep_the_dimensions_that_fit_the_published_facts(lake, star):
     publish.publish_star(lake, star)
     publish.publish_table(lake, "dim_location", star.dim_location.filter("adm4 = 'c'"))

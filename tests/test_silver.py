@@ -169,7 +169,7 @@ def test_format_sizes_are_those_of_the_files_and_count_every_version(spark, lake
         "json": 3, "parquet": 1, "versioned": 1
     }
     assert sizes["json"].size_bytes == sum(len(text) + 1 for text in texts)
-    (copy,) = (tmp_path / "lake/export/silver_profile").glob("*.parquet")
+    (copy,) = (tmp_path / "lake/export/silver_profile/000002").glob("*.parquet")
     assert sizes["parquet"].size_kb == copy.stat().st_size / 1024
     assert sizes["versioned"].size_bytes > 2 * sizes["parquet"].size_bytes
     assert (sizes["json"].percent_of_json, sizes["json"].times_smaller) == (100, 1)

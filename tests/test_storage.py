@@ -112,3 +112,16 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RainshedError, match="spark.checkpoint.dir"):
         scratch_location(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_the_highest_numbered_export_is_current_whatever_else_its_folder_holds(spark, lake):
+    with pytest.raises(MissingInputError):
+        lake.export("t")
+    for name in ("000007", "2026-notes"):
+        (lake.root / f"export/t/{name}").make_folder()
+    with lake.next_export("t") as folder:
+        spark.range(2).write.parquet(folder.uri)
+        assert lake.export("t") == lake.root / "export/t/000007"
+
+    assert (lake.root / "export/t").entry_names("*") == ["000007", "000008", "2026-notes"]
+    assert sorted_rows(spark.read.parquet(lake.export("t").uri)) == [(0,), (1,)]
