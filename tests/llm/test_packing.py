@@ -1,6 +1,8 @@
 """Packing: an exact round trip through the tokenizer, and the cutting-stock program."""
 
 import os
+import subprocess
+import sys
 from collections import Counter
 from random import Random
 from zlib import crc32
@@ -64,6 +66,19 @@ def test_column_generation_finds_the_optimum_where_largest_first_needs_11000_bin
     assert sum(times for _, times in patterns) == 9_000
 
 
+def test_planning_finishes_in_a_process_that_has_forked(pytestconfig):
+    """Starting Spark forks, after which NumPy's threaded solver can wait for ever."""
+    script = """
+import os
+from rainshed.llm.cutting_stock import choose_patterns
+if not os.fork():
+    os._exit(0)
+os.wait()
+choose_patterns(dict.fromkeys(range(1, 512), 10), 512)
+"""
+    subprocess.check_call([sys.executable, "-c", script], cwd=pytestconfig.rootpath, timeout=60)
+
+
 def test_the_query_places_every_id_once_with_little_padding(spark):
     data_dir = sample_dir("sf0.001")
     doc_ids, texts = zip(*rows_of(read_corpus(spark, data_dir), "doc_id", "text"))
