@@ -75,7 +75,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance | None = None) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance | None = None) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, once each and with all their columns."""
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
     return keep_documents(docs, _groups(docs, rule or Resemblance()))
 
 

@@ -65,12 +65,14 @@ def document_key(docs: DataFrame) -> Column:
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Filter documents by ``verdicts``, which holds each row's document ``key`` and ``kept``.
 
-    Of rows that repeat an id and a text, one stays if any is kept. Only the keys that lose a row
-    take part in the join.
+    Of rows that repeat an id and a text, all stay if all are kept, and otherwise one if any is.
+    Only the keys that lose a row take part in the join.
     """
-    tallies = verdicts.groupBy("key").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    tallies = verdicts.groupBy("key").agg(
+        F.bool_and("kept").alias("whole"), F.bool_or("kept").alias("kept")
+    )
     affected, counts = stage_measuring(
-        tallies.filter("rows > 1 OR NOT kept"),
+        tallies.filter("NOT whole"),
         "affected",
         F.count("*").alias("all"),
         F.count_if("kept").alias("repeated"),
