@@ -23,25 +23,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.operators.combine import skew_join
+from rainshed.storage.scratch import stage
 
 Transport = Callable[[DataFrame], DataFrame]
 Answer = tuple[int | None, str | None]
 
 _ANSWER_DDL = "adm4 string, attempt int, http_status int, body string"
 _ANSWERS_PER_BATCH = 128
+_REQUEST_KEY = ["adm4", "attempt"]
+# Parquet skips whole pages, so short ones keep a lookup from reading far beyond its range.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@dataclass(frozen=True)
 class RecordedTransport:
-    """Replays a log of answers by code and attempt. It never waits; a missing row is a timeout."""
+    """Replays a log of answers by code and attempt. It never waits; a missing row is a timeout.
+
+    The log is staged once, in ranges of codes. A fetch asks for its codes in order, so each wave
+    reads and shuffles only its own stretch of the log.
+    """
 
-    responses: DataFrame
+    def __init__(self, responses: DataFrame):
+        in_order = responses.repartitionByRange("adm4").sortWithinPartitions("attempt", "adm4")
+        self.responses = stage(in_order, "recorded-answers", **_SHORT_PAGES)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        answered = requests.join(self.responses.hint("merge"), ["adm4", "attempt"], "left")
+        ends = requests.agg(*(F.array(F.min(key), F.max(key)) for key in _REQUEST_KEY)).first()
+        codes, attempts = (F.col(key).between(*pair) for key, pair in zip(_REQUEST_KEY, ends))
+        stretch = self.responses.filter(codes & attempts)
+        answered = requests.join(stretch.hint("merge"), _REQUEST_KEY, "left")
         return answered.select("adm4", "attempt", "http_status", "body")
 
     def after(self, outcomes: DataFrame) -> RecordedTransport:

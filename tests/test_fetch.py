@@ -12,7 +12,7 @@ from rainshed.errors import MissingInputError, WriteConflictError
 from rainshed.sources import transports
 from rainshed.sources.code_list import read_code_list
 from rainshed.sources.transports import LiveTransport, RecordedTransport, UrlClient
-from tests.support import Stopped, rows_of, sorted_rows, stop_before_commit, table, utc
+from tests.support import Stopped, plan_of, rows_of, sorted_rows, stop_before_commit, table, utc
 
 # The service's answers, including the cut one, are made up for the tests.
 ANSWERS = {
@@ -148,3 +148,29 @@ def test_the_url_client_turns_failures_into_answers(tmp_path, monkeypatch):
 
     monkeypatch.setattr(transports, "urlopen", refuse)
     assert client("1 #2") == (429, None)
+
+
+def many_codes(spark, tmp_path, count):
+    """A code list, and a log in which each of its codes gets a made-up document at once."""
+    codes = [f"1.1.1.{number:04d}" for number in range(count)]
+    (tmp_path / "many.txt").write_text("\n".join(codes))
+    log = table(spark, "fetch_responses", [(code, 1, 200, None, "[1]") for code in codes])
+    return str(tmp_path / "many.txt"), log
+
+
+def test_a_wave_reads_only_its_stretch_of_the_recorded_answers(spark, tmp_path, settings):
+    settings("spark.sql.maxMetadataStringLength", "2000")
+    _, log = many_codes(spark, tmp_path, 100)
+    whole = RecordedTransport(log)
+    rest = whole.after(table(spark, "adm4 string, attempts int", [("1.1.1.0010", 1)]))
+    requests = table(spark, "adm4 string, attempt int", [("1.1.1.0010", 1), ("1.1.1.0012", 1)])
+
+    for transport, status in ((whole, 200), (rest, None)):
+        answers = transport(requests)
+        assert sorted_rows(answers, "adm4", "http_status") == [
+            ("1.1.1.0010", status),
+            ("1.1.1.0012", 200),
+        ]
+        assert "GreaterThanOrEqual(adm4,1.1.1.0010)" in plan_of(answers)
+        assert "LessThanOrEqual(adm4,1.1.1.0012)" in plan_of(answers)
+        assert rows_of(transport(requests.limit(0))) == []
