@@ -20,7 +20,12 @@ from rainshed.sources.files import FORECAST_SUFFIX
 from rainshed.sources.transports import Transport
 from rainshed.storage.lake import Lake
 from rainshed.storage.location import Location
-from rainshed.storage.scratch import scratch_location, scratch_scope, stage_measuring
+from rainshed.storage.scratch import (
+    scratch_location,
+    scratch_scope,
+    stage_counting,
+    stage_measuring,
+)
 
 log = logging.getLogger(__name__)
 
@@ -120,11 +125,13 @@ def fetch_forecasts(
     _register_stopped_runs(lake)
     entries = registry.stored_entries(lake).filter(F.lit(skip_fetched))
     pending = number_rows(pending_codes(codes, entries), ["adm4"], "place", first=0)
+    # With the places stored, a chunk's scan skips the codes of the other chunks.
+    pending, pending_count = stage_counting(pending, "pending")
 
     landed.make_folder()
     skipped = codes.join(_fetched_codes(entries), "adm4", "left_semi")
     settled = scratch_location(lake.spark, "outcomes").uri
-    for first in range(0, max(1, pending.count()), chunk_codes):
+    for first in range(0, max(1, pending_count), chunk_codes):
         chunk = pending.filter(F.col("place").between(first, first + chunk_codes - 1))
         with scratch_scope(lake.spark):
             waves = request_documents(chunk, transport, policy or RetryPolicy())
@@ -134,6 +141,7 @@ def fetch_forecasts(
                     _land(lake, answers, run_ts, landed / f"codes-{first:010d}-wave-{wave}")
                 answered.append(answers.drop("body"))
             union_all(answered).write.parquet(settled, "append")
+    registry.merge_appended(lake)
     outcomes = lake.spark.read.schema(answered[0].schema).parquet(settled).unionByName(
         skipped.selectExpr("adm4", "'skipped' AS status", "0 AS attempts"), allowMissingColumns=True
     )
@@ -163,7 +171,7 @@ def _land(lake: Lake, answers: DataFrame, run_ts: datetime, part: Location) -> N
 
 def _register(lake: Lake, part: Location) -> None:
     documents = lake.spark.read.schema("adm4 string, content_md5 string").parquet(part.uri)
-    registry.upsert_registry(lake, registry.as_entries(documents, registry.FETCH, "adm4"))
+    registry.append_entries(lake, registry.as_entries(documents, registry.FETCH, "adm4"))
     (part / _REGISTERED).create_text("", via=lake.drafts)
 
 

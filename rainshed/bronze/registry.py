@@ -14,6 +14,8 @@ FORECAST = "forecast"
 PROFILES = "profiles"
 
 _SCHEMA = INPUT_TABLES["checksum_registry"]
+# The version that appended an entry. The registry has this column only until it is next merged.
+_APPENDED_IN = "_appended_in"
 
 
 def checksums_of(entries: DataFrame, source: str) -> DataFrame:
@@ -39,7 +41,11 @@ def merge_checksums(entries: DataFrame, updates: DataFrame) -> DataFrame:
 
 def stored_entries(lake: Lake) -> DataFrame:
     """The registry as it is now. A missing registry is empty; an unreadable one is an error."""
-    return lake.registry.read_or_empty(_SCHEMA)
+    stored = lake.registry.read_or_empty(_SCHEMA)
+    if _APPENDED_IN not in stored.columns:
+        return stored
+    latest = F.max(F.when(F.isnotnull("content_md5"), F.struct(_APPENDED_IN, "content_md5")))
+    return stored.groupBy("source", "entry_key").agg(latest["content_md5"].alias("content_md5"))
 
 
 def seed_registry(lake: Lake, entries: DataFrame) -> None:
@@ -52,3 +58,18 @@ def upsert_registry(lake: Lake, updates: DataFrame, **properties: Any) -> None:
     """Merge the updates into a new version, so that readers see the old registry or the new one."""
     merged = merge_checksums(stored_entries(lake), updates)
     lake.registry.overwrite(merged.drop("action"), **properties)
+
+
+def append_entries(lake: Lake, updates: DataFrame) -> None:
+    """Like ``upsert_registry`` to a reader, but only the updates are written.
+
+    This is for many small updates in a row. Readers pay for them until ``merge_appended``.
+    """
+    number = F.lit(len(lake.registry.versions()))
+    lake.registry.append(updates.select(*_SCHEMA.names, number.alias(_APPENDED_IN)))
+
+
+def merge_appended(lake: Lake) -> None:
+    """Rewrite the registry with one row per key, if entries have been appended to it."""
+    if _APPENDED_IN in lake.registry.read_or_empty(_SCHEMA, partitions=()).columns:
+        lake.registry.overwrite(stored_entries(lake))

@@ -174,3 +174,31 @@ def test_a_wave_reads_only_its_stretch_of_the_recorded_answers(spark, tmp_path,
         assert "GreaterThanOrEqual(adm4,1.1.1.0010)" in plan_of(answers)
         assert "LessThanOrEqual(adm4,1.1.1.0012)" in plan_of(answers)
         assert rows_of(transport(requests.limit(0))) == []
+
+
+def registry_rows_written(lake):
+    return [lake.registry.version(number).rows for number in lake.registry.versions()]
+
+
+def test_a_fetch_rewrites_the_registry_once_and_not_for_every_chunk(spark, lake, tmp_path):
+    codes, log = many_codes(spark, tmp_path, 6)
+    earlier = [("forecast", str(number), "0") for number in range(50)]
+    registry.seed_registry(lake, table(spark, "checksum_registry", earlier))
+    run = fetch_forecasts(lake, codes, RecordedTransport(log), chunk_codes=2)
+
+    assert registry_rows_written(lake) == [50, 2, 2, 2, 56]
+    added = [("fetch", *row) for row in rows_of(run.outcomes, "adm4", "content_md5")]
+    assert sorted_rows(lake.registry.read()) == sorted(earlier + added)
+
+
+def test_the_last_appended_checksum_counts_before_and_after_merging(spark, lake):
+    def entries(*rows):
+        return table(spark, "checksum_registry", rows)
+
+    registry.seed_registry(lake, entries(("fetch", "a", "9"), ("forecast", "a", "8")))
+    registry.append_entries(lake, entries(("fetch", "a", "5"), ("fetch", "b", "4")))
+    registry.append_entries(lake, entries(("fetch", "a", "1"), ("fetch", "b", None)))
+    current = [("fetch", "a", "1"), ("fetch", "b", "4"), ("forecast", "a", "8")]
+    assert sorted_rows(registry.stored_entries(lake)) == current
+    registry.merge_appended(lake)
+    assert sorted_rows(lake.registry.read()) == current
