@@ -202,3 +202,15 @@ def test_the_last_appended_checksum_counts_before_and_after_merging(spark, lake)
     assert sorted_rows(registry.stored_entries(lake)) == current
     registry.merge_appended(lake)
     assert sorted_rows(lake.registry.read()) == current
+
+
+def test_a_restart_registers_only_what_the_stopped_fetch_had_not(spark, lake, tmp_path):
+    codes, log = many_codes(spark, tmp_path, 6)
+    transport = RecordedTransport(log)
+    with stop_before_commit(lake.registry, after=1), pytest.raises(Stopped):
+        fetch_forecasts(lake, codes, transport, chunk_codes=2)
+    rerun = fetch_forecasts(lake, codes, transport, chunk_codes=2)
+
+    assert rerun.counts == {"total": 6, "success": 2, "failed": 0, "skipped": 4}
+    assert registry_rows_written(lake) == [2, 2, 2, 6]
+    assert landed_files(lake).count() == 6
