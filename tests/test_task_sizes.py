@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainshed.operators import dedup
-from rainshed.plans import outlooks
+from rainshed.plans import dashboard, outlooks
 from rainshed.schemas import INPUT_TABLES
 from rainshed.sources.tables import read_table
 from tests.builders import archived
@@ -82,3 +82,14 @@ def test_a_task_size_that_the_owner_chose_stays(session, archive_dir):
     session.conf.set(SPLIT_SIZE, "32MB")
     read_table(session, archive_dir, "forecast_slots")
     assert session.conf.get(SPLIT_SIZE) == "32MB"
+
+
+def slots_sorted(sorts) -> list[int]:
+    return sorted(sum(sizes) for columns, sizes in sorts if "slot_id" in columns)
+
+
+def test_the_opening_view_names_villages_from_few_slots(session, archive_dir, sorts):
+    view = dashboard.dashboard_first_load(session, archive_dir)
+    assert rows_of(view, "total_prakiraan", "total_wilayah") == [(SLOTS, VILLAGES)]
+    assert slots_sorted(sorts) == [VILLAGES * RUNS, ROWS]
+    assert largest_task(sorts) <= ROWS / 3
