@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainshed.operators import dedup
-from rainshed.plans import dashboard, outlooks
+from rainshed.plans import dashboard, gold, outlooks
 from rainshed.schemas import INPUT_TABLES
 from rainshed.sources.tables import read_table
 from tests.builders import archived
@@ -93,3 +93,9 @@ def test_the_opening_view_names_villages_from_few_slots(session, archive_dir, so
     assert rows_of(view, "total_prakiraan", "total_wilayah") == [(SLOTS, VILLAGES)]
     assert slots_sorted(sorts) == [VILLAGES * RUNS, ROWS]
     assert largest_task(sorts) <= ROWS / 3
+
+
+def test_a_large_archive_is_exported_in_small_tasks(session, archive_dir, sorts):
+    exported = dict(rows_of(gold.gold_export(session, archive_dir), "table_name", "row_count"))
+    assert (exported["fact_forecast"], exported["dim_location"]) == (SLOTS, VILLAGES)
+    assert largest_task(sorts) <= ROWS / 3
