@@ -99,3 +99,10 @@ def test_a_large_archive_is_exported_in_small_tasks(session, archive_dir, sorts)
     exported = dict(rows_of(gold.gold_export(session, archive_dir), "table_name", "row_count"))
     assert (exported["fact_forecast"], exported["dim_location"]) == (SLOTS, VILLAGES)
     assert largest_task(sorts) <= ROWS / 3
+
+
+def test_the_star_behind_a_statement_is_built_in_small_tasks(session, archive_dir, sorts):
+    days = rows_of(gold.sql_over_gold(session, archive_dir), "facts", "villages")
+    assert sum(facts for facts, _ in days) == SLOTS
+    assert {villages for _, villages in days} == {VILLAGES}
+    assert largest_task(sorts) <= ROWS / 3
