@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainshed.operators import dedup
-from rainshed.plans import dashboard, gold, outlooks
+from rainshed.plans import dashboard, gold, models, outlooks
 from rainshed.schemas import INPUT_TABLES
 from rainshed.sources.tables import read_table
 from tests.builders import archived
@@ -106,3 +106,9 @@ def test_the_star_behind_a_statement_is_built_in_small_tasks(session, archive_di
     assert sum(facts for facts, _ in days) == SLOTS
     assert {villages for _, villages in days} == {VILLAGES}
     assert largest_task(sorts) <= ROWS / 3
+
+
+def test_revision_examples_are_gathered_in_small_tasks(session, archive_dir, sorts):
+    corrected = models.temperature_revision_model(session, archive_dir, archived(0)["datetime"])
+    assert rows_of(corrected, "predicted_t") == [(25.0,)] * SLOTS
+    assert largest_task(sorts) <= ROWS / 3
