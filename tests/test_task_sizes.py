@@ -112,3 +112,9 @@ def test_revision_examples_are_gathered_in_small_tasks(session, archive_dir, sor
     corrected = models.temperature_revision_model(session, archive_dir, archived(0)["datetime"])
     assert rows_of(corrected, "predicted_t") == [(25.0,)] * SLOTS
     assert largest_task(sorts) <= ROWS / 3
+
+
+def test_the_village_dimension_sorts_only_the_earliest_slots(session, archive_dir, sorts):
+    ids = rows_of(gold.dim_location_build(session, archive_dir), "wilayah_id")
+    assert sorted(ids) == [(number + 1,) for number in range(VILLAGES)]
+    assert slots_sorted(sorts) == [VILLAGES * RUNS]
