@@ -12,7 +12,9 @@ from rainshed.silver.cleaning import has_village, null_bad_values
 from rainshed.storage.lake import Lake
 from rainshed.storage.scratch import stage
 
-_STATE = ["desa", "kecamatan", "kotkab", "lat", "lon"]
+_NAMES = ["desa", "kecamatan", "kotkab"]
+_COORDINATES = ["lat", "lon"]
+_STATE = [*_NAMES, *_COORDINATES]
 
 
 def _sightings(archive: DataFrame) -> DataFrame:
@@ -21,6 +23,23 @@ def _sightings(archive: DataFrame) -> DataFrame:
     return rows.select("adm4", "run_ts", "slot_id", F.struct(*_STATE).alias("state"))
 
 
+def _run_sightings(archive: DataFrame) -> DataFrame:
+    """The first sighting of each village in each run under each set of names.
+
+    A document repeats its names in every slot. With the names as keys, only numbers are aggregated,
+    which Spark does in a hash table, without sorting the slots. Rows without a ``slot_id`` stay
+    apart, because they come first in a sort, whereas ``min`` would pass them over.
+    """
+    first = [F.min_by(name, F.zeroifnull("slot_id")).alias(name) for name in _COORDINATES]
+    return (
+        _sightings(archive)
+        .select("adm4", "run_ts", "slot_id", "state.*")
+        .groupBy("adm4", "run_ts", *_NAMES, F.isnull("slot_id"))
+        .agg(F.min("slot_id").alias("slot_id"), *first)
+        .select("adm4", "run_ts", "slot_id", F.struct(*_STATE).alias("state"))
+    )
+
+
 def upsert_villages(lake: Lake, load: DataFrame) -> DataFrame:
     """Merge a load of slots into the stored village dimension, keeping every existing id.
 
@@ -29,7 +48,7 @@ def upsert_villages(lake: Lake, load: DataFrame) -> DataFrame:
     ``action`` that this load took on each village: inserted, updated or kept.
     """
     table = lake.stable_locations
-    newest = first_per_key(_sightings(load), ["adm4"], F.desc("run_ts"), "slot_id")
+    newest = first_per_key(_run_sightings(load), ["adm4"], F.desc("run_ts"), "slot_id")
     arrived = stage(newest, "villages")
 
     updated, unknown, highest_id = [], arrived, None
@@ -65,7 +84,7 @@ def village_history(archive: DataFrame) -> DataFrame:
 
     A period is valid from its first run until the next period's, and the current one has no end.
     """
-    runs = first_per_key(_sightings(archive), ["adm4", "run_ts"], "slot_id")
+    runs = first_per_key(_run_sightings(archive), ["adm4", "run_ts"], "slot_id")
     runs = with_previous(runs, ["adm4"], "run_ts", F.col("state"), "previous")
     runs = runs.withColumn("opens", ~F.col("state").eqNullSafe(F.col("previous")))
     runs = with_running_count(runs, ["adm4"], "run_ts", F.col("opens"), "own_period")

@@ -118,3 +118,10 @@ def test_the_village_dimension_sorts_only_the_earliest_slots(session, archive_di
     ids = rows_of(gold.dim_location_build(session, archive_dir), "wilayah_id")
     assert sorted(ids) == [(number + 1,) for number in range(VILLAGES)]
     assert slots_sorted(sorts) == [VILLAGES * RUNS]
+
+
+def test_the_village_history_sorts_one_row_per_document(session, archive_dir, sorts):
+    periods = gold.location_history(session, archive_dir)
+    assert rows_of(periods, "period_no", "runs") == [(1, RUNS)] * VILLAGES
+    assert slots_sorted(sorts) == [VILLAGES * RUNS]
+    assert "Sort" not in plan_of(periods).rpartition("Exchange")[2]
