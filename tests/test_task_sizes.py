@@ -125,3 +125,10 @@ def test_the_village_history_sorts_one_row_per_document(session, archive_dir, so
     assert rows_of(periods, "period_no", "runs") == [(1, RUNS)] * VILLAGES
     assert slots_sorted(sorts) == [VILLAGES * RUNS]
     assert "Sort" not in plan_of(periods).rpartition("Exchange")[2]
+
+
+def test_map_points_of_a_large_archive_are_found_in_small_tasks(session, archive_dir, sorts):
+    points = dashboard.peak_risk_points(session, archive_dir)
+    assert rows_of(points, "jumlah_prakiraan") == [(5,)] * VILLAGES
+    assert slots_sorted(sorts) == [VILLAGES * RUNS, ROWS]
+    assert largest_task(sorts) <= ROWS / 3
