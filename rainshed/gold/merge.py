Merge facts with fewer passes over the slots

Symptom: fact_forecast_merge read 40.1 million rows to merge an archive of 4.0 million.
Evidence: Each merge staged its slots three times and scanned the middle copy four times to part new facts from old ones; a first load was also scanned for its days, though there was no ledger to prune.
Fix: Keep a merge's slots on one path: attach the earlier fact while choosing the current slot, number all slots with new facts first, count changes while drafting the ledger, and take the facts from that draft. The order of commits and the stored tables are unchanged.
Effect: at 1 GB of input CPU 1211 -> 1336 s, shuffle 6.97 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.01 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6092 -> 5983 s, shuffle 49.14 -> 44.45 GB, spill 0.00 -> 0.00 GB, read 29.17 -> 18.69 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 386 MB; with hot keys, at 1 GB of input CPU 1247 -> 1243 s, shuffle 6.65 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.95 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -7,26 +7,29 @@ ledger last: after a stop, the facts fit their dimensions and the same load can
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rainshed.functions.times import utc_date
 from rainshed.gold.dimensions import local_times, weather_dimension
 from rainshed.gold.facts import FACT_SOURCE_COLUMNS, fact_measures, has_all_ids, look_up_ids
 from rainshed.gold.slowly_changing import upsert_villages
 from rainshed.operators.numbering import number_rows
-from rainshed.schemas import GOLD_TABLES, SLOT_KEY
+from rainshed.schemas import BOOLEAN, GOLD_TABLES, LONG, SLOT_KEY, record
 from rainshed.session import concurrently
 from rainshed.silver.cleaning import current_slots, has_key
 from rainshed.storage.lake import Lake
-from rainshed.storage.scratch import stage, stage_measuring
+from rainshed.storage.scratch import stage_measuring
 
 log = logging.getLogger(__name__)
 
 _SLOT = [*FACT_SOURCE_COLUMNS, "run_ts", "slot_id"]
 _VALUES = GOLD_TABLES["fact_forecast"].names[1:]
+_FACT_STATE = record(fact_id=LONG, is_fact=BOOLEAN, values=GOLD_TABLES["fact_forecast"][1:])
+_EARLIER = ["fact_id", "is_fact AS was_fact", "values AS old_values"]
 _CHANGES = ("inserted", "updated", "deleted")
 
 
@@ -52,27 +55,23 @@ class StableStar:
 
     def merge(self, load: DataFrame) -> FactMerge:
         """Insert, update and delete facts. Late rows of an older run overwrite nothing."""
-        arrived = load.filter(has_key()).select(_SLOT)
-        days = self.ledger.partitions_of(arrived)
-        held = self.ledger.read_or_empty(arrived.schema, days).select(_SLOT)
-        slots, _ = concurrently(
+        (slots, days), _ = concurrently(
             self.lake.spark,
-            lambda: stage(current_slots(arrived.unionByName(held)), "current-slots"),
+            lambda: self._stage_slots(load),
             lambda: upsert_villages(self.lake, load),
         )
         self._extend_times(slots)
         if self.ledger.exists():
             # A new time can complete a slot on a day that the load does not touch.
-            waiting = self._as_facts(self.ledger.read().filter("NOT is_fact").select(_SLOT))
-            revived = self.ledger.partitions_of(waiting.filter("is_fact")) - days
-            slots = slots.unionByName(self.ledger.read(columns=_SLOT, partitions=revived))
+            waiting = self._look_up(self.ledger.read().filter("NOT is_fact").select(_SLOT))
+            revived = self.ledger.partitions_of(waiting.filter(has_all_ids())) - days
+            held = self.ledger.read(partitions=revived)
+            slots = slots.unionByName(held.selectExpr(*_SLOT, *_EARLIER))
             days |= revived
 
         highest_id = self.ledger.properties().get("highest_id", 0)
-        entries, counts = self._compare(self._as_facts(slots), days, highest_id)
-        facts = entries.filter("is_fact").select(*SLOT_KEY, "fact_id", "values.*")
-        self.facts.replace_partitions(facts, days)
-        self.ledger.replace_partitions(entries, days, highest_id=highest_id + counts.pop("new_ids"))
+        numbered = _with_fact_ids(self._look_up(slots), highest_id)
+        counts = self._store(_compare(self._as_facts(numbered)), days, highest_id)
         log.info("Fact merge: %s", counts)
 
         action = F.when(self._day.isin(days), F.col("action")).when(F.col("is_fact"), "kept")
@@ -80,40 +79,78 @@ class StableStar:
         outcome = ledger.select(*SLOT_KEY, "fact_id", "values.*", action.alias("action"))
         return FactMerge(outcome.filter("action IS NOT NULL"), counts)
 
+    def _stage_slots(self, load: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The current slots of the load's days, each with the fact that it was, and those days."""
+        arrived = load.filter(has_key()).select(_SLOT)
+        to_read = self.ledger.partitions_of(arrived) if self.ledger.exists() else set()
+        held = self.ledger.read_or_empty(StructType([*arrived.schema, *_FACT_STATE]), to_read)
+        current = current_slots(arrived.unionByName(held.select(_SLOT)))
+        slots, found = stage_measuring(
+            current.join(held.selectExpr(*SLOT_KEY, *_EARLIER), SLOT_KEY, "left"),
+            "current-slots",
+            F.collect_set(self._day).alias("days"),
+        )
+        return slots, set(found["days"])
+
     def _extend_times(self, slots: DataFrame) -> None:
         known = self.times.read_or_empty(GOLD_TABLES["dim_time"])
         unknown = local_times(slots).join(known, "datetime", "left_anti")
         added = number_rows(unknown, ["datetime"], "waktu_id", first=known.count() + 1)
         self.times.append(added.to(GOLD_TABLES["dim_time"]))
 
+    def _look_up(self, slots: DataFrame) -> DataFrame:
+        """Add the two ids that can be missing. A slot's village is always in its dimension."""
+        return look_up_ids(slots, None, weather_dimension(self.lake.spark), self.times.read())
+
     def _as_facts(self, slots: DataFrame) -> DataFrame:
-        weather = weather_dimension(self.lake.spark)
-        found = look_up_ids(slots, self.locations.read(), weather, self.times.read())
-        values = F.when(has_all_ids(), F.struct(_VALUES)).alias("values")
+        """Add the village's id, by a join that may shuffle, and the fact's ``values``."""
+        village_ids = self.locations.read(columns=["adm4", "wilayah_id"])
+        found = slots.drop("wilayah_id").join(village_ids, "adm4", "left")
+        values = F.when(has_all_ids(), F.struct(_VALUES))
         measured = found.withColumns(fact_measures(slots))
-        return measured.select(*_SLOT, has_all_ids().alias("is_fact"), values)
+        return measured.withColumns({"is_fact": has_all_ids(), "values": values})
 
-    def _compare(self, slots: DataFrame, days: set[str], highest_id: int) -> tuple[DataFrame, dict]:
-        """The days' new ledger entries, each with its ``action``, and the counts of those."""
-        shape = slots.select(*SLOT_KEY, "is_fact", "values", F.expr("bigint(NULL) AS fact_id"))
-        earlier = self.ledger.read_or_empty(shape.schema, days).selectExpr(
-            *SLOT_KEY, "fact_id", "is_fact AS was_fact", "values AS old_values"
-        )
-        was_fact, is_fact = F.col("was_fact").eqNullSafe(True), F.col("is_fact")
-        action = (
-            F.when(is_fact & was_fact, F.expr("if(values = old_values, 'kept', 'updated')"))
-            .when(is_fact, "inserted")
-            .when(was_fact, "deleted")
-        )
-        needs_id = is_fact & F.isnull("fact_id")
-        entries, counts = stage_measuring(
-            slots.join(earlier, SLOT_KEY, "left")
-            .withColumns({"action": action, "values": F.coalesce("values", "old_values")})
-            .drop("was_fact", "old_values"),
-            "ledger-entries",
+    def _store(self, entries: DataFrame, days: set[str], highest_id: int) -> dict[str, int]:
+        """Replace the days' facts and ledger entries, and count the changes on the way."""
+        observation = Observation()
+        totals = [
             *(F.count_if(F.col("action") == change).alias(change) for change in _CHANGES),
-            F.count_if(~is_fact).alias("dropped"),
-            F.count_if(needs_id).alias("new_ids"),
-        )
-        numbered = number_rows(entries.filter(needs_id), SLOT_KEY, "fact_id", highest_id + 1)
-        return entries.filter(~needs_id).unionByName(numbered), counts
+            F.count_if(~F.col("is_fact")).alias("dropped"),
+            F.count("*").alias("entries"),
+            F.greatest(F.max("fact_id"), F.lit(highest_id)).alias("highest_id"),
+        ]
+        draft = self.ledger.draft(entries.observe(observation, *totals))
+        written, found = self.ledger.read_draft(draft), observation.get
+        if found["entries"] != draft.rows:
+            # A task that is run again after the loss of its shuffle files is observed twice.
+            found = written.agg(*totals).first()
+
+        facts = written.filter("is_fact").select(*SLOT_KEY, "fact_id", "values.*")
+        self.facts.replace_partitions(facts, days)
+        properties = {**draft.properties, "highest_id": found["highest_id"]}
+        self.ledger.commit_partitions(replace(draft, properties=properties), days)
+        return {name: found[name] for name in (*_CHANGES, "dropped")}
+
+
+def _with_fact_ids(slots: DataFrame, highest_id: int) -> DataFrame:
+    """Give an id to each slot that is a fact for the first time.
+
+    Those slots sort first, so theirs are the numbers that follow the highest id. The others go
+    along, which saves reading the slots again for them.
+    """
+    marked = slots.withColumn("settled", F.isnotnull("fact_id") | ~has_all_ids())
+    numbered = number_rows(marked, ["settled", *SLOT_KEY], "number", highest_id + 1)
+    fact_id = F.expr("if(settled, fact_id, number)")
+    return numbered.withColumn("fact_id", fact_id).drop("settled", "number")
+
+
+def _compare(slots: DataFrame) -> DataFrame:
+    """The slots' new ledger entries, each with its ``action``."""
+    was_fact, is_fact = F.col("was_fact").eqNullSafe(True), F.col("is_fact")
+    action = (
+        F.when(is_fact & was_fact, F.expr("if(values = old_values, 'kept', 'updated')"))
+        .when(is_fact, "inserted")
+        .when(was_fact, "deleted")
+    )
+    values = F.coalesce("values", "old_values").alias("values")
+    return slots.select(*_SLOT, "is_fact", values, "fact_id", action.alias("action"))

@@ -1,9 +1,15 @@
 """Tables that are updated in place: layered tables, and the star whose ids never change."""
 
+from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import Observation
 
 from rainshed.gold.merge import StableStar
 from rainshed.storage import layered
+from rainshed.storage.scratch import scratch_location, scratch_scope
 from tests.builders import archived
 from tests.support import Stopped, sorted_rows, stop_before_commit, table
 
@@ -50,3 +56,54 @@ def test_a_stopped_fact_merge_is_repeated_and_a_deleted_fact_returns_under_its_i
     assert sorted_rows(star.facts.read(), "fact_id") == [(1,), (3,), (4,)]
     third = merge(*second, archived(7, "c", run=2), archived(8, "b", run=-1, t=9))
     assert [row for row in third if row[3] != "kept"] == [(2, "c", 25, "inserted")]
+
+
+def test_a_first_merge_stages_its_slots_twice_and_needs_no_pass_for_their_days(spark, lake):
+    star = StableStar(lake)
+    load = table(spark, "forecast_slots", [archived(n, step=n) for n in range(20)])
+    with scratch_scope(spark), patch.object(star.ledger, "partitions_of") as pass_for_days:
+        pass_for_days.return_value = set()
+        assert star.merge(load).counts["inserted"] == 20
+        scope = Path(urlparse(scratch_location(spark, "unused").uri).path).parent
+        staged = [spark.read.parquet(str(folder)) for folder in scope.iterdir()]
+        assert sum(rows.count() for rows in staged if "weather" in rows.columns) == 2 * 20
+    pass_for_days.assert_not_called()
+
+
+def test_fact_merges_take_empty_loads_repeated_rows_and_missing_values(spark, lake):
+    star = StableStar(lake)
+
+    def merge(*rows):
+        done = star.merge(table(spark, "forecast_slots", rows))
+        counts = {name: count for name, count in done.counts.items() if count}
+        return sorted_rows(done.facts, "fact_id", "adm4", "action"), counts
+
+    assert merge() == ([], {})
+    keyless = [archived(1, None), archived(2, ""), archived(3, "k", datetime=None)]
+    dropped = [archived(4, "a", weather=None), archived(5, "c", local_datetime=None)]
+    facts = [archived(6, "b", t=None), archived(6, "b", t=None), archived(None, "d", run_ts=None)]
+    assert merge(*keyless, *dropped, *facts) == (
+        [(1, "b", "inserted"), (2, "d", "inserted")],
+        {"inserted": 2, "dropped": 2},
+    )
+    assert merge(archived(7, "b", run=1, weather=None), archived(8, "d", weather=None)) == (
+        [(1, "b", "deleted"), (2, "d", "deleted")],
+        {"deleted": 2, "dropped": 4},
+    )
+    assert star.facts.read().isEmpty()
+    assert merge(*keyless) == ([], {})
+    assert merge(archived(9, "b", run=2), archived(10, "c", run=2)) == (
+        [(1, "b", "inserted"), (3, "c", "inserted")],
+        {"inserted": 2, "dropped": 2},
+    )
+
+
+def test_changes_count_once_when_a_task_is_observed_twice(spark, lake):
+    class Repeated(Observation):
+        @property
+        def get(self):
+            return {**super().get, "entries": 2, "inserted": 2}
+
+    with patch("rainshed.gold.merge.Observation", lambda: Repeated("totals")):
+        done = StableStar(lake).merge(table(spark, "forecast_slots", [archived(1)]))
+    assert done.counts == {"inserted": 1, "updated": 0, "deleted": 0, "dropped": 0}
